@@ -1,0 +1,33 @@
+"""Tables that many jobs start from, derived from the inputs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clipwatch.operators.catalog import MISSION_RECORDING
+from clipwatch.operators.frames import label_frames
+from clipwatch.operators.hits import alerts_of, hit_history, with_alert_text
+from clipwatch.operators.missions import Missions
+from clipwatch.sources.inputs import Data, read_input
+
+
+def read_missions(spark: SparkSession, data: Data) -> Missions:
+    return Missions.from_documents(read_input(spark, data, "mission_docs"))
+
+
+def read_history(spark: SparkSession, data: Data, *mission_columns: str) -> DataFrame:
+    """Return the stored hits of all missions, with some columns of their mission."""
+    missions = read_missions(spark, data)
+    hits = hit_history(read_input(spark, data, "result_files"), missions)
+    return missions.attach(hits, *mission_columns) if mission_columns else hits
+
+
+def read_alerts(spark: SparkSession, data: Data) -> DataFrame:
+    """Return the stored hits that are above their mission's threshold, with their times, text and id."""
+    missions = read_missions(spark, data)
+    hits = hit_history(read_input(spark, data, "result_files"), missions)
+    return alerts_of(with_alert_text(hits, missions), [*MISSION_RECORDING, "minute"])
+
+
+def read_labelled_frames(spark: SparkSession, data: Data) -> DataFrame:
+    return label_frames(read_input(spark, data, "feature_frames"), read_input(spark, data, "signature_frames"))
