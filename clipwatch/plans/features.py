@@ -24,7 +24,7 @@ from clipwatch.operators.frames import (
 from clipwatch.operators.matching import project_frames
 from clipwatch.operators.pca import covariance_matrix, fit_pca, fit_table_pca, project_vectors, score_ranges
 from clipwatch.operators.signatures import Library, frame_templates, varying_axes
-from clipwatch.plans.shared import read_labelled_frames
+from clipwatch.plans._shared import read_labelled_frames
 from clipwatch.session import output_folder, pin
 from clipwatch.sources.inputs import Data, read_input
 from clipwatch.sources.tables import write_table, write_with_quarantine

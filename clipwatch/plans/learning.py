@@ -11,7 +11,7 @@ from clipwatch.operators.catalog import MISSION_RECORDING
 from clipwatch.operators.clustering import assign_codes, fit_codebook
 from clipwatch.operators.frames import LABELLED_SOURCE, frame_blocks
 from clipwatch.operators.thresholds import with_verdicts
-from clipwatch.plans.shared import read_history, read_labelled_frames
+from clipwatch.plans._shared import read_history, read_labelled_frames
 from clipwatch.session import output_folder, pin
 from clipwatch.sources.inputs import Data, read_input
 from clipwatch.sources.tables import small_table, write_table

@@ -21,7 +21,7 @@ from clipwatch.operators.catalog import (
 )
 from clipwatch.operators.joins import Lookup
 from clipwatch.operators.missions import Missions, parse_missions
-from clipwatch.plans.shared import read_missions
+from clipwatch.plans._shared import read_missions
 from clipwatch.session import output_folder
 from clipwatch.sources.inputs import Data, list_input, read_input
 from clipwatch.sources.tables import write_with_quarantine

@@ -15,7 +15,7 @@ from clipwatch.functions.columns import named
 from clipwatch.operators.audio import FILE, cut_excerpts, select_files
 from clipwatch.operators.missions import Missions, parse_missions
 from clipwatch.operators.passes import ALERT_IDENTITY, PAIR, MissionStores, Outcome, Scorer
-from clipwatch.plans.shared import read_missions
+from clipwatch.plans._shared import read_missions
 from clipwatch.session import output_folder, pin, reading_audio
 from clipwatch.sources.folders import write_files
 from clipwatch.sources.inputs import Data, list_input, read_input

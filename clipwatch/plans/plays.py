@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clipwatch.functions.columns import named
 from clipwatch.functions.times import seconds_between
 from clipwatch.operators.plays import coinciding_stations, merge_alerts, order_breaks, relay_groups
-from clipwatch.plans.shared import read_alerts
+from clipwatch.plans._shared import read_alerts
 from clipwatch.session import output_folder, pin
 from clipwatch.sources.inputs import Data
 from clipwatch.sources.tables import Table

@@ -9,7 +9,7 @@ from clipwatch.functions.columns import named
 from clipwatch.operators.catalog import MISSION_RECORDING
 from clipwatch.operators.hits import hit_history
 from clipwatch.operators.thresholds import best_thresholds, clip_to_background, confusion_counts, with_verdicts
-from clipwatch.plans.shared import read_history, read_missions
+from clipwatch.plans._shared import read_history, read_missions
 from clipwatch.session import output_folder
 from clipwatch.sources.inputs import Data, read_input
 from clipwatch.sources.tables import write_table

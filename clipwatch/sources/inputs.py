@@ -48,11 +48,17 @@ _FILE_INPUTS = {"audio_listing", "audio_files", "signature_files", *_TEXT_COLUMN
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
+def tables_in(folder: str) -> dict[str, str]:
+    """Give the location of every input in a folder of Parquet tables."""
+    return {name: f"{folder}/{name}.parquet" for name in SCHEMAS}
+
+
 def _locate(data: Data, name: str) -> tuple[str, bool]:
     """Return where an input lies, and whether that is a folder of plain files."""
-    if isinstance(data, Mapping) and name not in data:
+    locations = data if isinstance(data, Mapping) else tables_in(data)
+    if name not in locations:
         raise ValueError(f"No location is given for the input '{name}'")
-    location = str(data[name]).rstrip("/") if isinstance(data, Mapping) else f"{data}/{name}.parquet"
+    location = str(locations[name]).rstrip("/")
     return location, name in _FILE_INPUTS and not location.endswith(".parquet")
 
 

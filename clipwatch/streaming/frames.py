@@ -71,11 +71,17 @@ def arriving_blocks(frames: DataFrame, overlap: int) -> DataFrame:
         if fresh.any():
             state.update((np.packbits(seen | fresh).tobytes(), features[still_needed(seen | fresh)].tobytes()))
             shown = np.flatnonzero(fresh | still_needed(seen))
-            yield pd.DataFrame([(*key, shown + origin, features[shown].ravel(), fresh[shown])])
+            frames = {"frame_idx": shown + origin, "features": features[shown].ravel(), "fresh": fresh[shown]}
+            row = dict(zip(_BLOCK_KEYS, key)) | {name: values.tolist() for name, values in frames.items()}
+            yield pd.DataFrame([row])
 
     packed = assign_blocks(frames, SERIES, overlap).mapInArrow(_pack, _BLOCK)
     return packed.groupBy(*_BLOCK_KEYS).applyInPandasWithState(
-        update, f"{_BLOCK}, fresh ARRAY<BOOLEAN>", "seen BINARY, held BINARY", "update", GroupStateTimeout.NoTimeout
+        update,
+        outputStructType=f"{_BLOCK}, fresh ARRAY<BOOLEAN>",
+        stateStructType="seen BINARY, held BINARY",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
 
 
