@@ -17,6 +17,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def round_fast(value: Column, decimals: int) -> Column:
+    """Round a double for which exact halves do not matter. Spark's ``round`` goes through text and is far slower."""
+    return F.rint(value * 10.0**decimals) / 10.0**decimals + 0.0
+
+
 def floor_div(dividend: str, divisor: int | str) -> str:
     """Return SQL for exact integer division that rounds down, also below zero."""
     return f"((({dividend}) - pmod({dividend}, {divisor})) div {divisor})"

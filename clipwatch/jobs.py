@@ -14,8 +14,8 @@ from clipwatch import plans
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Map the name of every public function in ``clipwatch.plans`` to that function."""
-    names = [module.name for module in pkgutil.iter_modules(plans.__path__) if not module.name.startswith("_")]
-    modules = [importlib.import_module(f"{plans.__name__}.{name}") for name in names]
+    names = [module.name for module in pkgutil.iter_modules(plans.__path__) if not module.ispkg]
+    modules = [importlib.import_module(f"{plans.__name__}.{name}") for name in names if not name.startswith("_")]
     return {
         name: function
         for module in modules

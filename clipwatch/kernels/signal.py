@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +13,7 @@ _N_FILTERS = 26
 _LIFTER = 22
 _SMALLEST_FFT = 512
 _ENERGY_FLOOR = 2.0**-52
-_FRAMES_AT_ONCE = 256
+_FRAMES_AT_ONCE = 64
 _RESAMPLE_MARGIN = 128
 
 
@@ -97,17 +96,19 @@ class MelCepstrum:
         self.transform = np.zeros((_N_FILTERS + 1, N_CEPSTRA))
         self.transform[:-1, 1:] = math.sqrt(2 / _N_FILTERS) * cosines * lifter
         self.transform[-1, 0] = 1
+        self._padded = np.zeros((_FRAMES_AT_ONCE, self.fft_size))
+        self._spectrum = np.empty((_FRAMES_AT_ONCE, len(bins)), dtype=complex)
 
     def __call__(self, samples: np.ndarray) -> np.ndarray:
         """Return one row of 13 coefficients per frame."""
-        energies = np.concatenate([power @ self.filters for power in self._power_spectra(samples)])
-        return np.log(np.maximum(energies, _ENERGY_FLOOR)) @ self.transform
-
-    def _power_spectra(self, samples: np.ndarray) -> Iterator[np.ndarray]:
         frames = frame_signal(samples, self.rate, self.analysis)
-        padded = np.zeros((min(len(frames), _FRAMES_AT_ONCE), self.fft_size))
+        energies = np.empty((len(frames), _N_FILTERS + 1))
+        # Few frames at a time, in reused buffers, stay in the processor's cache.
         for first in range(0, len(frames), _FRAMES_AT_ONCE):
             part = frames[first : first + _FRAMES_AT_ONCE]
-            padded[: len(part), : part.shape[1]] = part
-            spectrum = np.fft.rfft(padded[: len(part)])
-            yield spectrum.real**2 + spectrum.imag**2
+            padded, spectrum = self._padded[: len(part)], self._spectrum[: len(part)]
+            padded[:, : part.shape[1]] = part
+            squares = np.fft.rfft(padded, out=spectrum).view(np.float64)
+            squares *= squares
+            energies[first : first + len(part)] = (squares[:, 0::2] + squares[:, 1::2]) @ self.filters
+        return np.log(np.maximum(energies, _ENERGY_FLOOR)) @ self.transform

@@ -3,6 +3,9 @@
 The operators take *audio*: rows with WAV ``file_bytes``, rows with the ``location`` of a WAV file, or
 rows with a ``sample_rate`` and mono ``samples``. Files are decoded within the operator's own task, so
 samples need not pass through the JVM. An unreadable file gives one row with an ``error``.
+
+``samples`` are the bytes of little-endian 32-bit floats, which hold any mean of two 16-bit values
+exactly. Arrow and Parquet move bytes many times faster than they move the elements of an array.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ FILE = ("file_path",)
 DEFAULT_ANALYSIS = Analysis()
 
 _COEFFICIENTS = [f"c{index}" for index in range(N_CEPSTRA)]
+_SAMPLE = np.dtype("<f4")
 _NO_END = 2**62
 
 
@@ -37,15 +41,16 @@ def _map_sound(
 ) -> DataFrame:
     """Call ``function(rate, samples, *inputs)`` on each row, in the manner of ``map_rows``."""
 
-    def from_samples(rate: int, samples: np.ndarray, *others) -> Iterable[Piece]:
-        return function(rate, samples.astype(np.float64), *others)
+    def from_samples(rate: int, samples: memoryview, *others) -> Iterable[Piece]:
+        return function(rate, np.frombuffer(samples, _SAMPLE).astype(np.float64), *others)
 
     def from_file(content: memoryview | None, *others) -> Iterable[Piece]:
         rate, _, samples = decode_wav(content)
         return function(rate, samples, *others)
 
     if "samples" in audio.columns:
-        return map_rows(audio, from_samples, schema, keep=keep, inputs=["sample_rate", "samples", *inputs], failures=True)
+        decoded = ["sample_rate", "samples"]
+        return map_rows(audio, from_samples, schema, keep=keep, inputs=[*decoded, *inputs], failures=True)
     return map_rows(_loaded(audio), from_file, schema, keep=keep, inputs=["file_bytes", *inputs], failures=True)
 
 
@@ -72,18 +77,29 @@ def decode_files(files: DataFrame, keep: Sequence[str] = FILE) -> DataFrame:
             "n_samples": len(samples),
             "peak": float(np.abs(samples).max()),
             "rms": rms(samples),
-            "samples": samples.astype(np.float32),
+            "samples": samples.astype(_SAMPLE).tobytes(),
         }
 
-    schema = "sample_rate INT, channels INT, n_samples BIGINT, peak DOUBLE, rms DOUBLE, samples ARRAY<FLOAT>"
+    schema = "sample_rate INT, channels INT, n_samples BIGINT, peak DOUBLE, rms DOUBLE, samples BINARY"
     return map_rows(_loaded(files), decode, schema, keep=keep, inputs=["file_bytes"], failures=True)
 
 
-def clip_samples(audio: DataFrame) -> DataFrame:
-    """Cut decoded ``samples`` to ``clip_length`` from ``clip_start``. A length of 0 or less keeps the rest."""
-    start = "least(clip_start, size(samples))"
-    length = "if(clip_length > 0, least(clip_length, size(samples)), size(samples))"
-    return audio.withColumn("samples", F.expr(f"slice(samples, {start} + 1, {length})"))
+def clip_samples(decoded: DataFrame) -> DataFrame:
+    """Cut decoded audio to ``clip_length`` samples from ``clip_start``. A length of 0 or less keeps all the rest."""
+    rest = "greatest(n_samples - clip_start, 0)"
+    shortened = decoded.withColumn("n_samples", F.expr(f"if(clip_length > 0, least(clip_length, {rest}), {rest})"))
+    cut = f"substr(samples, if(n_samples > 0, clip_start, 0) * {_SAMPLE.itemsize} + 1, n_samples * {_SAMPLE.itemsize})"
+    return shortened.withColumn("samples", F.expr(cut))
+
+
+def sound_levels(audio: DataFrame, keep: Sequence[str] = FILE) -> DataFrame:
+    """Give each row's ``sample_rate``, ``n_samples`` and ``rms``, all null if it has no samples."""
+
+    def measure(rate: int, samples: np.ndarray) -> Iterator[Piece]:
+        levels = (rate, len(samples), rms(samples)) if len(samples) else (None, None, None)
+        yield dict(zip(("sample_rate", "n_samples", "rms"), levels))
+
+    return _map_sound(audio, measure, "sample_rate INT, n_samples BIGINT, rms DOUBLE", keep)
 
 
 def resample_audio(audio: DataFrame, new_rate: int, keep: Sequence[str] = FILE) -> DataFrame:
@@ -96,10 +112,10 @@ def resample_audio(audio: DataFrame, new_rate: int, keep: Sequence[str] = FILE)
             "sample_rate": new_rate,
             "n_samples": len(converted),
             "rms": rms(converted),
-            "samples": converted.astype(np.float32),
+            "samples": converted.astype(_SAMPLE).tobytes(),
         }
 
-    schema = "source_rate INT, sample_rate INT, n_samples BIGINT, rms DOUBLE, samples ARRAY<FLOAT>"
+    schema = "source_rate INT, sample_rate INT, n_samples BIGINT, rms DOUBLE, samples BINARY"
     return _map_sound(audio, convert, schema, keep)
 
 

@@ -13,6 +13,7 @@ from clipwatch.operators.ordering import first_row
 RECORDING = ["station", "recorded_at"]
 MISSION_RECORDING = ["mission", *RECORDING]
 LATEST_NOTICE = "modified_at DESC, size_bytes DESC NULLS LAST"
+BAD_NAME = "the name holds no valid date and time"
 
 
 def with_name(files: DataFrame) -> DataFrame:
@@ -53,10 +54,13 @@ def processed(result_files: DataFrame, missions: Missions) -> DataFrame:
     )
 
 
-def mark_done(routed: DataFrame, done: DataFrame) -> DataFrame:
-    """Add whether each routed pair is ``done``, given one row per mission and recording that is."""
-    marks = done.selectExpr(*MISSION_RECORDING, "true AS done")
-    return routed.join(marks, MISSION_RECORDING, "left").fillna({"done": False})
+def flag_recordings(files: DataFrame, recordings: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that says whether a file matches one of the distinct ``recordings`` in all their columns."""
+    # Badly named files have no station. Joining them by their path keeps them from all landing in one task.
+    keyed = files.withColumn("_station", F.coalesce("station", "file_path"))
+    marks = recordings.withColumnRenamed("station", "_station")
+    flagged = keyed.join(marks.withColumn(flag, F.lit(True)), marks.columns, "left")
+    return flagged.drop("_station").fillna({flag: False})
 
 
 def pending(routed: DataFrame, done: DataFrame) -> DataFrame:

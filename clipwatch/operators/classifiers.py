@@ -35,7 +35,9 @@ _RIDGE = 1e-3
 
 def with_hit_features(hits: DataFrame) -> DataFrame:
     """Add the verdict model's features to hits that have a ``threshold``. The hits are read twice."""
-    usual = Lookup.of(hits.groupBy("mission").agg(*named(mean="float(avg(score))", deviation="float(stddev_pop(score))")))
+    # Single precision hides the last bits, which depend on the order in which the scores were added.
+    moments_of_scores = named(mean="float(avg(score))", deviation="float(stddev_pop(score))")
+    usual = Lookup.of(hits.groupBy("mission").agg(*moments_of_scores))
     features = {name: F.expr(f"nanvl({sql}, 0)") for name, sql in _HIT_FEATURES.items()}
     return usual.join(hits, ["mission"]).withColumns(features).drop("mean", "deviation")
 

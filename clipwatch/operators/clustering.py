@@ -19,6 +19,7 @@ _SEED_FRAMES = 4096
 _SEED_ITERATIONS = 25
 _SETTLED_GAIN = 0.005
 _STEP_DECIMALS = 9
+_CLUSTER = "code INT, n_frames BIGINT, squared_error DOUBLE"
 
 
 def _nearest(frames: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +61,7 @@ def _summarise(blocks: DataFrame, centres: np.ndarray) -> DataFrame:
                 "outlier": max(members[errors == errors.max()].tolist()),
             }
 
-    schema = "code INT, n_frames BIGINT, squared_error DOUBLE, pull ARRAY<DOUBLE>, reach DOUBLE, outlier ARRAY<DOUBLE>"
+    schema = f"{_CLUSTER}, pull ARRAY<DOUBLE>, reach DOUBLE, outlier ARRAY<DOUBLE>"
     partial = map_rows(blocks, summarise, schema, keep=[], inputs=["features"])
     return partial.groupBy("code").agg(
         *named(n_frames="sum(n_frames)", squared_error="sum(squared_error)", farthest="max(struct(reach, outlier))"),
@@ -78,7 +79,8 @@ def fit_codebook(blocks: DataFrame, count: int) -> tuple[np.ndarray, DataFrame]:
     while True:
         clusters = sorted(_summarise(blocks, centres).collect())
         sizes = np.array([cluster.n_frames for cluster in clusters])
-        steps = rounded(np.reshape([cluster.pull for cluster in clusters], (-1, WIDTH)) / sizes[:, None], _STEP_DECIMALS)
+        pulls = np.reshape([cluster.pull for cluster in clusters], (-1, WIDTH))
+        steps = rounded(pulls / sizes[:, None], _STEP_DECIMALS)
         farthest = sorted((cluster.farthest for cluster in clusters if cluster.farthest.reach > 0), reverse=True)
         additions = [frame.outlier for frame in farthest[: count - len(clusters)]]
         gain = sizes @ (steps**2).sum(axis=1)
@@ -87,7 +89,7 @@ def fit_codebook(blocks: DataFrame, count: int) -> tuple[np.ndarray, DataFrame]:
             break
         centres = np.vstack([centres[[cluster.code for cluster in clusters]] + steps, *additions])
     rows = [(cluster.code, cluster.n_frames, cluster.squared_error, centres[cluster.code]) for cluster in clusters]
-    table = small_table(blocks.sparkSession, rows, "code INT, n_frames BIGINT, squared_error DOUBLE, centre ARRAY<DOUBLE>")
+    table = small_table(blocks.sparkSession, rows, f"{_CLUSTER}, centre ARRAY<DOUBLE>")
     return centres, table.select("code", "n_frames", "squared_error", *elements("centre", WIDTH))
 
 

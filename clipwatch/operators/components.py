@@ -2,40 +2,67 @@
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
 from clipwatch.operators.joins import with_group_aggregates
-from clipwatch.session import pin, pin_and_measure
+from clipwatch.session import pin, pin_and_measure, stage
 
+_EDGES_IN_ONE_TASK = 250_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, edges_in_one_task: int = _EDGES_IN_ONE_TASK) -> DataFrame:
     """Label each ``node`` of the two-column ``links`` with its ``component``, the least node in it, and its ``size``.
 
     In every step each node is replaced by its neighbour of lowest hash. That shrinks any graph by a
-    constant factor on average, so even a long chain takes a logarithmic number of steps.
+    constant factor on average, so even a long chain takes a logarithmic number of steps. Once the edges
+    are counted to be at most ``edges_in_one_task``, one task finishes, which saves a long tail of tiny jobs.
     """
-    edges = pin(links.toDF("a", "b"))
-    steps = []
-    for seed in count():
-        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        leaders = pin(neighbours.groupBy("node").agg(*named(leader=f"min_by(other, xxhash64(other, {seed}))")))
+    edges, measures = pin_and_measure(links.toDF("a", "b"), n_edges="count(*)")
+    n_edges, steps = measures["n_edges"], []
+    while n_edges > edges_in_one_task:
+        leaders, edges = _contract(edges, seed=len(steps))
         steps.append(leaders)
-        contracted = (
-            edges.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .where("leader_a != leader_b")
-            .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
-        )
-        edges, left = pin_and_measure(contracted.distinct(), n_edges="count(*)")
-        if not left["n_edges"]:
-            break
-
-    labels = steps.pop()
+        n_edges = edges.count()
+
+    labels = edges.repartition(1).mapInArrow(_union_find, edges.toDF("node", "leader").schema.toNullable())
     for earlier in reversed(steps):
         joined = earlier.join(labels.toDF("leader", "final"), "leader", "left")
         labels = joined.select("node", F.coalesce("final", "leader").alias("leader"))
-    return with_group_aggregates(labels, ["leader"], "node", component="min(node)", size="sum(1)").drop("leader")
+    return with_group_aggregates(pin(labels), ["leader"], "node", component="min(node)", size="sum(1)").drop("leader")
+
+
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Return each node's leader, and the edges between different leaders."""
+    # With checkpoints, the size estimates of these joins would multiply from step to step until planning stalls.
+    neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+    leaders = stage(neighbours.groupBy("node").agg(*named(leader=f"min_by(other, xxhash64(other, {seed}))")))
+    contracted = (
+        edges.join(leaders.toDF("a", "leader_a"), "a")
+        .join(leaders.toDF("b", "leader_b"), "b")
+        .where("leader_a != leader_b")
+        .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
+    )
+    return leaders, stage(contracted.distinct())
+
+
+def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents, node_type = {}, None
+
+    def root(node):
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        node_type = batch["a"].type
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(a)] = root(b)
+    if parents:
+        nodes = list(parents)
+        yield pa.record_batch({"node": pa.array(nodes, node_type), "leader": pa.array(map(root, nodes), node_type)})

@@ -20,8 +20,9 @@ def coverage_steps(recordings: DataFrame, recorders: Lookup) -> DataFrame:
     begin there. Starts and ends are first added up per second, so a window holds at most a day's seconds.
     """
     length = f"least((size_bytes - {_WAV_HEADER_BYTES}) div (2L * sample_rate), segment_s)"
+    with_audio = recordings.where(f"recorded_at IS NOT NULL AND size_bytes > {_WAV_HEADER_BYTES}")
     spans = (
-        with_recorder_settings(recordings.where(f"recorded_at IS NOT NULL AND size_bytes > {_WAV_HEADER_BYTES}"), recorders)
+        with_recorder_settings(with_audio, recorders)
         .select("station", epoch_seconds("recorded_at").alias("start"), *named(length=length))
         .where("length > 0")
     )

@@ -30,7 +30,8 @@ def numbered_lines(files: DataFrame) -> DataFrame:
 
 def parse_hit_lines(files: DataFrame) -> DataFrame:
     """Add ``valid`` to ``numbered_lines``, and the ``minute``, ``second`` and ``score`` of valid lines."""
-    fields = numbered_lines(files).withColumn("_fields", F.when(F.col("line").rlike(_HIT_LINE), F.split("line", ",", 5)))
+    well_formed = F.col("line").rlike(_HIT_LINE)
+    fields = numbered_lines(files).withColumn("_fields", F.when(well_formed, F.split("line", ",", 5)))
     # Filters cannot move below a generator, where each would parse the line again.
     numbers = ", ".join(f"try_cast(_fields[{field}] AS DOUBLE)" for field in (1, 2, 3))
     parsed = fields.selectExpr("* EXCEPT (_fields)", f"inline(array(struct({numbers}))) AS (minute, second, score)")
@@ -70,10 +71,10 @@ def hit_history(result_files: DataFrame, missions: Missions) -> DataFrame:
     return result_hits(latest_results(result_files, missions))
 
 
-def with_alert_text(hits: DataFrame, missions: Missions) -> DataFrame:
-    """Add ``aired_at``, the local ``hit_time`` and, if a hit is strictly above its threshold, the alert's ``body``."""
+def with_alert_text(hits: DataFrame, missions: Missions, *mission_columns: str) -> DataFrame:
+    """Add ``aired_at``, the local ``hit_time`` and, for a hit strictly above its threshold, the alert's ``body``."""
     return (
-        missions.attach(hits, "threshold", "hour_offset", "message")
+        missions.attach(hits, "threshold", "hour_offset", "message", *mission_columns)
         .withColumn("aired_at", air_time("recorded_at", "minute", "second"))
         .withColumn("hit_time", local_time("aired_at", "hour_offset"))
         .withColumn("body", F.when(F.expr("score > threshold AND NOT isnan(score)"), alert_text("message", "hit_time")))

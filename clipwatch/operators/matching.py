@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipwatch.functions.columns import named
+from clipwatch.functions.columns import named, round_fast
 from clipwatch.functions.times import FRAMES_PER_SECOND, second_in_minute
 from clipwatch.functions.vectors import dot
 from clipwatch.kernels.alignment import Alignment, Block, Template, minute_peaks
@@ -86,8 +87,8 @@ def project_frames(blocks: DataFrame, library: Library, keys: Sequence[str] = SE
             *keys,
             *library.keys,
             "frame_idx",
-            F.round(dot("frame", "axes[0]", WIDTH), DECIMALS).alias("pc1"),
-            F.round(dot("frame", "get(axes, 1)", WIDTH), DECIMALS).alias("pc2"),
+            round_fast(dot("frame", "axes[0]", WIDTH), DECIMALS).alias("pc1"),
+            round_fast(dot("frame", "get(axes, 1)", WIDTH), DECIMALS).alias("pc2"),
         )
     )
 
@@ -165,7 +166,8 @@ def correlation_peaks(blocks: DataFrame, library: Library, keys: Sequence[str] =
         if template.self_score <= _FLAT_VARIANCE:
             return None
         x = alignment.projected()
-        variance = alignment.window_sums(x * x) / template.n_frames - (alignment.window_sums(x) / template.n_frames) ** 2
+        mean = alignment.window_sums(x) / template.n_frames
+        variance = alignment.window_sums(x * x) / template.n_frames - mean**2
         eligible = (alignment.overlaps() == template.n_frames) & (variance > _FLAT_VARIANCE)
         # The template sums to zero, so the plain score already is the covariance.
         scores = rounded(alignment.raw_scores()[eligible] / np.sqrt(variance[eligible] * template.self_score))
@@ -207,8 +209,8 @@ def best_lag_products(blocks: DataFrame, library: Library, keys: Sequence[str] =
     """Break each pair's best score into one ``product`` per signature frame that meets a series frame."""
     pair = [*keys, *library.keys]
     best = first_row(block_bests(blocks, library, keys), pair, BEST_FIRST)
-    terms = library.lookup.join(best, library.keys).selectExpr("*", "posexplode(window) AS (j, x)").where("NOT isnan(x)")
-    return terms.select(
+    terms = library.lookup.join(best, library.keys).selectExpr("*", "posexplode(window) AS (j, x)")
+    return terms.where("NOT isnan(x)").select(
         *pair,
         *named(
             signature_idx="frame_idx[j]",
@@ -237,7 +239,7 @@ def _screen(alignment: Alignment) -> Piece | None:
         positions = near if len(near) else positions
     if not len(positions):
         return None
-    scores = rounded(np.lib.stride_tricks.sliding_window_view(x, len(g))[positions] @ g / template.n_frames)
+    scores = rounded(sliding_window_view(x, len(g))[positions] @ g / template.n_frames)
     return {"lag": int(alignment.lags[positions[scores.argmax()]]), "score": float(scores.max())}
 
 

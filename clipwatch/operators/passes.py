@@ -5,11 +5,19 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
 from clipwatch.functions.names import is_recording, result_path
 from clipwatch.operators.audio import FILE, mfcc_blocks, select_files
-from clipwatch.operators.catalog import MISSION_RECORDING, mark_done, named_results, route, with_name
+from clipwatch.operators.catalog import (
+    BAD_NAME,
+    MISSION_RECORDING,
+    RECORDING,
+    flag_recordings,
+    named_results,
+    with_name,
+)
 from clipwatch.operators.hits import alerts_of, format_hit_files, with_alert_text
 from clipwatch.operators.matching import block_peaks, top_hits, with_second
 from clipwatch.operators.merge import append_new
@@ -17,13 +25,15 @@ from clipwatch.operators.missions import Missions
 from clipwatch.operators.ordering import first_row
 from clipwatch.operators.rows import without_failures
 from clipwatch.operators.signatures import Library, audio_templates
-from clipwatch.session import pin
+from clipwatch.session import pin, spread
 from clipwatch.sources.folders import store_files
 from clipwatch.sources.tables import Table
 
 PAIR = ["mission", "file_path"]
 ALERT_IDENTITY = [*PAIR, "lag"]
 
+_NAMED_FILE = [*FILE, *RECORDING]
+_BAD_SIGNATURE = "the clip is missing, unreadable or empty"
 _HITS = """mission STRING, file_path STRING, rank INT, station STRING, recorded_at TIMESTAMP_NTZ, lag BIGINT,
     minute BIGINT, second DOUBLE, score DOUBLE, hit_time TIMESTAMP_NTZ, body STRING, result_path STRING"""
 _OUTBOX = """mission STRING, file_path STRING, lag BIGINT, alert_id STRING, score DOUBLE,
@@ -52,45 +62,37 @@ class Scorer:
         analysed once, however many missions watch it.
         """
         planned = pin(self._plan(audio.select(*FILE), done))
-        wanted = planned.where("status IS NULL").groupBy(*FILE).agg(*named(missions="collect_list(mission)"))
-        blocks = mfcc_blocks(select_files(audio, wanted), [*FILE, "missions"])
-        found = pin(top_hits(block_peaks(blocks, self.library, FILE, only="missions"), PAIR))
-        hits = self.missions.attach(with_name(without_failures(found)), "result_prefix")
-        hits = hits.withColumn("result_path", result_path("file_path", "result_prefix"))
-        return Outcome(_ledger(planned, found), with_alert_text(with_second(hits), self.missions))
+        wanted = planned.where("status IS NULL").groupBy(*_NAMED_FILE).agg(*named(missions="collect_list(mission)"))
+        keys = [*_NAMED_FILE, "missions"]
+        peaks = block_peaks(mfcc_blocks(select_files(audio, wanted), keys), self.library, keys, only="missions")
+        # An unreadable file gives a single row, which stands for all the missions that wanted it.
+        by_pair = peaks.withColumn("mission", F.expr("explode(nvl2(error, missions, array(mission)))")).drop("missions")
+        ranked = with_alert_text(with_second(top_hits(by_pair, PAIR)), self.missions, "result_prefix")
+        found = pin(ranked.withColumn("result_path", result_path("file_path", "result_prefix")))
+        return Outcome(_ledger(planned, found), without_failures(found))
 
     def _plan(self, paths: DataFrame, done: DataFrame | None) -> DataFrame:
         """Pair files with missions. ``status`` is null for the pairs that are to be scored."""
-        routed = route(with_name(paths.where(is_recording("file_path"))), self.missions)
-        routed = routed.selectExpr("*", "false AS done") if done is None else mark_done(routed, done)
+        routed = self.missions.watching(with_name(paths.where(is_recording("file_path"))))
+        routed = routed.selectExpr("*", "false AS done") if done is None else flag_recordings(routed, done, "done")
         searchable = self.library.lookup.select("mission", *named(has_clip="true"))
         status = """CASE WHEN recorded_at IS NULL THEN 'bad_name' WHEN done THEN 'skipped'
                          WHEN has_clip IS NULL THEN 'bad_signature' END"""
-        return searchable.join(routed, ["mission"], "left").select(*PAIR, "result_path", *named(status=status))
+        return searchable.join(routed, ["mission"], "left").select("mission", *_NAMED_FILE, *named(status=status))
 
 
 def _ledger(planned: DataFrame, found: DataFrame) -> DataFrame:
-    per_pair = found.groupBy(*PAIR).agg(*named(n_hits="int(count(*))", error="max(error)"))
-    per_file = per_pair.groupBy(*FILE).agg(
+    reason = f"CASE status WHEN 'bad_name' THEN '{BAD_NAME}' WHEN 'bad_signature' THEN '{_BAD_SIGNATURE}' END"
+    passed_over = planned.where("status IS NOT NULL").select(*PAIR, "status", *named(reason=reason))
+    attempted = found.groupBy(*PAIR).agg(
         *named(
-            hits_of="map_from_entries(collect_list(struct(mission, n_hits)) FILTER (WHERE error IS NULL))",
-            error="max(error)",
+            status="nvl2(max(error), 'bad_audio', 'scored')",
+            result_path="max(result_path) FILTER (WHERE error IS NULL)",
+            n_hits="max(rank) FILTER (WHERE error IS NULL)",
+            reason="max(error)",
         )
     )
-    settled = planned.join(per_file, list(FILE), "left").selectExpr(
-        "* EXCEPT (status)", "coalesce(status, nvl2(error, 'bad_audio', 'scored')) AS status"
-    )
-    return settled.select(
-        *PAIR,
-        "status",
-        *named(
-            result_path="if(status = 'scored', result_path, NULL)",
-            n_hits="hits_of[mission]",
-            reason="""CASE status WHEN 'bad_name' THEN 'the name holds no valid date and time'
-                                  WHEN 'bad_signature' THEN 'the clip is missing, unreadable or empty'
-                                  WHEN 'bad_audio' THEN error END""",
-        ),
-    )
+    return attempted.unionByName(passed_over, allowMissingColumns=True)
 
 
 class MissionStores:
@@ -130,6 +132,6 @@ class MissionStores:
 
     def store_results(self, outcome: Outcome, batch: str | None = None) -> None:
         # Pairs can share a result path. The first one gets the file; the table holds the hits of all.
-        files = first_row(format_hit_files(outcome.hits, ["result_path", *PAIR]), ["result_path"], "mission, file_path")
-        store_files(files, self.results_folder, "result_path")
+        files = format_hit_files(spread(outcome.hits, "result_path"), ["result_path", *PAIR])
+        store_files(first_row(files, ["result_path"], "mission, file_path"), self.results_folder, "result_path")
         self.hits.write(outcome.hits, batch)

@@ -28,7 +28,10 @@ def moments(vectors: np.ndarray) -> Piece:
 
 
 def merge_moments(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up ``moments`` into a ``covariance`` (divisor n) per ``dim_i`` and ``dim_j``, and the ``mean`` of ``dim_i``."""
+    """Add up ``moments`` into a ``covariance`` (divisor n) per ``dim_i`` and ``dim_j``.
+
+    ``mean`` is that of ``dim_i``.
+    """
     entries = partial.selectExpr(*keys, "n", "sums", "posexplode(products) AS (entry, product)").withColumns(
         {"dim_i": F.expr("int(entry div size(sums))"), "dim_j": F.expr("entry % size(sums)")}
     )

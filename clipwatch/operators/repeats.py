@@ -82,9 +82,9 @@ def _similar_landmarks(landmarks: DataFrame, count: int) -> DataFrame:
 def _successive_motifs(occurrences: DataFrame) -> DataFrame:
     """Link two motifs if their windows overlap in a good part of the occurrences of either."""
     stretch = f"PARTITION BY label, source_id, {floor_div('first', _STRETCH_FRAMES)} ORDER BY first"
-    followers = f"collect_set(struct(motif, size)) OVER ({stretch} RANGE BETWEEN 1 FOLLOWING AND {_WINDOW_FRAMES - 1} FOLLOWING)"
-    meetings = occurrences.withColumn("followers", F.expr(followers)).selectExpr("motif", "size", "explode(followers) AS next")
-    counted = meetings.groupBy("motif", "size", "next").count()
+    overlapping = f"RANGE BETWEEN 1 FOLLOWING AND {_WINDOW_FRAMES - 1} FOLLOWING"
+    followed = occurrences.selectExpr("*", f"collect_set(struct(motif, size)) OVER ({stretch} {overlapping}) AS next")
+    counted = followed.withColumn("next", F.explode("next")).groupBy("motif", "size", "next").count()
     return counted.where("count > 1 AND 2 * count > least(size, next.size)").selectExpr("motif", "next.motif AS next")
 
 
@@ -133,8 +133,12 @@ def unknown_clips(plays: DataFrame, least_plays: int) -> DataFrame:
 
 def cut_signatures(frames: DataFrame, clips: DataFrame) -> DataFrame:
     """Copy the frames of each of the ``unknown_clips`` into rows that can be added to ``signature_frames``."""
-    stretches = f"explode(sequence({floor_div('first_idx', _STRETCH_FRAMES)}, {floor_div('last_idx', _STRETCH_FRAMES)}))"
-    wanted = Lookup.of(clips.withColumn("stretch", F.expr(stretches)))
+    first, last = (floor_div(end, _STRETCH_FRAMES) for end in ("first_idx", "last_idx"))
+    wanted = Lookup.of(clips.withColumn("stretch", F.expr(f"explode(sequence({first}, {last}))")))
     placed = usable_frames(frames).withColumn("stretch", F.expr(floor_div("frame_idx", _STRETCH_FRAMES)))
-    cut = wanted.join(placed, ["series_id", "stretch"], hot_keys=False).where("frame_idx BETWEEN first_idx AND last_idx")
-    return cut.selectExpr("signature_id", "frame_idx - first_idx AS frame_idx", "features").distinct()
+    return (
+        wanted.join(placed, ["series_id", "stretch"], hot_keys=False)
+        .where("frame_idx BETWEEN first_idx AND last_idx")
+        .selectExpr("signature_id", "frame_idx - first_idx AS frame_idx", "features")
+        .distinct()
+    )

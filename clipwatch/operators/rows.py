@@ -68,7 +68,7 @@ def map_rows(
                     for piece in function(*values):
                         count = next((len(piece[n]) for n in plain if isinstance(piece[n], np.ndarray)), 1)
                         results.append((position, count, piece))
-                        size += count * _ROW_OVERHEAD_BYTES + sum(8 * len(piece[name]) for name in bulky)
+                        size += count * _ROW_OVERHEAD_BYTES + sum(_size(piece[name]) for name in bulky)
                         if size >= _BATCH_BYTES:
                             yield assemble(batch, results)
                             results, size = [], 0
@@ -96,6 +96,10 @@ def _values(column: pa.Array) -> Iterable[Any]:
     return (cell.values for cell in column)
 
 
+def _size(value: bytes | Sequence) -> int:
+    return len(value) if isinstance(value, bytes) else 8 * len(value)
+
+
 def _column(values: list[Any], kind: pa.DataType, piece_of_row: np.ndarray) -> pa.Array:
     if isinstance(values[0], np.ndarray) and not pa.types.is_nested(kind):
         return pa.array(np.concatenate(values), kind)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import floor_div, named
+from clipwatch.session import pin
 
 
 def _with_run_start(spans: DataFrame, partition: Sequence[str], first: str, last: str, gap: int, order: str):
@@ -44,7 +45,7 @@ def label_runs(points: DataFrame, keys: Sequence[str], time: str, item: str, gap
     Rows are ordered by ``time``, then ``item``. The result adds ``run_start``, ``run_position`` from 1,
     ``run_size`` and ``run_previous``, the item of the preceding row in the run.
     """
-    bucketed = points.withColumn("bucket", F.expr(floor_div(time, width)))
+    bucketed = pin(points).withColumn("bucket", F.expr(floor_div(time, width)))
     local = _with_run_start(bucketed, [*keys, "bucket"], time, time, gap, f"{time}, {item}")
     local = local.withColumnRenamed("run_start", "first")
     piece = [*keys, "bucket", "first"]

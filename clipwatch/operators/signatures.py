@@ -68,7 +68,7 @@ def frame_templates(signature_frames: DataFrame, components: int = 1) -> DataFra
 
 def audio_templates(decoded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fit a template to each row of decoded audio, cut to its ``clip_start`` and ``clip_length``."""
-    clips = clip_samples(decoded).where("size(samples) > 0")
+    clips = clip_samples(decoded).where("n_samples > 0")
     return fit_templates(mfcc_blocks(clips, keys), keys)
 
 

@@ -67,8 +67,8 @@ def best_thresholds(judged: DataFrame) -> DataFrame:
 
 
 def _finish_clipping(scores: np.ndarray, n_rounds: int) -> Iterator[Piece]:
-    while (kept := scores <= scores.mean() + _CLIP_DEVIATIONS * scores.std() + _CLIP_TOLERANCE).any() and not kept.all():
-        scores = scores[kept]
+    while scores.max() > (cut := scores.mean() + _CLIP_DEVIATIONS * scores.std() + _CLIP_TOLERANCE):
+        scores = scores[scores <= cut]
         n_rounds += 1
     yield {"n_rounds": n_rounds, "n_background": len(scores), "mean": scores.mean(), "deviation": scores.std()}
 

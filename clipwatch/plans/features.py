@@ -62,7 +62,8 @@ def _signature_models(spark: SparkSession, data: Data) -> DataFrame:
 
 def fit_signature_axes(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Fit each signature's two leading principal axes and list their loadings. Stores ``signature_models``."""
-    models = _signature_models(spark, data).selectExpr("signature_id", "slice(axes, 1, n_components) AS axes", "eigenvalues")
+    templates = _signature_models(spark, data)
+    models = templates.selectExpr("signature_id", "slice(axes, 1, n_components) AS axes", "eigenvalues")
     return (
         write_table(models, f"{output_folder(spark, out)}/signature_models")
         .selectExpr("*", "posexplode(axes) AS (nth, axis)")

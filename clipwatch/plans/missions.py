@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
 from clipwatch.functions.names import is_recording, is_result
-from clipwatch.operators.audio import clip_samples
+from clipwatch.operators.audio import clip_samples, sound_levels
 from clipwatch.operators.catalog import (
     MISSION_RECORDING,
     RECORDING,
     catalog,
-    mark_done,
+    flag_recordings,
     named_recordings,
     pending,
     processed,
@@ -42,16 +42,11 @@ def load_signatures(spark: SparkSession, data: Data) -> DataFrame:
     Reads ``mission_docs`` and ``signature_files``.
     """
     missions = read_missions(spark, data)
-    clips = clip_samples(missions.decode_signatures(read_input(spark, data, "signature_files"))).select(
-        "mission",
-        *named(
-            status="CASE WHEN error IS NOT NULL THEN 'unreadable' WHEN size(samples) = 0 THEN 'empty' ELSE 'ok' END",
-            sample_rate="if(size(samples) > 0, sample_rate, NULL)",
-            n_samples="if(size(samples) > 0, bigint(size(samples)), NULL)",
-            rms="sqrt(try_divide(aggregate(samples, 0D, (total, x) -> total + double(x) * x), size(samples)))",
-        ),
-    )
-    return missions.rows.select("mission", "signature_path").join(clips, "mission", "left").fillna({"status": "missing"})
+    clips = clip_samples(missions.decode_signatures(read_input(spark, data, "signature_files")))
+    status = "CASE WHEN error IS NOT NULL THEN 'unreadable' WHEN n_samples IS NULL THEN 'empty' ELSE 'ok' END AS status"
+    found = sound_levels(clips, ["mission"]).selectExpr("mission", status, "sample_rate", "n_samples", "rms")
+    wanted = missions.rows.select("mission", "signature_path")
+    return wanted.join(found, "mission", "left").fillna({"status": "missing"})
 
 
 def route_missions(spark: SparkSession, data: Data) -> DataFrame:
@@ -73,7 +68,7 @@ def processed_recordings(spark: SparkSession, data: Data) -> DataFrame:
 
 def _routed_and_done(spark: SparkSession, data: Data, missions: Missions) -> tuple[DataFrame, DataFrame]:
     routed = missions.watching(catalog(read_input(spark, data, "audio_listing")))
-    return routed, processed(list_input(spark, data, "result_files"), missions)
+    return routed, processed(list_input(spark, data, "result_files"), missions).select(*MISSION_RECORDING)
 
 
 def pending_recordings(spark: SparkSession, data: Data) -> DataFrame:
@@ -92,7 +87,7 @@ def mission_backlog(spark: SparkSession, data: Data) -> DataFrame:
     """
     missions = read_missions(spark, data)
     is_pending = "recorded_at IS NOT NULL AND NOT done"
-    backlog = mark_done(*_routed_and_done(spark, data, missions)).groupBy("mission")
+    backlog = flag_recordings(*_routed_and_done(spark, data, missions), "done").groupBy("mission")
     counts = backlog.agg(
         *named(
             n_routed="count(*)",
@@ -112,8 +107,9 @@ def stale_results(spark: SparkSession, data: Data) -> DataFrame:
     Reads ``result_files``, ``mission_docs``, ``signature_files`` and ``audio_listing``.
     """
     missions = read_missions(spark, data)
-    clips = missions.naming(list_input(spark, data, "signature_files")).selectExpr("mission", "modified_at AS signature_at")
-    results = Lookup.of(clips).join(processed(list_input(spark, data, "result_files"), missions), ["mission"])
+    clips = missions.naming(list_input(spark, data, "signature_files"))
+    replaced = Lookup.of(clips.selectExpr("mission", "modified_at AS signature_at"))
+    results = replaced.join(processed(list_input(spark, data, "result_files"), missions), ["mission"])
     recordings = missions.watching(named_recordings(list_input(spark, data, "audio_listing")))
     audio = recordings.groupBy(*MISSION_RECORDING).agg(*named(audio_path="min(file_path)"))
     return results.where("scored_at < signature_at").drop("n_files").join(audio, MISSION_RECORDING, "left")
@@ -126,12 +122,12 @@ def orphan_results(spark: SparkSession, data: Data) -> DataFrame:
     """
     files = list_input(spark, data, "result_files")
     owned = read_missions(spark, data).owning(files).selectExpr("file_path", "true AS owned").distinct()
-    listed = named_recordings(list_input(spark, data, "audio_listing")).selectExpr(*RECORDING, "true AS listed")
+    listed = named_recordings(list_input(spark, data, "audio_listing")).select(*RECORDING).distinct()
     reason = (
         F.when(~is_result("file_path"), "not_result")
         .when(F.isnull("recorded_at"), "bad_name")
         .when(F.isnull("owned"), "no_mission")
-        .when(F.isnull("listed"), "no_recording")
+        .when(~F.col("listed"), "no_recording")
     )
-    audited = with_name(files).join(owned, "file_path", "left").join(listed.distinct(), RECORDING, "left")
+    audited = flag_recordings(with_name(files).join(owned, "file_path", "left"), listed, "listed")
     return audited.select("file_path", reason.alias("reason"), "modified_at").where("reason IS NOT NULL")

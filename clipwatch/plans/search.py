@@ -9,13 +9,13 @@ from clipwatch.functions.columns import named
 from clipwatch.functions.names import is_recording
 from clipwatch.kernels.linear import DECIMALS
 from clipwatch.operators.audio import FILE, decode_files, mfcc_blocks
-from clipwatch.operators.catalog import named_recordings, with_name
+from clipwatch.operators.catalog import BAD_NAME, named_recordings, with_name
 from clipwatch.operators.hits import format_hit_files
 from clipwatch.operators.matching import BEST_FIRST, block_peaks, top_hits, with_second
 from clipwatch.operators.ordering import exact_median, first_row
 from clipwatch.operators.rows import without_failures
 from clipwatch.operators.signatures import DEFAULT_CLIP_LENGTH, Library, audio_templates
-from clipwatch.session import output_folder, reading_audio
+from clipwatch.session import output_folder, reading_audio, spread
 from clipwatch.sources.folders import store_files
 from clipwatch.sources.inputs import Data, read_input
 from clipwatch.sources.tables import write_with_quarantine
@@ -26,6 +26,7 @@ def _library(spark: SparkSession, data: Data, starts: str = "array(0)") -> Libra
     decoded = without_failures(decode_files(read_input(spark, data, "signature_files")))
     cuts = decoded.select(
         "sample_rate",
+        "n_samples",
         "samples",
         *named(signature_path="file_path", clip_start=f"explode({starts})", clip_length=str(DEFAULT_CLIP_LENGTH)),
     )
@@ -42,7 +43,7 @@ def match_signatures(spark: SparkSession, data: Data, out: str | None = None) ->
     """
     out = output_folder(spark, out)
     files = with_name(read_input(spark, data, "audio_files").where(is_recording("file_path")))
-    files = files.withColumn("error", F.expr("if(recorded_at IS NULL, 'the name holds no valid date and time', NULL)"))
+    files = files.withColumn("error", F.when(F.isnull("recorded_at"), BAD_NAME))
     recording, pair = [*FILE, "recorded_at"], [*FILE, "signature_path"]
     with reading_audio(spark):
         peaks = block_peaks(mfcc_blocks(files, recording), _library(spark, data), recording)
@@ -50,7 +51,7 @@ def match_signatures(spark: SparkSession, data: Data, out: str | None = None) ->
         columns = [*pair, "rank", "recorded_at", "lag", "minute", "second", "score", "error"]
         hits = without_failures(write_with_quarantine(ranked.select(*columns), f"{out}/hits"))
     csv_path = F.expr("url_encode(signature_path) || '/' || file_path || '.csv'")
-    store_files(format_hit_files(hits, pair).withColumn("file_path", csv_path), f"{out}/hit_files")
+    store_files(format_hit_files(spread(hits, *FILE), pair).withColumn("file_path", csv_path), f"{out}/hit_files")
     return hits
 
 
@@ -75,7 +76,7 @@ def choose_clip_start(spark: SparkSession, data: Data, step: int = 1600) -> Data
     """
     cut = ["signature_path", "clip_start", "self_score"]
     with reading_audio(spark):
-        library = _library(spark, data, f"sequence(0, greatest(size(samples) - {DEFAULT_CLIP_LENGTH}, 0), {step})")
+        library = _library(spark, data, f"sequence(0, greatest(n_samples - {DEFAULT_CLIP_LENGTH}, 0), {step})")
         blocks = without_failures(mfcc_blocks(named_recordings(read_input(spark, data, "audio_files"))))
         highest = block_peaks(blocks, library, FILE).groupBy(*FILE, *cut).agg(*named(score="max(score)"))
         backgrounds = exact_median(highest, cut, "score")

@@ -31,9 +31,11 @@ def match_event_series(
     events = read_input(spark, data, "events").where(
         "event_type IS NOT NULL AND ts IS NOT NULL AND abs(value) < double('inf')"
     )
-    stretch = events.where(F.col("event_type") == pattern_type).orderBy(*_ORDER).offset(pattern_start).limit(pattern_length)
+    source = events.where(F.col("event_type") == pattern_type)
+    stretch = source.orderBy(*_ORDER).offset(pattern_start).limit(pattern_length)
+    values = f"sort_array(collect_list(struct({', '.join(_ORDER)}))).value"
     pattern = stretch.groupBy(*named(signature_id="event_type")).agg(
-        *named(frame_idx="sequence(0, count(*) - 1)", features=f"sort_array(collect_list(struct({', '.join(_ORDER)}))).value")
+        *named(frame_idx="sequence(0, count(*) - 1)", features=values)
     )
     library = Library(fit_templates(pattern, SIGNATURE))
 

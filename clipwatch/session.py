@@ -76,12 +76,29 @@ def output_folder(spark: SparkSession, out: str | None) -> str:
     return out.rstrip("/") if out else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Share rows among all tasks by some columns, for work that costs much per row however small the rows are.
+
+    Left to itself, Spark would merge the partitions by their size in bytes.
+    """
+    spark = rows.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    return rows.repartition(n_tasks, *columns)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a checkpoint that outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``pin``, but into a Parquet table, whose true size Spark knows. A checkpoint keeps its plan's estimate."""
+    folder = output_folder(rows.sparkSession, None)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def pin_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Pin ``rows`` and evaluate SQL aggregates over all of them in the same pass."""
     observation = Observation()

@@ -15,7 +15,8 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from clipwatch.session import spread, stage
 
 _LISTING = "file_path STRING, modified_at TIMESTAMP_NTZ, size_bytes BIGINT, location STRING"
 _UNFINISHED = ".unfinished-"
@@ -93,7 +94,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
                 yield from entries(file_system, base, os.path.join(base, subfolder), recursive=True)
 
     top = spark.range(1, numPartitions=1).mapInArrow(list_top, _LISTING)
-    return top.repartition(spark.sparkContext.defaultParallelism, "file_path").mapInArrow(walk, _LISTING)
+    return stage(spread(top, "file_path").mapInArrow(walk, _LISTING))
 
 
 def with_content(listing: DataFrame) -> DataFrame:
@@ -114,9 +115,7 @@ def with_content(listing: DataFrame) -> DataFrame:
                     contents, size = [], 0
 
     schema = listing.schema.toNullable().add("file_bytes", "binary")
-    spark = listing.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return listing.repartition(n_tasks, "location").mapInArrow(read, schema).drop("location")
+    return spread(listing, "location").mapInArrow(read, schema).drop("location")
 
 
 def write_files(files: DataFrame, folder: str, path: str = "file_path") -> DataFrame:

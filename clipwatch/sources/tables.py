@@ -20,6 +20,8 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     # By default Parquet buffers 100 rows before it first checks their size, too many if they hold audio.
     "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary#samples": "false",
+    "parquet.enable.dictionary#pcm": "false",
 }
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"

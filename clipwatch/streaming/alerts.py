@@ -41,8 +41,11 @@ class HourlyAlerts:
         arrived = messages.where("second IS NOT NULL").select(
             "message", "second", *named(hour=floor_div("second", HOUR_S), n_messages="1L")
         )
-        stored = self._hours.read_matching(arrived, before=batch).selectExpr("*", "posexplode(seconds) AS (nth, second)")
-        earlier = stored.selectExpr("message", "second", "hour", "if(nth = 0, n_messages, 0)")
+        earlier = (
+            self._hours.read_matching(arrived, before=batch)
+            .selectExpr("*", "posexplode(seconds) AS (nth, second)")
+            .selectExpr("message", "second", "hour", "if(nth = 0, n_messages, 0)")
+        )
         hours = arrived.union(earlier).groupBy(*self._hours.keys)
         self._hours.write(hours.agg(*named(n_messages="sum(n_messages)", seconds="collect_set(second)")), batch)
 
@@ -74,7 +77,9 @@ class AlertCooldown:
             earliest = Lookup.of(arrived.groupBy("message").agg(*named(earliest="min(second)")))
             stored = earliest.join(self._decisions.read(before=batch), ["message"])
             alerts = alerts.union(stored.where(f"kept_at > earliest - {self._wait_s}").select(*alerts.columns))
-        seconds = alerts.groupBy("message", "second").agg(*named(message_id="min(message_id)", n_alerts="sum(n_alerts)"))
+        seconds = alerts.groupBy("message", "second").agg(
+            *named(message_id="min(message_id)", n_alerts="sum(n_alerts)")
+        )
         self._decisions.write(assign_keepers(seconds, self._wait_s), batch)
 
     def kept(self) -> DataFrame:

@@ -36,15 +36,18 @@ class FeedSessions:
 
     def _extend(self, chunks: DataFrame, batch: str) -> None:
         delay = seconds_between("chunk_ts", "received_at").cast("double")
-        arrived = chunks.select("station", epoch_micros("chunk_ts").alias("first"), delay.alias("max_delay_s")).select(
-            "*",
+        timed = chunks.select("station", epoch_micros("chunk_ts").alias("at"), delay.alias("delay"))
+        # Chunks within one second belong together anyway, so an hour never has more than 3600 rows to sort.
+        seconds = timed.groupBy("station", *named(bucket=floor_div("at", _BUCKET_US), second=floor_div("at", _GAP_US)))
+        arrived = seconds.agg(
             *named(
-                bucket=floor_div("first", _BUCKET_US),
-                last="first",
-                n_chunks="1L",
-                n_late=f"bigint(max_delay_s > {LATE_AFTER_S})",
-            ),
-        )
+                first="min(at)",
+                last="max(at)",
+                n_chunks="count(*)",
+                n_late=f"count_if(delay > {LATE_AFTER_S})",
+                max_delay_s="max(delay)",
+            )
+        ).drop("second")
         spans = arrived.unionByName(self._hourly_runs.read_matching(arrived, before=batch))
         self._hourly_runs.write(merge_spans(spans, self._hourly_runs.keys, _GAP_US, **_TOTALS), batch)
 

@@ -87,7 +87,7 @@ def arriving_blocks(frames: DataFrame, overlap: int) -> DataFrame:
 
 def _moments(features: np.ndarray) -> Iterator[Piece]:
     frames = features.reshape(-1, WIDTH)
-    yield {"dim": np.arange(WIDTH), "n_frames": len(frames), "mean": frames.mean(axis=0), "variance": frames.var(axis=0)}
+    yield {"dim": np.arange(WIDTH), "n_frames": len(frames), "mean": frames.mean(0), "variance": frames.var(0)}
 
 
 class StationMoments:
@@ -136,7 +136,8 @@ class FrameMatches:
         self.table = Table(library.rows.sparkSession, f"{run.out}/frame_matches", schema)
 
     def start(self, frames: DataFrame) -> StreamingQuery:
-        return self._run.start("frame_matches", arriving_blocks(frames, self._library.reach), self._match, stateful=True)
+        blocks = arriving_blocks(frames, self._library.reach)
+        return self._run.start("frame_matches", blocks, self._match, stateful=True)
 
     def _match(self, blocks: DataFrame, batch: str) -> None:
         uncentred = blocks.withColumn("mean", F.lit(0.0))

@@ -18,6 +18,14 @@ from clipwatch.session import pin, settings
 
 POLL_INTERVAL = "30 seconds"
 
+# State that no watermark clears must live on disk, not on the heap. The session's own choices come first.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -42,13 +50,10 @@ class Run:
                 handle(rows, f"{name}-{number}")
 
         trigger = {"processingTime": POLL_INTERVAL} if self.follow else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode("update" if stateful else "append")
-            .option("checkpointLocation", f"{self.out}/progress/{name}")
-            .trigger(**trigger)
-            .foreachBatch(each_batch)
-            .start()
-        )
+        writer = stream.writeStream.outputMode("update" if stateful else "append").trigger(**trigger)
+        spark = stream.sparkSession
+        with settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}):
+            return writer.foreachBatch(each_batch).start(checkpointLocation=f"{self.out}/progress/{name}")
 
     def chain(self, *stages: Callable[[], StreamingQuery]) -> None:
         """Run queries that each feed the next: side by side if they follow their input, else one after another."""

@@ -10,7 +10,7 @@ from clipwatch.functions.times import epoch_seconds, from_epoch
 from clipwatch.operators.catalog import RECORDING
 from clipwatch.operators.chunks import assemble_segments, assign_segments, convert_chunks
 from clipwatch.operators.joins import Lookup, size_in_bytes
-from clipwatch.session import pin_and_measure, reading_audio
+from clipwatch.session import pin_and_measure
 from clipwatch.sources.folders import write_files
 from clipwatch.sources.tables import Table
 from clipwatch.streaming.queries import Run
@@ -29,14 +29,14 @@ class Recorder:
     """
 
     def __init__(self, recorders: DataFrame, run: Run):
-        self._spark, self._run, self._recorders = recorders.sparkSession, run, Lookup.of(recorders)
-        self.chunks = Table(self._spark, f"{run.out}/chunks", _CHUNKS)
-        self.quarantine = Table(self._spark, f"{run.out}/quarantined_chunks", _QUARANTINE, ["chunk_id"])
-        self.segments = Table(self._spark, f"{run.out}/segments", _SEGMENTS, RECORDING)
+        spark = recorders.sparkSession
+        self._run, self._recorders = run, Lookup.of(recorders)
+        self.chunks = Table(spark, f"{run.out}/chunks", _CHUNKS)
+        self.quarantine = Table(spark, f"{run.out}/quarantined_chunks", _QUARANTINE, ["chunk_id"])
+        self.segments = Table(spark, f"{run.out}/segments", _SEGMENTS, RECORDING)
 
     def start(self, feed: DataFrame) -> StreamingQuery:
-        with reading_audio(self._spark):
-            return self._run.start("recorder", feed, self._record)
+        return self._run.start("recorder", feed, self._record)
 
     def _record(self, chunks: DataFrame, batch: str) -> None:
         self.chunks.write(convert_chunks(chunks), batch)
@@ -58,4 +58,5 @@ class Recorder:
         )
         start, end = (from_epoch(F.lit(extent[bound] or 0)) for bound in ("start", "end"))
         nearby = self.chunks.read(before=batch).where(F.col("chunk_ts").between(start, end))
-        return Lookup(touched.select(*RECORDING), extent["n_bytes"]).join(self._assign(nearby), RECORDING, hot_keys=False)
+        wanted = Lookup(touched.select(*RECORDING), extent["n_bytes"])
+        return wanted.join(self._assign(nearby), RECORDING, hot_keys=False)

@@ -27,14 +27,17 @@ def _same(actual, expected):
     return actual == expected
 
 
-def assert_rows(frame, expected):
-    """Assert that a DataFrame holds the expected tuples, in any order."""
-    actual, expected = sorted(rows_of(frame.drop(*FREE_COLUMNS)), key=_order), sorted(map(tuple, expected), key=_order)
-    for got, wanted in zip(actual, expected):
+def assert_same_rows(actual, expected):
+    for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
 
 
+def assert_rows(frame, expected):
+    """Assert that a DataFrame holds the expected tuples, in any order."""
+    assert_same_rows(rows_of(frame.drop(*FREE_COLUMNS)), expected)
+
+
 def _resample_recordings(frame, plain):
     rows = rows_of(frame)
     assert sorted(row[0] for row in rows) == sorted(plain.sounds)
