@@ -14,7 +14,10 @@ _LIFTER = 22
 _SMALLEST_FFT = 512
 _ENERGY_FLOOR = 2.0**-52
 _FRAMES_AT_ONCE = 64
-_RESAMPLE_MARGIN = 128
+_SHORTEST_BRIDGE = 256
+_LONGEST_PERIOD = 4096
+# The share of the band over which its edge is eased. Ringing then dies out within 10 ms even at 8 kHz.
+_ROLL_OFF = 0.02
 
 
 @dataclass(frozen=True)
@@ -46,21 +49,30 @@ def resample(samples: np.ndarray, rate: int, new_rate: int) -> np.ndarray:
     """Convert n samples to ``ceil(n * new_rate / rate)`` by cutting or extending their spectrum."""
     if rate == new_rate:
         return samples
-    # Mirrored margins keep the two ends from ringing into each other. A padded length that converts
-    # to a whole number of samples keeps the timing exact; for freak ratios it is within one sample.
+    # A padded length that converts to a whole number of samples keeps the timing exact. For freak
+    # ratios that would take too much padding, and the timing is off by less than a sample instead.
     period = rate // math.gcd(rate, new_rate)
-    period = period if period <= 4096 else 1
-    size = period * _smooth_length(-(-(len(samples) + 2 * _RESAMPLE_MARGIN) // period))
-    before = (size - len(samples)) // 2
-    padded = np.roll(np.pad(samples, (before, size - len(samples) - before), mode="reflect"), -before)
+    period = period if period <= _LONGEST_PERIOD else 1
+    size = period * _smooth_length(-(-(len(samples) + _SHORTEST_BRIDGE) // period))
+    padded = np.concatenate([samples, _bridge(samples, size - len(samples))])
     new_size = -(-size * new_rate // rate)
     spectrum = np.fft.rfft(padded, norm="forward")
-    if size % 2 == 0:
-        spectrum[-1] /= 2
-    converted = np.fft.irfft(spectrum[: (new_size + 1) // 2], new_size, norm="forward")
+    edge = min(size, new_size) / 2
+    beyond = spectrum[(size - 1) // 2 :: -1][: int(edge * _ROLL_OFF) + 1].conj()
+    spectrum = np.concatenate([spectrum, beyond])[: (new_size + 1) // 2]
+    eased = np.arange(int(edge * (1 - _ROLL_OFF)), len(spectrum))
+    spectrum[eased] *= 0.5 - 0.5 * np.sin(np.pi / 2 * np.clip((eased / edge - 1) / _ROLL_OFF, -1, 1))
+    converted = np.fft.irfft(spectrum, new_size, norm="forward")
     return converted[: -(-len(samples) * new_rate // rate)]
 
 
+def _bridge(samples: np.ndarray, length: int) -> np.ndarray:
+    """Fade from the mirrored end of a sound into its mirrored start. A transform joins the two, and a jump rings."""
+    after = np.pad(samples[-length - 1 :], (0, length), mode="reflect")[-length:]
+    before = np.pad(samples[: length + 1], (length, 0), mode="reflect")[:length]
+    return after + (before - after) * np.sin(np.linspace(0, np.pi / 2, length)) ** 2
+
+
 def _smooth_length(least: int) -> int:
     """Return a length of at least ``least`` that has only small prime factors, for a fast transform."""
     return min(odd << (-(-least // odd) - 1).bit_length() for odd in (1, 3, 5, 9, 15, 25, 27))

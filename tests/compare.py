@@ -78,7 +78,8 @@ def _approx_best_match(frame, plain):
 def _hit_verdict_model(frame, plain):
     expected, alerting = [], {}
     for hit in plain.history:
-        key, review = (hit.mission, hit.station, hit.recorded_at, hit.minute), plain.deciding_reviews.get((hit.result_path, hit.minute))
+        key = (hit.mission, hit.station, hit.recorded_at, hit.minute)
+        review = plain.deciding_reviews.get((hit.result_path, hit.minute))
         split = "unreviewed" if not review else "train" if review.review_id % 5 else "test"
         expected.append((*key, split, review and review.is_play))
         alerting[key] = hit.score > plain.missions[hit.mission].threshold
@@ -87,7 +88,8 @@ def _hit_verdict_model(frame, plain):
     assert all(0 <= row[6] <= 1 for row in rows)
     held_out = [row for row in rows if row[4] == "test"]
     if len(held_out) >= 100:
-        shares = [np.mean([r[5] for r in rows if r[4] == "train" and alerting[r[:4]] == side]) for side in (False, True)]
+        training = [row for row in rows if row[4] == "train"]
+        shares = [np.mean([row[5] for row in training if alerting[row[:4]] == side]) for side in (False, True)]
         baseline = np.mean([(shares[alerting[row[:4]]] - row[5]) ** 2 for row in held_out])
         assert np.mean([(row[6] - row[5]) ** 2 for row in held_out]) <= baseline + 0.02
 

@@ -63,7 +63,11 @@ class FrameJobs(Tables):
         return rows
 
     def feature_means(self):
-        return [(name, dim, len(s.idx), s.frames[:, dim].mean()) for name, s in self.series.items() for dim in range(13)]
+        return [
+            (name, dim, len(values), values.mean())
+            for name, series in self.series.items()
+            for dim, values in enumerate(series.frames.T)
+        ]
 
     def center_and_label_frames(self):
         return [
@@ -77,7 +81,7 @@ class FrameJobs(Tables):
         return [
             (name, i, j, value)
             for name, series in self.series.items()
-            for (i, j), value in np.ndenumerate(sum(np.outer(frame, frame) for frame in series.centred) / len(series.idx))
+            for (i, j), value in np.ndenumerate(np.mean([np.outer(frame, frame) for frame in series.centred], axis=0))
         ]
 
     def fit_signature_axes(self):
@@ -95,7 +99,8 @@ class FrameJobs(Tables):
             eigenvalues, axes = principal(series.frames)
             for n, (value, axis) in enumerate(zip(eigenvalues, axes)):
                 share = value / eigenvalues.sum() if eigenvalues.sum() > 1e-9 else None
-                rows.append((name, n + 1, value, share, np.ptp(series.frames @ axis) if n < 2 and value > 1e-9 else None))
+                spread = np.ptp(series.frames @ axis) if n < 2 and value > 1e-9 else None
+                rows.append((name, n + 1, value, share, spread))
         return rows
 
     def stream_station_moments(self):
@@ -157,8 +162,8 @@ class FrameJobs(Tables):
     def multi_axis_match(self):
         rows = []
         for pair in (pair for pair in self.pairs if len(pair.axes)):
-            series, signature = pair.series, pair.signature
-            parts = [correlate(series.idx, series.centred @ a, signature.idx, signature.centred @ a)[1] for a in pair.axes]
+            x, g = pair.series.centred, pair.signature.centred
+            parts = [correlate(pair.series.idx, x @ axis, pair.signature.idx, g @ axis)[1] for axis in pair.axes]
             peaks = ranked(minute_peaks(dict(zip(pair.scores, sum(parts).round(6)))))
             rows += [(*pair.key, rank, lag, minute, score, pair.scores[lag]) for rank, (lag, minute, _, score) in peaks]
         return rows

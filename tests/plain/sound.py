@@ -239,17 +239,20 @@ class SoundJobs(StoreJobs):
             sound = self.sounds[path]
             wanted = np.arange(-sound.rate, 2 * sound.rate) + lag * hop_of(sound.rate)
             positions = wanted[(wanted >= 0) & (wanted < len(sound.samples))]
-            rows.append((mission, path, lag, int(positions[0]), len(positions), digest(whole_numbers(sound.samples[positions]))))
+            excerpt = whole_numbers(sound.samples[positions])
+            rows.append((mission, path, lag, int(positions[0]), len(excerpt), digest(excerpt)))
         return rows
 
     @cached_property
     def chunks(self):
         chunks = {}
         for c in sorted(self.table("stream_chunks"), key=lambda c: (c.chunk_ts, c.chunk_id)):
-            if (c.sample_rate or 0) > 0 and c.channels in (1, 2) and is_finite(c.samples) and len(c.samples) % c.channels == 0:
+            has_format = (c.sample_rate or 0) > 0 and c.channels in (1, 2)
+            if has_format and is_finite(c.samples) and len(c.samples) % c.channels == 0:
                 mono = whole_numbers(np.reshape(c.samples, (-1, c.channels)).mean(axis=1))
                 pcm = mono.clip(-32768, 32767)
-                chunks[c.station, c.chunk_ts] = Row(id=c.chunk_id, rate=c.sample_rate, pcm=pcm, n_clamped=int(sum(pcm != mono)))
+                n_clamped = int((pcm != mono).sum())
+                chunks[c.station, c.chunk_ts] = Row(id=c.chunk_id, rate=c.sample_rate, pcm=pcm, n_clamped=n_clamped)
         return chunks
 
     def condition_chunks(self):
@@ -264,13 +267,15 @@ class SoundJobs(StoreJobs):
         for (station, time), chunk in self.chunks.items():
             rate, length, slide = self.recorder(station)
             second = (time - EPOCH) // SECOND
-            placed += [((station, start, rate), chunk) for start in range(second - length + 1, second + 1) if start % slide == 0]
+            starts = [start for start in range(second - length + 1, second + 1) if start % slide == 0]
+            placed += [((station, start, rate), chunk) for start in starts]
         segments = []
         for (station, start, rate), group in grouped(placed, lambda pair: pair[0]).items():
             chunks, time = [chunk for _, chunk in group], EPOCH + start * SECOND
             exact = np.concatenate([c.pcm for c in chunks]) if all(c.rate == rate for c in chunks) else None
             n_samples = sum(math.ceil(len(c.pcm) * rate / c.rate) for c in chunks)
-            segments.append((f"{station}/{station}_{stamp(time)}.wav", station, time, rate, len(chunks), n_samples, exact))
+            path = f"{station}/{station}_{stamp(time)}.wav"
+            segments.append((path, station, time, rate, len(chunks), n_samples, exact))
         return segments
 
     def record_segments(self):

@@ -29,7 +29,8 @@ def parse_name(path):
     """Return (station, start), or None."""
     pieces = path.split("/")[-1].split(".")[0].split("_")
     numbers = [piece.split("-") for piece in pieces[1:3]]
-    if len(numbers) < 2 or not all(len(part) >= 3 and all(n.isascii() and n.isdigit() for n in part) for part in numbers):
+    digits_only = all(number.isascii() and number.isdigit() for part in numbers for number in part)
+    if len(numbers) < 2 or min(map(len, numbers)) < 3 or not digits_only:
         return None
     try:
         return pieces[0], datetime(*map(int, numbers[0][:3] + numbers[1][:3]))
@@ -216,8 +217,8 @@ class StoreJobs(Tables):
     @cached_property
     def covered_seconds(self):
         """Map each station to the range of seconds that each of its recordings covers."""
-        covered = {}
-        for station, files in grouped([f for f in self.catalog if f.name and f.size_bytes], lambda f: f.name[0]).items():
+        covered, sized = {}, [file for file in self.catalog if file.name and file.size_bytes]
+        for station, files in grouped(sized, lambda file: file.name[0]).items():
             rate, longest, _ = self.recorder(station)
             spans = [((f.name[1] - EPOCH) // SECOND, min((f.size_bytes - 44) // (2 * rate), longest)) for f in files]
             covered[station] = [range(start, start + length) for start, length in spans]
@@ -300,7 +301,10 @@ class StoreJobs(Tables):
         return sorted(alerts, key=lambda alert: alert.aired_at)
 
     def enqueue_alerts(self):
-        return [(a.mission, a.station, a.recorded_at, a.minute, a.score, a.aired_at, a.hit_time, a.body) for a in self.alerts]
+        return [
+            (a.mission, a.station, a.recorded_at, a.minute, a.score, a.aired_at, a.hit_time, a.body)
+            for a in self.alerts
+        ]
 
     @cached_property
     def plays(self):
@@ -482,7 +486,8 @@ class StoreJobs(Tables):
         return [tuple(alert) for alert in kept]
 
     def stream_scoring_latency(self):
-        uploads = grouped([n for n in self.table("audio_listing") if "wav" in n.file_path], lambda n: parse_name(n.file_path))
+        notices = [notice for notice in self.table("audio_listing") if "wav" in notice.file_path]
+        uploads = grouped(notices, lambda notice: parse_name(notice.file_path))
         results, rows = grouped(self.results, lambda file: file.name), []
         for name in filter(None, uploads):
             uploaded = min(notice.modified_at for notice in uploads[name])
@@ -491,9 +496,10 @@ class StoreJobs(Tables):
         return rows
 
     def stream_feed_sessions(self):
-        chunks = sorted({c.chunk_id: c for c in self.table("stream_chunks")}.values(), key=lambda c: (c.station, c.chunk_ts))
-        rows = []
+        by_id = {chunk.chunk_id: chunk for chunk in self.table("stream_chunks")}
+        chunks, rows = sorted(by_id.values(), key=lambda chunk: (chunk.station, chunk.chunk_ts)), []
         for run in chained(chunks, lambda a, b: a.station == b.station and b.chunk_ts - a.chunk_ts <= SECOND):
             delays = [(chunk.received_at - chunk.chunk_ts).total_seconds() for chunk in run]
-            rows.append((run[0].station, run[0].chunk_ts, run[-1].chunk_ts, len(run), sum(d > 5 for d in delays), max(delays)))
+            n_late = sum(delay > 5 for delay in delays)
+            rows.append((run[0].station, run[0].chunk_ts, run[-1].chunk_ts, len(run), n_late, max(delays)))
         return rows

@@ -64,7 +64,7 @@ def failing_after(n_writes):
 
 
 @pytest.mark.parametrize(("name", "streamed", "n_writes"), STREAMS, ids=[stream[0] for stream in STREAMS])
-def test_stream_survives_late_rows_and_a_crash(spark, world, world_rows, plain, tmp_path, out, name, streamed, n_writes):
+def test_late_rows_and_a_crash(spark, world, world_rows, plain, tmp_path, out, name, streamed, n_writes):
     def deliver(part):
         tables = {table: shuffled_parts(world_rows[table], 3)[part] for table in streamed}
         return with_inputs(world, tmp_path / "in", **tables)

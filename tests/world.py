@@ -264,8 +264,8 @@ def _hit_reviews(random, result_files):
         for minute, line in enumerate(text.splitlines()):
             is_play = bool(float(line.split(",")[3]) + random.normal(0, 40) > 280)
             rows.append((len(rows), path, minute, is_play, T0))
-    second_opinions = [(1000 + n, *row[1:3], [None, not row[3]][n % 2], at(n % 3 - 1)) for n, row in enumerate(rows[:12])]
-    return [*rows, *rows[:5], *second_opinions, (2000, rows[0][1], None, True, T0), (2001, "unknown.csv", 0, True, T0)]
+    dissent = [(1000 + n, *row[1:3], [None, not row[3]][n % 2], at(n % 3 - 1)) for n, row in enumerate(rows[:12])]
+    return [*rows, *rows[:5], *dissent, (2000, rows[0][1], None, True, T0), (2001, "unknown.csv", 0, True, T0)]
 
 
 def _alerts(random):
@@ -275,8 +275,8 @@ def _alerts(random):
     bodies += [f" @ {T0}", f"two\nlines @ {T0}", f"#Bank heard @ {T0}", f"x @ {T0} ", f"x @ {T0}\n", "📻🎶🔔🎙", "ok", ""]
     bodies += [f"x @ {time}" for time in ("2023-02-29 00:00:00", "2024-01-01 00:00:60", "0000-01-01 00:00:00")]
     queue = [(n, at(n), body) for n, body in enumerate([*bodies, None, None])]
-    archive = [(3, T0, "differs"), (3, at(1), None), (-1, T0, bodies[9]), (900, T0, "b"), (900, T0, "ok"), (901, T0, "b")]
-    return queue + queue[::7], archive + [(902, T0, None)]
+    archive = [(3, T0, "differs"), (3, at(1), None), (-1, T0, bodies[9]), (900, T0, "b"), (900, T0, "ok")]
+    return queue + queue[::7], archive + [(901, T0, "b"), (902, T0, None)]
 
 
 def tune_frames(seed, length):
