@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clipwatch.kernels.linear import rounded
 from clipwatch.kernels.signal import N_CEPSTRA, Analysis, MelCepstrum, frame_signal, hop_length, resample, rms
 from clipwatch.kernels.wav import decode_wav, encode_wav, quantize_pcm16
-from clipwatch.operators.joins import Lookup
+from clipwatch.operators.joins import fetch
 from clipwatch.operators.rows import Piece, map_rows
 from clipwatch.sources.folders import with_content
 
@@ -63,7 +63,7 @@ def select_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Audio is not shuffled as long as the list is small, and files in a folder are opened only if wanted.
     """
-    return Lookup.of(wanted).join(files, FILE, hot_keys=False)
+    return fetch(files, wanted, FILE)
 
 
 def decode_files(files: DataFrame, keep: Sequence[str] = FILE) -> DataFrame:

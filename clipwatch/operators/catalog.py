@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
 from clipwatch.functions.names import is_recording, is_result, name_station, name_time, result_path
+from clipwatch.operators.joins import Lookup
 from clipwatch.operators.missions import Missions
 from clipwatch.operators.ordering import first_row
 
@@ -54,6 +55,12 @@ def processed(result_files: DataFrame, missions: Missions) -> DataFrame:
     )
 
 
+def stale(done: DataFrame, missions: Missions, signature_files: DataFrame) -> DataFrame:
+    """Keep the rows of ``processed`` that are older than ``signature_at``, when their mission's clip was replaced."""
+    clips = missions.naming(signature_files).selectExpr("mission", "modified_at AS signature_at")
+    return Lookup.of(clips).join(done, ["mission"]).where("scored_at < signature_at")
+
+
 def flag_recordings(files: DataFrame, recordings: DataFrame, flag: str) -> DataFrame:
     """Add a ``flag`` that says whether a file matches one of the distinct ``recordings`` in all their columns."""
     # Badly named files have no station. Joining them by their path keeps them from all landing in one task.

@@ -22,6 +22,7 @@ LABELLED_SOURCE = ("label", "source_id")
 
 BLOCK_FRAMES_SETTING = "spark.clipwatch.blockFrames"
 _BLOCK_FRAMES = 4096
+_STRIPE_FRAMES = _BLOCK_FRAMES**2
 
 
 def frame_error(width: int = WIDTH) -> Column:
@@ -79,17 +80,21 @@ def _gather(frames: DataFrame, keys: Sequence[str], overlap: int, width: int) ->
 
 
 def _with_mean(gathered: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Add each series' mean. Only one row of sums per block is shuffled for this; the frames stay put."""
-    block = [*keys, "start", "stop"]
-    own = "FILTER (WHERE frame_idx >= start)"
-    sums = (
+    """Add each series' mean. The frames stay put; only sums are shuffled, first per block and then per stripe."""
+    block, totals = [*keys, "start", "stop"], ["n", *(f"s{dim}" for dim in range(width))]
+    terms = ["1", *(f"features[{dim}]" for dim in range(width))]
+    series = f"OVER (PARTITION BY {', '.join(keys)})"
+    mean = ", ".join(f"sum({total}) {series} / sum(n) {series}" for total in totals[1:])
+    means = (
         gathered.selectExpr(*block, "inline(frames)")
         .groupBy(*block)
-        .agg(*named(n=f"count(*) {own}", **{f"s{dim}": f"sum(features[{dim}]) {own}" for dim in range(width)}))
+        .agg(*(F.expr(f"sum({term}) FILTER (WHERE frame_idx >= start) AS {to}") for term, to in zip(terms, totals)))
+        .groupBy(*keys, F.expr(f"start div {_STRIPE_FRAMES}"))
+        .agg(*named(blocks="collect_list(struct(start, stop))", **{total: f"sum({total})" for total in totals}))
+        .selectExpr(*keys, "blocks", f"array({mean}) AS mean")
+        .selectExpr(*keys, "inline(blocks)", "mean")
     )
-    series = f"OVER (PARTITION BY {', '.join(keys)})"
-    mean = ", ".join(f"sum(s{dim}) {series} / sum(n) {series}" for dim in range(width))
-    return gathered.join(sums.selectExpr(*block, f"array({mean}) AS mean").hint("shuffle_hash"), block)
+    return gathered.join(means.hint("shuffle_hash"), block)
 
 
 def frame_blocks(

@@ -16,6 +16,7 @@ _BROADCAST_LIMIT = 32 << 20
 _SALTS = 1024
 # A salt must come out the same each time it is computed, which sums and gathered arrays need not.
 _EXACT_TYPES = {"string", "int", "bigint", "timestamp_ntz"}
+_PRUNABLE_TYPES = {"string", "bigint"}
 
 
 def size_in_bytes(columns: Sequence[str]) -> str:
@@ -54,6 +55,20 @@ class Lookup:
         return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def fetch(stored: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner-join a large stored table to the rows that are ``wanted`` from it, one per key.
+
+    The range of the wanted keys is pushed into the scan, which can then skip files and row groups. The
+    stored table is not shuffled unless too much is wanted to broadcast.
+    """
+    ranged = [name for name, kind in wanted.dtypes if name in on and kind in _PRUNABLE_TYPES]
+    extents = {name: f"array(min({name}), max({name}))" for name in ranged}
+    pinned, measures = pin_and_measure(wanted, n_bytes=size_in_bytes(wanted.columns), **extents)
+    for name in ranged:
+        stored = stored.where(F.col(name).between(*measures[name]))
+    return Lookup(pinned, measures["n_bytes"]).join(stored, on, hot_keys=False)
+
+
 def prefix_join(facts: DataFrame, text: str, lookup: Lookup, prefix: str, lengths: Sequence[int]) -> DataFrame:
     """Pair each fact with the lookup rows whose ``prefix`` column starts its ``text`` column.
 

@@ -5,19 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from clipwatch.operators.ordering import first_row
+from clipwatch.session import pin
 from clipwatch.sources.tables import Table
 
 
 def upsert_newest(table: Table, rows: DataFrame, newest_first: str) -> None:
     """Store the rows, one per key of the table, that an SQL order puts before the stored row with their key."""
-    if table.is_empty():
-        table.write(rows)
-        return
-    offered = rows.selectExpr(*table.columns, "true AS _offered")
-    stored = table.read_matching(rows).selectExpr(*table.columns, "false")
-    table.write(first_row(offered.union(stored), table.keys, f"{newest_first}, _offered").where("_offered"))
+    if not table.is_empty():
+        offered = pin(rows.selectExpr(*table.columns, "true AS _offered"))
+        stored = table.read_matching(offered).selectExpr("*", "false")
+        rows = first_row(offered.union(stored), table.keys, f"{newest_first}, _offered").where("_offered")
+    table.write(rows)
+
+
+def missing_from(table: Table, rows: DataFrame, key: str, before: str | None = None) -> DataFrame:
+    """Keep the rows whose ``key`` the table does not hold, or did not hold before a batch."""
+    if table.is_empty(before):
+        return rows
+    offered = pin(rows)
+    return offered.join(table.read_matching(offered, [key], before).select(key).distinct(), key, "left_anti")
 
 
 def append_new(table: Table, rows: DataFrame, key: str, batch: str | None = None) -> None:
     """Store the rows whose ``key`` the table does not hold yet."""
-    table.write(rows.join(table.read().select(key), key, "left_anti"), batch)
+    table.write(missing_from(table, rows, key), batch)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipwatch.functions.columns import named
+from clipwatch.functions.columns import ColumnOrName, named
+from clipwatch.operators.joins import Lookup
 from clipwatch.session import pin
 
 
@@ -25,14 +26,31 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return top_rows(rows, keys, order, 1).drop("rank")
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **amounts: str) -> DataFrame:
+def _ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Cut sorted rows into ranges of even size. Finding the cuts reads ``rows`` once more."""
+    return rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number each group's rows from 0, with one shuffle. A plain window would sort a group in one task."""
+    ordered = _ranges(rows, keys, order).sortWithinPartitions(*keys, *order)
+    ranges = pin(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    before = f"sum(size) OVER (PARTITION BY {', '.join(keys)} ORDER BY _range) - size"
+    shifts = (
+        ranges.groupBy(*keys, "_range")
+        .agg(*named(size="count(*)", first="min(_place)"))
+        .selectExpr(*keys, "_range", f"{before} - first AS _shift")
+    )
+    shifted = Lookup.of(shifts).join(ranges, [*keys, "_range"], hot_keys=False)
+    return shifted.selectExpr(*rows.columns, f"_place + _shift AS {name}")
+
+
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **amounts: str) -> DataFrame:
     """Add running sums of SQL ``amounts`` within each group, and each group's whole sum as ``<name>_total``.
 
-    A plain window would sort a group in one task. Here the rows are cut into ranges of even size;
-    each range is summed on its own and then offset by the sums of the ranges before it. Finding the
-    ranges reads ``rows`` twice, so pin them first if they are costly.
+    Each range of a group is summed on its own, and then offset by the sums of the ranges before it.
     """
-    ranges = pin(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranges = pin(_ranges(rows, keys, order))
     group = f"PARTITION BY {', '.join(keys)}"
     offsets = (
         ranges.groupBy(*keys, "_range")

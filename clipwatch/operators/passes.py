@@ -55,13 +55,13 @@ class Scorer:
         self.missions = missions
         self.library = Library(audio_templates(missions.decode_signatures(signature_files), ["mission"]), ["mission"])
 
-    def score(self, audio: DataFrame, done: DataFrame | None = None) -> Outcome:
-        """Score the audio for all missions, except for the distinct missions and recordings in ``done``.
+    def score(self, audio: DataFrame, done: DataFrame | None = None, only: DataFrame | None = None) -> Outcome:
+        """Score the audio for all missions, skipping what is ``done`` and, if given, ignoring all but ``only``.
 
-        The work is planned from paths alone. A recording that is needed is then read, decoded and
-        analysed once, however many missions watch it.
+        Both list distinct missions and recordings. The work is planned from paths alone. A recording that
+        is needed is then read, decoded and analysed once, however many missions watch it.
         """
-        planned = pin(self._plan(audio.select(*FILE), done))
+        planned = pin(self._plan(audio.select(*FILE), done, only))
         wanted = planned.where("status IS NULL").groupBy(*_NAMED_FILE).agg(*named(missions="collect_list(mission)"))
         keys = [*_NAMED_FILE, "missions"]
         peaks = block_peaks(mfcc_blocks(select_files(audio, wanted), keys), self.library, keys, only="missions")
@@ -71,9 +71,10 @@ class Scorer:
         found = pin(ranked.withColumn("result_path", result_path("file_path", "result_prefix")))
         return Outcome(_ledger(planned, found), without_failures(found))
 
-    def _plan(self, paths: DataFrame, done: DataFrame | None) -> DataFrame:
+    def _plan(self, paths: DataFrame, done: DataFrame | None, only: DataFrame | None) -> DataFrame:
         """Pair files with missions. ``status`` is null for the pairs that are to be scored."""
         routed = self.missions.watching(with_name(paths.where(is_recording("file_path"))))
+        routed = routed if only is None else routed.join(only, MISSION_RECORDING, "left_semi")
         routed = routed.selectExpr("*", "false AS done") if done is None else flag_recordings(routed, done, "done")
         searchable = self.library.lookup.select("mission", *named(has_clip="true"))
         status = """CASE WHEN recorded_at IS NULL THEN 'bad_name' WHEN done THEN 'skipped'

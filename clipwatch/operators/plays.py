@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clipwatch.functions.columns import named
 from clipwatch.functions.times import HOUR_S, epoch_seconds, from_epoch
 from clipwatch.operators.components import connected_components
+from clipwatch.operators.joins import Lookup
 from clipwatch.operators.runs import label_runs
 
 SAME_MOMENT_S = 2
@@ -87,3 +88,11 @@ def relay_groups(plays: DataFrame, least_shared: int = 3, least_percent: int = 2
     return stations.join(components.withColumnRenamed("node", "station"), "station", "left").select(
         "station", *named(group_id="coalesce(component, station)", group_size="coalesce(size, 1)")
     )
+
+
+def merge_relays(plays: DataFrame, groups: DataFrame, gap_s: int = SAME_MOMENT_S) -> DataFrame:
+    """Merge a mission's plays within one of the ``relay_groups`` while each is within ``gap_s`` of the one before."""
+    keys = ["mission", "group_id", "group_size"]
+    timed = Lookup.of(groups).join(plays, ["station"]).select(*keys, "station", epoch_seconds("aired_at").alias("at"))
+    airings = label_runs(timed, keys, "at", "station", gap_s, HOUR_S).withColumn("aired_at", from_epoch("run_start"))
+    return airings.groupBy(*keys, "aired_at").agg(*named(n_stations="count(DISTINCT station)"))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
 from clipwatch.kernels.linear import NEGLIGIBLE_VARIANCE, principal_axes
-from clipwatch.operators.audio import clip_samples, mfcc_blocks
+from clipwatch.kernels.signal import Analysis
+from clipwatch.operators.audio import DEFAULT_ANALYSIS, clip_samples, mfcc_blocks
 from clipwatch.operators.frames import usable_frames
 from clipwatch.operators.joins import Lookup, size_in_bytes
 from clipwatch.operators.rows import Piece, map_rows
@@ -66,10 +67,10 @@ def frame_templates(signature_frames: DataFrame, components: int = 1) -> DataFra
     return fit_templates(gather_clips(signature_frames), SIGNATURE, components)
 
 
-def audio_templates(decoded: DataFrame, keys: Sequence[str]) -> DataFrame:
+def audio_templates(decoded: DataFrame, keys: Sequence[str], analysis: Analysis = DEFAULT_ANALYSIS) -> DataFrame:
     """Fit a template to each row of decoded audio, cut to its ``clip_start`` and ``clip_length``."""
     clips = clip_samples(decoded).where("n_samples > 0")
-    return fit_templates(mfcc_blocks(clips, keys), keys)
+    return fit_templates(mfcc_blocks(clips, keys, analysis), keys)
 
 
 def varying_axes(templates: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from clipwatch.functions.columns import named
 from clipwatch.kernels.linear import DECIMALS
 from clipwatch.operators import matching
-from clipwatch.operators.frames import count_deliveries, frame_blocks, frame_error
-from clipwatch.operators.ordering import running_totals
+from clipwatch.operators.frames import LABELLED_SOURCE, count_deliveries, frame_blocks, frame_error
+from clipwatch.operators.ordering import number_rows
 from clipwatch.operators.signatures import SIGNATURE, Library, at_speeds, frame_templates, varying_axes
 from clipwatch.operators.suppression import suppress_neighbours
+from clipwatch.plans._shared import read_labelled_frames
 from clipwatch.session import output_folder, pin
 from clipwatch.sources.inputs import Data, read_input
 from clipwatch.sources.tables import write_table
@@ -47,8 +48,8 @@ def peak_per_minute(spark: SparkSession, data: Data) -> DataFrame:
 def match_feature_frames(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Rank the 20 best minutes of each signature in each series. Stores ``frame_hits`` and ``quarantined_frames``."""
     out = output_folder(spark, out)
-    unusable = read_input(spark, data, "feature_frames").where(frame_error().isNotNull())
-    write_table(count_deliveries(unusable), f"{out}/quarantined_frames")
+    unusable = read_labelled_frames(spark, data).where(frame_error().isNotNull())
+    write_table(count_deliveries(unusable, LABELLED_SOURCE), f"{out}/quarantined_frames")
     hits = matching.top_hits(peak_per_minute(spark, data), _PAIR)
     return write_table(hits.select(*_PAIR, "rank", "lag", "minute", "second", "score"), f"{out}/frame_hits")
 
@@ -86,8 +87,8 @@ def separate_peaks(spark: SparkSession, data: Data) -> DataFrame:
     templates = _templates(spark, data).withColumn("span", F.expr("array_max(frame_idx) - array_min(frame_idx) + 1"))
     library = Library(templates, [*SIGNATURE, "span"])
     plays = suppress_neighbours(matching.strong_lags(_blocks(spark, data, library), library), _PAIR)
-    ranked = running_totals(plays, _PAIR, [F.desc("score"), "lag"], rank="1")
-    return ranked.select(*_PAIR, "lag", "score", *named(rank="int(rank)"))
+    ranked = number_rows(plays, _PAIR, [F.desc("score"), "lag"], "n_better")
+    return ranked.select(*_PAIR, "lag", "score", *named(rank="int(n_better + 1)"))
 
 
 def approx_best_match(spark: SparkSession, data: Data) -> DataFrame:

@@ -17,8 +17,10 @@ from clipwatch.operators.catalog import (
     pending,
     processed,
     route,
+    stale,
     with_name,
 )
+from clipwatch.operators.chunks import with_recorder_settings
 from clipwatch.operators.joins import Lookup
 from clipwatch.operators.missions import Missions, parse_missions
 from clipwatch.plans._shared import read_missions
@@ -49,6 +51,21 @@ def load_signatures(spark: SparkSession, data: Data) -> DataFrame:
     return wanted.join(found, "mission", "left").fillna({"status": "missing"})
 
 
+def rate_mismatches(spark: SparkSession, data: Data) -> DataFrame:
+    """List the stations that a mission watches with a clip of another sample rate, where it will miss its plays.
+
+    Reads ``mission_docs``, ``signature_files``, ``audio_listing`` and ``recorders``.
+    """
+    missions = read_missions(spark, data)
+    clips = missions.decode_signatures(read_input(spark, data, "signature_files"))
+    recordings = catalog(read_input(spark, data, "audio_listing")).where("recorded_at IS NOT NULL")
+    watched = missions.watching(recordings).groupBy("mission", "station").agg(*named(n_recordings="count(*)"))
+    stations = with_recorder_settings(watched, Lookup.of(read_input(spark, data, "recorders")))
+    rates = Lookup.of(clips.selectExpr("mission", "sample_rate AS clip_rate")).join(stations, ["mission"])
+    differing = rates.where("clip_rate != sample_rate")
+    return differing.selectExpr("mission", "station", "clip_rate", "sample_rate AS station_rate", "n_recordings")
+
+
 def route_missions(spark: SparkSession, data: Data) -> DataFrame:
     """Pair each mission with the recordings under its input prefix, and name the result file of each pair.
 
@@ -107,12 +124,11 @@ def stale_results(spark: SparkSession, data: Data) -> DataFrame:
     Reads ``result_files``, ``mission_docs``, ``signature_files`` and ``audio_listing``.
     """
     missions = read_missions(spark, data)
-    clips = missions.naming(list_input(spark, data, "signature_files"))
-    replaced = Lookup.of(clips.selectExpr("mission", "modified_at AS signature_at"))
-    results = replaced.join(processed(list_input(spark, data, "result_files"), missions), ["mission"])
+    done = processed(list_input(spark, data, "result_files"), missions).drop("n_files")
+    outdated = stale(done, missions, list_input(spark, data, "signature_files"))
     recordings = missions.watching(named_recordings(list_input(spark, data, "audio_listing")))
     audio = recordings.groupBy(*MISSION_RECORDING).agg(*named(audio_path="min(file_path)"))
-    return results.where("scored_at < signature_at").drop("n_files").join(audio, MISSION_RECORDING, "left")
+    return outdated.join(audio, MISSION_RECORDING, "left")
 
 
 def orphan_results(spark: SparkSession, data: Data) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
 from clipwatch.operators.audio import FILE, cut_excerpts, select_files
+from clipwatch.operators.catalog import MISSION_RECORDING, processed, stale
 from clipwatch.operators.missions import Missions, parse_missions
 from clipwatch.operators.passes import ALERT_IDENTITY, PAIR, MissionStores, Outcome, Scorer
 from clipwatch.plans._shared import read_missions
@@ -21,6 +22,8 @@ from clipwatch.sources.folders import write_files
 from clipwatch.sources.inputs import Data, list_input, read_input
 from clipwatch.sources.tables import Table
 
+_HIT = [*PAIR, "rank", "recorded_at", "lag", "minute", "second", "score", "hit_time"]
+
 
 def _prepare(spark: SparkSession, data: Data, out: str | None, missions: Missions) -> tuple[Scorer, MissionStores]:
     return Scorer(missions, read_input(spark, data, "signature_files")), MissionStores(spark, output_folder(spark, out))
@@ -49,7 +52,7 @@ def run_missions(spark: SparkSession, data: Data, out: str | None = None, docume
     scorer, stores = _prepare(spark, data, out, Missions(parsed.where("status = 'accepted'")))
     outcome = _score_pending(spark, data, scorer, stores)
     stores.commit(outcome)
-    return outcome.hits.select(*PAIR, "rank", "recorded_at", "lag", "minute", "second", "score", "hit_time", "body")
+    return outcome.hits.select(*_HIT, "body")
 
 
 def mission_pass_ledger(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
@@ -82,6 +85,22 @@ def resume_mission_pass(spark: SparkSession, data: Data, out: str | None = None)
     return counts.select("mission", "n_results", "n_alerts", "n_rejected", *added)
 
 
+def rescore_stale_results(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
+    """Carry out the backfill that ``stale_results`` plans: score again what was scored with a clip since replaced.
+
+    Stores the new ``hits`` and CSV ``results`` and returns the hits. The plays are old news, so no alert
+    is enqueued; ``is_play`` says which hits are above the threshold.
+    """
+    scorer, stores = _prepare(spark, data, out, read_missions(spark, data))
+    done = processed(list_input(spark, data, "result_files"), scorer.missions)
+    outdated = stale(done, scorer.missions, list_input(spark, data, "signature_files"))
+    with reading_audio(spark):
+        outcome = scorer.score(read_input(spark, data, "audio_files"), only=outdated.select(*MISSION_RECORDING))
+    stores.record_rejects(outcome)
+    stores.store_results(outcome)
+    return outcome.hits.selectExpr(*_HIT, "body IS NOT NULL AS is_play")
+
+
 def extract_alert_clips(
     spark: SparkSession, data: Data, out: str | None = None, before_s: int = 1, after_s: int = 2
 ) -> DataFrame:

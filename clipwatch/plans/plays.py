@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
 from clipwatch.functions.times import seconds_between
-from clipwatch.operators.plays import coinciding_stations, merge_alerts, order_breaks, relay_groups
+from clipwatch.operators.plays import coinciding_stations, merge_alerts, merge_relays, order_breaks, relay_groups
 from clipwatch.plans._shared import read_alerts
 from clipwatch.session import output_folder, pin
 from clipwatch.sources.inputs import Data
@@ -93,3 +93,9 @@ def simulcast_pairs(spark: SparkSession, data: Data) -> DataFrame:
 def simulcast_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Group the stations that relay one feed, directly or through others, so that their plays can count once."""
     return relay_groups(_airings(spark, data))
+
+
+def network_plays(spark: SparkSession, data: Data) -> DataFrame:
+    """Log each airing once per group of relaying stations, with how many of the group were heard to carry it."""
+    plays = _airings(spark, data)
+    return merge_relays(plays, relay_groups(plays))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from clipwatch.functions.columns import named
 from clipwatch.functions.names import is_recording
 from clipwatch.kernels.linear import DECIMALS
-from clipwatch.operators.audio import FILE, decode_files, mfcc_blocks
+from clipwatch.kernels.signal import Analysis
+from clipwatch.operators.audio import DEFAULT_ANALYSIS, FILE, decode_files, mfcc_blocks, resample_audio
 from clipwatch.operators.catalog import BAD_NAME, named_recordings, with_name
 from clipwatch.operators.hits import format_hit_files
-from clipwatch.operators.matching import BEST_FIRST, block_peaks, top_hits, with_second
+from clipwatch.operators.matching import BEST_FIRST, HITS_PER_PAIR, block_peaks, top_hits, with_second
 from clipwatch.operators.ordering import exact_median, first_row
 from clipwatch.operators.rows import without_failures
 from clipwatch.operators.signatures import DEFAULT_CLIP_LENGTH, Library, audio_templates
@@ -20,41 +21,70 @@ from clipwatch.sources.folders import store_files
 from clipwatch.sources.inputs import Data, read_input
 from clipwatch.sources.tables import write_with_quarantine
 
+_CUT = ["signature_path", "clip_start", "self_score"]
+_RECORDING = [*FILE, "recorded_at"]
+_PAIR = [*FILE, "signature_path"]
+_HIT = [*_PAIR, "rank", "recorded_at", "lag", "minute", "second", "score"]
 
-def _library(spark: SparkSession, data: Data, starts: str = "array(0)") -> Library:
-    """Cut every readable signature at each of the ``starts``, an SQL array, and fit the cuts."""
-    decoded = without_failures(decode_files(read_input(spark, data, "signature_files")))
-    cuts = decoded.select(
-        "sample_rate",
-        "n_samples",
-        "samples",
-        *named(signature_path="file_path", clip_start=f"explode({starts})", clip_length=str(DEFAULT_CLIP_LENGTH)),
+
+def _clips(spark: SparkSession, data: Data) -> DataFrame:
+    return decode_files(read_input(spark, data, "signature_files"))
+
+
+def _library(clips: DataFrame, starts: str = "array(0)", analysis: Analysis = DEFAULT_ANALYSIS) -> Library:
+    """Cut every decoded clip at each of the ``starts``, an SQL array, and fit the cuts."""
+    cuts = without_failures(clips).select(
+        "*", *named(signature_path="file_path", clip_start=f"explode({starts})", clip_length=str(DEFAULT_CLIP_LENGTH))
     )
-    templates = audio_templates(cuts, ["signature_path", "clip_start"])
-    rated = templates.withColumn("self_score", F.expr(f"round(eigenvalues[0], {DECIMALS})"))
-    return Library(rated, ["signature_path", "clip_start", "self_score"])
+    templates = audio_templates(cuts, ["signature_path", "clip_start"], analysis)
+    return Library(templates.withColumn("self_score", F.expr(f"round(eigenvalues[0], {DECIMALS})")), _CUT)
+
+
+def _recordings(spark: SparkSession, data: Data) -> DataFrame:
+    """Read the audio files, with an ``error`` for each whose name is invalid."""
+    files = with_name(read_input(spark, data, "audio_files").where(is_recording("file_path")))
+    return files.withColumn("error", F.when(F.isnull("recorded_at"), BAD_NAME))
 
 
-def match_signatures(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
-    """Search every recording for every signature, and rank each pair's 20 best minutes.
+def match_signatures(
+    spark: SparkSession,
+    data: Data,
+    out: str | None = None,
+    hits_per_pair: int = HITS_PER_PAIR,
+    preemphasis: float = DEFAULT_ANALYSIS.preemphasis,
+) -> DataFrame:
+    """Search every recording for every signature, and rank each pair's best minutes.
 
-    Reads ``audio_files`` and ``signature_files``. Stores ``hits``, with the badly named and unreadable
-    files in its quarantine, and one CSV per pair as ``hit_files/<signature path>/<recording path>.csv``.
+    Reads ``audio_files`` and ``signature_files``. Stores ``signature_hits`` and the decoded ``signatures``,
+    each with the files that could not be used in its quarantine, and one CSV per pair as
+    ``hit_files/<signature path>/<recording path>.csv``.
     """
-    out = output_folder(spark, out)
-    files = with_name(read_input(spark, data, "audio_files").where(is_recording("file_path")))
-    files = files.withColumn("error", F.when(F.isnull("recorded_at"), BAD_NAME))
-    recording, pair = [*FILE, "recorded_at"], [*FILE, "signature_path"]
+    out, analysis = output_folder(spark, out), Analysis(preemphasis)
     with reading_audio(spark):
-        peaks = block_peaks(mfcc_blocks(files, recording), _library(spark, data), recording)
-        ranked = with_second(top_hits(peaks, pair))
-        columns = [*pair, "rank", "recorded_at", "lag", "minute", "second", "score", "error"]
-        hits = without_failures(write_with_quarantine(ranked.select(*columns), f"{out}/hits"))
+        library = _library(write_with_quarantine(_clips(spark, data), f"{out}/signatures"), analysis=analysis)
+        peaks = block_peaks(mfcc_blocks(_recordings(spark, data), _RECORDING, analysis), library, _RECORDING)
+        ranked = with_second(top_hits(peaks, _PAIR, hits_per_pair))
+        hits = without_failures(write_with_quarantine(ranked.select(*_HIT, "error"), f"{out}/signature_hits"))
     csv_path = F.expr("url_encode(signature_path) || '/' || file_path || '.csv'")
-    store_files(format_hit_files(spread(hits, *FILE), pair).withColumn("file_path", csv_path), f"{out}/hit_files")
+    store_files(format_hit_files(spread(hits, *FILE), _PAIR).withColumn("file_path", csv_path), f"{out}/hit_files")
     return hits
 
 
+def match_across_rates(spark: SparkSession, data: Data, out: str | None = None, rate: int = 8000) -> DataFrame:
+    """Search like ``match_signatures``, but with all audio converted to one rate, so that one clip serves any station.
+
+    At different rates the mel bands differ, and a clip does not match its own plays. Reads ``audio_files``
+    and ``signature_files``; stores ``common_rate_hits``. ``strength`` is the score as a share of what the
+    clip scores against itself.
+    """
+    with reading_audio(spark):
+        library = _library(resample_audio(read_input(spark, data, "signature_files"), rate))
+        blocks = mfcc_blocks(resample_audio(_recordings(spark, data), rate, _RECORDING), _RECORDING)
+        ranked = with_second(top_hits(block_peaks(blocks, library, _RECORDING), _PAIR))
+        hits = ranked.select(*_HIT, *named(strength="try_divide(score, self_score)"), "error")
+        return without_failures(write_with_quarantine(hits, f"{output_folder(spark, out)}/common_rate_hits"))
+
+
 def signature_confusion(spark: SparkSession, data: Data) -> DataFrame:
     """Match the clip library against itself, to show which clips would set off each other's alerts.
 
@@ -62,7 +92,8 @@ def signature_confusion(spark: SparkSession, data: Data) -> DataFrame:
     signature scores against itself.
     """
     played = read_input(spark, data, "signature_files").withColumnRenamed("file_path", "played_path")
-    peaks = block_peaks(without_failures(mfcc_blocks(played, ["played_path"])), _library(spark, data), ["played_path"])
+    blocks = without_failures(mfcc_blocks(played, ["played_path"]))
+    peaks = block_peaks(blocks, _library(_clips(spark, data)), ["played_path"])
     confusable = "played_path != signature_path AND self_score > 0 AND score > self_score / 2"
     best = first_row(peaks, ["played_path", "signature_path"], BEST_FIRST)
     return best.select("played_path", "signature_path", "lag", "score", "self_score", *named(confusable=confusable))
@@ -74,11 +105,10 @@ def choose_clip_start(spark: SparkSession, data: Data, step: int = 1600) -> Data
     Reads ``audio_files`` and ``signature_files``. A cut's ``background`` is the median of its best score
     in each recording; the chosen cut has the widest margin between that and its score against itself.
     """
-    cut = ["signature_path", "clip_start", "self_score"]
     with reading_audio(spark):
-        library = _library(spark, data, f"sequence(0, greatest(n_samples - {DEFAULT_CLIP_LENGTH}, 0), {step})")
+        library = _library(_clips(spark, data), f"sequence(0, greatest(n_samples - {DEFAULT_CLIP_LENGTH}, 0), {step})")
         blocks = without_failures(mfcc_blocks(named_recordings(read_input(spark, data, "audio_files"))))
-        highest = block_peaks(blocks, library, FILE).groupBy(*FILE, *cut).agg(*named(score="max(score)"))
-        backgrounds = exact_median(highest, cut, "score")
+        highest = block_peaks(blocks, library, FILE).groupBy(*FILE, *_CUT).agg(*named(score="max(score)"))
+        backgrounds = exact_median(highest, _CUT, "score")
     chosen = "row_number() OVER (PARTITION BY signature_path ORDER BY self_score - median DESC, clip_start) = 1"
-    return backgrounds.select(*cut, *named(background="median", chosen=chosen))
+    return backgrounds.select(*_CUT, *named(background="median", chosen=chosen))

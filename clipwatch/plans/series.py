@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clipwatch.functions.columns import named
 from clipwatch.operators.frames import frame_blocks
 from clipwatch.operators.matching import best_per_minute, block_peaks, top_hits
-from clipwatch.operators.ordering import running_totals
+from clipwatch.operators.ordering import number_rows
 from clipwatch.operators.signatures import SIGNATURE, Library, fit_templates
 from clipwatch.sources.inputs import Data, read_input
 
@@ -39,8 +39,10 @@ def match_event_series(
     )
     library = Library(fit_templates(pattern, SIGNATURE))
 
-    steps = running_totals(events, _SERIES, _ORDER, step="1")
-    frames = steps.select(*_SERIES, *named(frame_idx="step - 1", features="array(value)"))
+    # Copies of an event are interchangeable. Telling them apart lets a flood of them spread over tasks.
+    copies = events.withColumn("copy", F.monotonically_increasing_id())
+    steps = number_rows(copies, _SERIES, [*_ORDER, "copy"], "step")
+    frames = steps.select(*_SERIES, *named(frame_idx="step", features="array(value)"))
     blocks = frame_blocks(frames, _SERIES, library.reach, width=1)
     peaks = best_per_minute(block_peaks(blocks, library, _SERIES, steps_per_second=1, decimals=4), _SERIES)
     hits = top_hits(peaks, _SERIES).select(*_SERIES, "rank", "lag", "minute", "score")

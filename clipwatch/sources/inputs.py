@@ -43,6 +43,8 @@ SCHEMAS = {
 FILES_PER_BATCH_SETTING = "spark.clipwatch.maxFilesPerTrigger"
 _FILES_PER_BATCH = 10_000
 
+# A new installation has none of these yet.
+_OPTIONAL_INPUTS = {"recorders", "result_files", "alert_archive"}
 _TEXT_COLUMNS = {"mission_docs": "yaml_text", "result_files": "csv_text"}
 _FILE_INPUTS = {"audio_listing", "audio_files", "signature_files", *_TEXT_COLUMNS}
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -64,24 +66,32 @@ def _locate(data: Data, name: str) -> tuple[str, bool]:
 
 def _with_text(listing: DataFrame, name: str) -> DataFrame:
     """Read text files at once. Audio keeps its ``location`` until an operator needs the bytes."""
-    if name not in _TEXT_COLUMNS:
+    if name not in _TEXT_COLUMNS or "location" not in listing.columns:
         return listing
     text = f"make_valid_utf8(cast(file_bytes AS string)) AS {_TEXT_COLUMNS[name]}"
     return with_content(listing).selectExpr("file_path", "modified_at", text)
 
 
-def read_input(spark: SparkSession, data: Data, name: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """Return a relation that Spark can see is empty, so that it drops joins and unions with it."""
+    return spark.sql(f"SELECT inline(cast(array() AS ARRAY<STRUCT<{schema}>>))").limit(0)
+
+
+def _open(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    """Return an input's table, or the listing of its folder."""
+    if isinstance(data, Mapping) and name not in data and name in _OPTIONAL_INPUTS:
+        return no_rows(spark, SCHEMAS[name])
     location, is_folder = _locate(data, name)
-    if is_folder:
-        return _with_text(list_folder(spark, location), name)
-    return spark.read.schema(SCHEMAS[name]).parquet(location)
+    return list_folder(spark, location) if is_folder else spark.read.schema(SCHEMAS[name]).parquet(location)
+
+
+def read_input(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    return _with_text(_open(spark, data, name), name)
 
 
 def list_input(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """Read only ``file_path`` and ``modified_at`` of an input that describes files."""
-    location, is_folder = _locate(data, name)
-    files = list_folder(spark, location) if is_folder else read_input(spark, data, name)
-    return files.select("file_path", "modified_at")
+    return _open(spark, data, name).select("file_path", "modified_at")
 
 
 def stream_input(spark: SparkSession, data: Data, name: str) -> DataFrame:

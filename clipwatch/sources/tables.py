@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clipwatch.session import settings
+from clipwatch.operators.joins import fetch
+from clipwatch.session import pin, settings
 from clipwatch.sources.folders import glob
-from clipwatch.sources.inputs import escape_pattern, stream_files
+from clipwatch.sources.inputs import escape_pattern, no_rows, stream_files
 
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -79,19 +80,22 @@ class Table:
     def read(self, before: str | None = None) -> DataFrame:
         """Return the current rows, or those that the table held before a batch was written."""
         writes = self._live_writes(before)
-        rows = self._scan(writes)
-        if self.keys and len(writes) > 1:
-            # The oldest write, usually by far the largest, can replace nothing and need not be grouped.
-            latest = self._scan(writes[1:]).groupBy(*self.keys).agg(F.max("_write").alias("_latest"))
-            rows = rows.join(latest, self.keys, "left").where("_write = coalesce(_latest, _write)")
-        return rows.select(*self.columns)
+        if not self.keys or len(writes) < 2:
+            return self._scan(writes).drop("_write")
+        # The oldest write, usually by far the largest, can replace nothing and need not be grouped.
+        return self._latest(self._scan(writes), self._scan(writes[1:]))
 
     def read_batch(self, batch: str) -> DataFrame:
         return self._scan([write for write in self._writes() if write.batch == batch]).drop("_write")
 
-    def read_matching(self, rows: DataFrame, before: str | None = None) -> DataFrame:
-        """Return the stored rows whose keys occur in ``rows``."""
-        return self.read(before).join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
+    def read_matching(self, rows: DataFrame, on: Sequence[str] = (), before: str | None = None) -> DataFrame:
+        """Like ``read``, but only the rows whose keys, or whose columns ``on``, also occur in ``rows``."""
+        writes, on = self._live_writes(before), list(on or self.keys)
+        found = fetch(self._scan(writes), rows.select(*on).distinct(), on) if writes else self._scan(writes)
+        if not self.keys or len(writes) < 2:
+            return found.select(*self.columns)
+        versions = pin(found)
+        return self._latest(versions, versions)
 
     def stream(self) -> DataFrame:
         """Follow the rows that are written. One from a write that was repeated may come twice."""
@@ -116,6 +120,10 @@ class Table:
         folder = f"{self.path}/{number:09d}.{kind}.{uuid.uuid4().hex[:12]}" + (f".{batch}" if batch else "")
         rows.selectExpr(*self.columns, f"{number}L AS _write").write.options(**_WRITE_OPTIONS).parquet(folder)
 
+    def _latest(self, rows: DataFrame, replacements: DataFrame) -> DataFrame:
+        newest = replacements.groupBy(*self.keys).agg(F.max("_write").alias("_newest"))
+        return rows.join(newest, self.keys, "left").where("_write = coalesce(_newest, _write)").select(*self.columns)
+
     def _writes(self) -> list[_Write]:
         writes = []
         for marker in glob(self.spark, f"{escape_pattern(self.path)}/*/_SUCCESS"):
@@ -135,6 +143,5 @@ class Table:
     def _scan(self, writes: list[_Write]) -> DataFrame:
         schema = f"{self.schema}, _write BIGINT"
         if not writes:
-            # Spark drops joins and unions with a relation that it can see is empty.
-            return self.spark.sql(f"SELECT inline(cast(array() AS ARRAY<STRUCT<{schema}>>))").limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(escape_pattern(write.folder) for write in writes))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clipwatch.functions.alerts import publish_text
 from clipwatch.functions.times import from_epoch
+from clipwatch.operators.merge import missing_from
 from clipwatch.sources.tables import Table
 from clipwatch.streaming.queries import Run
 
@@ -32,8 +33,7 @@ class Publisher:
         return self._run.start("publisher", self._queue, self._publish)
 
     def _publish(self, deliveries: DataFrame, batch: str) -> None:
-        archived = self.archive.read(before=batch).select("message_id").distinct()
-        waiting = deliveries.dropDuplicates(["message_id"]).join(archived, "message_id", "left_anti")
+        waiting = missing_from(self.archive, deliveries.dropDuplicates(["message_id"]), "message_id", before=batch)
         self.published.write(waiting.withColumn("published_text", publish_text("message_body")), batch)
         now = from_epoch(F.unix_micros(F.current_timestamp()), "MICROSECOND")
         self.archive.write(self.published.read_batch(batch).withColumn("archived_at", now), batch)

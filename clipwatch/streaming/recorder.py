@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipwatch.functions.times import epoch_seconds, from_epoch
+from clipwatch.functions.times import epoch_seconds
 from clipwatch.operators.catalog import RECORDING
 from clipwatch.operators.chunks import assemble_segments, assign_segments, convert_chunks
 from clipwatch.operators.joins import Lookup, size_in_bytes
@@ -15,7 +15,9 @@ from clipwatch.sources.folders import write_files
 from clipwatch.sources.tables import Table
 from clipwatch.streaming.queries import Run
 
-_CHUNKS = "station STRING, chunk_ts TIMESTAMP_NTZ, chunk_id BIGINT, sample_rate INT, pcm BINARY, error STRING"
+# `epoch_s` repeats `chunk_ts` as a number, by which a scan can skip files.
+_CHUNKS = """station STRING, chunk_ts TIMESTAMP_NTZ, epoch_s BIGINT, chunk_id BIGINT, sample_rate INT,
+    pcm BINARY, error STRING"""
 _QUARANTINE = "station STRING, chunk_ts TIMESTAMP_NTZ, chunk_id BIGINT, error STRING"
 _SEGMENTS = """file_path STRING, station STRING, recorded_at TIMESTAMP_NTZ, sample_rate INT, n_chunks BIGINT,
     n_samples BIGINT, resampled BOOLEAN, pcm_sha256 STRING, location STRING"""
@@ -39,7 +41,7 @@ class Recorder:
         return self._run.start("recorder", feed, self._record)
 
     def _record(self, chunks: DataFrame, batch: str) -> None:
-        self.chunks.write(convert_chunks(chunks), batch)
+        self.chunks.write(convert_chunks(chunks).withColumn("epoch_s", epoch_seconds("chunk_ts")), batch)
         arrived = self.chunks.read_batch(batch)
         self.quarantine.write(arrived.where("error IS NOT NULL"), batch)
         assigned = self._assign(arrived)
@@ -56,7 +58,6 @@ class Recorder:
         touched, extent = pin_and_measure(
             segments, n_bytes=size_in_bytes(RECORDING), start="min(start)", end="max(start + segment_s)"
         )
-        start, end = (from_epoch(F.lit(extent[bound] or 0)) for bound in ("start", "end"))
-        nearby = self.chunks.read(before=batch).where(F.col("chunk_ts").between(start, end))
+        nearby = self.chunks.read(before=batch).where(F.col("epoch_s").between(extent["start"], extent["end"]))
         wanted = Lookup(touched.select(*RECORDING), extent["n_bytes"])
         return wanted.join(self._assign(nearby), RECORDING, hot_keys=False)

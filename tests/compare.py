@@ -49,6 +49,17 @@ def _resample_recordings(frame, plain):
             assert rms == pytest.approx(np.linalg.norm(kept) / len(samples), rel=0.01, abs=0.5)
 
 
+def _match_across_rates(frame, plain):
+    """Every pair has hits, and where nothing had to be converted they are the ordinary ones."""
+
+    def unconverted(hits):
+        return [hit[:8] for hit in hits if plain.sounds[hit[0]].rate == plain.clips[hit[1]].rate == 8000]
+
+    rows, ordinary = rows_of(frame), plain.match_signatures()
+    assert {row[:2] for row in rows} == {row[:2] for row in ordinary}
+    assert_same_rows(unconverted(rows), unconverted(ordinary))
+
+
 def _approx_monitored_reach(frame, plain):
     exact = plain.monitored_reach()
     assert {period: n_files for period, n_files, *_ in rows_of(frame)} == {period: n[0] for period, n in exact.items()}
@@ -139,6 +150,7 @@ def _discover_repeated_clips(frame, plain):
 # Jobs whose rows are not fixed exactly are held to their accuracy instead.
 _ACCURACY_CHECKS = {
     "resample_recordings": _resample_recordings,
+    "match_across_rates": _match_across_rates,
     "approx_monitored_reach": _approx_monitored_reach,
     "approx_score_quantiles": _approx_score_quantiles,
     "approx_best_match": _approx_best_match,

@@ -213,6 +213,24 @@ class SoundJobs(StoreJobs):
     def run_missions(self):
         return [hit for *_, hits in self.mission_pass for hit in hits]
 
+    def rescore_stale_results(self):
+        outdated = {row[:3] for row in self.stale_results()}
+        return [
+            (*hit[:-1], hit[-1] is not None)
+            for path, recording in self.recordings.items()
+            for mission in self.watchers(path)
+            if (mission.name, *parse_name(path)) in outdated and mission.name in self.mission_signatures
+            for hit in self.mission_hits(mission, path, recording)
+        ]
+
+    def rate_mismatches(self):
+        watched = Counter(
+            (m.name, f.name[0], self.clips[m.signature_path].rate, self.recorder(f.name[0])[0])
+            for m, f in self.routed
+            if f.name and m.signature_path in self.clips
+        )
+        return [(*key, count) for key, count in watched.items() if key[2] != key[3]]
+
     def mission_pass_ledger(self):
         return [
             (m.name, path, status, *((result_path(m, path), len(hits)) if hits else (None, None)))

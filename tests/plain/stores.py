@@ -383,6 +383,14 @@ class StoreJobs(Tables):
                 groups.update(dict.fromkeys(united, united))
         return [(station, min(group), len(group)) for station, group in groups.items()]
 
+    def network_plays(self):
+        groups = {station: tuple(group) for station, *group in self.simulcast_groups()}
+        return [
+            (*key, run[0].aired_at, len({play.station for play in run}))
+            for key, plays in grouped(self.plays, lambda play: (play.mission, *groups[play.station])).items()
+            for run in chained(plays, lambda a, b: b.aired_at - a.aired_at <= 2 * SECOND)
+        ]
+
     @cached_property
     def hits_by_mission(self):
         return dict(grouped(self.history, lambda hit: hit.mission))

@@ -27,6 +27,17 @@ def test_jingle_is_found_where_it_was_planted_in_a_long_recording(spark, tmp_pat
     assert hits[1].score > 1.5 * hits[2].score
 
 
+def test_clip_is_found_at_another_rate_only_after_conversion(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        audio_files=[(named("alfa", 0), T0, wav(programme(0, 8, [(1, 3.4)], 44100), 44100))],
+        signature_files=[("clip.wav", T0, wav(jingle(1)))],
+    )
+    converted = search.match_across_rates(spark, data).first()
+    assert converted.lag == 340 and converted.strength > 0.8
+    assert search.match_signatures(spark, data).first().score < converted.score / 2
+
+
 def test_properties_of_scores(spark, tmp_path):
     clip = tune_frames(1, 40)
     frames = frame_rows("itself", clip) + frame_rows("coloured", clip + np.arange(13) * 100)

@@ -84,7 +84,9 @@ def test_matcher_writes_one_csv_per_pair_best_first(spark, folders, plain, out):
         expected.setdefault(f"{quote_plus(signature)}/{path}.csv", []).append((str(start), *hit))
     assert {name: read_hit_file(path) for name, path in files_under(f"{out}/hit_files").items()} == expected
     offered = {file.file_path for file in plain.table("audio_files") if "wav" in file.file_path}
-    assert_rows(quarantined(spark, f"{out}/hits").select("file_path"), [(p,) for p in offered - set(plain.recordings)])
+    unusable = [(path,) for path in offered - set(plain.recordings)]
+    assert_rows(quarantined(spark, f"{out}/signature_hits").select("file_path"), unusable)
+    assert_rows(quarantined(spark, f"{out}/signatures").select("file_path"), [("clips/damaged.wav",)])
 
 
 def test_pass_over_folders_stores_everything_once(spark, folders, plain, out):
@@ -148,7 +150,9 @@ def test_unusable_frames_are_quarantined_once_each(spark, world, plain, out):
     matching.match_feature_frames(spark, world, out)
     n_unusable = sum(row[3] for row in plain.validate_feature_frames())
     assert quarantined(spark, f"{out}/frames").count() == n_unusable
-    assert spark.read.parquet(f"{out}/quarantined_frames").count() == n_unusable
+    broken_clip = {row.frame_idx for row in plain.table("signature_frames") if row.signature_id == "broken"}
+    by_label = spark.read.parquet(f"{out}/quarantined_frames").groupBy("label").count()
+    assert_rows(by_label, [(0, n_unusable), (1, len(broken_clip))])
 
 
 def test_paths_from_the_data_stay_inside_the_folder(spark, tmp_path):

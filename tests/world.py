@@ -114,7 +114,7 @@ def _signature_files():
         "clips/silent.wav": wav(np.zeros(3000)),
         "clips/damaged.wav": wav(jingle(1))[:30],
     }
-    return [(path, at(500), content) for path, content in clips.items()]
+    return [(path, at(5200), content) for path, content in clips.items()]
 
 
 def _mission_docs():
