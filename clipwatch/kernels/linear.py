@@ -9,11 +9,14 @@ DECIMALS = 6
 # An axis along which the variance is at most this carries rounding noise only.
 NEGLIGIBLE_VARIANCE = 1e-9
 
+# A sum of decimal inputs can be an exact half that floating point misses by its last few bits.
+_SUMMATION_SLACK = 1 + 2e-15
+
 
 def rounded(values: np.ndarray, decimals: int = DECIMALS) -> np.ndarray:
     """Round as Spark does: halves away from zero, and never to a negative zero."""
     scale = 10.0**decimals
-    return np.trunc(values * scale + np.copysign(0.5, values)) / scale + 0.0
+    return np.trunc(values * (scale * _SUMMATION_SLACK) + np.copysign(0.5, values)) / scale + 0.0
 
 
 def principal_axes(covariance: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

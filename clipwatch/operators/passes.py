@@ -133,6 +133,6 @@ class MissionStores:
 
     def store_results(self, outcome: Outcome, batch: str | None = None) -> None:
         # Pairs can share a result path. The first one gets the file; the table holds the hits of all.
-        files = format_hit_files(spread(outcome.hits, "result_path"), ["result_path", *PAIR])
-        store_files(first_row(files, ["result_path"], "mission, file_path"), self.results_folder, "result_path")
+        files = first_row(format_hit_files(outcome.hits, ["result_path", *PAIR]), ["result_path"], "mission, file_path")
+        store_files(spread(files, "result_path"), self.results_folder, "result_path")
         self.hits.write(outcome.hits, batch)

@@ -45,6 +45,10 @@ def test_quantizing_takes_halves_away_from_zero_and_counts_clamping():
     assert (pcm.tolist(), n_clamped) == ([1, -1, 3, 0, 32767, 32767, -32768], 2)
 
 
+def test_rounding_recognises_a_half_that_summation_just_missed():
+    assert rounded(np.nextafter([2638.84075, -0.00005], 0), 4).tolist() == [2638.8408, -0.0001]
+
+
 def test_rounding_gives_no_negative_zero():
     assert math.copysign(1, rounded(np.array([-1e-9]))[0]) == 1
 
