@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
 from clipwatch.functions.names import is_recording, is_result, name_station, name_time, result_path
-from clipwatch.operators.joins import Lookup
+from clipwatch.operators.joins import Lookup, salted_join
 from clipwatch.operators.missions import Missions
 from clipwatch.operators.ordering import first_row
 
@@ -63,18 +63,23 @@ def stale(done: DataFrame, missions: Missions, signature_files: DataFrame) -> Da
 
 def flag_recordings(files: DataFrame, recordings: DataFrame, flag: str) -> DataFrame:
     """Add a ``flag`` that says whether a file matches one of the distinct ``recordings`` in all their columns."""
-    # Badly named files have no station. Joining them by their path keeps them from all landing in one task.
-    keyed = files.withColumn("_station", F.coalesce("station", "file_path"))
-    marks = recordings.withColumnRenamed("station", "_station")
-    flagged = keyed.join(marks.withColumn(flag, F.lit(True)), marks.columns, "left")
-    return flagged.drop("_station").fillna({flag: False})
+    on = recordings.columns
+
+    def matching(keys: DataFrame) -> DataFrame:
+        return keys.join(recordings, on, "left_semi").withColumn(flag, F.lit(True))
+
+    return salted_join(files, on, matching, "left").fillna({flag: False})
 
 
 def pending(routed: DataFrame, done: DataFrame) -> DataFrame:
-    """Keep the validly named pairs that are not done.
+    """Keep the validly named pairs that are not among the distinct missions and recordings in ``done``.
 
     ``same_time_result`` marks those that would be missed if results were recognised by their time alone.
     """
-    open_pairs = routed.where("recorded_at IS NOT NULL").join(done, MISSION_RECORDING, "left_anti")
     times = done.selectExpr("mission", "recorded_at", "true AS same_time_result").distinct()
-    return open_pairs.join(times, ["mission", "recorded_at"], "left").fillna({"same_time_result": False})
+
+    def still_open(keys: DataFrame) -> DataFrame:
+        return keys.join(done, MISSION_RECORDING, "left_anti").join(times, ["mission", "recorded_at"], "left")
+
+    validly_named = routed.where("recorded_at IS NOT NULL")
+    return salted_join(validly_named, MISSION_RECORDING, still_open).fillna({"same_time_result": False})

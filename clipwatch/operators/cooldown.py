@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clipwatch.functions.columns import floor_div, named
 from clipwatch.functions.times import DAY_S
 from clipwatch.operators.rows import Piece, map_rows
+from clipwatch.session import pin
 
 COOLDOWN_S = 60
 
@@ -28,9 +29,8 @@ def assign_keepers(seconds: DataFrame, wait_s: int = COOLDOWN_S, bucket_s: int =
     every bucket of time, the last kept second is worked out for each alert that could be its first kept
     one. A walk over these small summaries tells each bucket where to start, and all proceed in parallel.
     """
-    buckets = seconds.groupBy("message", *named(bucket=floor_div("second", bucket_s))).agg(
-        *named(alerts="sort_array(collect_list(struct(second, message_id, n_alerts)))")
-    )
+    grouped = seconds.groupBy("message", *named(bucket=floor_div("second", bucket_s)))
+    buckets = pin(grouped.agg(*named(alerts="sort_array(collect_list(struct(second, message_id, n_alerts)))")))
     openers = f"""filter(alerts.second, (second, i) ->
                          i = 0 OR get(alerts, i - 1).second < bucket * {bucket_s} + {wait_s})"""
     closer = f"aggregate(alerts.second, opener, (kept, second) -> if(second >= kept + {wait_s}, second, kept))"

@@ -52,23 +52,25 @@ def latest_results(result_files: DataFrame, missions: Missions) -> DataFrame:
     return first_row(results, MISSION_RECORDING, LATEST_RESULT)
 
 
-def result_hits(results: DataFrame) -> DataFrame:
-    """Expand ``latest_results`` into one hit per minute. If a file repeats a minute, its best line counts."""
-    lines = parse_hit_lines(results).where("valid")
-    best = first_row(lines, [*MISSION_RECORDING, "minute"], "score DESC, line_no")
-    return best.select(*MISSION_RECORDING, "minute", "second", "score", "result_path")
+def _best_per_minute(lines: DataFrame) -> DataFrame:
+    return first_row(lines, [*MISSION_RECORDING, "minute"], "score DESC, line_no")
 
 
-def nest_hits(results: DataFrame) -> DataFrame:
-    """Replace the ``csv_text`` of ``latest_results`` by an array of its ``hits``, null if it has none."""
-    hits = result_hits(results).groupBy(*MISSION_RECORDING)
-    nested = hits.agg(*named(hits="collect_list(struct(minute, second, score))"))
-    return results.drop("csv_text").join(nested, MISSION_RECORDING, "left")
+def hit_history(result_files: DataFrame, missions: Missions) -> DataFrame:
+    """Return the hits in each mission's latest result for every recording. This takes one shuffle.
 
+    If a file repeats a minute, its best line counts.
+    """
+    lines = parse_hit_lines(latest_results(result_files, missions)).where("valid")
+    return _best_per_minute(lines).select(*MISSION_RECORDING, "minute", "second", "score", "result_path")
 
-def hit_history(result_files: DataFrame, missions: Missions) -> DataFrame:
-    """Return the hits in each mission's latest result for every recording. This takes one shuffle."""
-    return result_hits(latest_results(result_files, missions))
+
+def nest_hits(results: DataFrame) -> DataFrame:
+    """Replace the ``csv_text`` of ``latest_results`` by an array of the ``hits`` that ``hit_history`` takes from it."""
+    # A last line that is no hit keeps a result in view even if it has no lines of its own.
+    lines = parse_hit_lines(results.withColumn("csv_text", F.expr(r"concat_ws('\n', csv_text, 'end')")))
+    nested = _best_per_minute(lines).groupBy(*MISSION_RECORDING, "result_path", "scored_at")
+    return nested.agg(*named(hits="collect_list(struct(minute, second, score)) FILTER (WHERE valid)"))
 
 
 def with_alert_text(hits: DataFrame, missions: Missions, *mission_columns: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,6 +24,20 @@ def size_in_bytes(columns: Sequence[str]) -> str:
     return f"coalesce(sum(octet_length(to_json(struct({', '.join(columns)})))), 0)"
 
 
+def salted_join(
+    facts: DataFrame, on: Sequence[str], look_up: Callable[[DataFrame], DataFrame], how: str = "inner"
+) -> DataFrame:
+    """Join ``facts`` to what ``look_up`` makes of their keys, with the facts of one key spread over many tasks.
+
+    ``look_up`` gets each key once per salt that it occurs with, so at most a fixed number of times. It may
+    join and filter these rows but must keep their columns. The facts are read twice.
+    """
+    stable = [name for name, kind in facts.dtypes if kind in _EXACT_TYPES]
+    salted = facts.withColumn("_salt", F.expr(f"pmod(hash({', '.join(stable)}), {_SALTS})"))
+    found = look_up(salted.select(*on, "_salt").distinct())
+    return salted.join(found, [*on, "_salt"], how).drop("_salt")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The smaller side of a join, with its measured size. It is broadcast only if that is within the limit."""
@@ -42,17 +56,13 @@ class Lookup:
     def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner", hot_keys: bool = True) -> DataFrame:
         """Join ``facts`` (on the left) to the lookup.
 
-        A lookup that is too large to broadcast is shuffled. Unless ``hot_keys`` is off, the facts of a
-        key are then spread over many salts, and its lookup rows repeated for the salts that occur.
+        A lookup that is too large to broadcast is shuffled, and salted unless ``hot_keys`` is off.
         """
         if self.n_bytes <= int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT))):
             return facts.join(F.broadcast(self.rows), list(on), how)
         if not hot_keys:
             return facts.join(self.rows.hint("merge"), list(on), how)
-        stable = [name for name, kind in facts.dtypes if kind in _EXACT_TYPES]
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*stable), F.lit(_SALTS)))
-        repeated = self.rows.join(salted.select(*on, "_salt").distinct(), list(on))
-        return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        return salted_join(facts, on, lambda keys: keys.join(self.rows.hint("merge"), list(on)), how)
 
 
 def fetch(stored: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

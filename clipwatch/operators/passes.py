@@ -19,6 +19,7 @@ from clipwatch.operators.catalog import (
     with_name,
 )
 from clipwatch.operators.hits import alerts_of, format_hit_files, with_alert_text
+from clipwatch.operators.joins import Lookup, fetch
 from clipwatch.operators.matching import block_peaks, top_hits, with_second
 from clipwatch.operators.merge import append_new
 from clipwatch.operators.missions import Missions
@@ -58,10 +59,10 @@ class Scorer:
     def score(self, audio: DataFrame, done: DataFrame | None = None, only: DataFrame | None = None) -> Outcome:
         """Score the audio for all missions, skipping what is ``done`` and, if given, ignoring all but ``only``.
 
-        Both list distinct missions and recordings. The work is planned from paths alone. A recording that
+        Both list missions and recordings. The work is planned from paths alone. A recording that
         is needed is then read, decoded and analysed once, however many missions watch it.
         """
-        planned = pin(self._plan(audio.select(*FILE), done, only))
+        planned = self._plan(audio.select(*FILE), done, only)
         wanted = planned.where("status IS NULL").groupBy(*_NAMED_FILE).agg(*named(missions="collect_list(mission)"))
         keys = [*_NAMED_FILE, "missions"]
         peaks = block_peaks(mfcc_blocks(select_files(audio, wanted), keys), self.library, keys, only="missions")
@@ -74,8 +75,12 @@ class Scorer:
     def _plan(self, paths: DataFrame, done: DataFrame | None, only: DataFrame | None) -> DataFrame:
         """Pair files with missions. ``status`` is null for the pairs that are to be scored."""
         routed = self.missions.watching(with_name(paths.where(is_recording("file_path"))))
-        routed = routed if only is None else routed.join(only, MISSION_RECORDING, "left_semi")
-        routed = routed.selectExpr("*", "false AS done") if done is None else flag_recordings(routed, done, "done")
+        routed = pin(routed if only is None else flag_recordings(routed, only, "chosen").where("chosen"))
+        if done is None:
+            routed = routed.withColumn("done", F.lit(False))
+        else:
+            known = fetch(done, routed.select(*MISSION_RECORDING).distinct(), MISSION_RECORDING).distinct()
+            routed = Lookup.of(known.withColumn("done", F.lit(True))).join(routed, MISSION_RECORDING, "left")
         searchable = self.library.lookup.select("mission", *named(has_clip="true"))
         status = """CASE WHEN recorded_at IS NULL THEN 'bad_name' WHEN done THEN 'skipped'
                          WHEN has_clip IS NULL THEN 'bad_signature' END"""
@@ -110,11 +115,11 @@ class MissionStores:
         self.results_folder = f"{out}/results"
 
     def done(self, missions: Missions, earlier_results: DataFrame) -> DataFrame:
-        """List the missions and recordings that have a result, among the given files or from a pass stored here."""
+        """List the mission and recording of each result, among the given files or from a pass stored here."""
         scored = self.hits.read().where("rank = 1")
         results = earlier_results.select("file_path").union(scored.select("result_path"))
         by_name = missions.owning(named_results(results)).select(*MISSION_RECORDING)
-        return by_name.union(scored.select(*MISSION_RECORDING)).distinct()
+        return by_name.union(scored.select(*MISSION_RECORDING))
 
     def result_paths(self) -> DataFrame:
         """List the distinct result files that have been stored for each mission."""

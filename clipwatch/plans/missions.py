@@ -24,7 +24,7 @@ from clipwatch.operators.chunks import with_recorder_settings
 from clipwatch.operators.joins import Lookup
 from clipwatch.operators.missions import Missions, parse_missions
 from clipwatch.plans._shared import read_missions
-from clipwatch.session import output_folder
+from clipwatch.session import output_folder, pin
 from clipwatch.sources.inputs import Data, list_input, read_input
 from clipwatch.sources.tables import write_with_quarantine
 
@@ -85,7 +85,8 @@ def processed_recordings(spark: SparkSession, data: Data) -> DataFrame:
 
 def _routed_and_done(spark: SparkSession, data: Data, missions: Missions) -> tuple[DataFrame, DataFrame]:
     routed = missions.watching(catalog(read_input(spark, data, "audio_listing")))
-    return routed, processed(list_input(spark, data, "result_files"), missions).select(*MISSION_RECORDING)
+    done = processed(list_input(spark, data, "result_files"), missions)
+    return routed, pin(done.select(*MISSION_RECORDING))
 
 
 def pending_recordings(spark: SparkSession, data: Data) -> DataFrame:

@@ -105,8 +105,9 @@ def choose_clip_start(spark: SparkSession, data: Data, step: int = 1600) -> Data
     Reads ``audio_files`` and ``signature_files``. A cut's ``background`` is the median of its best score
     in each recording; the chosen cut has the widest margin between that and its score against itself.
     """
+    starts = f"sequence(0, greatest(int(n_samples) - {DEFAULT_CLIP_LENGTH}, 0), {step})"
     with reading_audio(spark):
-        library = _library(_clips(spark, data), f"sequence(0, greatest(n_samples - {DEFAULT_CLIP_LENGTH}, 0), {step})")
+        library = _library(_clips(spark, data), starts)
         blocks = without_failures(mfcc_blocks(named_recordings(read_input(spark, data, "audio_files"))))
         highest = block_peaks(blocks, library, FILE).groupBy(*FILE, *_CUT).agg(*named(score="max(score)"))
         backgrounds = exact_median(highest, _CUT, "score")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,10 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A pass is many short queries. These make each cheaper to build, and let the next reuse its compiled code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # A row of audio can take megabytes, and far more in memory than on disk. Read few rows at a time,
@@ -55,19 +60,30 @@ def reading_audio(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, AUDIO_SETTINGS)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """Return how many partitions to use where Spark cannot adapt their number. Its default suits only a cluster."""
+    key = "spark.sql.shuffle.partitions"
+    chosen = spark.conf.get(key, None) if _is_local(spark) else spark.conf.get(key)
+    return int(chosen or spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-            folder = tempfile.mkdtemp(prefix="clipwatch-")
-        context.setCheckpointDir(folder)
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named and posixpath.normpath(urlsplit(named).path) not in (current or ""):
+        context.setCheckpointDir(named)
+    elif current is None:
+        if not _is_local(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="clipwatch-"))
     return context.getCheckpointDir()
 
 
@@ -81,9 +97,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
     Left to itself, Spark would merge the partitions by their size in bytes.
     """
-    spark = rows.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
-    return rows.repartition(n_tasks, *columns)
+    return rows.repartition(task_count(rows.sparkSession), *columns)
 
 
 def pin(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,21 +95,45 @@ def list_input(spark: SparkSession, data: Data, name: str) -> DataFrame:
     return _open(spark, data, name).select("file_path", "modified_at")
 
 
-def stream_input(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    """Read an input as a stream, to which every file that appears at its location is added."""
+def _open_stream(spark: SparkSession, data: Data, name: str) -> DataFrame:
     location, is_folder = _locate(data, name)
+    root = qualify(spark, location)
     if not is_folder:
         # A stream accepts the path of a single file only in the form of a pattern.
-        parent, _, last = escape_pattern(qualify(spark, location)).rpartition("/")
+        parent, _, last = escape_pattern(root).rpartition("/")
         return stream_files(spark, f"{parent}/{{{last}}}", "parquet", SCHEMAS[name])
-    root = qualify(spark, location)
-    listing = stream_files(spark, root, "binaryFile", _BINARY_FILE).select(
+    return stream_files(spark, escape_pattern(root), "binaryFile", _BINARY_FILE).select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         from_epoch(F.unix_micros("modificationTime"), "MICROSECOND").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.col("path").alias("location"),
     )
-    return _with_text(listing, name)
+
+
+def stream_input(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    """Read an input as a stream, to which every file that appears at its location is added."""
+    return _with_text(_open_stream(spark, data, name), name)
+
+
+def stream_listing(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    """Stream an input that describes files, leaving out their content. ``listed_audio`` can fetch it later."""
+    files = _open_stream(spark, data, name)
+    source = "location" if "location" in files.columns else "_metadata.file_path AS table_file"
+    return files.selectExpr("file_path", "modified_at", source)
+
+
+def listed_audio(batch: DataFrame) -> DataFrame:
+    """Return the audio that a micro-batch of a listing stands for.
+
+    Spark cannot prune the columns of a micro-batch, so if that held the audio, every look at the paths
+    would read it all.
+    """
+    if "location" in batch.columns:
+        # A file that was written several times may be announced as often, but has one current content.
+        return batch.select("file_path", "location").distinct()
+    # There are no more of these than a trigger admits.
+    table_files = [escape_pattern(unquote(row.table_file)) for row in batch.select("table_file").distinct().collect()]
+    return batch.sparkSession.read.schema(SCHEMAS["audio_files"]).parquet(*table_files)
 
 
 def stream_files(spark: SparkSession, pattern: str, file_format: str, schema: str) -> DataFrame:

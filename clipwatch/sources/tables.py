@@ -89,8 +89,8 @@ class Table:
         return self._scan([write for write in self._writes() if write.batch == batch]).drop("_write")
 
     def read_matching(self, rows: DataFrame, on: Sequence[str] = (), before: str | None = None) -> DataFrame:
-        """Like ``read``, but only the rows whose keys, or whose columns ``on``, also occur in ``rows``."""
-        writes, on = self._live_writes(before), list(on or self.keys)
+        """Like ``read``, but only rows whose keys occur in ``rows``. A table without keys is matched ``on`` columns."""
+        writes, on = self._live_writes(before), self.keys or list(on)
         found = fetch(self._scan(writes), rows.select(*on).distinct(), on) if writes else self._scan(writes)
         if not self.keys or len(writes) < 2:
             return found.select(*self.columns)

@@ -59,7 +59,9 @@ def arriving_blocks(frames: DataFrame, overlap: int) -> DataFrame:
         origin = start - overlap
         seen, features = np.zeros(stop - origin, dtype=bool), np.empty((stop - origin, WIDTH))
         if state.exists:
-            bits, held = state.get
+            earlier_overlap, bits, held = state.get
+            if earlier_overlap != overlap:
+                raise ValueError("The longest signature has changed since the stream began; use a new output folder")
             seen = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(seen)).astype(bool)
             features[still_needed(seen)] = np.frombuffer(held).reshape(-1, WIDTH)
         arrived = np.zeros_like(seen)
@@ -69,7 +71,8 @@ def arriving_blocks(frames: DataFrame, overlap: int) -> DataFrame:
             arrived[positions] = True
         fresh = arrived & ~seen
         if fresh.any():
-            state.update((np.packbits(seen | fresh).tobytes(), features[still_needed(seen | fresh)].tobytes()))
+            now_seen = seen | fresh
+            state.update((overlap, np.packbits(now_seen).tobytes(), features[still_needed(now_seen)].tobytes()))
             shown = np.flatnonzero(fresh | still_needed(seen))
             frames = {"frame_idx": shown + origin, "features": features[shown].ravel(), "fresh": fresh[shown]}
             row = dict(zip(_BLOCK_KEYS, key)) | {name: values.tolist() for name, values in frames.items()}
@@ -79,7 +82,7 @@ def arriving_blocks(frames: DataFrame, overlap: int) -> DataFrame:
     return packed.groupBy(*_BLOCK_KEYS).applyInPandasWithState(
         update,
         outputStructType=f"{_BLOCK}, fresh ARRAY<BOOLEAN>",
-        stateStructType="seen BINARY, held BINARY",
+        stateStructType="overlap BIGINT, seen BINARY, held BINARY",
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clipwatch.operators.passes import MissionStores, Scorer
+from clipwatch.sources.inputs import listed_audio
 from clipwatch.streaming.queries import Run
 
 
 class Monitor:
     """Scores arriving recordings and keeps the outcome in ``stores``.
 
-    Pairs in ``done``, distinct missions and recordings, are skipped. What the monitor itself has scored
+    The missions and recordings in ``done`` are skipped. What the monitor itself has scored
     is remembered by the stream's checkpoint, so a second file with the same station and time still counts.
     """
 
@@ -20,11 +21,9 @@ class Monitor:
         self._scorer, self._run, self._done = scorer, run, done
         self.stores = MissionStores(scorer.missions.rows.sparkSession, run.out)
 
-    def start(self, recordings: DataFrame) -> StreamingQuery:
-        return self._run.start("monitor", recordings, self._score)
+    def start(self, listing: DataFrame) -> StreamingQuery:
+        """Follow a ``stream_listing`` of audio files, or any stream of their ``file_path`` and ``location``."""
+        return self._run.start("monitor", listing, self._score)
 
-    def _score(self, recordings: DataFrame, batch: str) -> None:
-        if "location" in recordings.columns:
-            # A file that was written several times is announced as often, but has one current content.
-            recordings = recordings.select("file_path", "location").distinct()
-        self.stores.commit(self._scorer.score(recordings, self._done), batch)
+    def _score(self, listing: DataFrame, batch: str) -> None:
+        self.stores.commit(self._scorer.score(listed_audio(listing), self._done), batch)

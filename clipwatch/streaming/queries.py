@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipwatch.functions.columns import named
-from clipwatch.session import pin, settings
+from clipwatch.session import pin, settings, task_count
 
 POLL_INTERVAL = "30 seconds"
 
@@ -52,7 +52,8 @@ class Run:
         trigger = {"processingTime": POLL_INTERVAL} if self.follow else {"availableNow": True}
         writer = stream.writeStream.outputMode("update" if stateful else "append").trigger(**trigger)
         spark = stream.sparkSession
-        with settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}):
+        state = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        with settings(spark, {**state, "spark.sql.shuffle.partitions": str(task_count(spark))}):
             return writer.foreachBatch(each_batch).start(checkpointLocation=f"{self.out}/progress/{name}")
 
     def chain(self, *stages: Callable[[], StreamingQuery]) -> None:

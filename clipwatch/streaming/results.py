@@ -35,7 +35,7 @@ class ScoringLatency:
 
     def start(self, notices: DataFrame, result_files: DataFrame) -> StreamingQuery:
         uploads = named_recordings(notices).selectExpr(*RECORDING, "modified_at AS uploaded_at")
-        results = named_results(result_files.select("file_path", "modified_at")).dropDuplicates(["file_path"])
+        results = named_results(result_files).dropDuplicates(["file_path"])
         both = uploads.unionByName(results.selectExpr(*RECORDING, "modified_at AS scored_at"), allowMissingColumns=True)
         recordings = both.groupBy(*RECORDING).agg(
             *named(uploaded_at="min(uploaded_at)", n_results="count(scored_at)", first_scored_at="min(scored_at)")

@@ -35,7 +35,7 @@ def world_rows():
 @pytest.fixture(scope="session")
 def world(world_rows, tmp_path_factory):
     """The folder of a small set of inputs that is full of odd rows."""
-    return write_tables(tmp_path_factory.mktemp("world"), **world_rows)
+    return write_tables(tmp_path_factory.mktemp("odd world é%20"), **world_rows)
 
 
 @pytest.fixture(scope="session")
