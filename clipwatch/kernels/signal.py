@@ -78,16 +78,19 @@ def _smooth_length(least: int) -> int:
     return min(odd << (-(-least // odd) - 1).bit_length() for odd in (1, 3, 5, 9, 15, 25, 27))
 
 
-def preemphasize(samples: np.ndarray, coefficient: float) -> np.ndarray:
-    return np.concatenate([samples[:1], samples[1:] - coefficient * samples[:-1]])
+def preemphasize(samples: np.ndarray, coefficient: float, length: int) -> np.ndarray:
+    """Subtract a multiple of the sample before from each, and pad with zeros to ``length``."""
+    emphasised = np.zeros(length)
+    np.multiply(samples[:-1], -coefficient, out=emphasised[1 : len(samples)])
+    emphasised[: len(samples)] += samples
+    return emphasised
 
 
 def frame_signal(samples: np.ndarray, rate: int, analysis: Analysis) -> np.ndarray:
     """Return the pre-emphasised, overlapping frames as rows. The last is padded with zeros."""
     window, hop = analysis.window(rate), hop_length(rate)
-    padded = np.zeros(window + -(-max(len(samples) - window, 0) // hop) * hop)
-    padded[: len(samples)] = preemphasize(samples, analysis.preemphasis)
-    return sliding_window_view(padded, window)[::hop]
+    length = window + -(-max(len(samples) - window, 0) // hop) * hop
+    return sliding_window_view(preemphasize(samples, analysis.preemphasis, length), window)[::hop]
 
 
 class MelCepstrum:
@@ -123,4 +126,4 @@ class MelCepstrum:
             squares = np.fft.rfft(padded, out=spectrum).view(np.float64)
             squares *= squares
             energies[first : first + len(part)] = (squares[:, 0::2] + squares[:, 1::2]) @ self.filters
-        return np.log(np.maximum(energies, _ENERGY_FLOOR)) @ self.transform
+        return np.log(np.maximum(energies, _ENERGY_FLOOR, out=energies), out=energies) @ self.transform

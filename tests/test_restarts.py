@@ -2,6 +2,7 @@
 
 import random
 import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -119,6 +120,24 @@ def test_following_publisher_picks_up_new_messages_and_keeps_the_archive(spark,
     assert_rows(publisher.archive.read().select("message_body"), [("old",), ("ad @ 2024-03-10 02:30:36",)])
 
 
+def test_following_chain_runs_its_stages_side_by_side(spark, world, plain, out, monkeypatch):
+    monkeypatch.setattr(queries, "POLL_INTERVAL", "200 milliseconds")
+    archived = Table(spark, f"{out}/archive", "message_body STRING")
+    with ThreadPoolExecutor(1) as pool:
+        chain = pool.submit(live.live_audio_alerts, spark, world, out, follow=True)
+        deadline = time.monotonic() + 180
+        while archived.is_empty() and not chain.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        stages = spark.streams.active
+        for stage in stages:
+            stage.processAllAvailable()
+            stage.stop()
+    assert len(stages) == 3
+    assert_job_result("live_audio_alerts", chain.result(), plain)
+    # The alerts of resampled recordings are published too, although they are not returned.
+    assert archived.read().count() > len(plain.live_audio_alerts())
+
+
 @pytest.mark.parametrize(
     ("job", "table"), [(archive.catalog_recordings, "audio_listing"), (hits.merge_hit_history, "result_files")]
 )
