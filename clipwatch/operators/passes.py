@@ -64,10 +64,11 @@ class Scorer:
         """
         planned = self._plan(audio.select(*FILE), done, only)
         wanted = planned.where("status IS NULL").groupBy(*_NAMED_FILE).agg(*named(missions="collect_list(mission)"))
-        keys = [*_NAMED_FILE, "missions"]
-        peaks = block_peaks(mfcc_blocks(select_files(audio, wanted), keys), self.library, keys, only="missions")
+        blocks = mfcc_blocks(select_files(audio, wanted), [*_NAMED_FILE, "missions"])
         # An unreadable file gives a single row, which stands for all the missions that wanted it.
-        by_pair = peaks.withColumn("mission", F.expr("explode(nvl2(error, missions, array(mission)))")).drop("missions")
+        blocks = blocks.withColumn("unserved", F.expr("nvl2(error, missions, NULL)"))
+        peaks = block_peaks(blocks, self.library, [*_NAMED_FILE, "unserved"], only="missions")
+        by_pair = peaks.withColumn("mission", F.expr("explode(coalesce(unserved, array(mission)))")).drop("unserved")
         ranked = with_alert_text(with_second(top_hits(by_pair, PAIR)), self.missions, "result_prefix")
         found = pin(ranked.withColumn("result_path", result_path("file_path", "result_prefix")))
         return Outcome(_ledger(planned, found), without_failures(found))

@@ -48,7 +48,7 @@ def run_missions(spark: SparkSession, data: Data, out: str | None = None, docume
     if document and parsed.isEmpty():
         raise ValueError(f"There is no mission document '{document}'")
     rejected = Table(spark, f"{out}/rejected_missions", "file_path STRING, status STRING, reason STRING")
-    rejected.replace(parsed.where("status != 'accepted'"))
+    rejected.write(parsed.where("status != 'accepted'"), replace_all=True)
     scorer, stores = _prepare(spark, data, out, Missions(parsed.where("status = 'accepted'")))
     outcome = _score_pending(spark, data, scorer, stores)
     stores.commit(outcome)

@@ -26,9 +26,13 @@ _READ_BATCH_BYTES = 8 << 20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     """Return a path and its file system as Spark's own readers and writers see them."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
@@ -38,9 +42,20 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    location, file_system = _hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+def exists(spark: SparkSession, path: str) -> bool:
+    location, file_system = _hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Name what lies directly in a folder, or nothing if there is no such folder."""
+    location, file_system = _hadoop_path(spark, folder)
+    if not file_system.exists(location):
+        return []
+    # The paths are joined in the JVM, as fetching them one by one is slow.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    joined = "," + _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return joined.split(f",{paths[0].getParent().toString()}/")[1:] if len(paths) else []
 
 
 class _FileSystems:

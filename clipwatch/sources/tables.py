@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
+import math
+import re
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from clipwatch.operators.joins import fetch
 from clipwatch.session import pin, settings
-from clipwatch.sources.folders import glob
+from clipwatch.sources.folders import child_names, exists
 from clipwatch.sources.inputs import escape_pattern, no_rows, stream_files
 
 _WRITE_OPTIONS = {
@@ -24,8 +25,8 @@ _WRITE_OPTIONS = {
     "parquet.enable.dictionary#samples": "false",
     "parquet.enable.dictionary#pcm": "false",
 }
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+_FOLDER_NAME = re.compile(r"(\d+)-(\d+)\.(?:written|merged)\.?(.*)")
+_FOLDERS_PER_MERGE = 32
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -54,14 +55,16 @@ def write_with_quarantine(rows: DataFrame, path: str) -> DataFrame:
 
 
 class _Write(NamedTuple):
+    """A folder of a table. It stands for all the writes from number ``since`` up to its own."""
+
     number: int
-    kind: str
+    since: int
     batch: str
     folder: str
 
 
 class Table:
-    """A table that grows by one folder per write, for jobs that run again and again.
+    """A table that grows by one Parquet folder per write, for jobs that run again and again.
 
     A folder counts once Spark has marked it complete, so a write that fails leaves no trace in the
     table. A write can be named by its ``batch``; writing that batch again, as a restarted stream does,
@@ -79,14 +82,10 @@ class Table:
 
     def read(self, before: str | None = None) -> DataFrame:
         """Return the current rows, or those that the table held before a batch was written."""
-        writes = self._live_writes(before)
-        if not self.keys or len(writes) < 2:
-            return self._scan(writes).drop("_write")
-        # The oldest write, usually by far the largest, can replace nothing and need not be grouped.
-        return self._latest(self._scan(writes), self._scan(writes[1:]))
+        return self._combine(self._live_writes(before))
 
     def read_batch(self, batch: str) -> DataFrame:
-        return self._scan([write for write in self._writes() if write.batch == batch]).drop("_write")
+        return self._combine(self._writes_of(batch))
 
     def read_matching(self, rows: DataFrame, on: Sequence[str] = (), before: str | None = None) -> DataFrame:
         """Like ``read``, but only rows whose keys occur in ``rows``. A table without keys is matched ``on`` columns."""
@@ -99,45 +98,46 @@ class Table:
 
     def stream(self) -> DataFrame:
         """Follow the rows that are written. One from a write that was repeated may come twice."""
-        return stream_files(self.spark, f"{escape_pattern(self.path)}/*.{_CHANGES}.*", "parquet", self.schema)
-
-    def write(self, rows: DataFrame, batch: str | None = None) -> None:
-        self._write(rows, batch, _CHANGES)
+        return stream_files(self.spark, f"{escape_pattern(self.path)}/*.written*", "parquet", self.schema)
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Make ``rows`` the whole content. Folders with lower numbers are no longer read."""
-        self._write(rows, batch, _SNAPSHOT)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder, to keep reads fast after many writes."""
-        self.replace(self.read())
-
-    def _write(self, rows: DataFrame, batch: str | None, kind: str) -> None:
-        writes = self._writes()
-        if any(write.batch == batch for write in writes):
+    def write(self, rows: DataFrame, batch: str | None = None, replace_all: bool = False) -> None:
+        """Add ``rows`` to the table, or make them its whole content."""
+        if self._writes_of(batch):
             return
-        number = writes[-1].number + 1 if writes else 0
-        folder = f"{self.path}/{number:09d}.{kind}.{uuid.uuid4().hex[:12]}" + (f".{batch}" if batch else "")
+        self._merge_folders()
+        self._store(rows, f"written.{batch}" if batch else "written", since=0 if replace_all else None)
+
+    def _merge_folders(self) -> None:
+        """Merge the newest folders when many stand for similar numbers of writes, so a read never opens many."""
+        recent = self._live_writes()[-_FOLDERS_PER_MERGE:]
+        levels = {int(math.log(write.number - write.since + 1, _FOLDERS_PER_MERGE)) for write in recent}
+        if len(recent) == _FOLDERS_PER_MERGE and len(levels) == 1:
+            self._store(self._combine(recent), "merged", since=recent[0].since)
+            self._merge_folders()
+
+    def _store(self, rows: DataFrame, label: str, since: int | None) -> None:
+        number = 1 + max((write.number for write in self._attempts()), default=-1)
+        folder = f"{self.path}/{number if since is None else since:09d}-{number:09d}.{label}"
         rows.selectExpr(*self.columns, f"{number}L AS _write").write.options(**_WRITE_OPTIONS).parquet(folder)
 
-    def _latest(self, rows: DataFrame, replacements: DataFrame) -> DataFrame:
-        newest = replacements.groupBy(*self.keys).agg(F.max("_write").alias("_newest"))
-        return rows.join(newest, self.keys, "left").where("_write = coalesce(_newest, _write)").select(*self.columns)
+    def _attempts(self) -> list[_Write]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path)))
+        return [_Write(int(name[2]), int(name[1]), name[3], f"{self.path}/{name[0]}") for name in names]
 
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for marker in glob(self.spark, f"{escape_pattern(self.path)}/*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            number, kind, _, *batch = folder.rpartition("/")[2].split(".", 3)
-            writes.append(_Write(int(number), kind, "".join(batch), folder))
-        return sorted(writes)
-
-    def _live_writes(self, before: str | None) -> list[_Write]:
-        live = []
-        for write in self._writes():
-            if write.batch == before:
-                break
-            live = [write] if write.kind == _SNAPSHOT else [*live, write]
+    def _is_complete(self, write: _Write) -> bool:
+        return exists(self.spark, f"{write.folder}/_SUCCESS")
+
+    def _writes_of(self, batch: str | None) -> list[_Write]:
+        attempts = self._attempts() if batch else []
+        return [write for write in attempts if write.batch == batch and self._is_complete(write)]
+
+    def _live_writes(self, before: str | None = None) -> list[_Write]:
+        """List the complete folders that no later one stands for, oldest first."""
+        live, limit = [], min((write.number for write in self._writes_of(before)), default=math.inf)
+        for write in sorted(self._attempts(), reverse=True):
+            if write.number < limit and self._is_complete(write):
+                live.insert(0, write)
+                limit = write.since
         return live
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
@@ -145,3 +145,13 @@ class Table:
         if not writes:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(escape_pattern(write.folder) for write in writes))
+
+    def _combine(self, writes: list[_Write]) -> DataFrame:
+        if not self.keys or len(writes) < 2:
+            return self._scan(writes).drop("_write")
+        # The oldest write, usually by far the largest, can replace nothing and need not be grouped.
+        return self._latest(self._scan(writes), self._scan(writes[1:]))
+
+    def _latest(self, rows: DataFrame, replacements: DataFrame) -> DataFrame:
+        newest = replacements.groupBy(*self.keys).agg(F.max("_write").alias("_newest"))
+        return rows.join(newest, self.keys, "left").where("_write = coalesce(_newest, _write)").select(*self.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -19,16 +20,22 @@ from clipwatch.operators.frames import SERIES, WIDTH, assign_blocks
 from clipwatch.operators.matching import PLAY_SHARE, map_alignments
 from clipwatch.operators.rows import Piece, map_rows
 from clipwatch.operators.signatures import Library
+from clipwatch.session import settings
 from clipwatch.sources.tables import Table
 from clipwatch.streaming.queries import Run
 
 _BLOCK_KEYS = [*SERIES, "start", "stop"]
 _BLOCK = "series_id STRING, start BIGINT, stop BIGINT, frame_idx ARRAY<BIGINT>, features ARRAY<DOUBLE>"
 
+# Spark limits the batches of a stateful function by rows only, and here a row is a whole block.
+_FEW_ROWS_PER_BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "128"}
+_BATCHES_PER_PACK = 256
 
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each Arrow batch to one row per block, without repeats, before the shuffle."""
-    for batch in batches:
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce the frames of many Arrow batches at a time to one row per block, without repeats, before the shuffle."""
+    while some := list(islice(batches, _BATCHES_PER_PACK)):
+        batch = pa.concat_batches(some)
         series = batch["series_id"].dictionary_encode().indices
         keys = np.array([batch["frame_idx"], batch["start"], series])
         order = np.lexsort(keys)
@@ -105,7 +112,8 @@ class StationMoments:
         blocks = arriving_blocks(frames, overlap=0).withColumn("station", F.substring_index("series_id", "_", 1))
         schema = "dim INT, n_frames BIGINT, mean DOUBLE, variance DOUBLE"
         partial = map_rows(blocks, _moments, schema, keep=["station"], inputs=["features"])
-        return self._run.start("station_moments", partial, self._merge, stateful=True)
+        with settings(frames.sparkSession, _FEW_ROWS_PER_BATCH):
+            return self._run.start("station_moments", partial, self._merge, stateful=True)
 
     def _merge(self, partial: DataFrame, batch: str) -> None:
         parts = partial.unionByName(self.table.read_matching(partial, before=batch))
@@ -140,7 +148,8 @@ class FrameMatches:
 
     def start(self, frames: DataFrame) -> StreamingQuery:
         blocks = arriving_blocks(frames, self._library.reach)
-        return self._run.start("frame_matches", blocks, self._match, stateful=True)
+        with settings(frames.sparkSession, _FEW_ROWS_PER_BATCH):
+            return self._run.start("frame_matches", blocks, self._match, stateful=True)
 
     def _match(self, blocks: DataFrame, batch: str) -> None:
         uncentred = blocks.withColumn("mean", F.lit(0.0))

@@ -59,7 +59,7 @@ class TopHits:
         holders = self.table.read(before=batch).drop("rank")
         lines = parse_hit_lines(self._missions.owning(named_results(files))).where("valid")
         challengers = self._best(lines.select(*holders.columns)).drop("rank")
-        self.table.replace(self._best(challengers.union(holders).distinct()), batch)
+        self.table.write(self._best(challengers.union(holders).distinct()), batch, replace_all=True)
 
     def _best(self, lines: DataFrame) -> DataFrame:
         return top_rows(lines, ["mission"], "score DESC, file_path, line_no", self._count)

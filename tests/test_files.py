@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from clipwatch.__main__ import main
 from clipwatch.operators.passes import MissionStores
 from clipwatch.plans import audio, features, hits, live, matching, missions, passes, search
+from clipwatch.sources import tables
 from clipwatch.sources.folders import list_folder, store_files, with_content
 from clipwatch.sources.inputs import tables_in
 from clipwatch.sources.tables import Table, write_table
@@ -195,9 +196,19 @@ def test_table_replaces_by_key_and_ignores_repeated_and_unfinished_writes(spark,
     table.write(rows(("b", 5)), "first")
     assert_rows(table.read(), [("a", 4), ("b", 3)])
     assert_rows(table.read(before="second"), [("a", 1), ("a", 2), ("b", 3)])
-    table.compact()
-    assert_rows(table.read(), [("a", 4), ("b", 3)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    table.write(rows(("c", 6)), replace_all=True)
+    assert_rows(table.read(), [("c", 6)])
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_table_merges_its_folders_without_changing_its_rows(spark, out, monkeypatch, keys):
+    monkeypatch.setattr(tables, "_FOLDERS_PER_MERGE", 3)
+    table, written = Table(spark, out, "key INT, value INT", keys), [(n % 4, n) for n in range(10)]
+    for key, value in written + written[:1]:
+        table.write(tables.small_table(spark, [(key, value)], table.schema), f"batch-{value}")
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert_rows(table.read(), written[-4:] if keys else written)
+    assert_rows(table.read(before="batch-5"), written[1:5] if keys else written[:5])
 
 
 def test_existing_output_is_never_overwritten(spark, out):

@@ -51,16 +51,16 @@ def with_inputs(world, folder, **tables):
 @contextmanager
 def failing_after(n_writes):
     """Expect a stream to fail right after a micro-batch's n-th table write, before the batch is committed."""
-    write, done = Table._write, []
+    write, done = Table.write, []
 
-    def write_then_fail(table, rows, batch, kind):
-        write(table, rows, batch, kind)
+    def write_then_fail(table, rows, batch, **options):
+        write(table, rows, batch, **options)
         done.extend([batch] if batch[-1].isdigit() else [])
         if len(done) == n_writes:
             raise OSError("simulated power cut")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated power cut"):
-        patch.setattr(Table, "_write", write_then_fail)
+        patch.setattr(Table, "write", write_then_fail)
         yield
 
 
