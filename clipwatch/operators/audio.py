@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from clipwatch.kernels.linear import rounded
 from clipwatch.kernels.signal import N_CEPSTRA, Analysis, MelCepstrum, frame_signal, hop_length, resample, rms
 from clipwatch.kernels.wav import decode_wav, encode_wav, quantize_pcm16
-from clipwatch.operators.joins import fetch
 from clipwatch.operators.rows import Piece, map_rows
 from clipwatch.sources.folders import with_content
 
@@ -58,14 +57,6 @@ def _loaded(files: DataFrame) -> DataFrame:
     return files if "file_bytes" in files.columns else with_content(files)
 
 
-def select_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep the files that ``wanted`` has a row for, and add its columns.
-
-    Audio is not shuffled as long as the list is small, and files in a folder are opened only if wanted.
-    """
-    return fetch(files, wanted, FILE)
-
-
 def decode_files(files: DataFrame, keep: Sequence[str] = FILE) -> DataFrame:
     """Decode WAV files into unscaled mono ``samples``, with their format and levels."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
 from clipwatch.functions.vectors import elements, per_element
-from clipwatch.kernels.linear import rounded, squared_distances
+from clipwatch.kernels.linear import DECIMALS, rounded, squared_distances
 from clipwatch.operators.frames import SERIES, WIDTH
 from clipwatch.operators.rows import Piece, map_rows
 from clipwatch.sources.tables import small_table
@@ -90,7 +90,8 @@ def fit_codebook(blocks: DataFrame, count: int) -> tuple[np.ndarray, DataFrame]:
         centres = np.vstack([centres[[cluster.code for cluster in clusters]] + steps, *additions])
     rows = [(cluster.code, cluster.n_frames, cluster.squared_error, centres[cluster.code]) for cluster in clusters]
     table = small_table(blocks.sparkSession, rows, f"{_CLUSTER}, centre ARRAY<DOUBLE>")
-    return centres, table.select("code", "n_frames", "squared_error", *elements("centre", WIDTH))
+    error = F.round("squared_error", DECIMALS).alias("squared_error")
+    return centres, table.select("code", "n_frames", error, *elements("centre", WIDTH))
 
 
 def assign_codes(blocks: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -122,6 +122,15 @@ class Missions:
         """Pair each file with the missions whose input prefix starts its ``file_path``."""
         return self._by_prefix(files, "input_prefix", columns)
 
+    def watching_together(self, files: DataFrame, among: DataFrame) -> DataFrame:
+        """Give each file once per input prefix that starts its path, with that prefix's ``missions``.
+
+        Only the missions that occur in ``among`` count.
+        """
+        active = self.attach(among.select("mission").distinct(), "input_prefix").groupBy("input_prefix")
+        teams = Lookup(active.agg(F.collect_set("mission").alias("missions")), self._lookup.n_bytes)
+        return prefix_join(files, "file_path", teams, "input_prefix", self._measures["input_prefix"])
+
     def owning(self, files: DataFrame, *columns: str) -> DataFrame:
         """Pair each file with the missions whose result prefix starts its ``file_path``."""
         return self._by_prefix(files, "result_prefix", columns)

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
 from clipwatch.functions.names import is_recording, result_path
-from clipwatch.operators.audio import FILE, mfcc_blocks, select_files
+from clipwatch.operators.audio import FILE, mfcc_blocks
 from clipwatch.operators.catalog import (
     BAD_NAME,
     MISSION_RECORDING,
     RECORDING,
     flag_recordings,
+    named_recordings,
     named_results,
     with_name,
 )
 from clipwatch.operators.hits import alerts_of, format_hit_files, with_alert_text
-from clipwatch.operators.joins import Lookup, fetch
+from clipwatch.operators.joins import Lookup, fetch, sieve
 from clipwatch.operators.matching import block_peaks, top_hits, with_second
 from clipwatch.operators.merge import append_new
 from clipwatch.operators.missions import Missions
@@ -59,17 +60,20 @@ class Scorer:
     def score(self, audio: DataFrame, done: DataFrame | None = None, only: DataFrame | None = None) -> Outcome:
         """Score the audio for all missions, skipping what is ``done`` and, if given, ignoring all but ``only``.
 
-        Both list missions and recordings. The work is planned from paths alone. A recording that
-        is needed is then read, decoded and analysed once, however many missions watch it.
+        Both list missions and recordings. The work is planned from paths alone. A recording that is needed
+        is then decoded and analysed once, however many missions watch it, in the task that reads it.
+        To spare the audio a shuffle, a few pairs are scored needlessly and their hits dropped afterwards.
         """
-        planned = self._plan(audio.select(*FILE), done, only)
-        wanted = planned.where("status IS NULL").groupBy(*_NAMED_FILE).agg(*named(missions="collect_list(mission)"))
-        blocks = mfcc_blocks(select_files(audio, wanted), [*_NAMED_FILE, "missions"])
+        planned = pin(self._plan(audio.select(*FILE), done, only))
+        due = planned.where("status IS NULL").select(*PAIR)
+        blocks = mfcc_blocks(named_recordings(sieve(audio, due, FILE)), _NAMED_FILE)
+        blocks = self.missions.watching_together(blocks, among=due)
         # An unreadable file gives a single row, which stands for all the missions that wanted it.
         blocks = blocks.withColumn("unserved", F.expr("nvl2(error, missions, NULL)"))
         peaks = block_peaks(blocks, self.library, [*_NAMED_FILE, "unserved"], only="missions")
         by_pair = peaks.withColumn("mission", F.expr("explode(coalesce(unserved, array(mission)))")).drop("unserved")
-        ranked = with_alert_text(with_second(top_hits(by_pair, PAIR)), self.missions, "result_prefix")
+        best = top_hits(by_pair, PAIR).join(due.hint("merge"), PAIR, "left_semi")
+        ranked = with_alert_text(with_second(best), self.missions, "result_prefix")
         found = pin(ranked.withColumn("result_path", result_path("file_path", "result_prefix")))
         return Outcome(_ledger(planned, found), without_failures(found))
 
@@ -85,7 +89,7 @@ class Scorer:
         searchable = self.library.lookup.select("mission", *named(has_clip="true"))
         status = """CASE WHEN recorded_at IS NULL THEN 'bad_name' WHEN done THEN 'skipped'
                          WHEN has_clip IS NULL THEN 'bad_signature' END"""
-        return searchable.join(routed, ["mission"], "left").select("mission", *_NAMED_FILE, *named(status=status))
+        return searchable.join(routed, ["mission"], "left").select(*PAIR, *named(status=status))
 
 
 def _ledger(planned: DataFrame, found: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
-from clipwatch.operators.audio import FILE, cut_excerpts, select_files
+from clipwatch.operators.audio import FILE, cut_excerpts
 from clipwatch.operators.catalog import MISSION_RECORDING, processed, stale
+from clipwatch.operators.joins import fetch
 from clipwatch.operators.missions import Missions, parse_missions
 from clipwatch.operators.passes import ALERT_IDENTITY, PAIR, MissionStores, Outcome, Scorer
 from clipwatch.plans._shared import read_missions
@@ -113,7 +114,7 @@ def extract_alert_clips(
     alerts = outcome.hits.where("body IS NOT NULL").select(*ALERT_IDENTITY)
     wanted = alerts.groupBy(*FILE).agg(*named(lags="collect_set(lag)"))
     with reading_audio(spark):
-        excerpts = cut_excerpts(select_files(read_input(spark, data, "audio_files"), wanted), before_s, after_s)
+        excerpts = cut_excerpts(fetch(read_input(spark, data, "audio_files"), wanted, FILE), before_s, after_s)
         named_excerpts = excerpts.withColumn("name", F.expr("file_path || '.lag' || lag || '.wav'"))
         written = pin(write_files(named_excerpts, f"{out}/excerpts", "name"))
     proofs = alerts.join(written, [*FILE, "lag"])

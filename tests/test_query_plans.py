@@ -5,9 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from clipwatch.operators.audio import FILE, mfcc_blocks, select_files
+from clipwatch.operators import passes
 from clipwatch.operators.hits import hit_history
-from clipwatch.operators.joins import BROADCAST_LIMIT_SETTING
+from clipwatch.operators.joins import BROADCAST_LIMIT_SETTING, fetch, sieve
 from clipwatch.operators.missions import Missions
 from clipwatch.plans import archive, matching, missions
 from clipwatch.session import settings, shared_folder
@@ -45,9 +45,23 @@ def test_hit_history_takes_one_shuffle(spark, world, final_plan):
     assert shuffles(final_plan(hit_history(read_input(spark, world, "result_files"), accepted))) == 1
 
 
-def test_audio_is_not_shuffled_for_a_short_list_of_files(spark, world, final_plan):
-    audio = read_input(spark, world, "audio_files")
-    assert shuffles(final_plan(mfcc_blocks(select_files(audio, audio.select(*FILE))))) == 0
+def test_sieve_keeps_all_that_is_wanted_without_a_shuffle_even_past_the_broadcast_limit(spark, final_plan):
+    stored, wanted = spark.range(50_000), spark.range(0, 50_000, 50)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "4000"}):
+        sieved, fetched = sieve(stored, wanted, ["id"]), fetch(stored, wanted, ["id"])
+    assert shuffles(final_plan(sieved)) == 0
+    assert sieved.where("id % 50 = 0").count() == fetched.count() == 1000 < sieved.count() < 5000
+
+
+def test_pass_does_not_shuffle_audio_or_frames(spark, world, final_plan, monkeypatch):
+    accepted = Missions.from_documents(read_input(spark, world, "mission_docs"))
+    scorer, plans = passes.Scorer(accepted, read_input(spark, world, "signature_files")), []
+    monkeypatch.setattr(passes, "pin", lambda rows: plans.append(final_plan(rows)) or rows.checkpoint())
+    scorer.score(read_input(spark, world, "audio_files"))
+    (reading_audio,) = [plan for plan in plans if "file_bytes" in plan]
+    from_scoring_down_to_the_scan = reading_audio[reading_audio.index("MapInArrow") : reading_audio.index("FileScan")]
+    assert shuffles(from_scoring_down_to_the_scan) == 0
+    assert "GreaterThanOrEqual(file_path" in reading_audio
 
 
 def test_jobs_on_names_do_not_read_contents(spark, world, final_plan):
