@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 
 from clipwatch.__main__ import main
 from clipwatch.operators.passes import MissionStores
-from clipwatch.plans import audio, features, hits, live, matching, missions, passes, search
+from clipwatch.plans import archive, audio, features, hits, live, matching, missions, passes, search
 from clipwatch.sources import tables
 from clipwatch.sources.folders import list_folder, store_files, with_content
 from clipwatch.sources.inputs import tables_in
@@ -131,6 +131,27 @@ def test_recorder_writes_the_files_of_its_manifest(spark, world, out):
         assert segment.resampled or hashlib.sha256(pcm).hexdigest() == segment.pcm_sha256
 
 
+def test_unusable_chunks_are_quarantined_once_each_with_a_reason(spark, world, out):
+    audio.condition_chunks(spark, world, out)
+    live.record_segments(spark, world, out)
+    expected = [
+        ("a sample is not a finite number", 3),
+        ("incomplete stereo pair", 1),
+        ("neither mono nor stereo", 2),
+        ("no samples", 2),
+        ("sample rate is not positive", 1),
+    ]
+    from_stream = Table(spark, f"{out}/quarantined_chunks", "error STRING").read()
+    for chunks in (quarantined(spark, f"{out}/conditioned_chunks"), from_stream):
+        assert_same_rows(rows_of(chunks.groupBy("error").count()), expected)
+
+
+def test_catalog_reports_invalid_names(spark, world, plain, out):
+    archive.catalog_recordings(spark, world, out)
+    invalid = [(file.file_path,) for file in plain.catalog if not file.name]
+    assert_rows(Table(spark, f"{out}/invalid_names", "file_path STRING").read(), invalid)
+
+
 def test_excerpts_are_playable_files(spark, world, plain):
     for excerpt in passes.extract_alert_clips(spark, world).collect():
         rate, pcm = read_pcm(excerpt.excerpt_path.removeprefix("file:"))

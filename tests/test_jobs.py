@@ -1,15 +1,42 @@
-"""Every job against its brute-force answer, on tables that are full of odd rows."""
+"""Every job against its documented columns and its brute-force answer, on tables that are full of odd rows."""
+
+import re
+from pathlib import Path
 
 import pytest
 
 from clipwatch.jobs import all_jobs
 from tests.compare import assert_job_result
+from tests.world import COLUMNS, write_tables
 
 JOBS = all_jobs()
+RESULTS_PAGE = (Path(__file__).parents[1] / "docs/results.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = dict(re.findall(r"### (\w+)\n.*?```\n(.*?)\n```", RESULTS_PAGE, re.DOTALL))
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_agrees_with_brute_force(spark, world, plain, name):
     result = JOBS[name](spark, world).checkpoint()
+    assert [f"{column} {kind.upper()}" for column, kind in result.dtypes] == re.split(r",\s", DOCUMENTED_COLUMNS[name])
     assert not result.isEmpty()
     assert_job_result(name, result, plain)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "background_thresholds",
+        "cross_correlate",
+        "discover_repeated_clips",
+        "hit_verdict_model",
+        "live_audio_alerts",
+        "match_event_series",
+        "match_signatures",
+        "monitor_recordings",
+        "network_plays",
+        "sound_codebook",
+        "weekly_slot_rollup",
+    ],
+)
+def test_job_copes_with_empty_inputs(spark, tmp_path, name):
+    assert JOBS[name](spark, write_tables(tmp_path, **{table: [] for table in COLUMNS})).isEmpty()
