@@ -6,63 +6,71 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from clipwatch.functions.columns import named
-from clipwatch.operators.joins import with_group_aggregates
-from clipwatch.session import pin, pin_and_measure, stage
+from clipwatch.operators.joins import Lookup, with_group_aggregates
+from clipwatch.session import stage
 
-_EDGES_IN_ONE_TASK = 250_000
+_NODES_PER_CHUNK = 200_000
 
 
-def connected_components(links: DataFrame, edges_in_one_task: int = _EDGES_IN_ONE_TASK) -> DataFrame:
-    """Label each ``node`` of the two-column ``links`` with its ``component``, the least node in it, and its ``size``.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label each ``node`` of the two-column ``links`` with the least node in its ``component``, and its ``size``."""
+    labels = component_leaders(links)
+    return with_group_aggregates(labels, ["leader"], "node", component="min(node)", size="sum(1)").drop("leader")
 
-    In every step each node is replaced by its neighbour of lowest hash. That shrinks any graph by a
-    constant factor on average, so even a long chain takes a logarithmic number of steps. Once the edges
-    are counted to be at most ``edges_in_one_task``, one task finishes, which saves a long tail of tiny jobs.
+
+def component_leaders(links: DataFrame) -> DataFrame:
+    """Give each ``node`` of the two-column ``links`` a ``leader``: some node that its whole component shares.
+
+    In every step each node is replaced by the node of lowest hash that any task can see it is connected to. That
+    shrinks any graph by a constant factor on average, so even a long chain takes a logarithmic number of steps.
     """
-    edges, measures = pin_and_measure(links.toDF("a", "b"), n_edges="count(*)")
-    n_edges, steps = measures["n_edges"], []
-    while n_edges > edges_in_one_task:
-        leaders, edges = _contract(edges, seed=len(steps))
+    # With checkpoints, the size estimates of these joins would multiply from step to step until planning stalls.
+    edges, steps = stage(links.toDF("a", "b").distinct()), []
+    while not steps or not edges.isEmpty():
+        stars = stage(_local_stars(edges, seed=len(steps)))
+        leaders = stage(stars.groupBy("node").agg(*named(leader=f"min_by(centre, xxhash64(centre, {len(steps)}))")))
+        # A node is in one star per chunk, so only a centre can be a hot key.
+        spokes = stars.join(leaders, "node").select("leader", "centre").distinct()
+        joined = Lookup.of(leaders.toDF("centre", "other")).join(spokes, ["centre"]).where("leader != other")
+        edges = stage(joined.selectExpr("least(leader, other) AS a", "greatest(leader, other) AS b").distinct())
         steps.append(leaders)
-        n_edges = edges.count()
 
-    labels = edges.repartition(1).mapInArrow(_union_find, edges.toDF("node", "leader").schema.toNullable())
+    labels = steps.pop()
     for earlier in reversed(steps):
-        joined = earlier.join(labels.toDF("leader", "final"), "leader", "left")
-        labels = joined.select("node", F.coalesce("final", "leader").alias("leader"))
-    return with_group_aggregates(pin(labels), ["leader"], "node", component="min(node)", size="sum(1)").drop("leader")
+        joined = Lookup.of(labels.toDF("leader", "final")).join(earlier, ["leader"], "left")
+        labels = stage(joined.selectExpr("node", "coalesce(final, leader) AS leader"))
+    return labels
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Return each node's leader, and the edges between different leaders."""
-    # With checkpoints, the size estimates of these joins would multiply from step to step until planning stalls.
-    neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-    leaders = stage(neighbours.groupBy("node").agg(*named(leader=f"min_by(other, xxhash64(other, {seed}))")))
-    contracted = (
-        edges.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
-        .where("leader_a != leader_b")
-        .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
-    )
-    return leaders, stage(contracted.distinct())
-
-
-def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents, node_type = {}, None
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        node_type = batch["a"].type
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    if parents:
-        nodes = list(parents)
-        yield pa.record_batch({"node": pa.array(nodes, node_type), "leader": pa.array(map(root, nodes), node_type)})
+def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Replace each chunk of edges by one that links every ``node`` to the ``centre`` of its component in that chunk."""
+    schema = edges.toDF("node", "centre").schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        def flush() -> pa.RecordBatch:
+            columns = [[node for _, node in parents], [root(ranked)[1] for ranked in parents]]
+            parents.clear()
+            return pa.record_batch(columns, schema=arrow_schema)
+
+        for batch in batches:
+            a, b, hash_a, hash_b = (column.to_pylist() for column in batch.columns)
+            for first, second in zip(zip(hash_a, a), zip(hash_b, b)):
+                lower, higher = sorted((root(first), root(second)))
+                parents[higher] = lower
+            if len(parents) >= _NODES_PER_CHUNK:
+                yield flush()
+        yield flush()
+
+    return edges.selectExpr("a", "b", f"xxhash64(a, {seed})", f"xxhash64(b, {seed})").mapInArrow(stars, schema)
