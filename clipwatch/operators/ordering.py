@@ -1,4 +1,4 @@
-"""Ranks, running totals and medians within groups of any size."""
+"""Ranks, running totals and medians within groups of any size. Without keys, all rows are one group."""
 
 from __future__ import annotations
 
@@ -12,12 +12,16 @@ from clipwatch.operators.joins import Lookup
 from clipwatch.session import pin
 
 
+def _partition_by(keys: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(keys)}" if keys else ""
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """Keep the first ``count`` rows of each group in an SQL ``order``, with their ``rank`` from 1.
 
     For counts up to 1000 Spark applies the limit before the shuffle too, so a large group stays spread.
     """
-    rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})")
+    rank = F.expr(f"row_number() OVER ({_partition_by(keys)} ORDER BY {order})")
     return rows.withColumn("rank", rank).where(f"rank <= {count}")
 
 
@@ -35,7 +39,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     """Number each group's rows from 0, with one shuffle. A plain window would sort a group in one task."""
     ordered = _ranges(rows, keys, order).sortWithinPartitions(*keys, *order)
     ranges = pin(ordered.withColumn("_place", F.monotonically_increasing_id()))
-    before = f"sum(size) OVER (PARTITION BY {', '.join(keys)} ORDER BY _range) - size"
+    before = f"sum(size) OVER ({_partition_by(keys)} ORDER BY _range) - size"
     shifts = (
         ranges.groupBy(*keys, "_range")
         .agg(*named(size="count(*)", first="min(_place)"))
@@ -51,7 +55,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
     Each range of a group is summed on its own, and then offset by the sums of the ranges before it.
     """
     ranges = pin(_ranges(rows, keys, order))
-    group = f"PARTITION BY {', '.join(keys)}"
+    group = _partition_by(keys)
     offsets = (
         ranges.groupBy(*keys, "_range")
         .agg(*named(**{name: f"sum({amount})" for name, amount in amounts.items()}))

@@ -109,7 +109,7 @@ def pin(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``pin``, but into a Parquet table, whose true size Spark knows. A checkpoint keeps its plan's estimate."""
     folder = output_folder(rows.sparkSession, None)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

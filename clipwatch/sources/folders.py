@@ -58,11 +58,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return joined.split(f",{paths[0].getParent().toString()}/")[1:] if len(paths) else []
 
 
-class _FileSystems:
+class FileSystems:
     """The file systems that one task has connected to."""
 
     def __init__(self):
         self._connected = {"file:": fs.LocalFileSystem()}
+        self._folders_made = set()
 
     def resolve(self, location: str) -> tuple[fs.FileSystem, str]:
         """Split a qualified location into its file system and the path within it."""
@@ -74,6 +75,24 @@ class _FileSystems:
         path = location[len(root) :]
         return self._connected[root], path if root == "file:" else path.lstrip("/")
 
+    def read(self, location: str) -> bytes:
+        file_system, path = self.resolve(location)
+        with file_system.open_input_file(path) as file:
+            return file.read()
+
+    def write(self, location: str, parts: Iterable[bytes | pa.Buffer]) -> None:
+        """Write a file that appears whole or not at all, so a task that is repeated after a failure does no harm."""
+        file_system, path = self.resolve(location)
+        parent = os.path.dirname(path)
+        if parent not in self._folders_made:
+            file_system.create_dir(parent)
+            self._folders_made.add(parent)
+        draft = os.path.join(parent, _UNFINISHED + uuid.uuid4().hex)
+        with file_system.open_output_stream(draft, compression=None) as file:
+            for part in parts:
+                file.write(part)
+        file_system.move(draft, path)
+
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List all files under a folder without opening them. Each subfolder is walked by an executor.
@@ -97,12 +116,12 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.record_batch(columns)
 
     def list_top(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _FileSystems().resolve(root)
+        file_system, base = FileSystems().resolve(root)
         for _ in batches:
             yield from entries(file_system, base, base, recursive=False)
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _FileSystems().resolve(root)
+        file_system, base = FileSystems().resolve(root)
         for batch in batches:
             yield batch.filter(batch["size_bytes"].is_valid())
             for subfolder in batch.filter(batch["size_bytes"].is_null())["file_path"].to_pylist():
@@ -116,7 +135,7 @@ def with_content(listing: DataFrame) -> DataFrame:
     """Read the file at each row's ``location`` into ``file_bytes``. Filter and join before calling this."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_systems = _FileSystems()
+        file_systems = FileSystems()
         for batch in batches:
             contents, size = [], 0
             for end, location in enumerate(batch["location"].to_pylist(), start=1):
@@ -136,8 +155,7 @@ def with_content(listing: DataFrame) -> DataFrame:
 def write_files(files: DataFrame, folder: str, path: str = "file_path") -> DataFrame:
     """Write each row's ``file_bytes`` to its ``path`` under a folder, when the result is computed.
 
-    Returns the rows with a ``location`` in place of their content. A file appears whole or not at all,
-    so a task that is repeated after a failure does no harm.
+    Returns the rows with a ``location`` in place of their content. A file appears whole or not at all.
     """
     spark = files.sparkSession
     root = qualify(spark, folder)
@@ -145,23 +163,13 @@ def write_files(files: DataFrame, folder: str, path: str = "file_path") -> DataF
     hadoop.mkdirs(location)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _FileSystems().resolve(root)
-        draft_name = _UNFINISHED + uuid.uuid4().hex
-        made = set()
+        file_systems = FileSystems()
         for batch in batches:
-            paths = [_confined(name) for name in batch[path].to_pylist()]
-            for relative, content in zip(paths, batch["file_bytes"]):
-                target = os.path.join(base, relative)
-                parent = os.path.dirname(target)
-                if parent not in made:
-                    file_system.create_dir(parent)
-                    made.add(parent)
-                draft = os.path.join(parent, draft_name)
-                with file_system.open_output_stream(draft, compression=None) as file:
-                    file.write(content.as_buffer())
-                file_system.move(draft, target)
-            locations = pa.array([f"{root}/{relative}" for relative in paths], pa.string())
-            yield pa.record_batch([*batch.drop_columns("file_bytes").columns, locations], schema.names)
+            locations = [f"{root}/{_confined(name)}" for name in batch[path].to_pylist()]
+            for target, content in zip(locations, batch["file_bytes"]):
+                file_systems.write(target, [content.as_buffer()])
+            kept = batch.drop_columns("file_bytes").columns
+            yield pa.record_batch([*kept, pa.array(locations, pa.string())], schema.names)
 
     schema = files.drop("file_bytes").schema.toNullable().add("location", "string")
     return files.mapInArrow(write, schema)
