@@ -55,7 +55,7 @@ class Ragged:
         return np.repeat(np.arange(len(self)), self.lengths)
 
     def take(self, rows: np.ndarray) -> Ragged:
-        places = ranges(self.offsets[rows], self.offsets[1:][rows] - self.offsets[rows])
+        places = ranges(self.offsets[rows], self.offsets[rows + 1] - self.offsets[rows])
         return Ragged(self.values[places.values], places.offsets)
 
     def joined(self, groups: np.ndarray) -> Ragged:
@@ -63,7 +63,8 @@ class Ragged:
         return Ragged(self.values, self.offsets[groups])
 
     def extended(self, more: Ragged) -> Ragged:
-        return Ragged(np.append(self.values, more.values), np.append(self.offsets, more.offsets[1:] + len(self.values)))
+        values = np.append(self.values, more.values.astype(self.values.dtype))
+        return Ragged(values, np.append(self.offsets, more.offsets[1:] + len(self.values)))
 
     def to_binary(self) -> pa.Array:
         buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
@@ -101,17 +102,23 @@ def utf8(text: ColumnOrName) -> Column:
     return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit(""))).cast("binary")
 
 
-def map_texts(docs: DataFrame, function: Callable[[pa.Array], dict[str, Any]], schema: str) -> DataFrame:
-    """Return each row's ``doc_id`` and the columns of ``schema``, which ``function`` makes of a batch of texts."""
-    result = StructType.fromDDL(f"doc_id BIGINT, {schema}")
-    arrow_schema = to_arrow_schema(result)
+def map_texts(
+    docs: DataFrame, function: Callable[[pa.Array], dict[str, Any]], schema: str, keep: Sequence[Column] = ()
+) -> DataFrame:
+    """Return the columns of ``schema``, which ``function`` makes of a batch of texts, beside each row's ``doc_id``.
+
+    If columns to ``keep`` are given, they take the place of ``doc_id``.
+    """
+    source = docs.select(*keep or [F.col("doc_id").cast("long").alias("doc_id")], utf8("text").alias("text"))
+    result = StructType(source.schema.fields[:-1] + StructType.fromDDL(schema).fields).toNullable()
+    arrow_schema, kept = to_arrow_schema(result), source.columns[:-1]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            columns = pa.record_batch({"doc_id": batch["doc_id"], **function(batch["text"])})
+            columns = pa.record_batch({name: batch[name] for name in kept} | function(batch["text"]))
             yield columns.select(arrow_schema.names).cast(arrow_schema)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text")).mapInArrow(run, result)
+    return source.mapInArrow(run, result)
 
 
 def once_per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: Any) -> Callable[[], Built]:

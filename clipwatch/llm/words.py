@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.typing import DTypeLike
 
@@ -24,9 +25,11 @@ BETWEEN_SPACES = bytes(byte not in _ASCII_SPACES for byte in range(256))
 PUNCTUATION_APART = bytes(
     0 if byte in _ASCII_SPACES else 1 if byte >= 0x80 or chr(byte).isalnum() else 2 for byte in range(256)
 )
+_IS_ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
+_IS_SENTENCE_MARK = bytes(byte in b".,;:!?" for byte in range(256))
 
-_CACHE_BYTES = 64 << 20
-_ENTRY_BYTES = 130
+_CACHED_WORDS = 1_500_000
+_CACHED_BYTES = 16 << 20
 
 
 def split_words(texts: pa.Array, classes: bytes, lower: bool = False) -> tuple[pa.Array, np.ndarray]:
@@ -71,11 +74,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Like ``split_words``, but lose no byte: cut only where a run of white space starts with an ASCII character."""
+    """Like ``split_words``, but lose no byte: cut before a run of white space, and before a mark that ends a word."""
     raw = Ragged.of_binary(texts)
-    solid = np.frombuffer(raw.values.tobytes().translate(BETWEEN_SPACES), bool)
-    is_cut = np.zeros(len(solid) + 1, bool)
-    is_cut[1:-1] = solid[:-1] & ~solid[1:]
+    data, tables = raw.values.tobytes(), (BETWEEN_SPACES, _IS_ALPHANUMERIC, _IS_SENTENCE_MARK)
+    solid, alphanumeric, mark = (np.frombuffer(data.translate(table), bool) for table in tables)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = solid[:-1] & ~solid[1:] | alphanumeric[:-1] & mark[1:]
     doubtful = np.flatnonzero(is_cut[1:] & (raw.values >= 0x80)) + 1
     ends = sum(raw.values.take(doubtful - 1 - back, mode="clip").astype(np.int64) << 8 * back for back in range(3))
     is_cut[doubtful[np.isin(ends, _WIDE_SPACE_BYTES) | np.isin(ends & 0xFFFF, _WIDE_SPACE_BYTES)]] = False
@@ -85,42 +89,39 @@ def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordCache:
-    """Turns texts into numbers word by word, and remembers the numbers of a bounded amount of words.
+    """Turns texts into numbers word by word, and remembers the numbers of recent words in about 100 MB at most.
 
-    ``compute`` gets distinct words, each with the white space before it, and gives a list of numbers for each.
+    ``compute`` gets distinct words, each with the white space before it, and gives a row of numbers for each.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence[Sequence[int]]], dtype: DTypeLike):
-        self._compute, self._dtype = compute, dtype
-        self._rows: dict[bytes, int] = {}
-        self._numbers = Ragged.of_lists([], dtype)
-        self._uses = np.zeros(0, np.int64)
-        self._key_bytes = 0
+    def __init__(self, compute: Callable[[list[str]], Ragged], dtype: DTypeLike):
+        self._compute = compute
+        self._words = Ragged(np.zeros(_CACHED_BYTES, np.uint8), np.zeros(_CACHED_WORDS + 1, np.int64))
+        self._numbers = Ragged(np.zeros(_CACHED_BYTES, dtype), np.zeros(_CACHED_WORDS + 1, np.int64))
+        # A slot names the latest row whose word hashes to it. Row 0 stays empty, so it equals no word.
+        self._slots, self._n_rows = np.zeros(4 * _CACHED_WORDS, np.int32), 1
 
     def __call__(self, texts: pa.Array) -> Ragged:
         words, offsets = _spaced_words(texts)
         coded = words.dictionary_encode()
-        rows = self._rows_of(coded.dictionary.to_numpy(zero_copy_only=False))
-        numbers = self._numbers.take(rows).take(coded.indices.to_numpy()).joined(offsets)
-        while self._key_bytes + self._numbers.values.nbytes + _ENTRY_BYTES * len(self._rows) > _CACHE_BYTES:
-            self._forget_rarer_half()
-        return numbers
-
-    def _rows_of(self, words: np.ndarray) -> np.ndarray:
-        rows = np.fromiter(map(self._rows.get, words, repeat(-1)), np.int64, len(words))
-        new = words[rows < 0]
-        computed = Ragged.of_lists(self._compute([word.decode() for word in new]), self._dtype)
-        rows[rows < 0] = new_rows = np.arange(len(new)) + len(self._rows)
-        self._rows.update(zip(new, new_rows.tolist()))
-        self._numbers = self._numbers.extended(computed)
-        self._uses = np.pad(self._uses, (0, len(new)))
-        self._uses[rows] += 1
-        self._key_bytes += sum(map(len, new))
-        return rows
-
-    def _forget_rarer_half(self) -> None:
-        words = list(self._rows)
-        kept = np.argsort(-self._uses)[: len(words) // 2]
-        self._rows = {words[old]: new for new, old in enumerate(kept.tolist())}
-        self._numbers, self._uses = self._numbers.take(kept), self._uses[kept] // 2
-        self._key_bytes = sum(map(len, self._rows))
+        slots = xxh64(coded.dictionary) % len(self._slots)
+        rows = self._slots[slots]
+        is_known = pc.equal(self._words.take(rows).to_binary(), coded.dictionary).to_numpy(zero_copy_only=False)
+        new = coded.dictionary.filter(~is_known)
+        computed = self._compute(new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+        numbers = self._numbers.take(rows[is_known]).extended(computed)
+        self._remember(slots[~is_known], Ragged.of_binary(new), computed)
+        places = np.where(is_known, np.cumsum(is_known), np.cumsum(~is_known) + is_known.sum()) - 1
+        return numbers.take(places[coded.indices.to_numpy()]).joined(offsets)
+
+    def _remember(self, slots: np.ndarray, words: Ragged, numbers: Ragged) -> None:
+        """Append the words, or start afresh if there is no room for them."""
+        first, end = self._n_rows, self._n_rows + len(words)
+        additions = [(self._words, words), (self._numbers, numbers)]
+        if end > _CACHED_WORDS or any(old.offsets[first] + len(new.values) > _CACHED_BYTES for old, new in additions):
+            self._slots[:], self._n_rows = 0, 1
+            return
+        for old, new in additions:
+            old.offsets[first : end + 1] = old.offsets[first] + new.offsets
+            old.values[old.offsets[first] : old.offsets[end]] = new.values
+        self._slots[slots], self._n_rows = np.arange(first, end), end
