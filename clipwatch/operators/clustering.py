@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
 from clipwatch.functions.vectors import elements, per_element
-from clipwatch.kernels.linear import DECIMALS, rounded, squared_distances
+from clipwatch.kernels.linear import DECIMALS, rounded
 from clipwatch.operators.frames import SERIES, WIDTH
 from clipwatch.operators.rows import Piece, map_rows
 from clipwatch.sources.tables import small_table
 
-_SEED_FRAMES = 4096
-_SEED_ITERATIONS = 25
 _SETTLED_GAIN = 0.005
 _STEP_DECIMALS = 9
 _CLUSTER = "code INT, n_frames BIGINT, squared_error DOUBLE"
@@ -29,19 +27,12 @@ def _nearest(frames: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _starting_centres(blocks: DataFrame, count: int) -> np.ndarray:
-    """Run k-means++ on the frames of lowest hash. A good start saves most of the passes over all frames."""
+    """Draw ``count`` frames by their hash. Equal ones count once, and the iterations make up for those."""
     frames = blocks.selectExpr(*SERIES, "features", "posexplode(frame_idx) AS (row, frame_idx)").select(
         F.xxhash64(*SERIES, "frame_idx").alias("draw"), *named(frame=f"slice(features, row * {WIDTH} + 1, {WIDTH})")
     )
-    seeds = np.reshape([row.frame for row in frames.orderBy("draw").limit(_SEED_FRAMES).collect()], (-1, WIDTH))
-    centres, random = seeds[:1].copy(), np.random.default_rng(0)
-    while 0 < len(centres) < count and (distances := _nearest(seeds, centres)[1]).any():
-        centres = np.vstack([centres, random.choice(seeds, p=distances / distances.sum())])
-    for _ in range(_SEED_ITERATIONS if len(centres) == count else 0):
-        codes = squared_distances(seeds, centres).argmin(axis=1)
-        for code in np.unique(codes):
-            centres[code] += (seeds[codes == code] - centres[code]).mean(axis=0)
-    return centres
+    drawn = [row.frame for row in frames.orderBy("draw").limit(count).collect()]
+    return np.unique(np.reshape(drawn, (-1, WIDTH)), axis=0)
 
 
 def _summarise(blocks: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -70,7 +61,7 @@ def _summarise(blocks: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def fit_codebook(blocks: DataFrame, count: int) -> tuple[np.ndarray, DataFrame]:
-    """Learn ``count`` centres, or one per distinct frame if there are fewer. ``blocks`` are read repeatedly.
+    """Learn ``count`` centres, or one per distinct frame if there are fewer. Every step reads all ``blocks``.
 
     Returns the centres, and a table of each one's ``code``, ``n_frames``, ``squared_error`` and values.
     It stops when every centre has frames and one more step would gain under half a percent.
