@@ -2,8 +2,8 @@
 
 1. A *landmark* is a frame at which the sound changes abruptly. The third of a second around it is
    reduced to a sketch of 512 random-hyperplane bits (Charikar, 2002).
-2. Landmarks that agree on a run of bits share a bucket. Each is compared with the bucket's first only,
-   and linked to it if their whole sketches are close. Connected landmarks form a *motif*: one moment of
+2. Landmarks that agree on a run of bits share a bucket. Each is compared with the bucket's first and last,
+   and linked to them if their whole sketches are close. Connected landmarks form a *motif*: one moment of
    one clip, wherever it aired.
 3. Motifs that usually follow each other form a clip. Adverts that merely meet in a break do not.
 """
@@ -21,7 +21,7 @@ from clipwatch.functions.columns import floor_div, named
 from clipwatch.kernels.alignment import Block
 from clipwatch.operators.components import connected_components
 from clipwatch.operators.frames import LABELLED_SOURCE, WIDTH, frame_blocks, usable_frames
-from clipwatch.operators.joins import Lookup, with_group_aggregates
+from clipwatch.operators.joins import Lookup, salted_join, with_group_aggregates
 from clipwatch.operators.ordering import first_row
 from clipwatch.operators.rows import Piece, map_rows
 from clipwatch.operators.runs import join_buckets, merge_spans
@@ -72,18 +72,23 @@ def _similar_landmarks(landmarks: DataFrame, count: int) -> DataFrame:
     key_mask = (1 << min(count.bit_length() + _SPARE_BITS, 62)) - 1
     entries = landmarks.selectExpr("id", "sketch", "posexplode(sketch) AS (nth, word)")
     buckets = entries.withColumn("word", F.expr(f"word & {key_mask}"))
-    anchored = with_group_aggregates(buckets, ["nth", "word"], "id", anchor="min(id)")
-    candidates = anchored.where("id != anchor").select("id", "anchor", "sketch")
-    compared = candidates.join(landmarks.selectExpr("id AS anchor", "sketch AS anchor_sketch"), "anchor")
+    anchored = with_group_aggregates(buckets, ["nth", "word"], "id", lowest="min(id)", highest="max(id)")
+    candidates = anchored.selectExpr("id", "explode(array(lowest, highest)) AS anchor", "sketch").where("id != anchor")
+    sketches = landmarks.selectExpr("id AS anchor", "sketch AS anchor_sketch")
+    compared = salted_join(pin(candidates.distinct()), ["anchor"], lambda anchors: anchors.join(sketches, "anchor"))
     differing = " + ".join(f"bit_count(sketch[{n}] ^ anchor_sketch[{n}])" for n in range(_SKETCH_WORDS))
     return compared.where(f"{differing} <= {_MOST_DIFFERING_BITS}").select("id", "anchor")
 
 
 def _successive_motifs(occurrences: DataFrame) -> DataFrame:
     """Link two motifs if their windows overlap in a good part of the occurrences of either."""
-    stretch = f"PARTITION BY label, source_id, {floor_div('first', _STRETCH_FRAMES)} ORDER BY first"
+    # An occurrence at the start of a stretch also visits the stretch before, to be seen from the end of that.
+    home, earliest = (floor_div(first, _STRETCH_FRAMES) for first in ("first", f"first - {_WINDOW_FRAMES - 1}"))
+    visits = occurrences.withColumn("stretch", F.expr(f"explode(sequence({earliest}, {home}))"))
+    stretch = "PARTITION BY label, source_id, stretch ORDER BY first"
     overlapping = f"RANGE BETWEEN 1 FOLLOWING AND {_WINDOW_FRAMES - 1} FOLLOWING"
-    followed = occurrences.selectExpr("*", f"collect_set(struct(motif, size)) OVER ({stretch} {overlapping}) AS next")
+    followers = f"collect_set(struct(motif, size)) OVER ({stretch} {overlapping}) AS next"
+    followed = visits.selectExpr("*", followers).where(f"stretch = {home}")
     counted = followed.withColumn("next", F.explode("next")).groupBy("motif", "size", "next").count()
     return counted.where("count > 1 AND 2 * count > least(size, next.size)").selectExpr("motif", "next.motif AS next")
 

@@ -70,6 +70,14 @@ def test_discovery_proposes_each_unknown_clip_once_and_its_proposals_find_the_pl
     assert_rows(found.select("series_id"), [(f"s{n}",) for n in [0, *range(13)]])
 
 
+def test_discovery_keeps_a_clip_whole_that_always_airs_across_frame_65536(spark, tmp_path):
+    clip = tune_frames(2, 100)
+    frames = [row for n in range(6) for row in frame_rows(f"s{n}", series_frames(n, 300, [(clip, 100)]), 65_386)]
+    data = write_tables(tmp_path, feature_frames=frames, signature_frames=[])
+    (found,) = discovery.discover_repeated_clips(spark, data).collect()
+    assert found.n_plays == 6 and found.first_idx < 65_536 - 32 and found.last_idx > 65_536 + 32
+
+
 @pytest.mark.parametrize(
     "job",
     [
