@@ -41,9 +41,14 @@ def format_time(time: ColumnOrName) -> Column:
     return F.substring_index(as_column(time).cast("string"), ".", 1)
 
 
-def second_in_minute(lag: ColumnOrName, minute: ColumnOrName) -> Column:
+def month_of(time: ColumnOrName) -> Column:
+    """Return ``yyyy-MM`` of a time or a date."""
+    return F.substring_index(as_column(time).cast("string"), "-", 2)
+
+
+def second_in_minute(lag: ColumnOrName, minute: ColumnOrName, hop_ms: int) -> Column:
     """Return how far a lag lies into its minute. Lags just before a recording starts give less than 0."""
-    return (as_column(lag) - as_column(minute) * (60 * FRAMES_PER_SECOND)) / FRAMES_PER_SECOND
+    return (as_column(lag) * hop_ms - as_column(minute) * 60_000) / 1000
 
 
 def air_time(recorded_at: ColumnOrName, minute: ColumnOrName, second: ColumnOrName) -> Column:

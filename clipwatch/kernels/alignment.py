@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
-import numpy as np
+import math
+from fractions import Fraction
 
-from clipwatch.kernels.linear import DECIMALS, rounded
+import numpy as np
 
 
 class Template:
-    """A signature projected on its own axes, laid out densely with zeros for missing frames."""
+    """A signature, or a section of it, projected on its axes and laid out densely with zeros for missing frames.
+
+    ``n_frames`` and ``self_score`` are those of the whole signature.
+    """
 
-    def __init__(self, frame_idx: list[int], axes: list[list[float]], values: list[list[float]]):
+    def __init__(
+        self, frame_idx: list[int], axes: list[list[float]], values: list[list[float]], n_frames: int, self_score: float
+    ):
         self.first, self.last = frame_idx[0], frame_idx[-1]
         self.span = self.last - self.first + 1
-        self.n_frames = len(frame_idx)
+        self.n_frames, self.self_score = n_frames, self_score
+        self.is_whole = len(frame_idx) == n_frames
         self.offsets = np.array(frame_idx) - self.first
         self.axes = np.array(axes)
         self.values = np.zeros((len(values), self.span))
         self.values[:, self.offsets] = values
         self.present = np.zeros(self.span)
         self.present[self.offsets] = 1
-        self.self_score = float(self.values[0] @ self.values[0]) / self.n_frames
 
 
 class Block:
     """Frames of one series, laid out densely with zeros for missing frames and ``margin`` more each side.
 
-    The block answers for the alignments that put a signature's last frame in ``[start, stop)``.
+    The block answers for the alignments that put a template's last frame in ``[start, stop)``.
     """
 
     def __init__(self, start: int, stop: int, frame_idx: np.ndarray, frames: np.ndarray, margin: int):
@@ -73,36 +79,29 @@ class Alignment:
 
     def reached(self) -> np.ndarray | slice:
         """Index the lags at which any two frames meet."""
-        if self.block.has_gaps or self.template.n_frames < self.template.span:
+        if self.block.has_gaps or len(self.template.offsets) < self.template.span:
             return self.overlaps() > 0
         return slice(None)
 
-    def scores(self, decimals: int = DECIMALS) -> tuple[np.ndarray, np.ndarray]:
-        """Return the reached lags and their rounded scores."""
-        reached = self.reached()
-        return self.lags[reached], rounded(self.raw_scores()[reached], decimals)
-
-    def window(self, lag: int) -> np.ndarray:
-        """Return the series' value under each template frame at one lag, NaN where it has no frame."""
-        positions = lag + self.template.first - self.block.origin + self.template.offsets
-        values = self.block.frames[positions] @ self.template.axes[0]
-        return np.where(self.block.present[positions] > 0, values, np.nan)
-
 
-def minute_of(lag: int, steps_per_second: int) -> int:
-    """Truncate a lag to whole seconds, then round down to minutes. So -0.99 s still falls in minute 0."""
+def minute_of(lag: int, steps_per_second: int | Fraction, bin_seconds: int = 60) -> int:
+    """Truncate a lag to whole seconds, then round down to minutes or other bins. So -0.99 s still falls in minute 0."""
     seconds = abs(lag) // steps_per_second
-    return (seconds if lag >= 0 else -seconds) // 60
+    return (seconds if lag >= 0 else -seconds) // bin_seconds
 
 
-def minute_peaks(lags: np.ndarray, scores: np.ndarray, steps_per_second: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the minutes that rising ``lags`` touch, and the position of the first best score in each."""
+def minute_peaks(
+    lags: np.ndarray, scores: np.ndarray, steps_per_second: int | Fraction, bin_seconds: int = 60
+) -> tuple[np.ndarray, np.ndarray]:
+    """Find the first best score in each bin that rising ``lags`` touch. Return their minutes and their positions."""
     minutes, peaks, first = [], [], 0
     while first < len(lags):
-        minute = minute_of(int(lags[first]), steps_per_second)
-        last_lag = (60 * minute + 59) * steps_per_second + (steps_per_second - 1 if minute >= 0 else 0)
-        end = int(lags.searchsorted(last_lag, side="right"))
-        minutes.append(minute)
+        end_second = (minute_of(int(lags[first]), steps_per_second, bin_seconds) + 1) * bin_seconds
+        if end_second > 0:
+            end = int(lags.searchsorted(math.ceil(end_second * steps_per_second)))
+        else:
+            end = int(lags.searchsorted(math.floor((end_second - 1) * steps_per_second), side="right"))
         peaks.append(first + scores[first:end].argmax())
+        minutes.append(minute_of(int(lags[peaks[-1]]), steps_per_second))
         first = end
     return np.array(minutes, dtype=np.int64), np.array(peaks, dtype=np.int64)

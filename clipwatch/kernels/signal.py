@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from clipwatch.kernels.wav import EQUAL_WEIGHTS, LOWEST_RATE
+
 N_CEPSTRA = 13
 _N_FILTERS = 26
 _LIFTER = 22
@@ -15,30 +18,41 @@ _SMALLEST_FFT = 512
 _ENERGY_FLOOR = 2.0**-52
 _FRAMES_AT_ONCE = 64
 _SHORTEST_BRIDGE = 256
-_LONGEST_PERIOD = 4096
+_NEGLIGIBLE_TERM = 1e-8
 # The share of the band over which its edge is eased. Ringing then dies out within 10 ms even at 8 kHz.
 _ROLL_OFF = 0.02
 
 
 @dataclass(frozen=True)
 class Analysis:
-    """How sound becomes frames, one per 10 ms. Thresholds only hold for the settings they were set with.
+    """How sound becomes frames, and in bins of how many seconds peaks are picked.
 
-    The pre-emphasis is far above the customary 0.97 on purpose: existing missions rely on it.
+    Thresholds only hold for the settings they were set with. The pre-emphasis is far above the customary 0.97 on
+    purpose: existing missions rely on it.
     """
 
     preemphasis: float = 100.0
     window_ms: int = 25
+    hop_ms: int = 10
     low_hz: float = 400.0
+    bin_seconds: int = 60
+    downmix: tuple[float, float] = EQUAL_WEIGHTS
+
+    def __post_init__(self):
+        if min(self.window_ms, self.hop_ms, self.bin_seconds) < 1 or not 0 <= self.low_hz < LOWEST_RATE / 2:
+            raise ValueError(f"Window, hop and bin must be positive, and low_hz below {LOWEST_RATE // 2}")
+
+    @property
+    def frames_per_second(self) -> int | Fraction:
+        return Fraction(1000, self.hop_ms) if 1000 % self.hop_ms else 1000 // self.hop_ms
 
     def window(self, rate: int) -> int:
         """Return the samples per frame, rounded half up."""
         return (rate * self.window_ms + 500) // 1000
 
-
-def hop_length(rate: int) -> int:
-    """Return the samples per 10 ms, rounded half up."""
-    return (rate + 50) // 100
+    def hop(self, rate: int) -> int:
+        """Return the samples from one frame to the next, rounded half up."""
+        return (rate * self.hop_ms + 500) // 1000
 
 
 def rms(samples: np.ndarray) -> float:
@@ -49,11 +63,9 @@ def resample(samples: np.ndarray, rate: int, new_rate: int) -> np.ndarray:
     """Convert n samples to ``ceil(n * new_rate / rate)`` by cutting or extending their spectrum."""
     if rate == new_rate:
         return samples
-    # A padded length that converts to a whole number of samples keeps the timing exact. For freak
-    # ratios that would take too much padding, and the timing is off by less than a sample instead.
-    period = rate // math.gcd(rate, new_rate)
-    period = period if period <= _LONGEST_PERIOD else 1
-    size = period * _smooth_length(-(-(len(samples) + _SHORTEST_BRIDGE) // period))
+    # Padding to whole periods, unless that would be most of the work, leaves no drift to correct.
+    least, period = len(samples) + _SHORTEST_BRIDGE, rate // math.gcd(rate, new_rate)
+    size = min(period * _smooth_length(-(-least // period)), _smooth_length(2 * least))
     padded = np.concatenate([samples, _bridge(samples, size - len(samples))])
     new_size = -(-size * new_rate // rate)
     spectrum = np.fft.rfft(padded, norm="forward")
@@ -62,8 +74,18 @@ def resample(samples: np.ndarray, rate: int, new_rate: int) -> np.ndarray:
     spectrum = np.concatenate([spectrum, beyond])[: (new_size + 1) // 2]
     eased = np.arange(int(edge * (1 - _ROLL_OFF)), len(spectrum))
     spectrum[eased] *= 0.5 - 0.5 * np.sin(np.pi / 2 * np.clip((eased / edge - 1) / _ROLL_OFF, -1, 1))
-    converted = np.fft.irfft(spectrum, new_size, norm="forward")
-    return converted[: -(-len(samples) * new_rate // rate)]
+    drift = (new_size * rate - size * new_rate) / (size * new_rate)
+    return _synthesise(spectrum, new_size, -(-len(samples) * new_rate // rate), drift)
+
+
+def _synthesise(spectrum: np.ndarray, size: int, count: int, drift: float) -> np.ndarray:
+    """Evaluate an inverse transform at the first ``count`` multiples of ``1 + drift``, by its Taylor series."""
+    sound, order = np.fft.irfft(spectrum, size, norm="forward")[:count], 1
+    while (math.pi * drift * (count - 1)) ** order / math.factorial(order) > _NEGLIGIBLE_TERM:
+        spectrum = spectrum * (2j * np.pi / size / order) * np.arange(len(spectrum))
+        sound += np.fft.irfft(spectrum, size, norm="forward")[:count] * (drift * np.arange(count)) ** order
+        order += 1
+    return sound
 
 
 def _bridge(samples: np.ndarray, length: int) -> np.ndarray:
@@ -88,7 +110,7 @@ def preemphasize(samples: np.ndarray, coefficient: float, length: int) -> np.nda
 
 def frame_signal(samples: np.ndarray, rate: int, analysis: Analysis) -> np.ndarray:
     """Return the pre-emphasised, overlapping frames as rows. The last is padded with zeros."""
-    window, hop = analysis.window(rate), hop_length(rate)
+    window, hop = analysis.window(rate), analysis.hop(rate)
     length = window + -(-max(len(samples) - window, 0) // hop) * hop
     return sliding_window_view(preemphasize(samples, analysis.preemphasis, length), window)[::hop]
 

@@ -9,6 +9,7 @@ import numpy as np
 from clipwatch.errors import RowError
 
 LOWEST_RATE = 8000
+EQUAL_WEIGHTS = (0.5, 0.5)
 _HIGHEST_RATE = 2**31 - 1
 _PLAIN_PCM = 1
 _CHUNK_HEADER = "<4sI"
@@ -16,10 +17,10 @@ _CHUNK_HEADER = "<4sI"
 _FORMAT = "<HHIIHH"
 
 
-def downmix(interleaved: np.ndarray, channels: int) -> np.ndarray:
-    """Mix stereo to mono with equal weights. Mono passes through."""
+def downmix(interleaved: np.ndarray, channels: int, weights: tuple[float, float] = EQUAL_WEIGHTS) -> np.ndarray:
+    """Mix stereo to mono with a weight for the left and the right channel. Mono passes through."""
     samples = interleaved.astype(np.float64)
-    return samples if channels == 1 else 0.5 * samples[0::2] + 0.5 * samples[1::2]
+    return samples if channels == 1 else weights[0] * samples[0::2] + weights[1] * samples[1::2]
 
 
 def quantize_pcm16(samples: np.ndarray) -> tuple[np.ndarray, int]:
@@ -29,7 +30,9 @@ def quantize_pcm16(samples: np.ndarray) -> tuple[np.ndarray, int]:
     return clamped.astype("<i2"), int(np.count_nonzero(clamped != whole))
 
 
-def decode_wav(content: memoryview | bytes | None) -> tuple[int, int, np.ndarray]:
+def decode_wav(
+    content: memoryview | bytes | None, weights: tuple[float, float] = EQUAL_WEIGHTS
+) -> tuple[int, int, np.ndarray]:
     """Return a file's rate, channel count and unscaled mono samples.
 
     A capture that broke off declares more data than it holds; what is there counts.
@@ -49,7 +52,7 @@ def decode_wav(content: memoryview | bytes | None) -> tuple[int, int, np.ndarray
             count = len(body) // (2 * channels) * channels
             if not count:
                 raise RowError("no samples")
-            return rate, channels, downmix(np.frombuffer(body, "<i2", count), channels)
+            return rate, channels, downmix(np.frombuffer(body, "<i2", count), channels, weights)
         position += 8 + size + size % 2
     raise RowError("no data chunk" if channels else "no format chunk")
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipwatch.kernels.linear import rounded
-from clipwatch.kernels.signal import N_CEPSTRA, Analysis, MelCepstrum, frame_signal, hop_length, resample, rms
-from clipwatch.kernels.wav import decode_wav, encode_wav, quantize_pcm16
+from clipwatch.kernels.signal import N_CEPSTRA, Analysis, MelCepstrum, frame_signal, resample, rms
+from clipwatch.kernels.wav import EQUAL_WEIGHTS, decode_wav, encode_wav, quantize_pcm16
 from clipwatch.operators.rows import Piece, map_rows
 from clipwatch.sources.folders import with_content
 
@@ -37,6 +37,7 @@ def _map_sound(
     schema: str,
     keep: Sequence[str],
     inputs: Sequence[str] = (),
+    downmix: tuple[float, float] = EQUAL_WEIGHTS,
 ) -> DataFrame:
     """Call ``function(rate, samples, *inputs)`` on each row, in the manner of ``map_rows``."""
 
@@ -44,7 +45,7 @@ def _map_sound(
         return function(rate, np.frombuffer(samples, _SAMPLE).astype(np.float64), *others)
 
     def from_file(content: memoryview | None, *others) -> Iterable[Piece]:
-        rate, _, samples = decode_wav(content)
+        rate, _, samples = decode_wav(content, downmix)
         return function(rate, samples, *others)
 
     if "samples" in audio.columns:
@@ -57,11 +58,13 @@ def _loaded(files: DataFrame) -> DataFrame:
     return files if "file_bytes" in files.columns else with_content(files)
 
 
-def decode_files(files: DataFrame, keep: Sequence[str] = FILE) -> DataFrame:
+def decode_files(
+    files: DataFrame, keep: Sequence[str] = FILE, downmix: tuple[float, float] = EQUAL_WEIGHTS
+) -> DataFrame:
     """Decode WAV files into unscaled mono ``samples``, with their format and levels."""
 
     def decode(content: memoryview | None) -> Iterator[Piece]:
-        rate, channels, samples = decode_wav(content)
+        rate, channels, samples = decode_wav(content, downmix)
         yield {
             "sample_rate": rate,
             "channels": channels,
@@ -116,7 +119,7 @@ def frame_energies(audio: DataFrame, keep: Sequence[str] = FILE, analysis: Analy
     def measure(rate: int, samples: np.ndarray) -> Iterator[Piece]:
         frames = frame_signal(samples, rate, analysis)
         frame_idx = np.arange(len(frames))
-        starts = frame_idx * hop_length(rate)
+        starts = frame_idx * analysis.hop(rate)
         yield {
             "frame_idx": frame_idx,
             "start_sample": starts,
@@ -124,7 +127,8 @@ def frame_energies(audio: DataFrame, keep: Sequence[str] = FILE, analysis: Analy
             "energy": np.einsum("ij,ij->i", frames, frames),
         }
 
-    return _map_sound(audio, measure, "frame_idx BIGINT, start_sample BIGINT, n_padded INT, energy DOUBLE", keep)
+    schema = "frame_idx BIGINT, start_sample BIGINT, n_padded INT, energy DOUBLE"
+    return _map_sound(audio, measure, schema, keep, downmix=analysis.downmix)
 
 
 def _cepstra(analysis: Analysis) -> Callable[[int, np.ndarray], np.ndarray]:
@@ -148,7 +152,7 @@ def mfcc_frames(audio: DataFrame, keep: Sequence[str] = FILE, analysis: Analysis
         yield {"frame_idx": np.arange(len(features)), **dict(zip(_COEFFICIENTS, features.T))}
 
     schema = ", ".join(["frame_idx BIGINT", *(f"{name} DOUBLE" for name in _COEFFICIENTS)])
-    return _map_sound(audio, extract, schema, keep)
+    return _map_sound(audio, extract, schema, keep, downmix=analysis.downmix)
 
 
 def mfcc_blocks(audio: DataFrame, keep: Sequence[str] = FILE, analysis: Analysis = DEFAULT_ANALYSIS) -> DataFrame:
@@ -163,10 +167,11 @@ def mfcc_blocks(audio: DataFrame, keep: Sequence[str] = FILE, analysis: Analysis
             "frame_idx": np.arange(len(features)),
             "features": features.ravel(),
             "mean": features.mean(axis=0),
+            "n_samples": len(samples),
         }
 
     schema = "start BIGINT, stop BIGINT, frame_idx ARRAY<BIGINT>, features ARRAY<DOUBLE>, mean ARRAY<DOUBLE>"
-    return _map_sound(audio, extract, schema, keep)
+    return _map_sound(audio, extract, f"{schema}, n_samples BIGINT", keep, downmix=analysis.downmix)
 
 
 def quiet_stretches(audio: DataFrame, level: float, seconds: float, keep: Sequence[str] = FILE) -> DataFrame:
@@ -192,7 +197,7 @@ def cut_excerpts(audio: DataFrame, before_s: int, after_s: int, keep: Sequence[s
 
     def cut(rate: int, samples: np.ndarray, lags: np.ndarray) -> Iterator[Piece]:
         for lag in lags.tolist():
-            position = lag * hop_length(rate)
+            position = lag * DEFAULT_ANALYSIS.hop(rate)
             start = max(position - before_s * rate, 0)
             pcm, _ = quantize_pcm16(samples[start : max(position + after_s * rate, 0)])
             yield {

@@ -96,6 +96,8 @@ def _join_chunks(rate: int, chunks: pa.StructArray) -> Iterator[Piece]:
         "n_samples": len(pcm) // 2,
         "resampled": resampled,
         "pcm_sha256": None if resampled else hashlib.sha256(pcm).hexdigest(),
+        "chunk_offsets": np.cumsum([0, *map(len, parts[:-1])]),
+        "chunk_times": list(by_time),
         "file_bytes": encode_wav(pcm, rate),
     }
 
@@ -103,13 +105,15 @@ def _join_chunks(rate: int, chunks: pa.StructArray) -> Iterator[Piece]:
 def assemble_segments(assigned: DataFrame) -> DataFrame:
     """Join each segment's chunks in time order into WAV ``file_bytes`` at the recorder's rate.
 
-    Gaps are closed up. A group is one output file, so its size follows from ``segment_s``. The digest is
+    Gaps are closed up; ``chunk_offsets`` and ``chunk_times`` say at which sample each chunk starts, and at which
+    microsecond of the feed. A group is one output file, so its size follows from ``segment_s``. The digest is
     left out if a chunk had to be resampled, since it would then depend on the numeric library.
     """
     keys = ["station", "recorded_at", "sample_rate"]
     gathered = assigned.groupBy(*keys).agg(
         *named(chunks="sort_array(collect_list(struct(chunk_ts, chunk_id, chunk_rate, pcm)))")
     )
-    schema = "n_chunks BIGINT, n_samples BIGINT, resampled BOOLEAN, pcm_sha256 STRING, file_bytes BINARY"
+    schema = """n_chunks BIGINT, n_samples BIGINT, resampled BOOLEAN, pcm_sha256 STRING, chunk_offsets ARRAY<BIGINT>,
+        chunk_times ARRAY<BIGINT>, file_bytes BINARY"""
     segments = map_rows(gathered, _join_chunks, schema, keep=keys, inputs=["sample_rate", "chunks"])
     return segments.select(recording_path("station", "recorded_at").alias("file_path"), "*")

@@ -62,12 +62,16 @@ def vector_mean(frames: DataFrame, keys: Sequence[str] = SERIES, width: int = WI
     return once.groupBy(*keys).agg(*named(n_frames="count(*)"), per_element("avg", "features", width).alias("mean"))
 
 
+def block_size(rows: DataFrame, overlap: int) -> int:
+    return int(rows.sparkSession.conf.get(BLOCK_FRAMES_SETTING, str(max(_BLOCK_FRAMES, 2 * overlap))))
+
+
 def assign_blocks(frames: DataFrame, keys: Sequence[str], overlap: int, width: int = WIDTH) -> DataFrame:
     """Add ``start`` and ``stop`` of a block to each usable frame.
 
     A frame within ``overlap`` of the next block is repeated for that one too.
     """
-    size = int(frames.sparkSession.conf.get(BLOCK_FRAMES_SETTING, str(max(_BLOCK_FRAMES, 2 * overlap))))
+    size = block_size(frames, overlap)
     starts = f"explode(sequence({floor_div('frame_idx', size)} * {size}, frame_idx + {overlap}, {size}))"
     usable = usable_frames(frames, width).where(" AND ".join(f"{key} IS NOT NULL" for key in [*keys, "frame_idx"]))
     return usable.withColumn("start", F.expr(starts)).withColumn("stop", F.expr(f"start + {size}"))

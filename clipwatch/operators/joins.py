@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,14 +13,12 @@ from clipwatch.session import pin_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.clipwatch.broadcastBytes"
 _BROADCAST_LIMIT = 32 << 20
-_BITMAP_ROW_BYTES = 16
 _SALTS = 1024
 # A salt must come out the same each time it is computed, which sums and gathered arrays need not.
 _EXACT_TYPES = {"string", "int", "bigint", "timestamp_ntz"}
-_PRUNABLE_TYPES = {"string", "bigint"}
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
+def broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT)))
 
 
@@ -63,53 +61,13 @@ class Lookup:
 
         A lookup that is too large to broadcast is shuffled, and salted unless ``hot_keys`` is off.
         """
-        if self.n_bytes <= _broadcast_limit(self.rows):
+        if self.n_bytes <= broadcast_limit(self.rows):
             return facts.join(F.broadcast(self.rows), list(on), how)
         if not hot_keys:
             return facts.join(self.rows.hint("merge"), list(on), how)
         return salted_join(facts, on, lambda keys: keys.join(self.rows.hint("merge"), list(on)), how)
 
 
-def sieve(stored: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keep the stored rows whose key is ``wanted``, and a few others, without a shuffle however much is wanted.
-
-    The keys are hashed into a bitmap that is sized to the broadcast limit. Their range is also pushed
-    into the scan, which can then skip files and row groups.
-    """
-    n_words = max(_broadcast_limit(stored) // _BITMAP_ROW_BYTES, 1)
-    position = f"pmod(xxhash64({', '.join(on)}), {64 * n_words})"
-    word, mask = F.expr(f"{position} div 64"), f"shiftleft(1L, int({position} % 64))"
-    extents = _extents(wanted, on)
-    words = wanted.groupBy(word.alias("_word")).agg(*named(_bits=f"bit_or({mask})", **extents))
-    overall = {name: f"array(min({name}[0]), max({name}[1]))" for name in extents}
-    pinned, ranges = pin_and_measure(words, n_bytes=f"count(*) * {_BITMAP_ROW_BYTES}", **overall)
-    bitmap = Lookup(pinned.select("_word", "_bits"), ranges.pop("n_bytes"))
-    marked = bitmap.join(_within(stored, ranges).withColumn("_word", word), ["_word"], hot_keys=False)
-    return marked.where(f"_bits & {mask} != 0").drop("_word", "_bits")
-
-
-def fetch(stored: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner-join a large stored table to the rows that are ``wanted`` from it, one per key.
-
-    The stored table is not shuffled if the wanted rows can be broadcast, and is sieved first otherwise.
-    """
-    pinned, ranges = pin_and_measure(wanted, n_bytes=size_in_bytes(wanted.columns), **_extents(wanted, on))
-    lookup = Lookup(pinned, ranges.pop("n_bytes"))
-    likely = _within(stored, ranges) if lookup.n_bytes <= _broadcast_limit(stored) else sieve(stored, pinned, on)
-    return lookup.join(likely, on, hot_keys=False)
-
-
-def _extents(rows: DataFrame, on: Sequence[str]) -> dict[str, str]:
-    prunable = [name for name, kind in rows.dtypes if name in on and kind in _PRUNABLE_TYPES]
-    return {name: f"array(min({name}), max({name}))" for name in prunable}
-
-
-def _within(rows: DataFrame, ranges: Mapping[str, Sequence]) -> DataFrame:
-    for name, (low, high) in ranges.items():
-        rows = rows.where(F.col(name).between(low, high))
-    return rows
-
-
 def prefix_join(facts: DataFrame, text: str, lookup: Lookup, prefix: str, lengths: Sequence[int]) -> DataFrame:
     """Pair each fact with the lookup rows whose ``prefix`` column starts its ``text`` column.
 

@@ -2,28 +2,31 @@
 
 A series and a signature are each centred on their own mean and projected on the signature's first
 axis, giving x and g. The *score* at a *lag* is the sum of ``x[lag + j] * g[j]`` over the frames that
-exist, divided by the signature's frame count. It is not scaled by energy. Every lag is computed in
-exactly one block; tasks reduce a block's scores as far as they can, and Spark combines the blocks.
+exist, divided by the signature's frame count. It is not scaled by energy. Every lag of a template is
+computed in exactly one block; tasks reduce a block's scores as far as they can, and Spark combines the blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipwatch.functions.columns import named, round_fast
+from clipwatch.functions.columns import floor_div, named, round_fast
 from clipwatch.functions.times import FRAMES_PER_SECOND, second_in_minute
 from clipwatch.functions.vectors import dot
 from clipwatch.kernels.alignment import Alignment, Block, Template, minute_peaks
 from clipwatch.kernels.linear import DECIMALS, rounded
-from clipwatch.operators.frames import SERIES, WIDTH
+from clipwatch.operators.frames import SERIES, WIDTH, block_size
 from clipwatch.operators.ordering import first_row, top_rows
 from clipwatch.operators.rows import Piece, map_rows
 from clipwatch.operators.signatures import Library
+from clipwatch.session import pin
 
 # How many minute peaks are kept as hits for one recording and signature.
 HITS_PER_PAIR = 20
@@ -33,10 +36,19 @@ BEST_FIRST = "score DESC, lag"
 PLAY_SHARE = 0.5
 
 _FLAT_VARIANCE = 1e-6
-_COARSE_STEP = 4
+_COARSE_STEPS = (4, 2, 1)
 _COARSE_LEADS = 4
 _COARSE_ENERGY = 0.6
-_FEWEST_LAGS_TO_SCREEN = 512
+_LAGS_PER_GROUP = 4096
+
+
+class Scores(NamedTuple):
+    """Some rising ``lags`` of a pair with the ``sums`` of each term there, and what is known of its signature."""
+
+    lags: np.ndarray
+    sums: Sequence[np.ndarray]
+    n_frames: int
+    self_score: float
 
 
 def map_alignments(
@@ -65,53 +77,112 @@ def map_alignments(
                 if len(alignment.lags) and (piece := function(alignment, *others)):
                     yield key | piece
 
-    return map_rows(
-        library.attach(blocks, only).withColumn("_wanted", F.expr(only or "cast(NULL AS ARRAY<STRING>)")),
-        align,
-        f"{library.key_schema}, {schema}",
-        keep=keys,
-        inputs=["bank", "signatures", "_wanted", "start", "stop", "frame_idx", "features", "mean", *inputs],
-        failures="error" in blocks.columns,
+    def search(visits: DataFrame) -> DataFrame:
+        return map_rows(
+            visits.withColumn("_wanted", F.expr(only or "cast(NULL AS ARRAY<STRING>)")),
+            align,
+            f"{library.key_schema}, {schema}",
+            keep=keys,
+            inputs=["bank", "signatures", "_wanted", "start", "stop", "frame_idx", "features", "mean", *inputs],
+            failures="error" in blocks.columns,
+        )
+
+    return library.sweep(blocks, search, only)
+
+
+def map_scores(
+    blocks: DataFrame,
+    library: Library,
+    function: Callable[[Scores], Piece | None],
+    schema: str,
+    keys: Sequence[str] = SERIES,
+    *,
+    terms: Sequence[Callable[[Alignment], np.ndarray]] = (Alignment.raw_scores,),
+    only: str | None = None,
+) -> DataFrame:
+    """Call ``function`` on groups of each pair's lags at which any two frames meet. Every lag is in one group.
+
+    Each of the ``terms`` is a sum over a template's frames. Where a signature has several templates, their sums are
+    added up by lag in a shuffle. Those of a single template are complete where they are computed.
+    """
+    names, pair = [f"term{n}" for n in range(len(terms))], [*keys, *library.keys]
+
+    def scores_of(alignment: Alignment) -> Scores:
+        reached, template = alignment.reached(), alignment.template
+        sums = [term(alignment)[reached] for term in terms]
+        return Scores(alignment.lags[reached], sums, template.n_frames, template.self_score)
+
+    def of_whole(alignment: Alignment) -> Piece | None:
+        scores = alignment.template.is_whole and scores_of(alignment)
+        return function(scores) if scores and len(scores.lags) else None
+
+    def of_section(alignment: Alignment) -> Piece | None:
+        if alignment.template.is_whole:
+            return None
+        lags, sums, n_frames, energy = scores_of(alignment)
+        return {"n_frames": n_frames, "energy": energy, "lag": lags, **dict(zip(names, sums))}
+
+    def of_totals(n_frames: int, energy: float, lags: np.ndarray, *sums: np.ndarray) -> Iterator[Piece]:
+        return filter(None, [function(Scores(lags, sums, n_frames, energy))])
+
+    results = map_alignments(blocks, library, of_whole, schema, keys, only=only)
+    if not library.has_sections:
+        return results
+    parts = ", ".join(["n_frames BIGINT, energy DOUBLE, lag BIGINT", *(f"{name} DOUBLE" for name in names)])
+    totals = (
+        map_alignments(blocks, library, of_section, parts, keys)
+        .groupBy(*pair, "n_frames", "energy", "lag")
+        .agg(*(F.sum(name).alias(name) for name in names))
+        .groupBy(*pair, "n_frames", "energy", F.expr(floor_div("lag", _LAGS_PER_GROUP)))
+        .agg(F.sort_array(F.collect_list(F.struct("lag", *names))).alias("group"))
+        .select(*pair, "n_frames", "energy", *(f"group.{name}" for name in ["lag", *names]))
     )
+    inputs = ["n_frames", "energy", "lag", *names]
+    return results.unionByName(map_rows(totals, of_totals, schema, keep=pair, inputs=inputs))
+
+
+def _centred_frame(row: str) -> str:
+    return f"array({', '.join(f'features[({row}) * {WIDTH} + {dim}] - mean[{dim}]' for dim in range(WIDTH))})"
 
 
 def project_frames(blocks: DataFrame, library: Library, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Project each centred frame on every template's two axes, as ``pc1`` and ``pc2`` (null if it has one)."""
-    centred = ", ".join(f"features[row * {WIDTH} + {dim}] - mean[{dim}]" for dim in range(WIDTH))
-    return (
-        library.attach(blocks)
-        .selectExpr(*keys, "signatures", "features", "mean", "posexplode(frame_idx) AS (row, frame_idx)")
-        .selectExpr(*keys, "frame_idx", "signatures", f"array({centred}) AS frame")
-        .selectExpr(*keys, "frame_idx", "frame", "inline(signatures)")
-        .select(
-            *keys,
-            *library.keys,
-            "frame_idx",
-            round_fast(dot("frame", "axes[0]", WIDTH), DECIMALS).alias("pc1"),
-            round_fast(dot("frame", "get(axes, 1)", WIDTH), DECIMALS).alias("pc2"),
+    """Project each centred frame on every model's two axes, as ``pc1`` and ``pc2`` (null if it has one)."""
+
+    def project(visits: DataFrame) -> DataFrame:
+        return (
+            visits.selectExpr(*keys, "signatures", "features", "mean", "posexplode(frame_idx) AS (row, frame_idx)")
+            .selectExpr(*keys, "frame_idx", "signatures", f"{_centred_frame('row')} AS frame")
+            .selectExpr(*keys, "frame_idx", "frame", "inline(signatures)")
+            .select(
+                *keys,
+                *library.keys,
+                "frame_idx",
+                round_fast(dot("frame", "axes[0]", WIDTH), DECIMALS).alias("pc1"),
+                round_fast(dot("frame", "get(axes, 1)", WIDTH), DECIMALS).alias("pc2"),
+            )
         )
-    )
+
+    return library.sweep(blocks, project)
 
 
 def lag_scores(blocks: DataFrame, library: Library, keys: Sequence[str] = SERIES) -> DataFrame:
     """Return the ``score`` of every ``lag`` at which any two frames meet."""
 
-    def score(alignment: Alignment) -> Piece:
-        lags, scores = alignment.scores()
-        return {"lag": lags, "score": scores}
+    def every(scores: Scores) -> Piece:
+        return {"lag": scores.lags, "score": rounded(scores.sums[0])}
 
-    return map_alignments(blocks, library, score, "lag BIGINT, score DOUBLE", keys)
+    return map_scores(blocks, library, every, "lag BIGINT, score DOUBLE", keys)
 
 
 def strong_lags(blocks: DataFrame, library: Library, keys: Sequence[str] = SERIES) -> DataFrame:
     """Return the rows of ``lag_scores`` that are high enough to count as a play."""
 
-    def score(alignment: Alignment) -> Piece:
-        lags, scores = alignment.scores()
-        strong = scores > PLAY_SHARE * alignment.template.self_score
-        return {"lag": lags[strong], "score": scores[strong]}
+    def strong(scores: Scores) -> Piece:
+        values = rounded(scores.sums[0])
+        is_play = values > PLAY_SHARE * scores.self_score
+        return {"lag": scores.lags[is_play], "score": values[is_play]}
 
-    return map_alignments(blocks, library, score, "lag BIGINT, score DOUBLE", keys)
+    return map_scores(blocks, library, strong, "lag BIGINT, score DOUBLE", keys)
 
 
 def block_peaks(
@@ -120,62 +191,64 @@ def block_peaks(
     keys: Sequence[str] = SERIES,
     *,
     only: str | None = None,
-    steps_per_second: int = FRAMES_PER_SECOND,
+    steps_per_second: int | Fraction = FRAMES_PER_SECOND,
+    bin_seconds: int = 60,
     decimals: int = DECIMALS,
 ) -> DataFrame:
-    """Return the best ``lag`` and its ``score`` in each block and ``minute``.
+    """Return the best ``lag``, with its ``score`` and ``minute``, in each block and bin of time.
 
     For a recording, which is a single block, these are final. Otherwise pass them to ``best_per_minute``.
     """
 
-    def peaks(alignment: Alignment) -> Piece:
-        lags, scores = alignment.scores(decimals)
-        minutes, best = minute_peaks(lags, scores, steps_per_second)
-        return {"minute": minutes, "lag": lags[best], "score": scores[best]}
+    def peaks(scores: Scores) -> Piece:
+        values = rounded(scores.sums[0], decimals)
+        minutes, best = minute_peaks(scores.lags, values, steps_per_second, bin_seconds)
+        return {"minute": minutes, "lag": scores.lags[best], "score": values[best]}
 
-    return map_alignments(blocks, library, peaks, "minute BIGINT, lag BIGINT, score DOUBLE", keys, only=only)
+    return map_scores(blocks, library, peaks, "minute BIGINT, lag BIGINT, score DOUBLE", keys, only=only)
 
 
 def multi_axis_peaks(blocks: DataFrame, library: Library, keys: Sequence[str] = SERIES) -> DataFrame:
     """Like ``block_peaks``, but summing the scores on all of a template's axes. Adds ``first_axis_score``."""
 
-    def peaks(alignment: Alignment) -> Piece:
-        reached = alignment.reached()
-        by_axis = [alignment.raw_scores(axis)[reached] for axis in range(len(alignment.template.axes))]
-        lags, scores = alignment.lags[reached], rounded(sum(by_axis))
-        minutes, best = minute_peaks(lags, scores, FRAMES_PER_SECOND)
-        return {
-            "minute": minutes,
-            "lag": lags[best],
-            "score": scores[best],
-            "first_axis_score": rounded(by_axis[0][best]),
-        }
+    def other_axes(alignment: Alignment) -> np.ndarray:
+        return sum(map(alignment.raw_scores, range(1, len(alignment.template.axes))), np.zeros(len(alignment.lags)))
+
+    def peaks(scores: Scores) -> Piece:
+        values = rounded(sum(scores.sums))
+        minutes, best = minute_peaks(scores.lags, values, FRAMES_PER_SECOND)
+        first_axis = rounded(scores.sums[0][best])
+        return {"minute": minutes, "lag": scores.lags[best], "score": values[best], "first_axis_score": first_axis}
 
     schema = "minute BIGINT, lag BIGINT, score DOUBLE, first_axis_score DOUBLE"
-    return map_alignments(blocks, library, peaks, schema, keys)
+    return map_scores(blocks, library, peaks, schema, keys, terms=[Alignment.raw_scores, other_axes])
 
 
 def correlation_peaks(blocks: DataFrame, library: Library, keys: Sequence[str] = SERIES) -> DataFrame:
     """Like ``block_peaks``, with Pearson's correlation as the score.
 
-    Only lags count at which the whole template meets frames and neither side is flat.
+    Only lags count at which the whole signature meets frames and neither side is flat.
     """
-
-    def peaks(alignment: Alignment) -> Piece | None:
-        template = alignment.template
-        if template.self_score <= _FLAT_VARIANCE:
+    terms = [
+        Alignment.raw_scores,
+        Alignment.overlaps,
+        lambda alignment: alignment.window_sums(alignment.projected()),
+        lambda alignment: alignment.window_sums(alignment.projected() ** 2),
+    ]
+
+    def peaks(scores: Scores) -> Piece | None:
+        if scores.self_score <= _FLAT_VARIANCE:
             return None
-        x = alignment.projected()
-        mean = alignment.window_sums(x) / template.n_frames
-        variance = alignment.window_sums(x * x) / template.n_frames - mean**2
-        eligible = (alignment.overlaps() == template.n_frames) & (variance > _FLAT_VARIANCE)
-        # The template sums to zero, so the plain score already is the covariance.
-        scores = rounded(alignment.raw_scores()[eligible] / np.sqrt(variance[eligible] * template.self_score))
-        lags = alignment.lags[eligible]
-        minutes, best = minute_peaks(lags, scores, FRAMES_PER_SECOND)
-        return {"minute": minutes, "lag": lags[best], "score": scores[best].clip(-1, 1)}
+        # The signature sums to zero, so the plain score already is the covariance.
+        covariance, n_met, total, squares = scores.sums
+        variance = squares / scores.n_frames - (total / scores.n_frames) ** 2
+        eligible = (n_met == scores.n_frames) & (variance > _FLAT_VARIANCE)
+        values = rounded(covariance[eligible] / np.sqrt(variance[eligible] * scores.self_score))
+        lags = scores.lags[eligible]
+        minutes, best = minute_peaks(lags, values, FRAMES_PER_SECOND)
+        return {"minute": minutes, "lag": lags[best], "score": values[best].clip(-1, 1)}
 
-    return map_alignments(blocks, library, peaks, "minute BIGINT, lag BIGINT, score DOUBLE", keys)
+    return map_scores(blocks, library, peaks, "minute BIGINT, lag BIGINT, score DOUBLE", keys, terms=terms)
 
 
 def best_per_minute(peaks: DataFrame, pair: Sequence[str], order: str = BEST_FIRST) -> DataFrame:
@@ -188,91 +261,114 @@ def top_hits(peaks: DataFrame, pair: Sequence[str], count: int = HITS_PER_PAIR)
     return top_rows(peaks, pair, BEST_FIRST, count)
 
 
-def with_second(peaks: DataFrame) -> DataFrame:
-    return peaks.withColumn("second", second_in_minute("lag", "minute"))
+def with_second(peaks: DataFrame, hop_ms: int = 1000 // FRAMES_PER_SECOND) -> DataFrame:
+    return peaks.withColumn("second", second_in_minute("lag", "minute", hop_ms))
 
 
-def block_bests(blocks: DataFrame, library: Library, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Return each block's best ``lag`` and ``score``, and the ``window`` of x there, NaN where it has no frame."""
+def best_lags(blocks: DataFrame, library: Library, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Return each pair's best ``lag`` and its ``score``."""
 
-    def best(alignment: Alignment) -> Piece | None:
-        lags, scores = alignment.scores()
-        if not len(lags):
-            return None
-        lag = int(lags[scores.argmax()])
-        return {"lag": lag, "score": float(scores.max()), "window": alignment.window(lag)}
+    def best(scores: Scores) -> Piece:
+        values = rounded(scores.sums[0])
+        return {"lag": int(scores.lags[values.argmax()]), "score": float(values.max())}
+
+    bests = map_scores(blocks, library, best, "lag BIGINT, score DOUBLE", keys)
+    return first_row(bests, [*keys, *library.keys], BEST_FIRST)
 
-    return map_alignments(blocks, library, best, "lag BIGINT, score DOUBLE, window ARRAY<DOUBLE>", keys)
+
+def meetings(blocks: DataFrame, library: Library, placed: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Repeat each row of ``placed``, a pair and its ``lag``, for every signature frame that meets a series frame.
+
+    Adds the frame's ``signature_idx``, the values ``x`` and ``g`` that meet, and the signature's ``n_frames``.
+    """
+    size = block_size(blocks, library.reach)
+    start = F.expr(f"{floor_div('lag + element_at(wanted, -1)', size)} * {size}")
+    templates = library.lookup.join(placed, library.keys).withColumnRenamed("frame_idx", "wanted")
+    visitors = templates.withColumns({"start": start, "stop": start + size})
+    return (
+        blocks.join(visitors.hint("merge"), [*keys, "start", "stop"])
+        .selectExpr("*", "posexplode(wanted) AS (j, signature_idx)")
+        .withColumn("row", F.expr("explode(array(int(array_position(frame_idx, lag + signature_idx))))"))
+        .where("row > 0")
+        .withColumn("frame", F.expr(_centred_frame("row - 1")))
+        .withColumns({"x": dot("frame", "axes[0]", WIDTH), "g": F.expr("values[0][j]")})
+        .select(*placed.columns, "signature_idx", "x", "g", "n_frames")
+    )
 
 
 def best_lag_products(blocks: DataFrame, library: Library, keys: Sequence[str] = SERIES) -> DataFrame:
     """Break each pair's best score into one ``product`` per signature frame that meets a series frame."""
-    pair = [*keys, *library.keys]
-    best = first_row(block_bests(blocks, library, keys), pair, BEST_FIRST)
-    terms = library.lookup.join(best, library.keys).selectExpr("*", "posexplode(window) AS (j, x)")
-    return terms.where("NOT isnan(x)").select(
-        *pair,
+    return meetings(blocks, library, best_lags(blocks, library, keys), keys).select(
+        *keys,
+        *library.keys,
+        "signature_idx",
+        "lag",
         *named(
-            signature_idx="frame_idx[j]",
-            lag="lag",
             series_value=f"round(x, {DECIMALS})",
-            signature_value=f"round(values[0][j], {DECIMALS})",
-            product=f"round(x * values[0][j] / size(frame_idx), {DECIMALS})",
+            signature_value=f"round(g, {DECIMALS})",
+            product=f"round(x * g / n_frames, {DECIMALS})",
         ),
     )
 
 
-def _coarse(values: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(values, np.arange(0, len(values), _COARSE_STEP))
+def _coarse(values: np.ndarray, step: int) -> np.ndarray:
+    return np.add.reduceat(values, np.arange(0, len(values), step))
 
 
 def _screen(alignment: Alignment) -> Piece | None:
-    template = alignment.template
-    g = template.values[0]
-    coarse_g = _coarse(g)
+    template, x, g = alignment.template, alignment.projected(), alignment.template.values[0]
     positions = np.arange(len(alignment.lags))[alignment.reached()]
-    x = alignment.projected()
-    if len(positions) >= _FEWEST_LAGS_TO_SCREEN and coarse_g @ coarse_g >= _COARSE_ENERGY * _COARSE_STEP * (g @ g):
-        coarse_scores = np.correlate(_coarse(x), coarse_g)
-        leads = np.argpartition(-coarse_scores, _COARSE_LEADS)[:_COARSE_LEADS] * _COARSE_STEP
-        near = np.intersect1d(positions, leads[:, None] + np.arange(-2 * _COARSE_STEP, 2 * _COARSE_STEP + 1))
-        positions = near if len(near) else positions
     if not len(positions):
         return None
-    scores = rounded(sliding_window_view(x, len(g))[positions] @ g / template.n_frames)
-    return {"lag": int(alignment.lags[positions[scores.argmax()]]), "score": float(scores.max())}
+    step = next(step for step in _COARSE_STEPS if np.sum(_coarse(g, step) ** 2) >= _COARSE_ENERGY * step * (g @ g))
+    coarse_scores = rounded(np.correlate(_coarse(x, step), _coarse(g, step)))
+    cells = np.unique(np.minimum(positions // step, len(coarse_scores) - 1))
+    leads = cells[np.argsort(-coarse_scores[cells], kind="stable")[:_COARSE_LEADS]] * step
+    near = np.intersect1d(positions, leads[:, None] + np.arange(-2 * step, 2 * step + 1))
+    scores = rounded(sliding_window_view(x, len(g))[near] @ g / template.n_frames)
+    lag = int(alignment.lags[near[scores.argmax()]])
+    return {"lag": lag, "score": float(scores.max()), "is_whole": template.is_whole}
 
 
 def screen_best_lags(blocks: DataFrame, library: Library, keys: Sequence[str] = SERIES) -> DataFrame:
     """Find each pair's best ``lag`` approximately, and give its true ``score``.
 
-    Both sides are first matched at a quarter of their resolution, a sixteenth of the products, and only
-    the lags around the best few leads are scored. Short blocks, and templates that change too fast to
-    survive the coarsening, are scored in full.
+    Both sides are first matched at the lowest resolution, down to a quarter, that keeps most of the template's energy.
+    Only the lags around each block's best few leads are scored. A signature of several templates takes the lag at
+    which any of them does best, and is scored there as a whole.
     """
-    screened = map_alignments(blocks, library, _screen, "lag BIGINT, score DOUBLE", keys)
-    return first_row(screened, [*keys, *library.keys], BEST_FIRST)
+    pair = [*keys, *library.keys]
+    screened = map_alignments(blocks, library, _screen, "lag BIGINT, score DOUBLE, is_whole BOOLEAN", keys)
+    best = first_row(screened, pair, BEST_FIRST)
+    scored = best.where("is_whole").drop("is_whole")
+    if not library.has_sections:
+        return scored
+    terms = meetings(blocks, library, best.where("NOT is_whole"), keys).groupBy(*pair, "lag")
+    return scored.unionByName(terms.agg(*named(score=f"round(sum(x * g / n_frames), {DECIMALS})")))
 
 
 def refine_templates(blocks: DataFrame, library: Library, share: float, iterations: int) -> DataFrame:
-    """Average each template repeatedly with its best match in every series that scores above ``share`` of it.
+    """Average each signature repeatedly with its best match in every series that scores above ``share`` of it.
 
     Returns the templates with new ``values``, and ``n_members``, the series in the last average.
-    ``blocks`` are read once per iteration.
+    ``blocks`` are read twice per iteration.
     """
-    original = library.rows.withColumn("needed", F.expr(f"{share} * eigenvalues[0]"))
+    original = library.rows.withColumns({"needed": F.expr(f"{share} * energy"), "section": F.expr("frame_idx[0]")})
+    frames = original.selectExpr(*library.keys, "section", "explode(frame_idx) AS signature_idx")
     refined = original.withColumn("n_members", F.lit(0).cast("bigint"))
     for _ in range(iterations):
-        strong = block_bests(blocks, Library(refined, [*library.keys, "needed"])).where("score > needed")
-        members = first_row(strong, [*SERIES, *library.keys], BEST_FIRST)
-        sums = (
-            members.selectExpr(*library.keys, "posexplode(window) AS (j, x)")
-            .groupBy(*library.keys, "j")
-            .agg(*named(total="sum(nanvl(x, 0))", n="count_if(NOT isnan(x))", n_members="count(*)"))
-            .groupBy(*library.keys)
-            .agg(*named(heard="sort_array(collect_list(struct(j, total, n)))", n_members="max(n_members)"))
+        current = Library(refined, [*library.keys, "needed"])
+        members = pin(best_lags(blocks, current).where("score > needed"))
+        heard = (
+            meetings(blocks, current, members)
+            .groupBy(*library.keys, "signature_idx")
+            .agg(*named(total="sum(x)", n="count(*)"))
+            .join(frames, [*library.keys, "signature_idx"], "right")
+            .groupBy(*library.keys, "section")
+            .agg(*named(heard="sort_array(collect_list(struct(signature_idx, total, n)))"))
         )
+        sizes = members.groupBy(*library.keys).agg(*named(n_members="count(*)"))
         average = "array(transform(values[0], (g, j) -> coalesce((g + heard[j].total) / (1 + heard[j].n), g)))"
-        refined = original.join(sums, library.keys, "left").withColumn("values", F.expr(average))
-        refined = refined.drop("heard").fillna({"n_members": 0})
-    return refined.drop("needed")
+        joined = original.join(heard, [*library.keys, "section"], "left").join(sizes, library.keys, "left")
+        refined = joined.withColumn("values", F.expr(average)).drop("heard").fillna({"n_members": 0})
+    return refined.drop("needed", "section")

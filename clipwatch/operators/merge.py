@@ -11,21 +11,21 @@ from clipwatch.sources.tables import Table
 
 def upsert_newest(table: Table, rows: DataFrame, newest_first: str) -> None:
     """Store the rows, one per key of the table, that an SQL order puts before the stored row with their key."""
-    if not table.is_empty():
+    if table.exists():
         offered = pin(rows.selectExpr(*table.columns, "true AS _offered"))
         stored = table.read_matching(offered).selectExpr("*", "false")
         rows = first_row(offered.union(stored), table.keys, f"{newest_first}, _offered").where("_offered")
     table.write(rows)
 
 
-def missing_from(table: Table, rows: DataFrame, key: str, before: str | None = None) -> DataFrame:
-    """Keep the rows whose ``key`` the table does not hold, or did not hold before a batch."""
-    if table.is_empty(before):
+def missing_from(table: Table, rows: DataFrame, *keys: str) -> DataFrame:
+    """Keep the rows whose ``keys`` the table does not hold. Only the partitions that they belong in are read."""
+    if not table.exists():
         return rows
     offered = pin(rows)
-    return offered.join(table.read_matching(offered, [key], before).select(key).distinct(), key, "left_anti")
+    return offered.join(table.read_near(offered).select(*keys), list(keys), "left_anti")
 
 
-def append_new(table: Table, rows: DataFrame, key: str, batch: str | None = None) -> None:
-    """Store the rows whose ``key`` the table does not hold yet."""
-    table.write(missing_from(table, rows, key), batch)
+def append_new(table: Table, rows: DataFrame, *keys: str) -> None:
+    """Store the rows whose ``keys`` the table does not hold yet."""
+    table.write(missing_from(table, rows, *keys))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipwatch.errors import RowError
+from clipwatch.kernels.wav import EQUAL_WEIGHTS
 from clipwatch.operators.audio import decode_files
 from clipwatch.operators.joins import Lookup, prefix_join, size_in_bytes
 from clipwatch.operators.rows import Piece, map_rows
@@ -105,9 +106,10 @@ class Missions:
         self.rows, self._measures = pin_and_measure(
             accepted.select(*MISSION_COLUMNS),
             n_bytes=size_in_bytes(MISSION_COLUMNS),
-            input_prefix="sort_array(collect_set(length(input_prefix)))",
-            result_prefix="sort_array(collect_set(length(result_prefix)))",
+            input_prefix="collect_set(input_prefix)",
+            result_prefix="collect_set(result_prefix)",
         )
+        self.input_prefixes, self.result_prefixes = self._measures["input_prefix"], self._measures["result_prefix"]
         self._lookup = Lookup(self.rows, self._measures["n_bytes"])
 
     @classmethod
@@ -122,15 +124,6 @@ class Missions:
         """Pair each file with the missions whose input prefix starts its ``file_path``."""
         return self._by_prefix(files, "input_prefix", columns)
 
-    def watching_together(self, files: DataFrame, among: DataFrame) -> DataFrame:
-        """Give each file once per input prefix that starts its path, with that prefix's ``missions``.
-
-        Only the missions that occur in ``among`` count.
-        """
-        active = self.attach(among.select("mission").distinct(), "input_prefix").groupBy("input_prefix")
-        teams = Lookup(active.agg(F.collect_set("mission").alias("missions")), self._lookup.n_bytes)
-        return prefix_join(files, "file_path", teams, "input_prefix", self._measures["input_prefix"])
-
     def owning(self, files: DataFrame, *columns: str) -> DataFrame:
         """Pair each file with the missions whose result prefix starts its ``file_path``."""
         return self._by_prefix(files, "result_prefix", columns)
@@ -141,12 +134,12 @@ class Missions:
         lookup = self._lookup.select("mission", "signature_path", *columns)
         return lookup.join(files, ["signature_path"], hot_keys=False)
 
-    def decode_signatures(self, signature_files: DataFrame) -> DataFrame:
+    def decode_signatures(self, signature_files: DataFrame, downmix: tuple[float, float] = EQUAL_WEIGHTS) -> DataFrame:
         """Decode the file of each mission that has one, and say where its clip is to be cut."""
         cut = ["clip_start", "clip_length"]
-        return decode_files(self.naming(signature_files, *cut), ["mission", *cut])
+        return decode_files(self.naming(signature_files, *cut), ["mission", *cut], downmix)
 
     def _by_prefix(self, files: DataFrame, prefix: str, columns: tuple[str, ...]) -> DataFrame:
         lookup = self._lookup.select(*dict.fromkeys(["mission", prefix, *columns]))
-        paired = prefix_join(files, "file_path", lookup, prefix, self._measures[prefix])
+        paired = prefix_join(files, "file_path", lookup, prefix, sorted(set(map(len, self._measures[prefix]))))
         return paired.select("mission", *files.columns, *columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,19 +15,37 @@ from clipwatch.operators.rows import Piece, map_rows
 from clipwatch.operators.signatures import SIGNATURE, Library
 
 _SLACK = 1e-9
+_FRAMES_PER_CELL = 6
 
 
 class _Search:
-    """One signature's centred frames, and the smallest squared distances that a task has seen for each."""
+    """One section's centred frames in coarse cells, and the least squared distances that a task has seen for each."""
 
-    def __init__(self, frame_idx: list[int], features: list[float], count: int):
+    def __init__(self, frame_idx: list[int], features: list[float], mean: list[float], count: int):
         self.frame_idx = np.array(frame_idx)
-        frames = np.reshape(features, (len(frame_idx), -1))
-        self.frames = frames - frames.mean(axis=0)
+        self.frames = np.reshape(features, (len(frame_idx), -1)) - mean
         self.closest = np.full((len(frame_idx), count), np.inf)
+        # Each next centre is the frame that lies farthest from all the centres so far.
+        self.centres = self.frames[:1]
+        while len(self.centres) * _FRAMES_PER_CELL < len(frame_idx):
+            farthest = squared_distances(self.frames, self.centres).min(axis=1).argmax()
+            self.centres = np.vstack([self.centres, self.frames[farthest]])
+        self.cells = squared_distances(self.frames, self.centres).argmin(axis=1)
+        self.offsets = np.linalg.norm(self.frames - self.centres[self.cells], axis=1)
+
+    def within_reach(self, frames: np.ndarray) -> np.ndarray:
+        """Mark the frames that lie so close to a cell's centre that they could improve on one of its members."""
+        radii = np.zeros(len(self.centres))
+        np.maximum.at(radii, self.cells, self.offsets + np.sqrt(self.closest[:, -1].clip(0)))
+        estimates = squared_distances(self.centres, frames)
+        return (estimates <= radii[:, None] ** 2 + _SLACK**0.5 * (1 + estimates.max())).any(axis=0)
 
     def contenders(self, frame_idx: np.ndarray, frames: np.ndarray) -> Piece | None:
         """Return the pairs that are at least as close as the task's nearest so far."""
+        reachable = self.within_reach(frames)
+        if not reachable.any():
+            return None
+        frame_idx, frames = frame_idx[reachable], frames[reachable]
         estimates = squared_distances(self.frames, frames)
         slack = _SLACK * (1 + estimates.max())
         improving = np.flatnonzero(estimates.min(axis=1) <= self.closest[:, -1] + slack)
@@ -48,14 +67,14 @@ class _Search:
         }
 
 
-def nearest_frames(blocks: DataFrame, clips: DataFrame, count: int) -> DataFrame:
-    """Find the ``count`` centred series frames nearest to each centred frame of the gathered ``clips``.
+def nearest_frames(blocks: DataFrame, sections: DataFrame, count: int) -> DataFrame:
+    """Find the ``count`` centred series frames nearest to each centred frame of the ``modelled_sections``.
 
-    Each task screens its blocks with one matrix product against a bound that tightens as it goes, so it
-    emits a handful of rows per signature frame. Nothing is missed, and no index has to be built.
+    A series frame is first measured against a few cell centres. Only if the triangle inequality lets it beat the
+    task's nearest so far, a bound that tightens as it goes, does it meet the signature's frames. Nothing is missed.
     """
-    library = Library(clips, SIGNATURE, ["frame_idx", "features"])
-    unpack = library.unpacker(lambda frame_idx, features: _Search(frame_idx, features, count))
+    library = Library(sections, SIGNATURE, ["frame_idx", "features", "mean"])
+    unpack = library.unpacker(partial(_Search, count=count))
 
     def search(bank, signatures, frame_idx: np.ndarray, features: np.ndarray, mean: np.ndarray) -> Iterator[Piece]:
         frames = features.reshape(len(frame_idx), -1) - mean
@@ -63,11 +82,7 @@ def nearest_frames(blocks: DataFrame, clips: DataFrame, count: int) -> DataFrame
             if piece := signature.contenders(frame_idx, frames):
                 yield key | piece
 
-    contenders = map_rows(
-        library.attach(blocks),
-        search,
-        f"{library.key_schema}, signature_idx BIGINT, frame_idx BIGINT, distance DOUBLE",
-        keep=SERIES,
-        inputs=["bank", "signatures", "frame_idx", "features", "mean"],
-    )
+    schema = f"{library.key_schema}, signature_idx BIGINT, frame_idx BIGINT, distance DOUBLE"
+    inputs = ["bank", "signatures", "frame_idx", "features", "mean"]
+    contenders = library.sweep(blocks, lambda visits: map_rows(visits, search, schema, keep=SERIES, inputs=inputs))
     return top_rows(contenders, [*SIGNATURE, "signature_idx"], "distance, series_id, frame_idx", count)

@@ -2,147 +2,155 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
-from clipwatch.functions.names import is_recording, result_path
-from clipwatch.operators.audio import FILE, mfcc_blocks
-from clipwatch.operators.catalog import (
-    BAD_NAME,
-    MISSION_RECORDING,
-    RECORDING,
-    flag_recordings,
-    named_recordings,
-    named_results,
-    with_name,
-)
+from clipwatch.functions.names import is_recording, name_time, result_path
+from clipwatch.functions.times import month_of
+from clipwatch.kernels.signal import Analysis
+from clipwatch.operators.audio import DEFAULT_ANALYSIS, FILE, mfcc_blocks
+from clipwatch.operators.catalog import BAD_NAME, MISSION_RECORDING, RECORDING, named_results, with_name
 from clipwatch.operators.hits import alerts_of, format_hit_files, with_alert_text
-from clipwatch.operators.joins import Lookup, fetch, sieve
 from clipwatch.operators.matching import block_peaks, top_hits, with_second
 from clipwatch.operators.merge import append_new
 from clipwatch.operators.missions import Missions
-from clipwatch.operators.ordering import first_row
 from clipwatch.operators.rows import without_failures
 from clipwatch.operators.signatures import Library, audio_templates
-from clipwatch.session import pin, spread
-from clipwatch.sources.folders import store_files
+from clipwatch.session import pin, pin_and_measure, spread
+from clipwatch.sources.folders import write_files
+from clipwatch.sources.inputs import map_listed_audio
 from clipwatch.sources.tables import Table
 
 PAIR = ["mission", "file_path"]
 ALERT_IDENTITY = [*PAIR, "lag"]
+OUTBOX = """mission STRING, file_path STRING, lag BIGINT, alert_id STRING, score DOUBLE,
+    hit_time TIMESTAMP_NTZ, body STRING"""
 
-_NAMED_FILE = [*FILE, *RECORDING]
 _BAD_SIGNATURE = "the clip is missing, unreadable or empty"
 _HITS = """mission STRING, file_path STRING, rank INT, station STRING, recorded_at TIMESTAMP_NTZ, lag BIGINT,
     minute BIGINT, second DOUBLE, score DOUBLE, hit_time TIMESTAMP_NTZ, body STRING, result_path STRING"""
-_OUTBOX = """mission STRING, file_path STRING, lag BIGINT, alert_id STRING, score DOUBLE,
-    hit_time TIMESTAMP_NTZ, body STRING"""
 _REJECTS = "mission STRING, file_path STRING, status STRING, reason STRING"
+_COLLISIONS = "mission STRING, file_path STRING, result_path STRING, has_file BOOLEAN"
 
 
 class Outcome(NamedTuple):
-    """What a pass found: a ``ledger`` row for every mission and file that it looked at, and the ``hits``."""
+    """The missions and files that a pass was ``offered``, its ``rejects`` with a reason each, and its ``hits``."""
 
-    ledger: DataFrame
+    offered: DataFrame
+    rejects: DataFrame
     hits: DataFrame
 
+    def attempts(self) -> DataFrame:
+        """Give each pair that was not skipped its ``status`` and, if it was scored, a summary of its hits."""
+        summary = named(
+            status="'scored'",
+            result_path="max(result_path)",
+            n_hits="max(rank)",
+            best_lag="min_by(lag, rank)",
+            best_score="max(score)",
+            n_alerts="int(count(body))",
+        )
+        return self.hits.groupBy(*PAIR).agg(*summary).unionByName(self.rejects, allowMissingColumns=True)
+
+    def ledger(self) -> DataFrame:
+        """Add to the ``attempts`` the pairs that were skipped."""
+        return self.offered.join(self.attempts(), PAIR, "left").fillna({"status": "skipped"})
+
 
 class Scorer:
     """Missions with their fitted signatures, ready to score any number of batches of recordings."""
 
-    def __init__(self, missions: Missions, signature_files: DataFrame):
-        self.missions = missions
-        self.library = Library(audio_templates(missions.decode_signatures(signature_files), ["mission"]), ["mission"])
+    def __init__(self, missions: Missions, signature_files: DataFrame, analysis: Analysis = DEFAULT_ANALYSIS):
+        self.missions, self.analysis = missions, analysis
+        clips = missions.decode_signatures(signature_files, analysis.downmix)
+        self.library = Library(audio_templates(clips, ["mission"], analysis), ["mission"])
 
-    def score(self, audio: DataFrame, done: DataFrame | None = None, only: DataFrame | None = None) -> Outcome:
-        """Score the audio for all missions, skipping what is ``done`` and, if given, ignoring all but ``only``.
+    def score(self, listing: DataFrame, skip: Sequence[DataFrame] = (), only: DataFrame | None = None) -> Outcome:
+        """Score listed audio for all missions, leaving out what is in any of ``skip`` and all but ``only``, if given.
 
-        Both list missions and recordings. The work is planned from paths alone. A recording that is needed
-        is then decoded and analysed once, however many missions watch it, in the task that reads it.
-        To spare the audio a shuffle, a few pairs are scored needlessly and their hits dropped afterwards.
+        These list missions and files or recordings. The work is planned from paths alone. A recording that is needed
+        is then read, decoded and analysed once, in one task, and scored for just the missions that are waiting for it.
         """
-        planned = pin(self._plan(audio.select(*FILE), done, only))
-        due = planned.where("status IS NULL").select(*PAIR)
-        blocks = mfcc_blocks(named_recordings(sieve(audio, due, FILE)), _NAMED_FILE)
-        blocks = self.missions.watching_together(blocks, among=due)
-        # An unreadable file gives a single row, which stands for all the missions that wanted it.
-        blocks = blocks.withColumn("unserved", F.expr("nvl2(error, missions, NULL)"))
-        peaks = block_peaks(blocks, self.library, [*_NAMED_FILE, "unserved"], only="missions")
-        by_pair = peaks.withColumn("mission", F.expr("explode(coalesce(unserved, array(mission)))")).drop("unserved")
-        best = top_hits(by_pair, PAIR).join(due.hint("merge"), PAIR, "left_semi")
-        ranked = with_alert_text(with_second(best), self.missions, "result_prefix")
-        found = pin(ranked.withColumn("result_path", result_path("file_path", "result_prefix")))
-        return Outcome(_ledger(planned, found), without_failures(found))
-
-    def _plan(self, paths: DataFrame, done: DataFrame | None, only: DataFrame | None) -> DataFrame:
-        """Pair files with missions. ``status`` is null for the pairs that are to be scored."""
-        routed = self.missions.watching(with_name(paths.where(is_recording("file_path"))))
-        routed = pin(routed if only is None else flag_recordings(routed, only, "chosen").where("chosen"))
-        if done is None:
-            routed = routed.withColumn("done", F.lit(False))
-        else:
-            known = fetch(done, routed.select(*MISSION_RECORDING).distinct(), MISSION_RECORDING).distinct()
-            routed = Lookup.of(known.withColumn("done", F.lit(True))).join(routed, MISSION_RECORDING, "left")
+        offered = self.missions.watching(with_name(listing.where(is_recording("file_path"))))
+        waiting = offered = offered if only is None else offered.join(only, only.columns, "left_semi")
+        for finished in skip:
+            waiting = waiting.join(finished, finished.columns, "left_anti")
         searchable = self.library.lookup.select("mission", *named(has_clip="true"))
-        status = """CASE WHEN recorded_at IS NULL THEN 'bad_name' WHEN done THEN 'skipped'
-                         WHEN has_clip IS NULL THEN 'bad_signature' END"""
-        return searchable.join(routed, ["mission"], "left").select(*PAIR, *named(status=status))
-
-
-def _ledger(planned: DataFrame, found: DataFrame) -> DataFrame:
-    reason = f"CASE status WHEN 'bad_name' THEN '{BAD_NAME}' WHEN 'bad_signature' THEN '{_BAD_SIGNATURE}' END"
-    passed_over = planned.where("status IS NOT NULL").select(*PAIR, "status", *named(reason=reason))
-    attempted = found.groupBy(*PAIR).agg(
-        *named(
-            status="nvl2(max(error), 'bad_audio', 'scored')",
-            result_path="max(result_path) FILTER (WHERE error IS NULL)",
-            n_hits="max(rank) FILTER (WHERE error IS NULL)",
-            reason="max(error)",
+        status = "CASE WHEN recorded_at IS NULL THEN 'bad_name' WHEN has_clip IS NULL THEN 'bad_signature' END"
+        planned = pin(searchable.join(waiting, ["mission"], "left").withColumn("status", F.expr(status)))
+
+        due = planned.where("status IS NULL").groupBy(*listing.drop("modified_at").columns, *RECORDING)
+        found = map_listed_audio(due.agg(*named(missions="collect_set(mission)")), self._search)
+        reason = f"if(status = 'bad_name', '{BAD_NAME}', '{_BAD_SIGNATURE}') AS reason"
+        passed_over = planned.where("status IS NOT NULL").selectExpr(*PAIR, "status", reason)
+        failed = found.where("error IS NOT NULL").selectExpr(*PAIR, "'bad_audio'", "error")
+        return Outcome(offered.select(*PAIR), passed_over.union(failed), without_failures(found))
+
+    def _search(self, audio: DataFrame) -> DataFrame:
+        blocks = mfcc_blocks(audio, [*FILE, *RECORDING, "missions"], self.analysis)
+        # An unreadable file gives a single row, which stands for all the missions that wanted it.
+        peaks = block_peaks(
+            blocks.withColumn("unserved", F.expr("nvl2(error, missions, NULL)")),
+            self.library,
+            [*FILE, *RECORDING, "n_samples", "unserved"],
+            only="missions",
+            steps_per_second=self.analysis.frames_per_second,
+            bin_seconds=self.analysis.bin_seconds,
         )
-    )
-    return attempted.unionByName(passed_over, allowMissingColumns=True)
+        by_pair = peaks.withColumn("mission", F.expr("explode(coalesce(unserved, array(mission)))")).drop("unserved")
+        best = with_second(top_hits(by_pair, PAIR), self.analysis.hop_ms)
+        ranked = with_alert_text(best, self.missions, "result_prefix")
+        return ranked.withColumn("result_path", result_path("file_path", "result_prefix"))
 
 
 class MissionStores:
     """What passes leave under one output folder.
 
-    The steps of ``commit`` can each be repeated. The hit table comes last and is written atomically, as
-    it marks pairs as done: after a stop at any point, the next pass redoes them and adds only what is missing.
+    The steps of ``commit`` can each be repeated. A pair's hits come last and all at once, as they mark it as
+    done: after a stop at any point, the next pass redoes the other pairs and adds only what is missing.
     """
 
-    def __init__(self, spark: SparkSession, out: str):
-        self.rejects = Table(spark, f"{out}/rejects", _REJECTS, PAIR)
-        self.outbox = Table(spark, f"{out}/outbox", _OUTBOX)
-        self.hits = Table(spark, f"{out}/hits", _HITS, PAIR)
+    def __init__(self, spark: SparkSession, out: str, outbox_schema: str = OUTBOX):
+        recorded_at = name_time("file_path")
+        self.rejects = Table(spark, f"{out}/rejects", _REJECTS, PAIR, month=month_of(recorded_at))
+        self.outbox = Table(spark, f"{out}/outbox", outbox_schema, day=recorded_at.cast("date"))
+        self.hits = Table(spark, f"{out}/hits", _HITS, PAIR, month=month_of("recorded_at"))
+        self.collisions = Table(spark, f"{out}/result_collisions", _COLLISIONS, PAIR, month=month_of(recorded_at))
         self.results_folder = f"{out}/results"
 
-    def done(self, missions: Missions, earlier_results: DataFrame) -> DataFrame:
-        """List the mission and recording of each result, among the given files or from a pass stored here."""
-        scored = self.hits.read().where("rank = 1")
+    def done(self, missions: Missions, earlier_results: DataFrame) -> list[DataFrame]:
+        """Return what a pass can skip: each mission's recordings that have a result file, and the pairs scored here."""
+        scored = self.hits.versions().where("rank = 1")
         results = earlier_results.select("file_path").union(scored.select("result_path"))
-        by_name = missions.owning(named_results(results)).select(*MISSION_RECORDING)
-        return by_name.union(scored.select(*MISSION_RECORDING))
+        return [missions.owning(named_results(results)).select(*MISSION_RECORDING), scored.select(*PAIR)]
 
     def result_paths(self) -> DataFrame:
         """List the distinct result files that have been stored for each mission."""
         return self.hits.read().select("mission", "result_path").distinct()
 
-    def commit(self, outcome: Outcome, batch: str | None = None) -> None:
-        self.record_rejects(outcome, batch)
-        self.enqueue_alerts(outcome, batch)
-        self.store_results(outcome, batch)
+    def commit(self, outcome: Outcome) -> None:
+        self.rejects.write(outcome.rejects)
+        self.enqueue_alerts(outcome)
+        self.store_results(outcome)
 
-    def record_rejects(self, outcome: Outcome, batch: str | None = None) -> None:
-        self.rejects.write(outcome.ledger.where("reason IS NOT NULL"), batch)
+    def enqueue_alerts(self, outcome: Outcome) -> None:
+        append_new(self.outbox, alerts_of(outcome.hits, ALERT_IDENTITY), "alert_id")
 
-    def enqueue_alerts(self, outcome: Outcome, batch: str | None = None) -> None:
-        append_new(self.outbox, alerts_of(outcome.hits, ALERT_IDENTITY), "alert_id", batch)
+    def store_results(self, outcome: Outcome) -> None:
+        """Write each pair's CSV file and hits. Of pairs with one result path, the first gets the file.
 
-    def store_results(self, outcome: Outcome, batch: str | None = None) -> None:
-        # Pairs can share a result path. The first one gets the file; the table holds the hits of all.
-        files = first_row(format_hit_files(outcome.hits, ["result_path", *PAIR]), ["result_path"], "mission, file_path")
-        store_files(spread(files, "result_path"), self.results_folder, "result_path")
-        self.hits.write(outcome.hits, batch)
+        All such pairs are listed in ``collisions``, and the table of hits holds them all.
+        """
+        files = format_hit_files(spread(outcome.hits, "result_path"), ["result_path", *PAIR]).groupBy("result_path")
+        pair = "struct(mission, file_path)"
+        claimed = files.agg(*named(file_bytes=f"min_by(file_bytes, {pair})", pairs=f"sort_array(collect_list({pair}))"))
+        written = write_files(claimed, self.results_folder, "result_path")
+        shared, measures = pin_and_measure(written.where("size(pairs) > 1"), n_paths="count(*)")
+        if measures["n_paths"]:
+            claims = shared.selectExpr("result_path", "posexplode(pairs) AS (nth, pair)")
+            self.collisions.write(claims.selectExpr("pair.*", "result_path", "nth = 0 AS has_file"))
+        self.hits.write(outcome.hits)

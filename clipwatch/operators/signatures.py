@@ -1,81 +1,135 @@
 """Signatures: the clips that are searched for, and how they reach the tasks that search.
 
-A *template* is one row for a signature: its sorted ``frame_idx``, its leading principal ``axes``, its
-centred frames' ``values`` along each axis, all ``eigenvalues``, and ``n_components``, the number of
-those axes that have any variance.
+A signature's *model* is its ``n_frames``, their ``mean``, its leading principal ``axes``, all ``eigenvalues``, the
+largest of them as ``energy``, and ``n_components``, the number of those axes that have any variance.
+
+A *template* is a row with the model, some sorted ``frame_idx`` and those centred frames' ``values`` along each axis.
+A signature that is given as frames has a template for each *section* of a few seconds in which it has any. So it may
+be of any length and have gaps of any size, and costs in proportion to its frames.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from clipwatch.functions.columns import named
+from clipwatch.functions.columns import floor_div, named
 from clipwatch.kernels.linear import NEGLIGIBLE_VARIANCE, principal_axes
 from clipwatch.kernels.signal import Analysis
 from clipwatch.operators.audio import DEFAULT_ANALYSIS, clip_samples, mfcc_blocks
 from clipwatch.operators.frames import usable_frames
-from clipwatch.operators.joins import Lookup, size_in_bytes
+from clipwatch.operators.joins import Lookup, broadcast_limit, size_in_bytes, with_group_aggregates
 from clipwatch.operators.rows import Piece, map_rows
-from clipwatch.session import pin_and_measure
+from clipwatch.session import pin, pin_and_measure
 
 SIGNATURE = ("signature_id",)
-TEMPLATE_FIELDS = ("frame_idx", "axes", "values")
+TEMPLATE_FIELDS = ("frame_idx", "axes", "values", "n_frames", "energy")
 
 # Unless a mission says otherwise, a signature is this many samples from the start of its file.
 DEFAULT_CLIP_LENGTH = 8000
 
-_LONGEST_CLIP_FRAMES = 360_000
+_SECTION_FRAMES = 512
 _BANK_BYTES = 256 << 10
 _CACHED_BANKS = 256
+_MODEL = """n_frames BIGINT, mean ARRAY<DOUBLE>, axes ARRAY<ARRAY<DOUBLE>>, eigenvalues ARRAY<DOUBLE>, energy DOUBLE,
+    n_components INT"""
+_VALUES = "values ARRAY<ARRAY<DOUBLE>>"
 
 
-def gather_clips(signature_frames: DataFrame) -> DataFrame:
-    """Gather each signature's usable frames in one row. Fails on anything too long to be a clip."""
-    too_long = "concat('Signature ', signature_id, ' has frames more than an hour from its start')"
-    checked = f"if(abs(frame_idx) < {_LONGEST_CLIP_FRAMES}, frame_idx, raise_error({too_long})) AS frame_idx"
-    clips = usable_frames(signature_frames).groupBy(*SIGNATURE)
-    gathered = clips.agg(*named(frames=f"sort_array(collect_set(struct({checked}, features)))"))
+def gather_sections(signature_frames: DataFrame) -> DataFrame:
+    """Gather the usable frames of each section in a row: their sorted ``frame_idx``, and ``features`` end to end."""
+    sections = usable_frames(signature_frames).groupBy(*SIGNATURE, F.expr(floor_div("frame_idx", _SECTION_FRAMES)))
+    gathered = sections.agg(*named(frames="sort_array(collect_set(struct(frame_idx, features)))"))
     return gathered.selectExpr(*SIGNATURE, "frames.frame_idx", "flatten(frames.features) AS features")
 
 
-def fit_templates(clips: DataFrame, keys: Sequence[str], components: int = 1) -> DataFrame:
-    """Fit a template to each row's ``features``, which lie end to end in the order of its sorted ``frame_idx``."""
+def _summary(frames: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Return the number of frames, their mean, and the sum of their outer products around it."""
+    mean = frames.mean(axis=0)
+    return len(frames), mean, (frames - mean).T @ (frames - mean)
+
+
+def _model(n_frames: int, mean: np.ndarray, scatter: np.ndarray, components: int) -> Piece:
+    eigenvalues, axes = principal_axes(scatter / n_frames, components)
+    return {
+        "n_frames": n_frames,
+        "mean": mean,
+        "axes": axes.tolist(),
+        "eigenvalues": eigenvalues,
+        "energy": float(eigenvalues[0]),
+        "n_components": int(np.count_nonzero(eigenvalues[:components] > NEGLIGIBLE_VARIANCE)),
+    }
 
-    def fit(frame_idx: np.ndarray, features: np.ndarray) -> Iterator[Piece]:
-        frames = features.reshape(len(frame_idx), -1)
-        centred = frames - frames.mean(axis=0)
-        eigenvalues, axes = principal_axes(centred.T @ centred / len(frames), components)
-        yield {
-            "axes": axes.tolist(),
-            "values": (axes @ centred.T).tolist(),
-            "eigenvalues": eigenvalues,
-            "n_components": int(np.count_nonzero(eigenvalues[:components] > NEGLIGIBLE_VARIANCE)),
-        }
 
-    schema = "axes ARRAY<ARRAY<DOUBLE>>, values ARRAY<ARRAY<DOUBLE>>, eigenvalues ARRAY<DOUBLE>, n_components INT"
-    return map_rows(clips, fit, schema, keep=[*keys, "frame_idx"], inputs=["frame_idx", "features"])
+def fit_models(sections: DataFrame, components: int = 1) -> DataFrame:
+    """Fit each signature's model from a summary of each of its sections. ``span`` is the extent of its frames."""
+    schema = StructType.fromDDL(f"signature_id STRING, span BIGINT, {_MODEL}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def summarise(frame_idx: np.ndarray, features: np.ndarray) -> Iterator[Piece]:
+        n, mean, scatter = _summary(features.reshape(len(frame_idx), -1))
+        yield {"ends": frame_idx[[0, -1]], "n": n, "mean": mean, "scatter": scatter.tolist()}
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, mean, scatter, ends = 0, 0.0, 0.0, []
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            shift, share = np.subtract(part["mean"], mean), part["n"] / (n + part["n"])
+            scatter = scatter + np.outer(shift, shift) * n * share + part["scatter"]
+            n, mean, ends = n + part["n"], mean + shift * share, [min(ends + part["ends"]), max(ends + part["ends"])]
+        row = {"signature_id": part["signature_id"], "span": ends[1] - ends[0] + 1}
+        yield pa.RecordBatch.from_pylist([row | _model(n, mean, scatter, components)], arrow_schema)
+
+    parts = "ends ARRAY<BIGINT>, n BIGINT, mean ARRAY<DOUBLE>, scatter ARRAY<ARRAY<DOUBLE>>"
+    summaries = map_rows(sections, summarise, parts, keep=SIGNATURE, inputs=["frame_idx", "features"])
+    return summaries.groupBy(*SIGNATURE).applyInArrow(merge, schema)
+
+
+def modelled_sections(signature_frames: DataFrame, components: int = 1) -> DataFrame:
+    """Return the rows of ``gather_sections``, each with its signature's model."""
+    sections = gather_sections(signature_frames)
+    return sections.join(fit_models(sections, components).hint("merge"), list(SIGNATURE))
 
 
 def frame_templates(signature_frames: DataFrame, components: int = 1) -> DataFrame:
-    """Fit a template to each signature in a table of frames."""
-    return fit_templates(gather_clips(signature_frames), SIGNATURE, components)
+    """Fit the templates of each signature in a table of frames."""
+
+    def project(features: np.ndarray, mean: np.ndarray, axes: pa.ListArray) -> Iterator[Piece]:
+        yield {"values": (axes.to_pylist() @ (features.reshape(-1, len(mean)) - mean).T).tolist()}
+
+    sections = modelled_sections(signature_frames, components)
+    kept = sections.drop("features").columns
+    return map_rows(sections, project, _VALUES, keep=kept, inputs=["features", "mean", "axes"])
+
+
+def fit_templates(clips: DataFrame, keys: Sequence[str], components: int = 1) -> DataFrame:
+    """Fit one template to each row's ``features``, which lie end to end in the order of its sorted ``frame_idx``."""
+
+    def fit(frame_idx: np.ndarray, features: np.ndarray) -> Iterator[Piece]:
+        frames = features.reshape(len(frame_idx), -1)
+        model = _model(*_summary(frames), components)
+        yield model | {"values": (model["axes"] @ (frames - model["mean"]).T).tolist()}
+
+    return map_rows(clips, fit, f"{_MODEL}, {_VALUES}", keep=[*keys, "frame_idx"], inputs=["frame_idx", "features"])
 
 
 def audio_templates(decoded: DataFrame, keys: Sequence[str], analysis: Analysis = DEFAULT_ANALYSIS) -> DataFrame:
-    """Fit a template to each row of decoded audio, cut to its ``clip_start`` and ``clip_length``."""
+    """Fit one template to each row of decoded audio, cut to its ``clip_start`` and ``clip_length``."""
     clips = clip_samples(decoded).where("n_samples > 0")
     return fit_templates(mfcc_blocks(clips, keys, analysis), keys)
 
 
 def varying_axes(templates: DataFrame) -> DataFrame:
-    """Drop the axes that have no variance, and the templates that are left with none."""
-    trimmed = {name: F.expr(f"slice({name}, 1, n_components)") for name in ("axes", "values")}
+    """Drop the axes that have no variance, and the templates or models that are left with none."""
+    per_axis = [name for name in ("axes", "values") if name in templates.columns]
+    trimmed = {name: F.expr(f"slice({name}, 1, n_components)") for name in per_axis}
     return templates.where("n_components > 0").withColumns(trimmed)
 
 
@@ -90,48 +144,62 @@ def at_speeds(templates: DataFrame, keys: Sequence[str], speeds: Sequence[int])
                 sources = frame_idx.searchsorted(steps * speed // 100)
                 yield {"speed": speed, "frame_idx": steps, "values": np.array(values.to_pylist())[:, sources].tolist()}
 
-    schema = "speed INT, frame_idx ARRAY<BIGINT>, values ARRAY<ARRAY<DOUBLE>>"
-    return map_rows(templates, replay, schema, keep=[*keys, "axes"], inputs=["frame_idx", "values"])
+    schema = f"speed INT, frame_idx ARRAY<BIGINT>, {_VALUES}"
+    replayed = map_rows(templates, replay, schema, keep=[*keys, "axes", "energy"], inputs=["frame_idx", "values"])
+    return with_group_aggregates(pin(replayed), [*keys, "speed"], "frame_idx", n_frames="sum(size(frame_idx))")
 
 
 class Library:
-    """Signatures, packed into banks of bounded size.
+    """Templates, or other rows about signatures, packed into banks of bounded size.
 
     A block of frames is joined to whole banks, not to single signatures, so it is handed to Python once
-    for dozens of them. The banks are broadcast if their measured size allows, and shuffled otherwise.
+    for dozens of them. ``reach`` is how far blocks must overlap for every alignment of a template to lie wholly in
+    one of them, and ``has_sections`` says whether any signature has several templates.
     """
 
     def __init__(self, signatures: DataFrame, keys: Sequence[str] = SIGNATURE, fields: Sequence[str] = TEMPLATE_FIELDS):
         self.keys, self.fields = list(keys), list(fields)
+        frame_idx = "frame_idx" if "frame_idx" in fields else "array(0)"
         self.rows, measures = pin_and_measure(
             signatures,
             n_bytes=size_in_bytes(self.keys + self.fields),
-            reach="coalesce(max(array_max(frame_idx) - array_min(frame_idx)), 0)",
+            reach=f"coalesce(max(array_max({frame_idx}) - {frame_idx}[0]), 0)",
+            has_sections=f"any(size({frame_idx}) < n_frames)",
         )
-        # How far blocks must overlap for every alignment to lie wholly in one of them.
-        self.reach = measures["reach"]
-        self._n_banks = measures["n_bytes"] // _BANK_BYTES + 1
-        banks = self.rows.groupBy(*named(bank=self._bank_of(", ".join(self.keys)))).agg(
-            F.collect_list(F.struct(*self.keys, *self.fields)).alias("signatures")
-        )
-        self._banks = Lookup(banks, measures["n_bytes"])
+        self.reach, self.has_sections = measures["reach"], measures["has_sections"]
         self.lookup = Lookup(self.rows.select(*self.keys, *self.fields), measures["n_bytes"])
+        self._n_banks = measures["n_bytes"] // _BANK_BYTES + 1
+        bank = self._bank_of(", ".join(self.keys), f"{frame_idx}[0]")
+        self._banks = self.lookup.rows.groupBy(*named(bank=bank)).agg(*named(signatures="collect_list(struct(*))"))
 
-    def _bank_of(self, key: str) -> str:
-        return f"int(pmod(xxhash64({key}), {self._n_banks}))"
+    def _bank_of(self, key: str, first_frame: str = "0") -> str:
+        return f"int(pmod(xxhash64({key}, bigint({first_frame})), {self._n_banks}))"
 
     @property
     def key_schema(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self.rows.dtypes if name in self.keys)
+        return ", ".join(f"{name} {kind}" for name, kind in self.lookup.rows.dtypes if name in self.keys)
 
-    def attach(self, blocks: DataFrame, only: str | None = None) -> DataFrame:
-        """Repeat each block per ``bank``, adding the bank's ``signatures``.
+    def sweep(self, blocks: DataFrame, search: Callable[[DataFrame], DataFrame], only: str | None = None) -> DataFrame:
+        """Apply ``search`` to the blocks, each repeated per ``bank`` and with that bank's ``signatures``.
 
-        ``only`` names an array column of keys; a block then meets just the banks that hold those.
+        The blocks are computed once and never shuffled. A library beyond the broadcast limit passes over them in
+        groups of banks, one after the other. ``only`` names an array column with keys of templates that start at
+        frame 0; a block then meets just the banks that hold those. A block with an ``error`` meets a single bank.
         """
         every = f"sequence(0, {self._n_banks - 1})"
         needed = f"array_distinct(transform({only}, key -> {self._bank_of('key')}))" if only else every
-        return self._banks.join(blocks.withColumn("bank", F.expr(f"explode({needed})")), ["bank"], "left")
+        needed = f"nvl2(error, array(0), {needed})" if "error" in blocks.columns else needed
+        n_groups = min(self.lookup.n_bytes // max(broadcast_limit(blocks), 1) + 1, self._n_banks)
+
+        def visit(rows: DataFrame, group: int) -> DataFrame:
+            in_group = f"bank % {n_groups} = {group}"
+            visits = rows.withColumn("bank", F.expr(f"explode({needed})")).where(in_group)
+            return search(visits.join(F.broadcast(self._banks.where(in_group)), "bank", "left"))
+
+        if n_groups == 1:
+            return visit(blocks, 0)
+        stored = pin(blocks)
+        return reduce(DataFrame.union, (pin(visit(stored, group)) for group in range(n_groups)))
 
     def unpacker(self, build: Callable[..., Any]) -> Callable[[int, pa.StructArray | None], list[tuple[Piece, Any]]]:
         """Return a function for tasks that lists a bank's keys, each with ``build`` applied to its fields."""

@@ -16,22 +16,21 @@ _MARGIN_SPANS = 4
 
 
 def _decide(span: int, start: int, width: int, lags: np.ndarray, scores: np.ndarray) -> Iterator[Piece]:
-    """Run the greedy choice on one zone and its margins, and yield the zone's own survivors."""
+    """Run the greedy choice on the rising lags of a zone and its margins, and yield the zone's own survivors."""
     margin = _MARGIN_SPANS * span
-    beaten = np.zeros(width + 2 * margin, dtype=bool)
+    firsts, ends = lags.searchsorted(lags - span, side="right"), lags.searchsorted(lags + span)
+    beaten = np.zeros(len(lags), dtype=bool)
     # Near the outer edges a rival may be out of sight, and that doubt passes on to weaker neighbours.
-    in_doubt = np.zeros_like(beaten)
-    in_doubt[:span] = in_doubt[-span:] = True
+    in_doubt = (lags < start - margin + span) | (lags >= start + width + margin - span)
     survivors, settled = [], []
-    for candidate in np.lexsort((lags, -scores)):
-        position = lags[candidate] - start + margin
-        if beaten[position]:
+    for candidate in np.argsort(-scores, kind="stable"):
+        if beaten[candidate]:
             continue
-        if margin <= position < margin + width:
+        if start <= lags[candidate] < start + width:
             survivors.append(candidate)
-            settled.append(not in_doubt[position])
-        marks = in_doubt if in_doubt[position] else beaten
-        marks[max(position - span + 1, 0) : position + span] = True
+            settled.append(not in_doubt[candidate])
+        marks = in_doubt if in_doubt[candidate] else beaten
+        marks[firsts[candidate] : ends[candidate]] = True
     yield {"lag": lags[survivors], "score": scores[survivors], "settled": np.array(settled, dtype=bool)}
 
 
@@ -49,7 +48,7 @@ def suppress_neighbours(candidates: DataFrame, keys: Sequence[str], zone_spans:
         zones = (
             candidates.withColumn("start", starts)
             .groupBy(*keys, "span", "start")
-            .agg(*named(rivals="collect_list(struct(lag, score))"))
+            .agg(*named(rivals="sort_array(collect_list(struct(lag, score)))"))
             .selectExpr("*", f"{width} AS width", "rivals.lag", "rivals.score")
         )
         decided = map_rows(

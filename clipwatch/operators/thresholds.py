@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
 from clipwatch.operators.joins import Lookup, size_in_bytes
 from clipwatch.operators.ordering import first_row, running_totals
-from clipwatch.operators.rows import Piece, map_rows
 from clipwatch.session import pin, pin_and_measure
 
 _CLIP_DEVIATIONS = 3
 _CLIP_TOLERANCE = 1e-6
-_SCORES_IN_ONE_TASK = 500_000
 
 
 def with_verdicts(hits: DataFrame, reviews: DataFrame, how: str = "inner") -> DataFrame:
@@ -66,27 +62,17 @@ def best_thresholds(judged: DataFrame) -> DataFrame:
     return chosen.select("mission", "n_reviewed", "threshold", "f1", "tp", "fp", "fn")
 
 
-def _finish_clipping(scores: np.ndarray, n_rounds: int) -> Iterator[Piece]:
-    while scores.max() > (cut := scores.mean() + _CLIP_DEVIATIONS * scores.std() + _CLIP_TOLERANCE):
-        scores = scores[scores <= cut]
-        n_rounds += 1
-    yield {"n_rounds": n_rounds, "n_background": len(scores), "mean": scores.mean(), "deviation": scores.std()}
-
-
-def clip_to_background(hits: DataFrame, scores_in_one_task: int = _SCORES_IN_ONE_TASK) -> DataFrame:
+def clip_to_background(hits: DataFrame) -> DataFrame:
     """Drop each mission's scores above three deviations from their mean, again and again until none is left to drop.
 
-    While a mission has more than ``scores_in_one_task`` scores, each iteration is a distributed
-    aggregation. Once it is known to have fewer, one task finishes it, which saves a job per iteration.
+    Each iteration is one distributed aggregation over the missions that are not finished yet.
     """
     scores = pin(hits.select("mission", "score"))
-    remaining = scores.withColumn("n_hits", F.lit(None).cast("bigint"))
-    finished = []
+    remaining, finished = scores.withColumn("n_hits", F.lit(None).cast("bigint")), []
     for n_rounds in count():
         summary = remaining.groupBy("mission").agg(
             *named(
                 n_hits="coalesce(max(n_hits), count(*))",
-                n_rounds=str(n_rounds),
                 n_background="count(*)",
                 mean="avg(score)",
                 deviation="stddev_pop(score)",
@@ -94,27 +80,12 @@ def clip_to_background(hits: DataFrame, scores_in_one_task: int = _SCORES_IN_ONE
             )
         )
         summary = summary.withColumn("cut", F.expr(f"mean + {_CLIP_DEVIATIONS} * deviation + {_CLIP_TOLERANCE}"))
-        small = f"highest > cut AND n_background <= {scores_in_one_task}"
-        large = f"highest > cut AND n_background > {scores_in_one_task}"
         summary, measures = pin_and_measure(
-            summary, n_bytes=size_in_bytes(summary.columns), n_small=f"count_if({small})", n_large=f"count_if({large})"
+            summary, n_bytes=size_in_bytes(summary.columns), goes_on="any(highest > cut)"
         )
-        finished.append(summary.where("highest <= cut").drop("highest", "cut"))
-        if measures["n_small"]:
-            gathered = _below_cut(scores, summary.where(small), measures["n_bytes"]).groupBy("mission", "n_hits")
-            finished.append(
-                map_rows(
-                    gathered.agg(*named(scores="sort_array(collect_list(score))", n_rounds=str(n_rounds + 1))),
-                    _finish_clipping,
-                    "n_rounds INT, n_background BIGINT, mean DOUBLE, deviation DOUBLE",
-                    keep=["mission", "n_hits"],
-                    inputs=["scores", "n_rounds"],
-                )
-            )
-        if not measures["n_large"]:
-            return reduce(DataFrame.unionByName, finished)
-        remaining = _below_cut(scores, summary.where(large), measures["n_bytes"])
-
-
-def _below_cut(scores: DataFrame, summary: DataFrame, n_bytes: int) -> DataFrame:
-    return Lookup(summary.select("mission", "n_hits", "cut"), n_bytes).join(scores, ["mission"]).where("score <= cut")
+        described = ["mission", "n_hits", f"{n_rounds} AS n_rounds", "n_background", "mean", "deviation"]
+        finished.append(summary.where("highest <= cut").selectExpr(*described))
+        if not measures["goes_on"]:
+            return reduce(DataFrame.union, finished)
+        cuts = Lookup(summary.where("highest > cut").select("mission", "n_hits", "cut"), measures["n_bytes"])
+        remaining = cuts.join(scores, ["mission"]).where("score <= cut")

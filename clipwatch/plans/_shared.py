@@ -3,18 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipwatch.operators.catalog import MISSION_RECORDING
 from clipwatch.operators.frames import label_frames
 from clipwatch.operators.hits import alerts_of, hit_history, with_alert_text
 from clipwatch.operators.missions import Missions
-from clipwatch.sources.inputs import Data, read_input
+from clipwatch.sources.inputs import Data, is_folder_input, read_input
+
+_URI = "^[a-zA-Z][a-zA-Z0-9+.-]*:/"
 
 
 def read_missions(spark: SparkSession, data: Data) -> Missions:
     return Missions.from_documents(read_input(spark, data, "mission_docs"))
 
 
+def read_clips(spark: SparkSession, data: Data, missions: Missions) -> DataFrame:
+    """Read ``signature_files``. If that is a folder, a mission may also name a clip, there or elsewhere, by its URI."""
+    files = read_input(spark, data, "signature_files")
+    if not is_folder_input(data, "signature_files"):
+        return files
+    uris = missions.rows.selectExpr("signature_path AS file_path").where(F.col("file_path").rlike(_URI)).distinct()
+    located = uris.withColumn("location", F.regexp_replace("file_path", "^file:/+", "file:/"))
+    return files.unionByName(located.join(files.drop("file_path"), "location", "left"))
+
+
 def read_history(spark: SparkSession, data: Data, *mission_columns: str) -> DataFrame:
     """Return the stored hits of all missions, with some columns of their mission."""
     missions = read_missions(spark, data)

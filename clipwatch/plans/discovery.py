@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clipwatch.operators.frames import frame_blocks
 from clipwatch.operators.neighbours import nearest_frames
 from clipwatch.operators.repeats import cut_signatures, repeated_stretches, unknown_clips
-from clipwatch.operators.signatures import gather_clips
+from clipwatch.operators.signatures import modelled_sections
 from clipwatch.plans._shared import read_labelled_frames
 from clipwatch.session import output_folder, pin
 from clipwatch.sources.inputs import Data, read_input
@@ -17,7 +17,7 @@ from clipwatch.sources.tables import write_table
 def approx_nearest_frames(spark: SparkSession, data: Data, count: int = 5) -> DataFrame:
     """Find the frames in the archive that are most like each frame of a signature, as leads for where it aired."""
     blocks = frame_blocks(read_input(spark, data, "feature_frames"))
-    nearest = nearest_frames(blocks, gather_clips(read_input(spark, data, "signature_frames")), count)
+    nearest = nearest_frames(blocks, modelled_sections(read_input(spark, data, "signature_frames")), count)
     return nearest.select("signature_id", "signature_idx", "rank", "series_id", "frame_idx", "distance")
 
 

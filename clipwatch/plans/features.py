@@ -23,7 +23,7 @@ from clipwatch.operators.frames import (
 )
 from clipwatch.operators.matching import project_frames
 from clipwatch.operators.pca import covariance_matrix, fit_pca, fit_table_pca, project_vectors, score_ranges
-from clipwatch.operators.signatures import Library, frame_templates, varying_axes
+from clipwatch.operators.signatures import Library, fit_models, gather_sections, varying_axes
 from clipwatch.plans._shared import read_labelled_frames
 from clipwatch.session import output_folder, pin
 from clipwatch.sources.inputs import Data, read_input
@@ -57,13 +57,13 @@ def feature_covariance(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _signature_models(spark: SparkSession, data: Data) -> DataFrame:
-    return frame_templates(read_input(spark, data, "signature_frames"), _LEADING_AXES)
+    return fit_models(gather_sections(read_input(spark, data, "signature_frames")), _LEADING_AXES)
 
 
 def fit_signature_axes(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Fit each signature's two leading principal axes and list their loadings. Stores ``signature_models``."""
-    templates = _signature_models(spark, data)
-    models = templates.selectExpr("signature_id", "slice(axes, 1, n_components) AS axes", "eigenvalues")
+    fitted = _signature_models(spark, data)
+    models = fitted.selectExpr("signature_id", "slice(axes, 1, n_components) AS axes", "eigenvalues")
     return (
         write_table(models, f"{output_folder(spark, out)}/signature_models")
         .selectExpr("*", "posexplode(axes) AS (nth, axis)")

@@ -57,7 +57,7 @@ def match_feature_frames(spark: SparkSession, data: Data, out: str | None = None
 def explain_best_hits(spark: SparkSession, data: Data) -> DataFrame:
     """Break each pair's best score into its frame-by-frame products, to show which part of the clip earned it."""
     library = Library(varying_axes(_templates(spark, data)))
-    return matching.best_lag_products(_blocks(spark, data, library), library)
+    return matching.best_lag_products(pin(_blocks(spark, data, library)), library)
 
 
 def normalized_match(spark: SparkSession, data: Data) -> DataFrame:
@@ -84,8 +84,7 @@ def tempo_tolerant_match(spark: SparkSession, data: Data) -> DataFrame:
 
 def separate_peaks(spark: SparkSession, data: Data) -> DataFrame:
     """Find and rank every separate play, even two in a minute: strong lags at least a clip's length apart."""
-    templates = _templates(spark, data).withColumn("span", F.expr("array_max(frame_idx) - array_min(frame_idx) + 1"))
-    library = Library(templates, [*SIGNATURE, "span"])
+    library = Library(_templates(spark, data), [*SIGNATURE, "span"])
     plays = suppress_neighbours(matching.strong_lags(_blocks(spark, data, library), library), _PAIR)
     ranked = number_rows(plays, _PAIR, [F.desc("score"), "lag"], "n_better")
     return ranked.select(*_PAIR, "lag", "score", *named(rank="int(n_better + 1)"))

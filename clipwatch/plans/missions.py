@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ from clipwatch.operators.catalog import (
     with_name,
 )
 from clipwatch.operators.chunks import with_recorder_settings
-from clipwatch.operators.joins import Lookup
+from clipwatch.operators.joins import Lookup, salted_join
 from clipwatch.operators.missions import Missions, parse_missions
-from clipwatch.plans._shared import read_missions
+from clipwatch.plans._shared import read_alerts, read_clips, read_missions
 from clipwatch.session import output_folder, pin
 from clipwatch.sources.inputs import Data, list_input, read_input
 from clipwatch.sources.tables import write_with_quarantine
@@ -44,7 +46,7 @@ def load_signatures(spark: SparkSession, data: Data) -> DataFrame:
     Reads ``mission_docs`` and ``signature_files``.
     """
     missions = read_missions(spark, data)
-    clips = clip_samples(missions.decode_signatures(read_input(spark, data, "signature_files")))
+    clips = clip_samples(missions.decode_signatures(read_clips(spark, data, missions)))
     status = "CASE WHEN error IS NOT NULL THEN 'unreadable' WHEN n_samples IS NULL THEN 'empty' ELSE 'ok' END AS status"
     found = sound_levels(clips, ["mission"]).selectExpr("mission", status, "sample_rate", "n_samples", "rms")
     wanted = missions.rows.select("mission", "signature_path")
@@ -57,7 +59,7 @@ def rate_mismatches(spark: SparkSession, data: Data) -> DataFrame:
     Reads ``mission_docs``, ``signature_files``, ``audio_listing`` and ``recorders``.
     """
     missions = read_missions(spark, data)
-    clips = missions.decode_signatures(read_input(spark, data, "signature_files"))
+    clips = missions.decode_signatures(read_clips(spark, data, missions))
     recordings = catalog(read_input(spark, data, "audio_listing")).where("recorded_at IS NOT NULL")
     watched = missions.watching(recordings).groupBy("mission", "station").agg(*named(n_recordings="count(*)"))
     stations = with_recorder_settings(watched, Lookup.of(read_input(spark, data, "recorders")))
@@ -71,8 +73,9 @@ def route_missions(spark: SparkSession, data: Data) -> DataFrame:
 
     Reads ``audio_listing`` and ``mission_docs``.
     """
-    paths = list_input(spark, data, "audio_listing").where(is_recording("file_path")).select("file_path").distinct()
-    return route(paths, read_missions(spark, data), "signature_path")
+    missions = read_missions(spark, data)
+    listed = list_input(spark, data, "audio_listing", missions.input_prefixes)
+    return route(listed.where(is_recording("file_path")).select("file_path").distinct(), missions, "signature_path")
 
 
 def processed_recordings(spark: SparkSession, data: Data) -> DataFrame:
@@ -80,12 +83,13 @@ def processed_recordings(spark: SparkSession, data: Data) -> DataFrame:
 
     Reads ``result_files`` and ``mission_docs``.
     """
-    return processed(list_input(spark, data, "result_files"), read_missions(spark, data))
+    missions = read_missions(spark, data)
+    return processed(list_input(spark, data, "result_files", missions.result_prefixes), missions)
 
 
 def _routed_and_done(spark: SparkSession, data: Data, missions: Missions) -> tuple[DataFrame, DataFrame]:
-    routed = missions.watching(catalog(read_input(spark, data, "audio_listing")))
-    done = processed(list_input(spark, data, "result_files"), missions)
+    routed = missions.watching(catalog(read_input(spark, data, "audio_listing", missions.input_prefixes)))
+    done = processed(list_input(spark, data, "result_files", missions.result_prefixes), missions)
     return routed, pin(done.select(*MISSION_RECORDING))
 
 
@@ -125,8 +129,8 @@ def stale_results(spark: SparkSession, data: Data) -> DataFrame:
     Reads ``result_files``, ``mission_docs``, ``signature_files`` and ``audio_listing``.
     """
     missions = read_missions(spark, data)
-    done = processed(list_input(spark, data, "result_files"), missions).drop("n_files")
-    outdated = stale(done, missions, list_input(spark, data, "signature_files"))
+    done = processed(list_input(spark, data, "result_files", missions.result_prefixes), missions).drop("n_files")
+    outdated = stale(done, missions, read_clips(spark, data, missions))
     recordings = missions.watching(named_recordings(list_input(spark, data, "audio_listing")))
     audio = recordings.groupBy(*MISSION_RECORDING).agg(*named(audio_path="min(file_path)"))
     return outdated.join(audio, MISSION_RECORDING, "left")
@@ -148,3 +152,38 @@ def orphan_results(spark: SparkSession, data: Data) -> DataFrame:
     )
     audited = flag_recordings(with_name(files).join(owned, "file_path", "left"), listed, "listed")
     return audited.select("file_path", reason.alias("reason"), "modified_at").where("reason IS NOT NULL")
+
+
+def plan_audio_retention(spark: SparkSession, data: Data) -> DataFrame:
+    """Find the recordings that are no longer needed for scoring, for a backfill or as proof of a play.
+
+    Reads ``audio_listing``, ``mission_docs``, ``result_files`` and ``signature_files``. Counts, for each audio file,
+    the missions that watch it, those that have yet to score it or would score it again, and its alerts. A file is
+    ``releasable`` if its name is valid and nothing holds it. Nothing is deleted.
+    """
+    missions = read_missions(spark, data)
+    files = pin(catalog(read_input(spark, data, "audio_listing")))
+    done = pin(processed(list_input(spark, data, "result_files", missions.result_prefixes), missions))
+    outdated = stale(done, missions, read_clips(spark, data, missions))
+    routed = missions.watching(files.select("file_path", *RECORDING))
+    facts = [
+        routed.selectExpr(*MISSION_RECORDING, "file_path"),
+        done.selectExpr(*MISSION_RECORDING, "true AS is_done"),
+        outdated.selectExpr(*MISSION_RECORDING, "true AS is_stale"),
+        read_alerts(spark, data).selectExpr(*MISSION_RECORDING, "true AS is_alert"),
+    ]
+    recordings = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts).groupBy(*MISSION_RECORDING)
+    # Of several copies of a recording, a backfill reads the first.
+    needs = recordings.agg(
+        *named(is_done="any(is_done)", wanted="if(any(is_stale), min(file_path), NULL)", n_alerts="count(is_alert)")
+    )
+    pairs = salted_join(routed, MISSION_RECORDING, lambda keys: keys.join(needs, MISSION_RECORDING), "left")
+    counts = {
+        "n_missions": "count(*)",
+        "n_pending": "count_if(recorded_at IS NOT NULL AND is_done IS NULL)",
+        "n_stale": "count_if(wanted = file_path)",
+        "n_alerts": "sum(n_alerts)",
+    }
+    held = files.join(pairs.groupBy("file_path").agg(*named(**counts)), "file_path", "left").fillna(0, list(counts))
+    releasable = "recorded_at IS NOT NULL AND n_pending + n_stale + n_alerts = 0 AS releasable"
+    return held.selectExpr("file_path", "size_bytes", "recorded_at", *counts, releasable)

@@ -1,87 +1,140 @@
 """Jobs that run missions over stored recordings.
 
-All read ``audio_files``, ``signature_files``, ``mission_docs`` and ``result_files``. Run them again with
-the same ``out`` to score only what is new.
+All read ``audio_files``, ``signature_files``, ``mission_docs`` and ``result_files``. Of folders, they list only what
+lies under the missions' prefixes. Run them again with the same ``out`` to score only what is new.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from time import sleep, time_ns
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
-from clipwatch.operators.audio import FILE, cut_excerpts
+from clipwatch.functions.times import month_of
+from clipwatch.kernels.signal import Analysis
+from clipwatch.operators.audio import DEFAULT_ANALYSIS, FILE, cut_excerpts
 from clipwatch.operators.catalog import MISSION_RECORDING, processed, stale
-from clipwatch.operators.joins import fetch
+from clipwatch.operators.joins import Lookup
 from clipwatch.operators.missions import Missions, parse_missions
 from clipwatch.operators.passes import ALERT_IDENTITY, PAIR, MissionStores, Outcome, Scorer
-from clipwatch.plans._shared import read_missions
+from clipwatch.operators.rows import without_failures
+from clipwatch.plans._shared import read_clips, read_missions
 from clipwatch.session import output_folder, pin, reading_audio
 from clipwatch.sources.folders import write_files
-from clipwatch.sources.inputs import Data, list_input, read_input
-from clipwatch.sources.tables import Table
+from clipwatch.sources.inputs import Data, list_audio, list_input, map_listed_audio, read_input
+from clipwatch.sources.tables import Snapshots, Table
+
+PAUSE_S = 30
 
 _HIT = [*PAIR, "rank", "recorded_at", "lag", "minute", "second", "score", "hit_time"]
+_RESCORED = "mission STRING, file_path STRING, signature_at TIMESTAMP_NTZ"
 
 
-def _prepare(spark: SparkSession, data: Data, out: str | None, missions: Missions) -> tuple[Scorer, MissionStores]:
-    return Scorer(missions, read_input(spark, data, "signature_files")), MissionStores(spark, output_folder(spark, out))
+def _validated_missions(spark: SparkSession, data: Data, out: str, document: str | None) -> Missions:
+    documents = read_input(spark, data, "mission_docs")
+    parsed = pin(parse_missions(documents.where(F.col("file_path") == document) if document else documents))
+    if document and parsed.isEmpty():
+        raise ValueError(f"There is no mission document '{document}'")
+    rejected = Snapshots(spark, f"{out}/rejected_missions", "file_path STRING, status STRING, reason STRING", FILE)
+    rejected.write(parsed.where("status != 'accepted'"), time_ns())
+    return Missions(parsed.where("status = 'accepted'"))
 
 
-def _score_pending(spark: SparkSession, data: Data, scorer: Scorer, stores: MissionStores) -> Outcome:
-    done = stores.done(scorer.missions, list_input(spark, data, "result_files"))
+def _score_pending(
+    spark: SparkSession, data: Data, missions: Missions, stores: MissionStores, analysis: Analysis = DEFAULT_ANALYSIS
+) -> Outcome:
+    done = stores.done(missions, list_input(spark, data, "result_files", missions.result_prefixes))
     with reading_audio(spark):
-        return scorer.score(read_input(spark, data, "audio_files"), done)
+        scorer = Scorer(missions, read_clips(spark, data, missions), analysis)
+        return scorer.score(list_audio(spark, data, missions.input_prefixes), done)
 
 
 def run_missions(spark: SparkSession, data: Data, out: str | None = None, document: str | None = None) -> DataFrame:
     """Score each mission's unscored recordings, enqueue their alerts and store their hits. Returns the new hits.
 
     ``document`` limits the pass to the mission in the document with that path. Stores ``outbox``, ``hits``,
-    the CSV files in ``results``, the failed files in ``rejects`` and the unusable documents in
-    ``rejected_missions``. A failed file gets no result, so the next pass tries it again.
+    the CSV files in ``results``, the pairs that share such a file in ``result_collisions``, the failed files in
+    ``rejects`` and the unusable documents in ``rejected_missions``. A failed file gets no result, so the next pass
+    tries it again.
     """
     out = output_folder(spark, out)
-    documents = read_input(spark, data, "mission_docs")
-    parsed = pin(parse_missions(documents.where(F.col("file_path") == document) if document else documents))
-    if document and parsed.isEmpty():
-        raise ValueError(f"There is no mission document '{document}'")
-    rejected = Table(spark, f"{out}/rejected_missions", "file_path STRING, status STRING, reason STRING")
-    rejected.write(parsed.where("status != 'accepted'"), replace_all=True)
-    scorer, stores = _prepare(spark, data, out, Missions(parsed.where("status = 'accepted'")))
-    outcome = _score_pending(spark, data, scorer, stores)
+    stores = MissionStores(spark, out)
+    outcome = _score_pending(spark, data, _validated_missions(spark, data, out, document), stores)
     stores.commit(outcome)
     return outcome.hits.select(*_HIT, "body")
 
 
+def repeat_mission_passes(
+    spark: SparkSession,
+    data: Data | list[Data],
+    out: str | None = None,
+    passes: int = 1,
+    follow: bool = False,
+    document: str | None = None,
+    window_ms: int = DEFAULT_ANALYSIS.window_ms,
+    hop_ms: int = DEFAULT_ANALYSIS.hop_ms,
+    low_hz: float = DEFAULT_ANALYSIS.low_hz,
+    preemphasis: float = DEFAULT_ANALYSIS.preemphasis,
+    bin_seconds: int = DEFAULT_ANALYSIS.bin_seconds,
+    left_weight: float = DEFAULT_ANALYSIS.downmix[0],
+    right_weight: float = DEFAULT_ANALYSIS.downmix[1],
+) -> DataFrame:
+    """Repeat the pass of ``run_missions``, reloading missions and clips, so that edits count and failures are retried.
+
+    Runs a number of ``passes`` in a row, or one for each entry if ``data`` is a list, and returns what each one scored
+    or rejected. With ``follow`` it instead goes on until it is stopped, pausing for 30 seconds after each pass. One
+    hit is kept per ``bin_seconds``. Thresholds only hold for the analysis settings that they were set with.
+    """
+    out = output_folder(spark, out)
+    stores = MissionStores(spark, out)
+    analysis = Analysis(preemphasis, window_ms, hop_ms, low_hz, bin_seconds, (left_weight, right_weight))
+
+    def run_pass(number: int, inputs: Data) -> DataFrame:
+        missions = _validated_missions(spark, inputs, out, document)
+        outcome = _score_pending(spark, inputs, missions, stores, analysis)
+        stores.commit(outcome)
+        attempts = missions.attach(outcome.attempts(), "threshold").withColumn("pass_no", F.lit(number))
+        return attempts.select("pass_no", *PAIR, "status", "threshold", "n_hits", "best_lag", "best_score", "n_alerts")
+
+    while follow:
+        run_pass(0, data)
+        sleep(PAUSE_S)
+    inputs = data if isinstance(data, list) else [data] * passes
+    if not inputs:
+        raise ValueError("There must be at least one pass")
+    return reduce(DataFrame.union, (run_pass(*numbered) for numbered in enumerate(inputs, start=1)))
+
+
 def mission_pass_ledger(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Run a pass and account for every file offered to a mission: scored, skipped or why it was rejected."""
-    scorer, stores = _prepare(spark, data, out, read_missions(spark, data))
-    outcome = _score_pending(spark, data, scorer, stores)
+    stores = MissionStores(spark, output_folder(spark, out))
+    outcome = _score_pending(spark, data, read_missions(spark, data), stores)
     stores.commit(outcome)
-    return outcome.ledger.drop("reason")
+    return outcome.ledger().select(*PAIR, "status", "result_path", "n_hits")
 
 
 def resume_mission_pass(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Rehearse a recovery: break off a pass after its alerts are enqueued, then run two whole passes.
 
-    Returns what the stores then hold for each mission. It should equal the yield of one unbroken pass,
-    and ``n_added_last``, what the last pass added, should be 0.
+    Each pass starts from the inputs and the stores alone. Returns what the stores then hold for each mission. It
+    should equal the yield of one unbroken pass, and ``n_added_last``, what the last pass added, should be 0.
     """
-    scorer, stores = _prepare(spark, data, out, read_missions(spark, data))
-    broken_off = _score_pending(spark, data, scorer, stores)
-    stores.record_rejects(broken_off)
+    stores = MissionStores(spark, output_folder(spark, out))
+    broken_off = _score_pending(spark, data, read_missions(spark, data), stores)
+    stores.rejects.write(broken_off.rejects)
     stores.enqueue_alerts(broken_off)
-    stores.commit(_score_pending(spark, data, scorer, stores))
+    stores.commit(_score_pending(spark, data, read_missions(spark, data), stores))
     stock = {"results_before": stores.result_paths(), "alerts_before": stores.outbox.read()}
-    stores.commit(_score_pending(spark, data, scorer, stores))
+    missions = read_missions(spark, data)
+    stores.commit(_score_pending(spark, data, missions, stores))
     stock |= {"n_results": stores.result_paths(), "n_alerts": stores.outbox.read(), "n_rejected": stores.rejects.read()}
 
     items = [rows.select("mission", F.lit(kind).alias("kind")) for kind, rows in stock.items()]
     counts = reduce(DataFrame.union, items).groupBy("mission").pivot("kind", list(stock)).count()
-    counts = scorer.missions.rows.select("mission").join(counts, "mission", "left").fillna(0)
+    counts = missions.rows.select("mission").join(counts, "mission", "left").fillna(0)
     added = named(n_added_last="n_results + n_alerts - results_before - alerts_before")
     return counts.select("mission", "n_results", "n_alerts", "n_rejected", *added)
 
@@ -89,16 +142,22 @@ def resume_mission_pass(spark: SparkSession, data: Data, out: str | None = None)
 def rescore_stale_results(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Carry out the backfill that ``stale_results`` plans: score again what was scored with a clip since replaced.
 
-    Stores the new ``hits`` and CSV ``results`` and returns the hits. The plays are old news, so no alert
-    is enqueued; ``is_play`` says which hits are above the threshold.
+    Stores the new ``hits`` and CSV ``results`` and returns the hits. ``rescored`` notes which version of its clip each
+    pair has met, so a second run has nothing to do until a clip is replaced again. The plays are old news, so no
+    alert is enqueued; ``is_play`` says which hits are above the threshold.
     """
-    scorer, stores = _prepare(spark, data, out, read_missions(spark, data))
-    done = processed(list_input(spark, data, "result_files"), scorer.missions)
-    outdated = stale(done, scorer.missions, list_input(spark, data, "signature_files"))
+    out, missions = output_folder(spark, out), read_missions(spark, data)
+    stores, clips = MissionStores(spark, out), read_clips(spark, data, missions)
+    rescored = Table(spark, f"{out}/rescored", _RESCORED, month=month_of("signature_at"))
+    versions = Lookup.of(missions.naming(clips).selectExpr("mission", "modified_at AS signature_at"))
+    current = versions.join(rescored.read_near(versions.rows), ["mission", "signature_at"]).select(*PAIR)
+    done = processed(list_input(spark, data, "result_files", missions.result_prefixes), missions)
+    outdated = stale(done, missions, clips).select(*MISSION_RECORDING)
     with reading_audio(spark):
-        outcome = scorer.score(read_input(spark, data, "audio_files"), only=outdated.select(*MISSION_RECORDING))
-    stores.record_rejects(outcome)
+        outcome = Scorer(missions, clips).score(list_audio(spark, data, missions.input_prefixes), [current], outdated)
+    stores.rejects.write(outcome.rejects)
     stores.store_results(outcome)
+    rescored.write(versions.join(outcome.hits.where("rank = 1"), ["mission"]))
     return outcome.hits.selectExpr(*_HIT, "body IS NOT NULL AS is_play")
 
 
@@ -109,13 +168,17 @@ def extract_alert_clips(
 
     Stores the WAV files in ``excerpts``. Missions that alert at the same spot share a file.
     """
-    out = output_folder(spark, out)
-    outcome = _score_pending(spark, data, *_prepare(spark, data, out, read_missions(spark, data)))
+    out, missions = output_folder(spark, out), read_missions(spark, data)
+    outcome = _score_pending(spark, data, missions, MissionStores(spark, out))
     alerts = outcome.hits.where("body IS NOT NULL").select(*ALERT_IDENTITY)
-    wanted = alerts.groupBy(*FILE).agg(*named(lags="collect_set(lag)"))
-    with reading_audio(spark):
-        excerpts = cut_excerpts(fetch(read_input(spark, data, "audio_files"), wanted, FILE), before_s, after_s)
+    lags = alerts.groupBy(*FILE).agg(*named(lags="collect_set(lag)"))
+
+    def write_excerpts(audio: DataFrame) -> DataFrame:
+        excerpts = without_failures(cut_excerpts(audio, before_s, after_s))
         named_excerpts = excerpts.withColumn("name", F.expr("file_path || '.lag' || lag || '.wav'"))
-        written = pin(write_files(named_excerpts, f"{out}/excerpts", "name"))
-    proofs = alerts.join(written, [*FILE, "lag"])
+        return write_files(named_excerpts, f"{out}/excerpts", "name")
+
+    with reading_audio(spark):
+        wanted = list_audio(spark, data, missions.input_prefixes).join(lags, "file_path")
+        proofs = alerts.join(map_listed_audio(wanted, write_excerpts), [*FILE, "lag"])
     return proofs.selectExpr(*ALERT_IDENTITY, "start_sample", "n_samples", "pcm_sha256", "location AS excerpt_path")

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
-from clipwatch.functions.times import seconds_between
+from clipwatch.functions.times import local_time, month_of, seconds_between
+from clipwatch.operators.catalog import MISSION_RECORDING, named_results
+from clipwatch.operators.merge import append_new
 from clipwatch.operators.plays import coinciding_stations, merge_alerts, merge_relays, order_breaks, relay_groups
-from clipwatch.plans._shared import read_alerts
+from clipwatch.plans._shared import read_alerts, read_missions
 from clipwatch.session import output_folder, pin
-from clipwatch.sources.inputs import Data
+from clipwatch.sources.inputs import Data, list_input
 from clipwatch.sources.tables import Table
 
 _DAILY_REPORT = """mission STRING, station STRING, local_day DATE, n_plays BIGINT, first_play TIMESTAMP_NTZ,
     last_play TIMESTAMP_NTZ, mean_score DOUBLE, min_spacing_s BIGINT"""
+_OVERRUNS = "mission STRING, station STRING, recorded_at TIMESTAMP_NTZ, local_day DATE"
 
 
 def distinct_plays(spark: SparkSession, data: Data) -> DataFrame:
@@ -25,12 +28,24 @@ def distinct_plays(spark: SparkSession, data: Data) -> DataFrame:
 def daily_play_report(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Report how often and when each advert played per station and local day, as evidence for the advertiser.
 
-    Updates and returns ``daily_plays``. A run replaces the whole of every day on which it finds plays.
+    Updates and returns ``daily_plays``. A run replaces the whole of every day that its results cover, if need be with
+    nothing. A result covers the day on which its recording starts, and any other on which it alerts or once did.
     """
-    table = Table(spark, f"{output_folder(spark, out)}/daily_plays", _DAILY_REPORT, ["local_day"])
+    out, missions = output_folder(spark, out), read_missions(spark, data)
+    table = Table(spark, f"{out}/daily_plays", _DAILY_REPORT, ["local_day"], month=month_of("local_day"))
+    overruns = Table(spark, f"{out}/daily_overruns", _OVERRUNS, month=month_of("recorded_at"))
+    alerts = pin(read_alerts(spark, data))
+    start_day = local_time("recorded_at", "hour_offset").cast("date")
+    dated = missions.attach(alerts, "hour_offset").withColumn("local_day", F.expr("date(hit_time)"))
+    append_new(overruns, dated.where(F.col("local_day") != start_day), *overruns.columns)
+    results = missions.owning(named_results(list_input(spark, data, "result_files")), "hour_offset")
+    other_days = overruns.read().join(results, MISSION_RECORDING, "left_semi").select("local_day")
+    # Each covered day gets a row without a count, which takes the place of its old rows even if no new ones do.
+    covered = other_days.union(results.select(start_day)).distinct()
+
     previous = F.expr("lag(hit_time) OVER (PARTITION BY mission, station, local_day ORDER BY hit_time)")
     report = (
-        distinct_plays(spark, data)
+        merge_alerts(alerts)
         .withColumn("local_day", F.expr("date(hit_time)"))
         .withColumn("spacing_s", seconds_between(previous, "hit_time").cast("bigint"))
         .groupBy("mission", "station", "local_day")
@@ -44,8 +59,8 @@ def daily_play_report(spark: SparkSession, data: Data, out: str | None = None) -
             )
         )
     )
-    table.write(report)
-    return table.read()
+    table.write(report.unionByName(covered, allowMissingColumns=True))
+    return table.read().where("n_plays IS NOT NULL")
 
 
 def weekly_slot_rollup(spark: SparkSession, data: Data) -> DataFrame:

@@ -16,7 +16,7 @@ from clipwatch.operators.matching import BEST_FIRST, HITS_PER_PAIR, block_peaks,
 from clipwatch.operators.ordering import exact_median, first_row
 from clipwatch.operators.rows import without_failures
 from clipwatch.operators.signatures import DEFAULT_CLIP_LENGTH, Library, audio_templates
-from clipwatch.session import output_folder, reading_audio, spread
+from clipwatch.session import output_folder, pin, reading_audio, spread
 from clipwatch.sources.folders import store_files
 from clipwatch.sources.inputs import Data, read_input
 from clipwatch.sources.tables import write_with_quarantine
@@ -92,8 +92,9 @@ def signature_confusion(spark: SparkSession, data: Data) -> DataFrame:
     signature scores against itself.
     """
     played = read_input(spark, data, "signature_files").withColumnRenamed("file_path", "played_path")
-    blocks = without_failures(mfcc_blocks(played, ["played_path"]))
-    peaks = block_peaks(blocks, _library(_clips(spark, data)), ["played_path"])
+    with reading_audio(spark):
+        blocks = without_failures(mfcc_blocks(played, ["played_path"]))
+        peaks = pin(block_peaks(blocks, _library(_clips(spark, data)), ["played_path"]))
     confusable = "played_path != signature_path AND self_score > 0 AND score > self_score / 2"
     best = first_row(peaks, ["played_path", "signature_path"], BEST_FIRST)
     return best.select("played_path", "signature_path", "lag", "score", "self_score", *named(confusable=confusable))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import posixpath
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -74,7 +76,7 @@ def task_count(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out; it then gets a temporary folder, which is removed at exit.
     """
     context = spark.sparkContext
     named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -83,7 +85,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="clipwatch-"))
+        own_folder = tempfile.mkdtemp(prefix="clipwatch-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

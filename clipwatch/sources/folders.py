@@ -9,16 +9,18 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipwatch.session import spread, stage
 
-_LISTING = "file_path STRING, modified_at TIMESTAMP_NTZ, size_bytes BIGINT, location STRING"
+_LISTING = "file_path STRING, modified_at TIMESTAMP_NTZ, size_bytes BIGINT"
 _UNFINISHED = ".unfinished-"
 _LONGEST_NAME = 255
 _LISTING_BATCH = 10_000
@@ -94,62 +96,66 @@ class FileSystems:
         file_system.move(draft, path)
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List all files under a folder without opening them. Each subfolder is walked by an executor.
+def list_folder(spark: SparkSession, folder: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
+    """List the files under a folder whose relative ``file_path`` starts with any of the ``prefixes``, unopened.
 
-    ``file_path`` is relative to the folder, and ``location`` is what ``with_content`` needs.
+    The tree is walked level by level, with each level's folders shared among all tasks. Folders that no prefix leads
+    into are not entered. ``location`` is what ``with_content`` needs.
     """
-    root = qualify(spark, folder)
+    root, prefixes = qualify(spark, folder), tuple(prefixes)
 
-    def entries(file_system: fs.FileSystem, base: str, path: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-        found = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
-        found = [e for e in found if (e.is_file or not recursive) and not e.base_name.startswith(_UNFINISHED)]
-        for first in range(0, len(found), _LISTING_BATCH):
-            part = found[first : first + _LISTING_BATCH]
-            paths = [entry.path[len(base) :].lstrip("/") for entry in part]
-            columns = {
-                "file_path": paths,
-                "modified_at": pa.array([(entry.mtime_ns or 0) // 1000 for entry in part], pa.timestamp("us")),
-                "size_bytes": pa.array([entry.size if entry.is_file else None for entry in part], pa.int64()),
-                "location": [f"{root}/{path}" for path in paths],
-            }
-            yield pa.record_batch(columns)
-
-    def list_top(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystems().resolve(root)
-        for _ in batches:
-            yield from entries(file_system, base, base, recursive=False)
+    def is_wanted(path: str, is_file: bool) -> bool:
+        if is_file:
+            return path.startswith(prefixes) and not os.path.basename(path).startswith(_UNFINISHED)
+        return path.startswith(prefixes) or any(prefix.startswith(f"{path}/") for prefix in prefixes)
 
-    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def children(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystems().resolve(root)
-        for batch in batches:
-            yield batch.filter(batch["size_bytes"].is_valid())
-            for subfolder in batch.filter(batch["size_bytes"].is_null())["file_path"].to_pylist():
-                yield from entries(file_system, base, os.path.join(base, subfolder), recursive=True)
-
-    top = spark.range(1, numPartitions=1).mapInArrow(list_top, _LISTING)
-    return stage(spread(top, "file_path").mapInArrow(walk, _LISTING))
+        for parent in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            found = file_system.get_file_info(fs.FileSelector(os.path.join(base, parent), allow_not_found=bool(parent)))
+            for first in range(0, len(found), _LISTING_BATCH):
+                paths = {os.path.join(parent, e.base_name): e for e in found[first : first + _LISTING_BATCH]}
+                entries = {path: entry for path, entry in paths.items() if is_wanted(path, entry.is_file)}
+                columns = {
+                    "file_path": pa.array(entries.keys(), pa.string()),
+                    "modified_at": pa.array([(e.mtime_ns or 0) // 1000 for e in entries.values()], pa.timestamp("us")),
+                    "size_bytes": pa.array([e.size if e.is_file else None for e in entries.values()], pa.int64()),
+                }
+                yield pa.record_batch(columns)
+
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), []
+    while not levels or not folders.isEmpty():
+        levels.append(stage((spread(folders, "file_path") if levels else folders).mapInArrow(children, _LISTING)))
+        folders = levels[-1].where("size_bytes IS NULL")
+    files = reduce(DataFrame.union, levels).where("size_bytes IS NOT NULL")
+    return files.withColumn("location", F.concat(F.lit(f"{root}/"), "file_path"))
 
 
 def with_content(listing: DataFrame) -> DataFrame:
-    """Read the file at each row's ``location`` into ``file_bytes``. Filter and join before calling this."""
+    """Read the file at each row's ``location`` into ``file_bytes``. Filter and join before calling this.
+
+    A file that has vanished or cannot be read has null bytes, and the reason as its ``error``.
+    """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_systems = FileSystems()
         for batch in batches:
-            contents, size = [], 0
+            results, size = [], 0
             for end, location in enumerate(batch["location"].to_pylist(), start=1):
-                file_system, path = file_systems.resolve(location)
-                with file_system.open_input_file(path) as file:
-                    contents.append(file.read())
-                size += len(contents[-1])
+                try:
+                    results.append((file_systems.read(location), None))
+                    size += len(results[-1][0])
+                except (OSError, ValueError) as error:
+                    results.append((None, f"cannot be read: {error}"))
                 if size >= _READ_BATCH_BYTES or end == batch.num_rows:
-                    rows = batch[end - len(contents) : end]
-                    yield pa.record_batch([*rows.columns, pa.array(contents, pa.binary())], schema.names)
-                    contents, size = [], 0
-
-    schema = listing.schema.toNullable().add("file_bytes", "binary")
-    return spread(listing, "location").mapInArrow(read, schema).drop("location")
+                    added = map(pa.array, zip(*results), (pa.binary(), pa.string()))
+                    yield pa.record_batch([*batch[end - len(results) : end].columns, *added], schema.names)
+                    results, size = [], 0
+
+    schema = listing.schema.toNullable().add("file_bytes", "binary").add("_failure", "string")
+    loaded = spread(listing, "location").mapInArrow(read, schema)
+    error = F.coalesce(*(name for name in ("error", "_failure") if name in loaded.columns))
+    return loaded.withColumn("error", error).drop("location", "_failure")
 
 
 def write_files(files: DataFrame, folder: str, path: str = "file_path") -> DataFrame:

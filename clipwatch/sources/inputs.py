@@ -1,23 +1,26 @@
 """The inputs of the jobs, read with declared schemas as tables or as streams.
 
 ``data`` is either a folder that holds each input as ``<name>.parquet``, or a mapping from input names
-to locations. For the inputs that describe files, a location that does not end in ``.parquet`` is a
+to locations or DataFrames. For the inputs that describe files, a location that does not end in ``.parquet`` is a
 folder of the WAV, YAML or CSV files themselves.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwatch.functions.times import from_epoch
+from clipwatch.operators.joins import Lookup, broadcast_limit, size_in_bytes
+from clipwatch.session import pin
 from clipwatch.sources.folders import list_folder, qualify, with_content
 
-Data = str | Mapping[str, str]
+Data = str | Mapping[str, str | DataFrame]
 
 SCHEMAS = {
     "recorders": "station STRING, sample_rate INT, segment_s INT, slide_s INT",
@@ -58,10 +61,9 @@ def tables_in(folder: str) -> dict[str, str]:
 
 def _locate(data: Data, name: str) -> tuple[str, bool]:
     """Return where an input lies, and whether that is a folder of plain files."""
-    locations = data if isinstance(data, Mapping) else tables_in(data)
-    if name not in locations:
+    if _given(data, name) is None:
         raise ValueError(f"No location is given for the input '{name}'")
-    location = str(locations[name]).rstrip("/")
+    location = str(_given(data, name)).rstrip("/")
     return location, name in _FILE_INPUTS and not location.endswith(".parquet")
 
 
@@ -78,21 +80,44 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(cast(array() AS ARRAY<STRUCT<{schema}>>))").limit(0)
 
 
-def _open(spark: SparkSession, data: Data, name: str) -> DataFrame:
+def is_folder_input(data: Data, name: str) -> bool:
+    """Say whether an input is given as a folder of plain files."""
+    return not isinstance(_given(data, name), DataFrame) and _locate(data, name)[1]
+
+
+def _given(data: Data, name: str) -> str | DataFrame | None:
+    return (data if isinstance(data, Mapping) else tables_in(data)).get(name)
+
+
+def _open(spark: SparkSession, data: Data, name: str, prefixes: Sequence[str]) -> DataFrame:
     """Return an input's table, or the listing of its folder."""
-    if isinstance(data, Mapping) and name not in data and name in _OPTIONAL_INPUTS:
+    given = _given(data, name)
+    if isinstance(given, DataFrame):
+        return given
+    if given is None and name in _OPTIONAL_INPUTS:
         return no_rows(spark, SCHEMAS[name])
     location, is_folder = _locate(data, name)
-    return list_folder(spark, location) if is_folder else spark.read.schema(SCHEMAS[name]).parquet(location)
+    return list_folder(spark, location, prefixes) if is_folder else spark.read.schema(SCHEMAS[name]).parquet(location)
+
 
+def read_input(spark: SparkSession, data: Data, name: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
+    """Read an input. Of a folder, only the paths that start with any of the ``prefixes`` are listed."""
+    return _with_text(_open(spark, data, name, prefixes), name)
 
-def read_input(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    return _with_text(_open(spark, data, name), name)
+
+def list_input(spark: SparkSession, data: Data, name: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
+    """Like ``read_input``, but only ``file_path`` and ``modified_at`` of an input that describes files."""
+    return _open(spark, data, name, prefixes).select("file_path", "modified_at")
+
+
+def _without_content(files: DataFrame) -> DataFrame:
+    source = "location" if "location" in files.columns else "_metadata.file_path AS table_file"
+    return files.selectExpr("file_path", "modified_at", source)
 
 
-def list_input(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    """Read only ``file_path`` and ``modified_at`` of an input that describes files."""
-    return _open(spark, data, name).select("file_path", "modified_at")
+def list_audio(spark: SparkSession, data: Data, prefixes: Sequence[str] = ("",)) -> DataFrame:
+    """Like ``list_input`` for ``audio_files``, but also say where ``map_listed_audio`` will find each one's content."""
+    return _without_content(_open(spark, data, "audio_files", prefixes))
 
 
 def _open_stream(spark: SparkSession, data: Data, name: str) -> DataFrame:
@@ -116,24 +141,40 @@ def stream_input(spark: SparkSession, data: Data, name: str) -> DataFrame:
 
 
 def stream_listing(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    """Stream an input that describes files, leaving out their content. ``listed_audio`` can fetch it later."""
-    files = _open_stream(spark, data, name)
-    source = "location" if "location" in files.columns else "_metadata.file_path AS table_file"
-    return files.selectExpr("file_path", "modified_at", source)
-
-
-def listed_audio(batch: DataFrame) -> DataFrame:
-    """Return the audio that a micro-batch of a listing stands for.
+    """Stream an input that describes files in the form of ``list_audio``.
 
     Spark cannot prune the columns of a micro-batch, so if that held the audio, every look at the paths
     would read it all.
     """
-    if "location" in batch.columns:
-        # A file that was written several times may be announced as often, but has one current content.
-        return batch.select("file_path", "location").distinct()
-    # There are no more of these than a trigger admits.
-    table_files = [escape_pattern(unquote(row.table_file)) for row in batch.select("table_file").distinct().collect()]
-    return batch.sparkSession.read.schema(SCHEMAS["audio_files"]).parquet(*table_files)
+    return _without_content(_open_stream(spark, data, name))
+
+
+def map_listed_audio(wanted: DataFrame, process: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``process`` to some rows of a listing, made into audio, and pin the result. No audio is shuffled.
+
+    Of a table, only the Parquet files that hold such rows are read. A backlog that is too large to broadcast is worked
+    off in groups of those files. One row per Parquet file is collected, which is no more than Spark's own index has.
+    """
+    if "location" in wanted.columns:
+        return pin(process(wanted))
+    spark, wanted = wanted.sparkSession, pin(wanted)
+    sizes = wanted.groupBy("table_file").agg(F.expr(size_in_bytes(wanted.drop("table_file").columns)))
+    groups, totals, limit = [[]], [0], broadcast_limit(wanted)
+    for table_file, n_bytes in sorted(sizes.collect()):
+        if groups[-1] and totals[-1] + n_bytes > limit:
+            groups.append([])
+            totals.append(0)
+        groups[-1].append(table_file)
+        totals[-1] += n_bytes
+
+    def load(files: list[str], n_bytes: int) -> DataFrame:
+        if not files:
+            return wanted.drop("table_file").withColumn("file_bytes", F.lit(None).cast("binary"))
+        stored = spark.read.schema(SCHEMAS["audio_files"]).parquet(*(escape_pattern(unquote(file)) for file in files))
+        rows = Lookup(wanted.where(F.col("table_file").between(files[0], files[-1])).drop("table_file"), n_bytes)
+        return rows.join(stored.select("file_path", "file_bytes"), ["file_path"], hot_keys=False)
+
+    return reduce(DataFrame.union, (pin(process(load(*group))) for group in zip(groups, totals)))
 
 
 def stream_files(spark: SparkSession, pattern: str, file_format: str, schema: str) -> DataFrame:

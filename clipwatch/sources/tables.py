@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
-import re
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+import time
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clipwatch.operators.joins import fetch
-from clipwatch.session import pin, settings
+from clipwatch.session import settings, task_count
 from clipwatch.sources.folders import child_names, exists
 from clipwatch.sources.inputs import escape_pattern, no_rows, stream_files
 
@@ -25,8 +22,10 @@ _WRITE_OPTIONS = {
     "parquet.enable.dictionary#samples": "false",
     "parquet.enable.dictionary#pcm": "false",
 }
-_FOLDER_NAME = re.compile(r"(\d+)-(\d+)\.(?:written|merged)\.?(.*)")
-_FOLDERS_PER_MERGE = 32
+# With the first algorithm, an append would also commit the finished tasks that a crashed one left behind.
+_APPEND_OPTIONS = {**_WRITE_OPTIONS, "mapreduce.fileoutputcommitter.algorithm.version": "2"}
+# Creating a file costs much however small it is, so many small partitions are still shared among all cores.
+_SPREAD_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -54,104 +53,99 @@ def write_with_quarantine(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(sorted_out.schema).parquet(escape_pattern(path)).drop("outcome")
 
 
-class _Write(NamedTuple):
-    """A folder of a table. It stands for all the writes from number ``since`` up to its own."""
-
-    number: int
-    since: int
-    batch: str
-    folder: str
-
-
 class Table:
-    """A table that grows by one Parquet folder per write, for jobs that run again and again.
+    """A partitioned Parquet table to which jobs append again and again. Only one may do so at a time.
 
-    A folder counts once Spark has marked it complete, so a write that fails leaves no trace in the
-    table. A write can be named by its ``batch``; writing that batch again, as a restarted stream does,
-    has no effect. If the table has ``keys``, a write replaces all earlier rows with the keys it holds.
-    Only one job may write to a table at a time.
+    ``partitions`` names expressions on the rows that give numbers, dates or months. A look-up lists and scans only
+    the partitions that its rows belong in, so it costs no more after years than on the first day. If the table has
+    ``keys``, which must settle a row's partition, a read gives each key the rows that were written for it last.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), **partitions: Column):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         self.columns = StructType.fromDDL(schema).names
+        self._partitions = {name: F.coalesce(value.cast("string"), F.lit("none")) for name, value in partitions.items()}
+
+    def exists(self) -> bool:
+        return exists(self.spark, self.path)
+
+    def write(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Append rows. In a table with keys they are marked with the time and with a stream's ``batch``, if given."""
+        marks = [f"{time.time_ns()}L AS _written", f"bigint({'NULL' if batch is None else batch}) AS _batch"]
+        names = list(self._partitions)
+        placed = rows.withColumns(self._partitions).selectExpr(*self.columns, *marks * bool(self.keys), *names)
+        with settings(rows.sparkSession, _SPREAD_SMALL_PARTITIONS if names else {}):
+            placed.hint("rebalance", *names).write.options(**_APPEND_OPTIONS).parquet(self.path, "append", names)
+
+    def write_once(self, rows: DataFrame) -> None:
+        """Give the table its first content, unless a write to it has been finished before."""
+        if not exists(self.spark, f"{self.path}/_SUCCESS"):
+            self.write(rows)
+
+    def versions(self) -> DataFrame:
+        """Return all rows, replaced or not. Unlike ``read``, this never shuffles."""
+        return self._scan([""]).select(*self.columns)
 
-    def is_empty(self, before: str | None = None) -> bool:
-        """Say whether nothing has been written, so far or before a batch."""
-        return not self._live_writes(before)
+    def read(self) -> DataFrame:
+        return self._latest(self._scan([""]))
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """Return the current rows, or those that the table held before a batch was written."""
-        return self._combine(self._live_writes(before))
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Return all ``versions`` in the partitions that ``rows`` belong in."""
+        return self._scan(self._folders_of(rows)).select(*self.columns)
 
-    def read_batch(self, batch: str) -> DataFrame:
-        return self._combine(self._writes_of(batch))
+    def read_matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Read the keys that occur in ``rows``, without what an earlier attempt at the batch ``before`` wrote."""
+        stored = self._scan(self._folders_of(rows), before)
+        return self._latest(stored.join(rows.select(*self.keys), self.keys, "left_semi"))
 
-    def read_matching(self, rows: DataFrame, on: Sequence[str] = (), before: str | None = None) -> DataFrame:
-        """Like ``read``, but only rows whose keys occur in ``rows``. A table without keys is matched ``on`` columns."""
-        writes, on = self._live_writes(before), self.keys or list(on)
-        found = fetch(self._scan(writes), rows.select(*on).distinct(), on) if writes else self._scan(writes)
-        if not self.keys or len(writes) < 2:
-            return found.select(*self.columns)
-        versions = pin(found)
-        return self._latest(versions, versions)
+    def read_where(self, wanted: Callable[[str], bool], before: int | None = None) -> DataFrame:
+        """Like ``read_matching``, for all keys in the partitions whose value is ``wanted``."""
+        names = [name for name in child_names(self.spark, self.path) if "=" in name]
+        return self._latest(self._scan([name for name in names if wanted(name.partition("=")[2])], before))
 
     def stream(self) -> DataFrame:
-        """Follow the rows that are written. One from a write that was repeated may come twice."""
-        return stream_files(self.spark, f"{escape_pattern(self.path)}/*.written*", "parquet", self.schema)
-
-    def write(self, rows: DataFrame, batch: str | None = None, replace_all: bool = False) -> None:
-        """Add ``rows`` to the table, or make them its whole content."""
-        if self._writes_of(batch):
-            return
-        self._merge_folders()
-        self._store(rows, f"written.{batch}" if batch else "written", since=0 if replace_all else None)
-
-    def _merge_folders(self) -> None:
-        """Merge the newest folders when many stand for similar numbers of writes, so a read never opens many."""
-        recent = self._live_writes()[-_FOLDERS_PER_MERGE:]
-        levels = {int(math.log(write.number - write.since + 1, _FOLDERS_PER_MERGE)) for write in recent}
-        if len(recent) == _FOLDERS_PER_MERGE and len(levels) == 1:
-            self._store(self._combine(recent), "merged", since=recent[0].since)
-            self._merge_folders()
-
-    def _store(self, rows: DataFrame, label: str, since: int | None) -> None:
-        number = 1 + max((write.number for write in self._attempts()), default=-1)
-        folder = f"{self.path}/{number if since is None else since:09d}-{number:09d}.{label}"
-        rows.selectExpr(*self.columns, f"{number}L AS _write").write.options(**_WRITE_OPTIONS).parquet(folder)
-
-    def _attempts(self) -> list[_Write]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path)))
-        return [_Write(int(name[2]), int(name[1]), name[3], f"{self.path}/{name[0]}") for name in names]
-
-    def _is_complete(self, write: _Write) -> bool:
-        return exists(self.spark, f"{write.folder}/_SUCCESS")
-
-    def _writes_of(self, batch: str | None) -> list[_Write]:
-        attempts = self._attempts() if batch else []
-        return [write for write in attempts if write.batch == batch and self._is_complete(write)]
-
-    def _live_writes(self, before: str | None = None) -> list[_Write]:
-        """List the complete folders that no later one stands for, oldest first."""
-        live, limit = [], min((write.number for write in self._writes_of(before)), default=math.inf)
-        for write in sorted(self._attempts(), reverse=True):
-            if write.number < limit and self._is_complete(write):
-                live.insert(0, write)
-                limit = write.since
-        return live
-
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        schema = f"{self.schema}, _write BIGINT"
-        if not writes:
+        """Follow the rows that are written."""
+        return stream_files(self.spark, f"{escape_pattern(self.path)}/*=*", "parquet", self.schema)
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        if not self.exists():
+            return []
+        parts = (F.concat(F.lit(f"{name}="), value) for name, value in self._partitions.items())
+        return [folder for (folder,) in rows.select(F.concat_ws("/", *parts)).distinct().collect()]
+
+    def _scan(self, folders: Iterable[str], before: int | None = None) -> DataFrame:
+        schema = f"{self.schema}, _written BIGINT, _batch BIGINT"
+        paths = [path for path in (f"{self.path}/{folder}" for folder in folders) if exists(self.spark, path)]
+        if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(escape_pattern(write.folder) for write in writes))
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))}
+        with settings(self.spark, listing):
+            stored = self.spark.read.schema(schema).parquet(*map(escape_pattern, paths), recursiveFileLookup=True)
+        return stored if before is None else stored.where(f"NOT _batch <=> {before}")
+
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        if self.keys:
+            age = F.expr(f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _written DESC)")
+            stored = stored.withColumn("_age", age).where("_age = 1")
+        return stored.select(*self.columns)
+
+
+class Snapshots:
+    """A small table that is written anew each time, into a folder with a higher ``version``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        self._table(version).write_once(rows)
 
-    def _combine(self, writes: list[_Write]) -> DataFrame:
-        if not self.keys or len(writes) < 2:
-            return self._scan(writes).drop("_write")
-        # The oldest write, usually by far the largest, can replace nothing and need not be grouped.
-        return self._latest(self._scan(writes), self._scan(writes[1:]))
+    def read(self, version: int | None = None) -> DataFrame:
+        """Read a version, which is empty if it was never written, or else the latest that was finished."""
+        if version is None:
+            names = (name for name in child_names(self.spark, self.path) if name.startswith("version="))
+            numbers = sorted((int(name.partition("=")[2]) for name in names), reverse=True)
+            version = next((n for n in numbers if exists(self.spark, f"{self._table(n).path}/_SUCCESS")), -1)
+        return self._table(version).read()
 
-    def _latest(self, rows: DataFrame, replacements: DataFrame) -> DataFrame:
-        newest = replacements.groupBy(*self.keys).agg(F.max("_write").alias("_newest"))
-        return rows.join(newest, self.keys, "left").where("_write = coalesce(_newest, _write)").select(*self.columns)
+    def _table(self, version: int) -> Table:
+        return Table(self.spark, f"{self.path}/version={version}", self.schema, self.keys)

@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clipwatch.functions.alerts import alert_message, alert_time
 from clipwatch.functions.columns import floor_div, named
-from clipwatch.functions.times import HOUR_S, epoch_seconds, from_epoch
+from clipwatch.functions.times import DAY_S, HOUR_S, epoch_seconds, from_epoch
 from clipwatch.operators.cooldown import COOLDOWN_S, assign_keepers
 from clipwatch.operators.joins import Lookup
 from clipwatch.sources.tables import Table
 from clipwatch.streaming.queries import Run, first_arrivals
 
 _MESSAGE = ["message_id", "message_body"]
+_MALFORMED = "message_id BIGINT, message_body STRING"
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
@@ -30,13 +31,14 @@ class HourlyAlerts:
     def __init__(self, spark: SparkSession, run: Run):
         self._run = run
         schema = "message STRING, hour BIGINT, n_messages BIGINT, seconds ARRAY<BIGINT>"
-        self._hours = Table(spark, f"{run.out}/hourly_alerts", schema, ["message", "hour"])
-        self.quarantine = Table(spark, f"{run.out}/malformed_alerts", "message_id BIGINT, message_body STRING")
+        day = F.expr(floor_div("hour", 24))
+        self._hours = Table(spark, f"{run.out}/hourly_alerts", schema, ["message", "hour"], day=day)
+        self.quarantine = Table(spark, f"{run.out}/malformed_alerts", _MALFORMED, ["message_id"])
 
     def start(self, queue: DataFrame) -> StreamingQuery:
         return self._run.start("hourly_alerts", _parsed(first_arrivals(queue, _MESSAGE)), self._count, stateful=True)
 
-    def _count(self, messages: DataFrame, batch: str) -> None:
+    def _count(self, messages: DataFrame, batch: int) -> None:
         self.quarantine.write(messages.where("second IS NULL"), batch)
         arrived = messages.where("second IS NOT NULL").select(
             "message", "second", *named(hour=floor_div("second", HOUR_S), n_messages="1L")
@@ -59,23 +61,25 @@ class AlertCooldown:
 
     The table has a row for each message and second with alerts, saying when the alert was kept that
     covers them. A late alert can overturn later decisions, so a micro-batch decides again from the last
-    kept alert that its earliest arrival could be affected by.
+    kept alert that its earliest arrival could be affected by. It reads no earlier day.
     """
 
     def __init__(self, spark: SparkSession, run: Run, wait_s: int = COOLDOWN_S):
         self._run, self._wait_s = run, wait_s
         schema = "message STRING, second BIGINT, message_id BIGINT, n_alerts BIGINT, kept_at BIGINT"
-        self._decisions = Table(spark, f"{run.out}/cooldown", schema, ["message", "second"])
+        day = F.expr(floor_div("second", DAY_S))
+        self._decisions = Table(spark, f"{run.out}/cooldown", schema, ["message", "second"], day=day)
 
     def start(self, queue: DataFrame) -> StreamingQuery:
         alerts = first_arrivals(_parsed(queue).where("second IS NOT NULL"), ["message", "second", "message_id"])
         return self._run.start("cooldown", alerts, self._decide, stateful=True)
 
-    def _decide(self, arrived: DataFrame, batch: str) -> None:
+    def _decide(self, arrived: DataFrame, batch: int) -> None:
         alerts = arrived.withColumn("n_alerts", F.lit(1))
-        if not self._decisions.is_empty(before=batch):
+        if self._decisions.exists() and not arrived.isEmpty():
             earliest = Lookup.of(arrived.groupBy("message").agg(*named(earliest="min(second)")))
-            stored = earliest.join(self._decisions.read(before=batch), ["message"])
+            first_day = (earliest.rows.agg(F.min("earliest")).first()[0] - self._wait_s) // DAY_S
+            stored = earliest.join(self._decisions.read_where(lambda day: int(day) >= first_day, batch), ["message"])
             alerts = alerts.union(stored.where(f"kept_at > earliest - {self._wait_s}").select(*alerts.columns))
         seconds = alerts.groupBy("message", "second").agg(
             *named(message_id="min(message_id)", n_alerts="sum(n_alerts)")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipwatch.functions.columns import floor_div, named
@@ -28,13 +29,14 @@ class FeedSessions:
 
     def __init__(self, spark: SparkSession, run: Run):
         self._run = run
-        self._hourly_runs = Table(spark, f"{run.out}/feed_runs", _RUNS, ["station", "bucket"])
+        day = F.expr(floor_div("bucket", 24))
+        self._hourly_runs = Table(spark, f"{run.out}/feed_runs", _RUNS, ["station", "bucket"], day=day)
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         chunks = first_arrivals(feed, ["chunk_id", "station", "chunk_ts", "received_at"])
         return self._run.start("feed_sessions", chunks, self._extend, stateful=True)
 
-    def _extend(self, chunks: DataFrame, batch: str) -> None:
+    def _extend(self, chunks: DataFrame, batch: int) -> None:
         delay = seconds_between("chunk_ts", "received_at").cast("double")
         timed = chunks.select("station", epoch_micros("chunk_ts").alias("at"), delay.alias("delay"))
         # Chunks within one second belong together anyway, so an hour never has more than 3600 rows to sort.

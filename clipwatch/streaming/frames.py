@@ -15,13 +15,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clipwatch.functions.columns import named
 from clipwatch.kernels.alignment import Alignment
-from clipwatch.kernels.linear import rounded
+from clipwatch.kernels.linear import DECIMALS, rounded
 from clipwatch.operators.frames import SERIES, WIDTH, assign_blocks
 from clipwatch.operators.matching import PLAY_SHARE, map_alignments
 from clipwatch.operators.rows import Piece, map_rows
 from clipwatch.operators.signatures import Library
-from clipwatch.session import settings
-from clipwatch.sources.tables import Table
+from clipwatch.session import pin, settings
+from clipwatch.sources.tables import Snapshots, Table
 from clipwatch.streaming.queries import Run
 
 _BLOCK_KEYS = [*SERIES, "start", "stop"]
@@ -31,6 +31,10 @@ _BLOCK = "series_id STRING, start BIGINT, stop BIGINT, frame_idx ARRAY<BIGINT>,
 _FEW_ROWS_PER_BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "128"}
 _BATCHES_PER_PACK = 256
 
+_MATCH = "lag BIGINT, score DOUBLE"
+_PROGRESS = "needed DOUBLE, n_frames BIGINT, n_met BIGINT"
+_PARTIAL_MATCH_FOLDERS = 256
+
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce the frames of many Arrow batches at a time to one row per block, without repeats, before the shuffle."""
@@ -106,7 +110,7 @@ class StationMoments:
     def __init__(self, spark: SparkSession, run: Run):
         self._run = run
         schema = "station STRING, dim INT, n_frames BIGINT, mean DOUBLE, variance DOUBLE"
-        self.table = Table(spark, f"{run.out}/station_moments", schema, ["station", "dim"])
+        self.table = Snapshots(spark, f"{run.out}/station_moments", schema, ["station", "dim"])
 
     def start(self, frames: DataFrame) -> StreamingQuery:
         blocks = arriving_blocks(frames, overlap=0).withColumn("station", F.substring_index("series_id", "_", 1))
@@ -115,8 +119,8 @@ class StationMoments:
         with settings(frames.sparkSession, _FEW_ROWS_PER_BATCH):
             return self._run.start("station_moments", partial, self._merge, stateful=True)
 
-    def _merge(self, partial: DataFrame, batch: str) -> None:
-        parts = partial.unionByName(self.table.read_matching(partial, before=batch))
+    def _merge(self, partial: DataFrame, batch: int) -> None:
+        parts = partial.unionByName(self.table.read(batch - 1))
         mean = "sum(n_frames * mean) / sum(n_frames)"
         between_parts = f"greatest(sum(n_frames * mean * mean) / sum(n_frames) - pow({mean}, 2), 0)"
         variance = f"sum(n_frames * variance) / sum(n_frames) + {between_parts}"
@@ -124,34 +128,48 @@ class StationMoments:
         self.table.write(merged, batch)
 
 
-def _completed_matches(alignment: Alignment, fresh: np.ndarray) -> Piece | None:
-    scores = rounded(alignment.raw_scores())
-    matches = scores > PLAY_SHARE * alignment.template.self_score
+def _completed(alignment: Alignment, fresh: np.ndarray) -> Piece | None:
+    """Return the alignments whose last missing frame has just come. Those of a whole signature must be strong, too."""
+    template, scores = alignment.template, alignment.raw_scores()
+    needed = PLAY_SHARE * template.self_score
+    matches = (rounded(scores) > needed) | (not template.is_whole)
     if not matches.any():
         return None
-    matches &= alignment.overlaps() == alignment.template.n_frames
+    matches &= alignment.overlaps() == len(template.offsets)
     matches &= alignment.window_sums(alignment.block.lay_out(fresh)[alignment.swept]) > 0
-    return {"lag": alignment.lags[matches], "score": scores[matches]}
+    sizes = {"n_frames": template.n_frames, "n_met": len(template.offsets)}
+    return {"lag": alignment.lags[matches], "score": scores[matches], "needed": needed, **sizes}
 
 
 class FrameMatches:
     """Adds to ``table`` each strong alignment, in the micro-batch that brings the last of its frames.
 
     Only alignments count in which every signature frame meets a frame. A template sums to zero, so their
-    scores do not depend on the mean of the series, which is not known yet.
+    scores do not depend on the mean of the series, which is not known yet. The sections of a long signature
+    are added up in ``partial_matches`` as each is completed.
     """
 
     def __init__(self, library: Library, run: Run):
         self._library, self._run = library, run
-        schema = f"series_id STRING, {library.key_schema}, lag BIGINT, score DOUBLE"
-        self.table = Table(library.rows.sparkSession, f"{run.out}/frame_matches", schema)
+        spark, self._keys = library.rows.sparkSession, [*SERIES, *library.keys, "lag"]
+        schema = f"series_id STRING, {library.key_schema}, {_MATCH}"
+        part = F.expr(f"pmod(hash(series_id, shiftright(lag, 20)), {_PARTIAL_MATCH_FOLDERS})")
+        self._partial = Table(spark, f"{run.out}/partial_matches", f"{schema}, {_PROGRESS}", self._keys, part=part)
+        self.table = Table(spark, f"{run.out}/frame_matches", schema, self._keys)
 
     def start(self, frames: DataFrame) -> StreamingQuery:
         blocks = arriving_blocks(frames, self._library.reach)
         with settings(frames.sparkSession, _FEW_ROWS_PER_BATCH):
             return self._run.start("frame_matches", blocks, self._match, stateful=True)
 
-    def _match(self, blocks: DataFrame, batch: str) -> None:
+    def _match(self, blocks: DataFrame, batch: int) -> None:
         uncentred = blocks.withColumn("mean", F.lit(0.0))
-        schema = "lag BIGINT, score DOUBLE"
-        self.table.write(map_alignments(uncentred, self._library, _completed_matches, schema, inputs=["fresh"]), batch)
+        found = map_alignments(uncentred, self._library, _completed, f"{_MATCH}, {_PROGRESS}", inputs=["fresh"])
+        if self._library.has_sections:
+            found = pin(found)
+            parts = found.unionByName(self._partial.read_matching(found, before=batch))
+            sums = named(score="sum(score)", n_met="sum(n_met)")
+            found = pin(parts.groupBy(*self._keys, "needed", "n_frames").agg(*sums))
+            self._partial.write(found.where("n_met < n_frames"), batch)
+        matches = found.withColumn("score", F.round("score", DECIMALS)).where("n_met = n_frames AND score > needed")
+        self.table.write(matches, batch)

@@ -2,28 +2,81 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipwatch.operators.passes import MissionStores, Scorer
-from clipwatch.sources.inputs import listed_audio
+from clipwatch.operators.catalog import named_recordings
+from clipwatch.operators.hits import alerts_of
+from clipwatch.operators.passes import OUTBOX, PAIR, MissionStores, Scorer
+from clipwatch.session import pin
+from clipwatch.sources.tables import Table
 from clipwatch.streaming.queries import Run
 
+_BATCHES_PER_SWEEP = 120
+
 
 class Monitor:
     """Scores arriving recordings and keeps the outcome in ``stores``.
 
     The missions and recordings in ``done`` are skipped. What the monitor itself has scored
     is remembered by the stream's checkpoint, so a second file with the same station and time still counts.
+
+    Spark's file stream passes over empty files. ``list_empty`` is asked for them with the first batch of a run and
+    then about once an hour, so that they too are rejected with a reason.
     """
 
-    def __init__(self, scorer: Scorer, run: Run, done: DataFrame | None = None):
-        self._scorer, self._run, self._done = scorer, run, done
-        self.stores = MissionStores(scorer.missions.rows.sparkSession, run.out)
+    def __init__(self, scorer: Scorer, run: Run, done: Table, list_empty: Callable[[], DataFrame] | None = None):
+        self._scorer, self._run, self._done, self._list_empty = scorer, run, done, list_empty
+        self._next_sweep = 0
+        self.stores = MissionStores(done.spark, run.out)
 
     def start(self, listing: DataFrame) -> StreamingQuery:
-        """Follow a ``stream_listing`` of audio files, or any stream of their ``file_path`` and ``location``."""
+        """Follow a ``stream_listing`` of audio files."""
         return self._run.start("monitor", listing, self._score)
 
-    def _score(self, listing: DataFrame, batch: str) -> None:
-        self.stores.commit(self._scorer.score(listed_audio(listing), self._done), batch)
+    def _score(self, listing: DataFrame, batch: int) -> None:
+        if self._list_empty and batch >= self._next_sweep:
+            listing = listing.union(self._list_empty().select(*listing.columns))
+            self._next_sweep = batch + _BATCHES_PER_SWEEP
+        self.stores.commit(self._scorer.score(listing, [self._done.read_near(named_recordings(listing))]))
+
+
+class SegmentMonitor:
+    """Scores a recorder's segments, again each time that one gains a chunk, but alerts once per play and recording.
+
+    A late chunk moves the plays after it to other lags. So an alert is known by its ``places``: the times in the feed,
+    in microseconds, at which the start, the middle and the end of the clip were heard. It repeats an earlier alert if
+    any of the three is within half a clip of that one's. Thus it also does if part of the play itself came late.
+    """
+
+    def __init__(self, scorer: Scorer, run: Run):
+        self._scorer, self._run = scorer, run
+        self.stores = MissionStores(scorer.missions.rows.sparkSession, run.out, f"{OUTBOX}, places ARRAY<BIGINT>")
+
+    def start(self, segments: DataFrame) -> StreamingQuery:
+        return self._run.start("monitor", segments, self._score)
+
+    def _score(self, segments: DataFrame, batch: int) -> None:
+        outcome = self._scorer.score(segments.select("file_path", "location"))
+        alerts = pin(alerts_of(self._placed(outcome.hits, segments), [*PAIR, "places"]))
+        earlier = self.stores.outbox.read_near(alerts).select(*PAIR, "places").toDF("owner", "source", "heard")
+        close = "exists(zip_with(places, heard, (now, then) -> abs(now - then)), shift -> 2 * shift <= clip_us)"
+        repeats = F.expr(f"mission = owner AND file_path = source AND {close}")
+        self.stores.rejects.write(outcome.rejects.distinct())
+        self.stores.outbox.write(alerts.join(earlier, repeats, "left_anti"))
+        self.stores.store_results(outcome)
+
+    def _placed(self, hits: DataFrame, segments: DataFrame) -> DataFrame:
+        # A file that has grown again since it was announced finds no layout. It alerts with its next announcement.
+        version, hop_ms = ["file_path", "n_samples"], self._scorer.analysis.hop_ms
+        layouts = segments.select(*version, "sample_rate", "chunk_offsets", "chunk_times").dropDuplicates(version)
+        sized = self._scorer.library.lookup.select("mission", "n_frames").join(hits.join(layouts, version), ["mission"])
+        hop = f"((sample_rate * {hop_ms}L + 500) div 1000)"
+        samples = f"transform(array(0, n_frames div 2, n_frames - 1), frame -> (lag + frame) * {hop})"
+        chunk = "greatest(size(filter(chunk_offsets, offset -> offset <= sample)) - 1, 0)"
+        time = f"chunk_times[{chunk}] + (sample - chunk_offsets[{chunk}]) * 1000000 div sample_rate"
+        places = F.expr(f"transform({samples}, sample -> {time})")
+        return sized.withColumns({"places": places, "clip_us": F.col("n_frames") * hop_ms * 1000})

@@ -2,38 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipwatch.functions.alerts import publish_text
 from clipwatch.functions.times import from_epoch
-from clipwatch.operators.merge import missing_from
+from clipwatch.operators.merge import append_new, missing_from
+from clipwatch.session import pin
 from clipwatch.sources.tables import Table
 from clipwatch.streaming.queries import Run
 
+# Ids that count up fall into one or two of these ranges per batch. The modulus bounds their number for any other ids.
+_ID_RANGE = "pmod(shiftright(message_id, 20), 4096)"
+
 
 class Publisher:
     """Fills ``published`` with the queue's rows and their ``published_text``, and ``archive`` with the full bodies.
 
-    The queue is a stream with a ``message_id`` and a ``message_body``. An id that is in the archive is
-    not published again. Posting the texts anywhere is left to whoever reads the table.
+    The queue is a stream with a ``message_id`` and a ``message_body``. An id that is in the archive is not published
+    again. Both tables are partitioned by ranges of integer ids, or else by a given ``part`` that is the same whenever
+    the id is, and a batch reads only its own parts. Posting the texts anywhere is left to whoever reads the table.
     """
 
-    def __init__(self, queue: DataFrame, run: Run, earlier_archive: DataFrame | None = None):
+    def __init__(
+        self, queue: DataFrame, run: Run, earlier_archive: DataFrame | None = None, part: Column | None = None
+    ):
         self._queue, self._run = queue, run
+        spark, part = queue.sparkSession, F.expr(_ID_RANGE) if part is None else part
         columns = ", ".join(f"{name} {kind}" for name, kind in queue.dtypes)
         archived = f"message_id {dict(queue.dtypes)['message_id']}, archived_at TIMESTAMP_NTZ, message_body STRING"
-        self.published = Table(queue.sparkSession, f"{run.out}/published", f"{columns}, published_text STRING")
-        self.archive = Table(queue.sparkSession, f"{run.out}/archive", archived)
+        self.published = Table(spark, f"{run.out}/published", f"{columns}, published_text STRING", part=part)
+        self.archive = Table(spark, f"{run.out}/archive", archived, part=part)
         if earlier_archive is not None:
-            self.archive.write(earlier_archive, "earlier")
+            self.archive.write_once(earlier_archive)
 
     def start(self) -> StreamingQuery:
         return self._run.start("publisher", self._queue, self._publish)
 
-    def _publish(self, deliveries: DataFrame, batch: str) -> None:
-        waiting = missing_from(self.archive, deliveries.dropDuplicates(["message_id"]), "message_id", before=batch)
-        self.published.write(waiting.withColumn("published_text", publish_text("message_body")), batch)
+    def _publish(self, deliveries: DataFrame, batch: int) -> None:
+        waiting = pin(missing_from(self.archive, deliveries.dropDuplicates(["message_id"]), "message_id"))
+        append_new(self.published, waiting.withColumn("published_text", publish_text("message_body")), "message_id")
         now = from_epoch(F.unix_micros(F.current_timestamp()), "MICROSECOND")
-        self.archive.write(self.published.read_batch(batch).withColumn("archived_at", now), batch)
+        self.archive.write(waiting.withColumn("archived_at", now))

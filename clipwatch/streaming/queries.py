@@ -35,9 +35,9 @@ class Run:
     follow: bool = False
 
     def start(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], None], stateful: bool = False
+        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], stateful: bool = False
     ) -> StreamingQuery:
-        """Pass each micro-batch to ``handle``, with a label that is the same if the batch is replayed.
+        """Pass each micro-batch to ``handle``, with a number that is the same if the batch is replayed.
 
         The batches of a ``stateful`` stream hold updated rows. They are pinned first, since Spark needs
         them computed exactly once and in full to commit the state.
@@ -47,7 +47,7 @@ class Run:
             rows = pin(rows) if stateful else rows
             # Spark turns adaptive execution off for a stream, but the work on one batch benefits from it.
             with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                handle(rows, f"{name}-{number}")
+                handle(rows, number)
 
         trigger = {"processingTime": POLL_INTERVAL} if self.follow else {"availableNow": True}
         writer = stream.writeStream.outputMode("update" if stateful else "append").trigger(**trigger)

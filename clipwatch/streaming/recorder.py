@@ -6,58 +6,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipwatch.functions.times import epoch_seconds
+from clipwatch.functions.columns import floor_div
+from clipwatch.functions.times import HOUR_S, epoch_seconds, month_of
 from clipwatch.operators.catalog import RECORDING
 from clipwatch.operators.chunks import assemble_segments, assign_segments, convert_chunks
 from clipwatch.operators.joins import Lookup, size_in_bytes
-from clipwatch.session import pin_and_measure
+from clipwatch.operators.rows import without_failures
+from clipwatch.session import pin, pin_and_measure
 from clipwatch.sources.folders import write_files
 from clipwatch.sources.tables import Table
 from clipwatch.streaming.queries import Run
 
-# `epoch_s` repeats `chunk_ts` as a number, by which a scan can skip files.
-_CHUNKS = """station STRING, chunk_ts TIMESTAMP_NTZ, epoch_s BIGINT, chunk_id BIGINT, sample_rate INT,
-    pcm BINARY, error STRING"""
+# `epoch_s` repeats `chunk_ts` as a number, by which a scan can skip files within an hour.
+_CHUNKS = "station STRING, chunk_ts TIMESTAMP_NTZ, epoch_s BIGINT, chunk_id BIGINT, sample_rate INT, pcm BINARY"
 _QUARANTINE = "station STRING, chunk_ts TIMESTAMP_NTZ, chunk_id BIGINT, error STRING"
 _SEGMENTS = """file_path STRING, station STRING, recorded_at TIMESTAMP_NTZ, sample_rate INT, n_chunks BIGINT,
-    n_samples BIGINT, resampled BOOLEAN, pcm_sha256 STRING, location STRING"""
+    n_samples BIGINT, resampled BOOLEAN, pcm_sha256 STRING, location STRING, chunk_offsets ARRAY<BIGINT>,
+    chunk_times ARRAY<BIGINT>"""
 
 
 class Recorder:
     """Keeps one WAV file per station and segment under ``recordings``, and a manifest in ``segments``.
 
-    Converted chunks are stored in a table, not in Spark's state. Each micro-batch rebuilds the segments
+    Converted chunks are stored once, by hour and station, not in Spark's state. Each micro-batch rebuilds the segments
     that it touches from there, so a late chunk takes its place in a file that was written long ago.
     """
 
     def __init__(self, recorders: DataFrame, run: Run):
         spark = recorders.sparkSession
         self._run, self._recorders = run, Lookup.of(recorders)
-        self.chunks = Table(spark, f"{run.out}/chunks", _CHUNKS)
+        hour = F.expr(floor_div("epoch_s", HOUR_S))
+        self.chunks = Table(spark, f"{run.out}/chunks", _CHUNKS, hour=hour, feed=F.crc32("station"))
         self.quarantine = Table(spark, f"{run.out}/quarantined_chunks", _QUARANTINE, ["chunk_id"])
-        self.segments = Table(spark, f"{run.out}/segments", _SEGMENTS, RECORDING)
+        self.segments = Table(spark, f"{run.out}/segments", _SEGMENTS, RECORDING, month=month_of("recorded_at"))
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         return self._run.start("recorder", feed, self._record)
 
-    def _record(self, chunks: DataFrame, batch: str) -> None:
-        self.chunks.write(convert_chunks(chunks).withColumn("epoch_s", epoch_seconds("chunk_ts")), batch)
-        arrived = self.chunks.read_batch(batch)
-        self.quarantine.write(arrived.where("error IS NOT NULL"), batch)
-        assigned = self._assign(arrived)
-        if not self.chunks.is_empty(before=batch):
-            assigned = assigned.unionByName(self._earlier_chunks(assigned, batch))
-        self.segments.write(write_files(assemble_segments(assigned), f"{self._run.out}/recordings"), batch)
-
-    def _assign(self, chunks: DataFrame) -> DataFrame:
-        return assign_segments(chunks.where("error IS NULL"), self._recorders)
-
-    def _earlier_chunks(self, assigned: DataFrame, batch: str) -> DataFrame:
-        """Fetch the stored chunks of the touched segments. The time filter lets the scan skip nearly all others."""
-        segments = assigned.select(*RECORDING, "segment_s", epoch_seconds("recorded_at").alias("start")).distinct()
+    def _record(self, chunks: DataFrame, batch: int) -> None:
+        """A replayed batch may store its chunks again. That does no harm, as a segment takes one chunk per time."""
+        converted = pin(convert_chunks(chunks))
+        self.quarantine.write(converted.where("error IS NOT NULL"))
+        usable = without_failures(converted).withColumn("epoch_s", epoch_seconds("chunk_ts"))
+        assigned = assign_segments(usable.select(*self.chunks.columns), self._recorders)
+        if self.chunks.exists():
+            assigned = assigned.unionByName(self._earlier_chunks(assigned))
+        self.chunks.write(usable)
+        self.segments.write(write_files(assemble_segments(assigned), f"{self._run.out}/recordings"))
+
+    def _earlier_chunks(self, assigned: DataFrame) -> DataFrame:
+        """Fetch the stored chunks of the touched segments, from just the hours of their own stations."""
+        start = epoch_seconds("recorded_at")
+        segments = assigned.select(*RECORDING, start.alias("start"), (start + F.col("segment_s") - 1).alias("end"))
         touched, extent = pin_and_measure(
-            segments, n_bytes=size_in_bytes(RECORDING), start="min(start)", end="max(start + segment_s)"
+            segments.distinct(), n_bytes=size_in_bytes(RECORDING), start="min(start)", end="max(end)"
         )
-        nearby = self.chunks.read(before=batch).where(F.col("epoch_s").between(extent["start"], extent["end"]))
+        hours = touched.selectExpr("station", f"explode(array_append(sequence(start, end, {HOUR_S}), end)) AS epoch_s")
+        nearby = self.chunks.read_near(hours).where(F.col("epoch_s").between(extent["start"], extent["end"]))
         wanted = Lookup(touched.select(*RECORDING), extent["n_bytes"])
-        return wanted.join(self._assign(nearby), RECORDING, hot_keys=False)
+        return wanted.join(assign_segments(nearby, self._recorders), RECORDING, hot_keys=False)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clipwatch.functions.columns import named
-from clipwatch.functions.times import seconds_between
+from clipwatch.functions.times import month_of, seconds_between
 from clipwatch.operators.catalog import RECORDING, named_recordings, named_results
 from clipwatch.operators.hits import parse_hit_lines
 from clipwatch.operators.missions import Missions
 from clipwatch.operators.ordering import top_rows
-from clipwatch.sources.tables import Table
+from clipwatch.sources.tables import Snapshots, Table
 from clipwatch.streaming.queries import Run
 
 TOP_HITS = 20
@@ -31,7 +31,7 @@ class ScoringLatency:
 
     def __init__(self, spark: SparkSession, run: Run):
         self._run = run
-        self.table = Table(spark, f"{run.out}/scoring_latency", _LATENCY, RECORDING)
+        self.table = Table(spark, f"{run.out}/scoring_latency", _LATENCY, RECORDING, month=month_of("recorded_at"))
 
     def start(self, notices: DataFrame, result_files: DataFrame) -> StreamingQuery:
         uploads = named_recordings(notices).selectExpr(*RECORDING, "modified_at AS uploaded_at")
@@ -50,16 +50,16 @@ class TopHits:
 
     def __init__(self, missions: Missions, run: Run, count: int = TOP_HITS):
         self._missions, self._run, self._count = missions, run, count
-        self.table = Table(missions.rows.sparkSession, f"{run.out}/top_hits", _RANKING)
+        self.table = Snapshots(missions.rows.sparkSession, f"{run.out}/top_hits", _RANKING, ["mission", "rank"])
 
     def start(self, result_files: DataFrame) -> StreamingQuery:
         return self._run.start("top_hits", result_files, self._rank)
 
-    def _rank(self, files: DataFrame, batch: str) -> None:
-        holders = self.table.read(before=batch).drop("rank")
+    def _rank(self, files: DataFrame, batch: int) -> None:
+        holders = self.table.read(batch - 1).drop("rank")
         lines = parse_hit_lines(self._missions.owning(named_results(files))).where("valid")
         challengers = self._best(lines.select(*holders.columns)).drop("rank")
-        self.table.write(self._best(challengers.union(holders).distinct()), batch, replace_all=True)
+        self.table.write(self._best(challengers.union(holders).distinct()), batch)
 
     def _best(self, lines: DataFrame) -> DataFrame:
         return top_rows(lines, ["mission"], "score DESC, file_path, line_no", self._count)

@@ -173,7 +173,7 @@ class FrameJobs(Tables):
         for pair in self.pairs:
             best = {}
             for speed in (100, 95, 105, 90, 110):
-                steps = range(2 * min(min(pair.g), 0) - 2, 2 * max(pair.g) + 3)
+                steps = sorted({j * 100 // speed + near for j in pair.g for near in range(-2, 4)})
                 h = {k: pair.g[k * speed // 100] for k in steps if k * speed // 100 in pair.g}
                 lags, scores = correlate(list(pair.x), list(pair.x.values()), list(h), list(h.values()))
                 for lag, score in zip(lags.tolist(), scores.round(6).tolist()):

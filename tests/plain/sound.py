@@ -213,6 +213,13 @@ class SoundJobs(StoreJobs):
     def run_missions(self):
         return [hit for *_, hits in self.mission_pass for hit in hits]
 
+    def repeat_mission_passes(self):
+        def summary(hits):
+            return (len(hits), hits[0][4], hits[0][7], len(self.alerts_among(hits))) if hits else [None] * 4
+
+        attempts = (offer for offer in self.mission_pass if offer[2] != "skipped")
+        return [(1, m.name, path, status, m.threshold, *summary(hits)) for m, path, status, hits in attempts]
+
     def rescore_stale_results(self):
         outdated = {row[:3] for row in self.stale_results()}
         return [

@@ -130,6 +130,9 @@ class StoreJobs(Tables):
         ]
         return [Row(**vars(notice), name=parse_name(notice.file_path)) for notice in latest]
 
+    def scan_recordings(self):
+        return [(f.file_path, f.size_bytes, *(f.name or [None] * 2)) for f in self.catalog]
+
     def catalog_recordings(self):
         def described(station, start):
             return station, start, f"{station}/{station}_{stamp(start)}.wav"
@@ -190,6 +193,17 @@ class StoreJobs(Tables):
                 rows.append((name, *recording, *result, signature_at, min(paths, default=None)))
         return rows
 
+    def plan_audio_retention(self):
+        pending = Counter(row[1] for row in self.pending_recordings())
+        stale, alerts = Counter(row[-1] for row in self.stale_results()), Counter(r[:3] for r in self.enqueue_alerts())
+        rows = []
+        for file, watchers in ((file, self.watchers(file.file_path)) for file in self.catalog):
+            n_alerts = sum(alerts[(m.name, *(file.name or ()))] for m in watchers)
+            holds = (pending[file.file_path], stale[file.file_path], n_alerts)
+            start, free = file.name and file.name[1], bool(file.name) and not any(holds)
+            rows.append((file.file_path, file.size_bytes, start, len(watchers), *holds, free))
+        return rows
+
     def orphan_results(self):
         listed, rows = {file.name for file in self.catalog}, []
         for file in self.table("result_files"):

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from clipwatch.__main__ import main
 from clipwatch.operators.passes import MissionStores
@@ -105,8 +106,11 @@ def test_pass_over_folders_stores_everything_once(spark, folders, plain, out):
     assert_rows(stores.rejects.read().where("reason != ''").drop("reason"), rejected)
 
 
-def test_monitor_watches_a_folder(spark, folders, plain, out):
+def test_monitor_watches_a_folder_and_rejects_its_empty_files_too(spark, folders, plain, out):
     assert_job_result("monitor_recordings", live.monitor_recordings(spark, folders, out), plain)
+    rejected = [row[:3] for row in plain.mission_pass_ledger() if row[2].startswith("bad_")]
+    assert ("bank", named("alfa", 301), "bad_audio") in rejected
+    assert_rows(MissionStores(spark, out).rejects.read().drop("reason"), rejected)
 
 
 def test_command_line_runs_one_mission(spark, world, folders, plain, tmp_path, out):
@@ -204,32 +208,31 @@ def test_files_and_tables_survive_a_failed_task(spark, tmp_path):
     assert_rows(table.read(), [(str(n),) for n in range(40)])
 
 
-def test_table_replaces_by_key_and_ignores_repeated_and_unfinished_writes(spark, tmp_path):
+def test_table_replaces_by_key_and_can_leave_out_a_replayed_batch(spark, tmp_path):
     def rows(*values):
-        return spark.createDataFrame(values, table.schema)
+        return tables.small_table(spark, values, table.schema)
 
-    table = Table(spark, str(tmp_path / "odd [name]"), "key STRING, value INT", ["key"])
-    assert table.is_empty() and table.read().isEmpty()
-    table.write(rows(("a", 1), ("a", 2), ("b", 3)), "first")
+    table = Table(spark, str(tmp_path / "odd [name]"), "key STRING, value INT", ["key"], letter=F.ascii("key"))
+    assert not table.exists() and table.read().isEmpty()
+    table.write(rows(("a", 1), ("a", 2), ("b", 3)), 0)
     with pytest.raises(Exception, match="simulated failure"):
-        table.write(rows(("b", 0)).selectExpr("key", "int(raise_error('simulated failure')) AS value"), "second")
-    table.write(rows(("a", 4)), "second")
-    table.write(rows(("b", 5)), "first")
+        table.write(rows(("b", 0)).selectExpr("key", "int(raise_error('simulated failure')) AS value"), 1)
+    for _ in range(2):
+        table.write(rows(("a", 4)), 1)
+    table.write_once(rows(("b", 5)))
     assert_rows(table.read(), [("a", 4), ("b", 3)])
-    assert_rows(table.read(before="second"), [("a", 1), ("a", 2), ("b", 3)])
-    table.write(rows(("c", 6)), replace_all=True)
-    assert_rows(table.read(), [("c", 6)])
-
-
-@pytest.mark.parametrize("keys", [[], ["key"]])
-def test_table_merges_its_folders_without_changing_its_rows(spark, out, monkeypatch, keys):
-    monkeypatch.setattr(tables, "_FOLDERS_PER_MERGE", 3)
-    table, written = Table(spark, out, "key INT, value INT", keys), [(n % 4, n) for n in range(10)]
-    for key, value in written + written[:1]:
-        table.write(tables.small_table(spark, [(key, value)], table.schema), f"batch-{value}")
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-    assert_rows(table.read(), written[-4:] if keys else written)
-    assert_rows(table.read(before="batch-5"), written[1:5] if keys else written[:5])
+    earlier = table.read_matching(rows(("a", 0), ("c", 0)), before=1)
+    assert_rows(earlier, [("a", 1), ("a", 2)])
+    assert {Path(file).parent.name for file in earlier.inputFiles()} == {"letter=97"}
+
+
+def test_snapshots_give_the_latest_finished_version(spark, out):
+    snapshots = tables.Snapshots(spark, out, "id BIGINT", ["id"])
+    assert snapshots.read().isEmpty()
+    for version, size in [(9, 3), (10, 1), (10, 2)]:
+        snapshots.write(spark.range(size), version)
+    Path(out, "version=11").mkdir()
+    assert (snapshots.read().count(), snapshots.read(9).count()) == (1, 3)
 
 
 def test_existing_output_is_never_overwritten(spark, out):

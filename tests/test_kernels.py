@@ -53,7 +53,7 @@ def test_rounding_gives_no_negative_zero():
     assert math.copysign(1, rounded(np.array([-1e-9]))[0]) == 1
 
 
-@pytest.mark.parametrize("rate", [8000, 11025, 22050, 44100, 48000])
+@pytest.mark.parametrize("rate", [8000, 8001, 11025, 22050, 44100, 44101, 48000])
 def test_resampling_keeps_a_tone_in_place(rate):
     def tone(rate, count):
         return 1000 * np.sin(2 * np.pi * 3210 * np.arange(count) / rate + 1)
@@ -90,13 +90,14 @@ def test_leading_axis_is_found_among_tied_small_eigenvalues():
 
 
 def scores_by_blocks(x, g, size):
-    template = Template(sorted(g), [[1.0]], [[g[j] for j in sorted(g)]])
+    template = Template(sorted(g), [[1.0]], [[g[j] for j in sorted(g)]], len(g), 1.0)
     scores = []
     for start in range(min(x) // size * size, max(x) + template.span, size):
         idx = np.array([i for i in x if start - template.span < i < start + size])
         if len(idx):
             block = Block(start, start + size, idx, np.array([[x[i]] for i in idx]), template.span - 1)
-            scores += zip(*Alignment(block, template).scores())
+            alignment = Alignment(block, template)
+            scores += zip(alignment.lags[alignment.reached()], alignment.raw_scores()[alignment.reached()])
     return scores
 
 

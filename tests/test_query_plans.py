@@ -5,12 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from clipwatch.operators import passes
+from clipwatch.operators import passes, signatures
 from clipwatch.operators.hits import hit_history
-from clipwatch.operators.joins import BROADCAST_LIMIT_SETTING, fetch, sieve
+from clipwatch.operators.joins import BROADCAST_LIMIT_SETTING
 from clipwatch.operators.missions import Missions
 from clipwatch.plans import archive, matching, missions
 from clipwatch.session import settings, shared_folder
+from clipwatch.sources import inputs
 from clipwatch.sources.inputs import read_input
 
 
@@ -45,23 +46,21 @@ def test_hit_history_takes_one_shuffle(spark, world, final_plan):
     assert shuffles(final_plan(hit_history(read_input(spark, world, "result_files"), accepted))) == 1
 
 
-def test_sieve_keeps_all_that_is_wanted_without_a_shuffle_even_past_the_broadcast_limit(spark, final_plan):
-    stored, wanted = spark.range(50_000), spark.range(0, 50_000, 50)
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "4000"}):
-        sieved, fetched = sieve(stored, wanted, ["id"]), fetch(stored, wanted, ["id"])
-    assert shuffles(final_plan(sieved)) == 0
-    assert sieved.where("id % 50 = 0").count() == fetched.count() == 1000 < sieved.count() < 5000
-
-
-def test_pass_does_not_shuffle_audio_or_frames(spark, world, final_plan, monkeypatch):
-    accepted = Missions.from_documents(read_input(spark, world, "mission_docs"))
-    scorer, plans = passes.Scorer(accepted, read_input(spark, world, "signature_files")), []
-    monkeypatch.setattr(passes, "pin", lambda rows: plans.append(final_plan(rows)) or rows.checkpoint())
-    scorer.score(read_input(spark, world, "audio_files"))
+@pytest.mark.parametrize("limit", ["33554432", "4000"])
+def test_audio_is_decoded_once_and_not_shuffled_for_any_library(spark, world, final_plan, monkeypatch, limit):
+    accepted, plans = Missions.from_documents(read_input(spark, world, "mission_docs")), []
+    monkeypatch.setattr(signatures, "_BANK_BYTES", 3000)
+    scorer = passes.Scorer(accepted, read_input(spark, world, "signature_files"))
+    for module in (inputs, signatures):
+        monkeypatch.setattr(module, "pin", lambda rows: plans.append(final_plan(rows)) or rows.checkpoint())
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        scorer.score(inputs.list_audio(spark, world))
     (reading_audio,) = [plan for plan in plans if "file_bytes" in plan]
-    from_scoring_down_to_the_scan = reading_audio[reading_audio.index("MapInArrow") : reading_audio.index("FileScan")]
-    assert shuffles(from_scoring_down_to_the_scan) == 0
-    assert "GreaterThanOrEqual(file_path" in reading_audio
+    assert reading_audio.count("FileScan") == 1
+    assert shuffles(reading_audio[reading_audio.index("MapInArrow") : reading_audio.index("FileScan")]) == 0
+    scoring = [plan.partition("MapInArrow")[2] for plan in plans if "_wanted" in plan]
+    assert (len(scoring) > 1) == (limit == "4000")
+    assert all(shuffles(plan.partition("Scan ")[0]) == 0 for plan in scoring)
 
 
 def test_jobs_on_names_do_not_read_contents(spark, world, final_plan):

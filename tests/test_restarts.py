@@ -4,6 +4,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,11 +20,11 @@ from clipwatch.streaming.alerts import HourlyAlerts
 from clipwatch.streaming.publisher import Publisher
 from clipwatch.streaming.queries import Run
 from tests.compare import assert_job_result, assert_rows, rows_of
-from tests.world import T0, at, frame_rows, named, series_frames, write_tables
+from tests.world import T0, at, frame_rows, jingle, mission, named, programme, series_frames, wav, write_tables
 
 # Each streaming job, the inputs that it streams, and how many table writes succeed before it is made to fail.
 STREAMS = [
-    ("record_segments", ["stream_chunks"], 1),
+    ("record_segments", ["stream_chunks"], 2),
     ("monitor_recordings", ["audio_files"], 2),
     ("publish_alerts", ["alert_queue"], 1),
     ("live_audio_alerts", ["stream_chunks"], 5),
@@ -53,9 +54,9 @@ def failing_after(n_writes):
     """Expect a stream to fail right after a micro-batch's n-th table write, before the batch is committed."""
     write, done = Table.write, []
 
-    def write_then_fail(table, rows, batch, **options):
-        write(table, rows, batch, **options)
-        done.extend([batch] if batch[-1].isdigit() else [])
+    def write_then_fail(table, *arguments):
+        write(table, *arguments)
+        done.append(table)
         if len(done) == n_writes:
             raise OSError("simulated power cut")
 
@@ -78,6 +79,58 @@ def test_late_rows_and_a_crash(spark, world, world_rows, plain, tmp_path, out, n
         assert_job_result(name, job(spark, deliver(2), out), plain)
 
 
+@pytest.mark.parametrize("late", [[], [2], [4], [5, 1]])
+def test_a_live_play_is_published_once_however_late_chunks_move_it(spark, tmp_path, out, late):
+    feed = programme(1, 9, [(1, 4.8)]).reshape(9, -1)
+    data = write_tables(
+        tmp_path / "in",
+        recorders=[("alfa", 8000, 60, 60)],
+        signature_files=[("clips/bank.wav", T0, wav(jingle(1)))],
+        mission_docs=[("bank.yaml", T0, mission("bank"))],
+    )
+
+    def deliver(seconds):
+        write_tables(data, stream_chunks=[(n, "alfa", at(n), at(n), 8000, 1, feed[n]) for n in seconds])
+        return live.live_audio_alerts(spark, data, out)
+
+    # Second 4 holds the start of the play, and second 5 so much of it that it is not heard without.
+    assert deliver(sorted(set(range(9)) - set(late))).count() == (5 not in late)
+    for second in late:
+        with failing_after(5):
+            deliver([second])
+    assert_rows(live.live_audio_alerts(spark, data, out).select("lag"), [(480,)])
+    assert [spark.read.parquet(f"{out}/{name}").count() for name in ("outbox", "published", "archive")] == [1, 1, 1]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "row_of_day"),
+    [
+        ("record_segments", "stream_chunks", lambda n, t: (n, f"s{n % 2}", at(t), at(t), 16000, 1, [n])),
+        ("monitor_recordings", "audio_files", lambda n, t: (named("alfa", t + n), T0, wav(jingle(1)))),
+        ("publish_alerts", "alert_queue", lambda n, t: (100 * t + n, T0, "text")),
+        ("stream_alert_cooldown", "alert_queue", lambda n, t: (n, T0, f"ad @ {at(t + n)}")),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_a_batch_reads_only_its_own_partitions(spark, world, tmp_path, out, monkeypatch, name, table, row_of_day):
+    def deliver(*numbers_and_days):
+        rows = [row_of_day(number, 86_400 * day) for number, day in numbers_and_days]
+        return all_jobs()[name](spark, with_inputs(world, tmp_path / "in", **{table: rows}), out)
+
+    def spy(stored, folders, *before):
+        rows = scan(stored, folders, *before)
+        if folders != [""]:
+            opened.append({Path(file).parent for file in rows.inputFiles()})
+        return rows
+
+    deliver(*((number, number // 2) for number in range(24)))
+    scan, opened = Table._scan, []
+    monkeypatch.setattr(Table, "_scan", spy)
+    monkeypatch.setattr(Table, "read", lambda stored: spark.range(0) if spark.streams.active else stored.versions())
+    deliver((30, 11))
+    assert opened and all(len(folders) == 1 for folders in opened)
+
+
 def test_late_alert_overturns_later_decisions(spark, tmp_path, out):
     def kept_after(*seconds):
         data = write_tables(tmp_path / "in", alert_queue=[(second, T0, f"ad @ {at(second)}") for second in seconds])
@@ -126,7 +179,7 @@ def test_following_chain_runs_its_stages_side_by_side(spark, world, plain, out,
     with ThreadPoolExecutor(1) as pool:
         chain = pool.submit(live.live_audio_alerts, spark, world, out, follow=True)
         deadline = time.monotonic() + 180
-        while archived.is_empty() and not chain.done() and time.monotonic() < deadline:
+        while not archived.exists() and not chain.done() and time.monotonic() < deadline:
             time.sleep(0.2)
         stages = spark.streams.active
         for stage in stages:
@@ -164,3 +217,13 @@ def test_daily_report_replaces_whole_days_only(spark, world, tmp_path, out):
 
     assert report("first", ("alfa", 0), ("alfa2", 0), ("alfa", 86_400)) == [("alfa", 10), ("alfa", 11), ("alfa2", 10)]
     assert report("second", ("alfa3", 0)) == [("alfa", 11), ("alfa3", 10)]
+
+
+@pytest.mark.parametrize("start", [0, 70_190], ids=["same day", "after midnight"])
+def test_a_day_that_loses_its_plays_leaves_the_report(spark, world, tmp_path, out, start):
+    def report(folder, text):
+        files = [(named("alfa", start, ".csv", "bank/csv"), T0, text)]
+        return plays.daily_play_report(spark, with_inputs(world, tmp_path / folder, result_files=files), out)
+
+    assert [row.local_day.day for row in report("first", "x,0,30,999").collect()] == [11 if start else 10]
+    assert report("second", "").isEmpty()
