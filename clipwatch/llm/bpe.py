@@ -31,7 +31,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, round_trip: bool = False) ->
 
     The file holds one token per line, in base64, and its rank, which is also its id. With ``round_trip``, the
     column ``decoded`` holds the bytes that the ids decode to. A null or empty text has no ids. Every row gives
-    one row, repeated or not, and nothing is shuffled.
+    one row, repeated or not, and nothing is shuffled. Texts and pieces of any length are encoded whole, other
+    columns are ignored, and no rows give no rows.
     """
     ranks, schema = read_ranks(ranks_path), "ids ARRAY<INT>" + ", decoded BINARY" * round_trip
     codec = once_per_worker(docs.sparkSession, _codec, ranks)

@@ -101,7 +101,11 @@ class MinHasher:
 
 
 def fingerprint_documents(docs: DataFrame, hasher: MinHasher = MinHasher()) -> DataFrame:
-    """Return each row's ``doc_id`` and ``fingerprint``. Every row gives one row, repeated or not."""
+    """Return each row's ``doc_id`` and ``fingerprint``.
+
+    Every row gives one row, repeated or not. A null text has the fingerprint of an empty one. Every shingle of a long
+    text counts, other columns are ignored, and no rows give no rows.
+    """
     return docs.select("doc_id", hasher.fingerprint("text").alias("fingerprint"))
 
 

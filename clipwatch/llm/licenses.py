@@ -39,6 +39,7 @@ def scan_licenses(
     occur whole. No false match is returned, and a true one is missed with at most ``miss_probability``.
 
     A null or empty text matches nothing, and nor does a template without words. Repeated rows each get their matches.
+    A long text is scanned to its end, other columns are ignored, and no rows give no rows.
     """
     if not (0 < min_containment <= 1 and 0 < miss_probability < 1):
         raise ValueError("min_containment and miss_probability must lie between 0 and 1")
@@ -66,7 +67,8 @@ def scan_licenses(
         "size(shingles) AS n_shingles",
         "explode(array(size(array_intersect(found, shingles)))) AS n_shared",
     )
-    return counted.selectExpr("*", "n_shared / n_shingles AS containment").where(F.col("containment") >= min_containment)
+    rated = counted.selectExpr("*", "n_shared / n_shingles AS containment")
+    return rated.where(F.col("containment") >= min_containment)
 
 
 def bands_needed(min_containment: float, miss_probability: float) -> int:

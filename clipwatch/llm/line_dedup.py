@@ -29,7 +29,8 @@ def dedup_lines(
     Returns all columns with the new ``text``. ``spans_column`` names one more, or one to replace, for the deleted
     spans: ``first_line`` and ``last_line``, from 0. ``drop_emptied`` leaves out rows that lost all but blank lines.
     A null or empty text stays as it is. Rows equal in id and text are one document, and all get its result; other
-    rows that share an id are ordered by a hash of their text.
+    rows that share an id are ordered by a hash of their text, and null ids come last. Texts and runs may be of any
+    length, other columns may have any name, and no rows give no rows.
     """
     spans = _repeated_spans(docs, max(min_chars, 1))
     by_document = spans.groupBy(*KEY).agg(*named(spans="sort_array(collect_list(struct(first_line, last_line)))"))
@@ -91,9 +92,9 @@ def _symbols(stretches: DataFrame) -> DataFrame:
     order = [*KEY, "first_line"]
     ordered = stretches.repartitionByRange(*order).sortWithinPartitions(*order)
     lines = ordered.selectExpr(*KEY, "size(entries) AS n_lines", "posexplode(entries) AS (n_before, entry)")
-    return lines.withColumn("position", F.monotonically_increasing_id()).selectExpr(
-        "position", "position - n_before + n_lines AS stop", "entry.line_id AS symbol", *KEY, "entry.line", "entry.n_chars"
-    )
+    placed = lines.withColumn("position", F.monotonically_increasing_id())
+    stop = "position - n_before + n_lines AS stop"
+    return placed.selectExpr("position", stop, "entry.line_id AS symbol", *KEY, "entry.line", "entry.n_chars")
 
 
 def _later_runs(symbols: DataFrame, min_chars: int) -> DataFrame:

@@ -35,6 +35,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     Returns a row per piece: ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length``, its ``ids``
     as little-endian unsigned 32-bit integers, its ``sequence_id`` and its ``offset`` there, without gaps from 0.
     Every document ends in ``end_id``, which is all that a null or empty text has. Repeated rows are each packed.
+    Pieces of equal length take their slots in the order of the input. Other columns are ignored; no rows give no rows.
     """
     size = _ID_BYTES * capacity
     pieces = (

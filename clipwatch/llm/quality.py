@@ -56,7 +56,8 @@ def resample_by_quality(
 
     A text without words, or a null one, has no weight and is never kept. Null labels are ignored, and a document with
     conflicting labels counts as bad. Without labels of both kinds, the default keeps all other documents. Rows equal
-    in id and text get the same key, and are kept or dropped together even if that makes more than ``k``.
+    in id and text get the same key, and are kept or dropped together even if that makes more than ``k``. Every word of
+    a long text counts, other columns are ignored, and no rows give no rows.
     """
     roles = _roles(labels, max_labelled)
     texts = roles.join(docs.select(*named(doc_id="bigint(doc_id)"), "text"), ["doc_id"], "left", hot_keys=False)
@@ -75,10 +76,10 @@ def resample_by_quality(
 
 def _roles(labels: DataFrame, max_labelled: int) -> Lookup:
     """Give at most ``max_labelled`` documents the ``role`` 'target', 'good' (and held out) or 'bad'."""
-    usable = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "quality")
+    usable = labels.select(*named(doc_id="bigint(doc_id)", quality="int(quality)")).dropna()
     share = max_labelled / max(usable.count(), 1)
     drawn = usable.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53 < share)
-    role = f"CASE WHEN min(int(quality)) < 1 THEN 'bad' WHEN hash(doc_id) % {_HELD_OUT} = 0 THEN 'good' ELSE 'target' END"
+    role = f"CASE WHEN min(quality) < 1 THEN 'bad' WHEN hash(doc_id) % {_HELD_OUT} = 0 THEN 'good' ELSE 'target' END"
     return Lookup.of(drawn.groupBy("doc_id").agg(*named(role=role)).orderBy(F.xxhash64("doc_id")).limit(max_labelled))
 
 

@@ -36,6 +36,7 @@ def simhash_components(docs: DataFrame, shingle_words: int = 3, max_distance: in
 
     A text shorter than a shingle is one shingle. Texts without words, null included, have the fingerprint 0 and so
     are copies of each other. Every row gives one row; ``component_id`` is null only if all linked ids are null.
+    A bit with a tied vote is 0. Every shingle of a long text votes, other columns are ignored, and no rows give none.
     """
     labelled = _with_leaders(docs, [F.col("doc_id").cast("long").alias("doc_id")], shingle_words, max_distance)
     shared = labelled.groupBy("leader").agg(*named(least="min(doc_id)", size="count(*)")).where("size > 1")
@@ -46,7 +47,8 @@ def simhash_components(docs: DataFrame, shingle_words: int = 3, max_distance: in
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep one row, with all its columns, of each component that ``simhash_components`` finds.
 
-    The least ``doc_id`` stays. Of several rows with that id, also wholly repeated ones, just one does.
+    The least ``doc_id`` stays. Of several rows with that id, also wholly repeated ones, just one does. Other
+    columns may have any name, and no rows give no rows.
     """
     labelled = _with_leaders(docs, key_columns(), shingle_words, max_distance)
     distinct = stage(labelled.groupBy("leader", *KEY).agg(*named(n_rows="count(*)")))

@@ -70,10 +70,9 @@ def _with_lcp(ordered: DataFrame, symbols: DataFrame) -> DataFrame:
     n_equal = "size(filter(zip_with(ranks, other.ranks, (mine, theirs) -> mine = theirs), equal -> equal))"
     bound = f"if(other IS NULL OR before = other.before, 0L, shiftleft(1L, {n_equal}) - 1)"
     most = f"least({bound}, stop - position, other.stop - other.position) AS most"
+    sure = f"({bound} + 1) div 2 AS sure"
     neighbours = ordered.join(above, "place", "left")
-    bounded = stage(
-        neighbours.selectExpr("position", "stop", "place", "other.position AS other", f"({bound} + 1) div 2 AS sure", most)
-    )
+    bounded = stage(neighbours.selectExpr("position", "stop", "place", "other.position AS other", sure, most))
     probes = bounded.where("sure < most").selectExpr("position", "other", "explode(sequence(sure, most - 1)) AS step")
     mine, theirs = (symbols.selectExpr(f"position AS {side}_at", f"symbol AS {side}") for side in ("mine", "theirs"))
     compared = probes.join(mine, F.expr("mine_at = position + step")).join(theirs, F.expr("theirs_at = other + step"))

@@ -40,7 +40,8 @@ def count_tokens(
     ``chars_within`` gives, for each of the ``budgets``, the length of the longest prefix with at most that many
     tokens. With ``keep_prefixes``, ``prefix_tokens`` holds the counts of the first 1, 2, 3... characters; store it to
     ask ``tokens_in_prefix`` and ``longest_prefix_within`` later. The string of a special token counts as one token.
-    A null or empty text has no bytes and no tokens. Every row gives one row, repeated or not.
+    A null or empty text has no bytes and no tokens. Every row gives one row, repeated or not. A long text is
+    counted to its end, other columns are ignored, and no rows give no rows.
     """
     counter = once_per_worker(docs.sparkSession, _step_counter, *_read_vocabulary(tokenizer_path))
 

@@ -1,8 +1,8 @@
 """Token ids in compact binary files: ranked by frequency and coded as Stream VByte (Lemire, Kurz and Rupp, 2018).
 
-A folder holds the files ``tokens/*.bin``, the table ``vocabulary`` with the ``token_id`` of each ``rank``, and the table
-``manifest``. That is written last and names the files that count, with the ``first_token`` of each. A file is a series
-of blocks, and a block has, all little-endian:
+A folder holds the files ``tokens/*.bin``, the table ``vocabulary`` with the ``token_id`` of each ``rank``, and the
+table ``manifest``. That is written last and names the files that count, with the ``first_token`` of each. A file is a
+series of blocks, and a block has, all little-endian:
 
 - the bytes ``TOKS``, then its numbers of documents, tokens and data bytes as 64-bit integers;
 - a record per document: its id (64 bits), its number of tokens (32 bits) and whether the id is null (8 bits);
@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipwatch.llm.batches import Ragged, offsets_of, small_batches
 from clipwatch.llm.tokenizing import tokenize, vocabulary_size
@@ -47,12 +48,13 @@ def write_token_files(
 
     Each text is tokenized once, and its ids are shuffled once. A file is closed once it has ``file_tokens`` ids.
     Every document ends in ``end_id``, which is all that a null or empty text has. Repeated rows are each stored;
-    rows that share an id follow each other in any order. Equally frequent tokens are ranked by id.
+    rows that share an id follow each other in any order. Equally frequent tokens are ranked by id. Null ids come last,
+    a long text stays whole in one block, other columns are ignored, and no rows give a folder without files.
     """
     spark, root = docs.sparkSession, qualify(docs.sparkSession, folder)
     n_ids = max(vocabulary_size(tokenizer_path), end_id + 1)
     dtype = np.min_scalar_type(n_ids - 1).str
-    tokens = stage(tokenize(docs, tokenizer_path, end_id, dtype).selectExpr("*", "monotonically_increasing_id() AS row"))
+    tokens = stage(tokenize(docs, tokenizer_path, end_id, dtype).withColumn("row", F.monotonically_increasing_id()))
     counts = _count_ids(tokens, dtype, n_ids)
     by_rank = np.argsort(-counts, kind="stable")
     vocabulary = zip(range(n_ids), by_rank.tolist(), counts[by_rank].tolist())
@@ -111,7 +113,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the control bytes and the data bytes of unsigned 32-bit values, padded with zeros to a multiple of four."""
+    """Return the control and data bytes of unsigned 32-bit values, padded with zeros to a multiple of four."""
     padded = np.pad(values.astype("<u4"), (0, -len(values) % 4))
     codes = sum((padded >> shift > 0).view(np.uint8) for shift in (8, 16, 24))
     control = codes[::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6

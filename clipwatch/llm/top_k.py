@@ -64,7 +64,7 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int, n_lists: int = 2,
 
     A row takes no part if its id, its vector or a component is null, or if its Euclidean length is 2^30 or more, as
     scores could then overflow. Shorter vectors count as padded with zeros. Repeated rows are separate rows: each is
-    a query, and a candidate for the other.
+    a query, and a candidate for the other. Other columns are ignored, and no rows give no rows.
     """
     squared_length = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
     typed = vectors.select(*named(vec_id="bigint(vec_id)"), is_query.alias("is_query"), "vector")
@@ -83,7 +83,8 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int, n_lists: int = 2,
             step = max(_VALUES_AT_ONCE // len(block.ids), 1)
             for part in (asked.part(slice(first, first + step)) for first in range(0, len(asked.ids), step)):
                 query, found, scores = _best(*phase(part, block), k)
-                yield {"row": part.rows[query], "query_id": part.ids[query], "vec_id": block.ids[found], "score": scores}
+                named_query = {"row": part.rows[query], "query_id": part.ids[query]}
+                yield named_query | {"vec_id": block.ids[found], "score": scores}
 
         tiles = Lookup.of(_blocks(queries, n_query_blocks).toDF("query_block", "queries")).join(visits, ["query_block"])
         schema = "row BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT"
@@ -110,7 +111,7 @@ def _read_block(rows: pa.StructArray, width: int, n_lists: int) -> _Block:
 
 
 def _partial_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Multiply integer matrices exactly: in doubles, which is far faster, unless a sum could outgrow their precision."""
+    """Multiply integer matrices exactly: in doubles, which is far faster, unless a sum could outgrow them."""
     left, right = queries.astype(float), candidates.astype(float)
     if np.linalg.norm(left, axis=1).max() * np.linalg.norm(right, axis=1).max() < _EXACT_IN_DOUBLES:
         return (left @ right.T).astype(np.int64)

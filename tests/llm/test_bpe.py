@@ -68,4 +68,5 @@ def test_job(spark, sample_data):
         ids = library().encode_ordinary(text)
         return len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
 
-    assert bag(bpe_round_trip(spark, sample_data)) == bag((key, *digests(text)) for key, text in stored_rows(sample_data))
+    expected = bag((key, *digests(text)) for key, text in stored_rows(sample_data))
+    assert bag(bpe_round_trip(spark, sample_data)) == expected

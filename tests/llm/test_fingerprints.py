@@ -19,7 +19,8 @@ def estimates(spark, pairs, hasher=MinHasher()):
 @pytest.mark.parametrize("hasher", [MinHasher(), MinHasher(n_bins=1024, bits=1)])
 @pytest.mark.parametrize("n_words", [12, 80, 2000])
 def test_estimates_are_close_and_unbiased_however_few_bins_are_filled(spark, hasher, n_words):
-    pairs = [(prose(n, n_words), f"{prose(n, n_words * (6 + n % 4) // 10)} {prose(n + 999, n_words // 4)}") for n in range(200)]
+    edited = [f"{prose(n, n_words * (6 + n % 4) // 10)} {prose(n + 999, n_words // 4)}" for n in range(200)]
+    pairs = [(prose(n, n_words), text) for n, text in enumerate(edited)]
     errors = estimates(spark, pairs, hasher) - [jaccard(*pair) for pair in pairs]
     assert abs(errors.mean()) < 0.01 and errors.std() < 0.045
 

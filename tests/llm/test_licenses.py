@@ -45,7 +45,8 @@ def test_the_miss_rate_keeps_its_bound_in_the_worst_case(spark):
 
 
 def test_no_rows_and_no_usable_templates(no_docs, odd_docs):
-    assert scan_licenses(no_docs).collect() == scan_licenses(odd_docs, [Template("none", "blank", " - ")]).collect() == []
+    assert scan_licenses(no_docs).collect() == []
+    assert scan_licenses(odd_docs, [Template("none", "blank", " - ")]).collect() == []
 
 
 def test_job(spark, sample_data):

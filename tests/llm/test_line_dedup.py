@@ -28,13 +28,14 @@ def test_suffix_array_and_common_prefixes(spark):
     draw = random.Random(0)
     sequences = [draw.choices(range(3), k=draw.randint(1, 25)) for _ in range(30)]
     sequences += [sequences[0], sequences[1][2:] + [7], [0] * 19, [1, 2] * 8, [9]]
-    symbols = [(100 * n + at, 100 * n + len(row), value) for n, row in enumerate(sequences) for at, value in enumerate(row)]
+    symbols = [(100 * n + at, 100 * n + len(row), x) for n, row in enumerate(sequences) for at, x in enumerate(row)]
     suffixes = sorted((row[at:], 100 * n + at) for n, row in enumerate(sequences) for at in range(len(row)))
     expected = [
         (position, place, len(commonprefix([suffix, suffixes[place - 1][0]])) if place else 0)
         for place, (suffix, position) in enumerate(suffixes)
     ]
-    assert bag(suffix_array(spark.createDataFrame(symbols, "position BIGINT, stop BIGINT, symbol BIGINT"))) == bag(expected)
+    table = spark.createDataFrame(symbols, "position BIGINT, stop BIGINT, symbol BIGINT")
+    assert bag(suffix_array(table)) == bag(expected)
 
 
 def test_overlapping_runs_blank_lines_and_many_copies(spark, either_join):

@@ -43,9 +43,9 @@ def pieces_of(rows, capacity):
 @given(st.lists(st.integers(1, 20), max_size=80))
 def test_the_plan_equals_best_fit_piece_by_piece(lengths):
     placed = [
-        (slots.first_sequence + n // slots.per_sequence, slots.first_offset + n % slots.per_sequence * slots.length, slots.length)
+        (slots.first_sequence + sequence, slots.first_offset + nth * slots.length, slots.length)
         for slots in plan_slots(Counter(lengths), 20)
-        for n in range(slots.end_rank - slots.first_rank)
+        for sequence, nth in (divmod(n, slots.per_sequence) for n in range(slots.end_rank - slots.first_rank))
     ]
     assert sorted(length for *_, length in placed) == sorted(lengths)
     assert loads_of(placed) == best_fit_loads(lengths, 20)

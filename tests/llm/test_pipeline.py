@@ -26,7 +26,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert bag(good.select("doc_id")) == bag(zip([*clean, *copies, 102]))
     assert bag(unrepeated.select("doc_id")) == bag(zip([*clean, 401, 402, 102]))
     left = clean | {401: prose(401, 90)}
-    assert bag(distinct.select("doc_id", "text", "n_chars")) == bag((key, text, len(text)) for key, text in left.items())
+    assert bag(distinct.select("doc_id", "text", "n_chars")) == bag((*row, len(row[1])) for row in left.items())
     pieces = packed.orderBy("doc_id", "piece").collect()
     assert b"".join(row.ids for row in pieces) == b"".join(training_ids(left.values()))
 

@@ -48,8 +48,8 @@ def test_bit_planes_find_just_the_pairs_within_the_radius(radius):
     buckets = Ragged.of_lists([cloud(size, size) * 2 for size in (1, 3, 32, 150, 2, 64)], np.int64)
     values, owners = buckets.values.tolist(), buckets.owners
     found = [pair for first, second in close_pairs(buckets, radius) for pair in zip(first, second)]
-    pairs = combinations(range(len(values)), 2)
-    assert sorted(found) == [(a, b) for a, b in pairs if owners[a] == owners[b] and distance(values[a], values[b]) <= radius]
+    pairs = [(a, b) for a, b in combinations(range(len(values)), 2) if owners[a] == owners[b]]
+    assert sorted(found) == [(a, b) for a, b in pairs if distance(values[a], values[b]) <= radius]
 
 
 def test_crowded_buckets_are_split_without_losing_a_link(spark, either_join):

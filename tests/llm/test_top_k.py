@@ -22,7 +22,8 @@ def best(rows, k):
 
 def search(spark, rows, k, **options):
     clashing = {name: F.lit(name) for name in ("row", "score", "rank", "cutoff", "block", "is_query")}
-    return exact_top_k(spark.createDataFrame(rows, SCHEMA).withColumns(clashing), F.col("vec_id") % 5 == 0, k, **options)
+    vectors = spark.createDataFrame(rows, SCHEMA).withColumns(clashing)
+    return exact_top_k(vectors, F.col("vec_id") % 5 == 0, k, **options)
 
 
 @pytest.mark.parametrize("n_lists", [1, 3])
