@@ -42,6 +42,13 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def interleaved(cls, from_first: np.ndarray, first: Ragged, second: Ragged) -> Ragged:
+        """Take the next row of ``first`` wherever ``from_first`` is true, and elsewhere that of ``second``."""
+        values = np.append(first.values, second.values.astype(first.values.dtype))
+        both = cls(values, np.append(first.offsets, second.offsets[1:] + len(first.values)))
+        return both.take(np.where(from_first, np.cumsum(from_first), np.cumsum(~from_first) + len(first)) - 1)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -55,19 +62,15 @@ class Ragged:
         return np.repeat(np.arange(len(self)), self.lengths)
 
     def take(self, rows: np.ndarray) -> Ragged:
-        places = ranges(self.offsets[rows], self.offsets[rows + 1] - self.offsets[rows])
-        return Ragged(self.values[places.values], places.offsets)
+        return Ragged.of_binary(self.to_binary().take(rows), self.values.dtype)
 
     def joined(self, groups: np.ndarray) -> Ragged:
         """Make one row of the rows from ``groups[i]`` up to ``groups[i + 1]``."""
         return Ragged(self.values, self.offsets[groups])
 
-    def extended(self, more: Ragged) -> Ragged:
-        values = np.append(self.values, more.values.astype(self.values.dtype))
-        return Ragged(values, np.append(self.offsets, more.offsets[1:] + len(self.values)))
-
     def to_binary(self) -> pa.Array:
-        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
+        offsets = self.offsets * self.values.itemsize if self.values.itemsize > 1 else self.offsets
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
     def to_lists(self) -> pa.Array:

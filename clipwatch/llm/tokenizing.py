@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from clipwatch.llm.batches import Ragged, map_texts, once_per_worker
 from clipwatch.llm.words import WordCache
@@ -59,9 +61,29 @@ def _load(definition: str) -> Tokenizer:
 
 
 def _word_encoder(tokenizer: Tokenizer, dtype: str) -> WordCache:
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def apart(texts: list[str]) -> Ragged:
+        encodings = (tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in _in_parts(texts))
+        return Ragged.of_lists([encoding.ids for encoding in chain.from_iterable(encodings)], dtype)
+
+    def together(words: list[str]) -> Ragged:
+        """Encode words of letters as running text, which is twice as fast, and part the ids at the word ends."""
+        ids = apart(["".join(part) for part in _in_parts(words)]).values
+        ends = np.flatnonzero(ends_word[ids]) + 1
+        return Ragged(ids, np.append(0, ends)) if len(ends) == len(words) else apart(words)
+
     def encode(words: list[str]) -> Ragged:
-        parts = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
-        encodings = chain.from_iterable(tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
-        return Ragged.of_lists([encoding.ids for encoding in encodings], dtype)
+        is_plain = np.array([word[0] == " " and word[1:].isalpha() for word in words], bool)
+        plain, others = (list(compress(words, chosen.tolist())) for chosen in (is_plain, ~is_plain))
+        return Ragged.interleaved(is_plain, together(plain), apart(others))
+
+    # Counting word ends is safe only if every word gets one, whatever byte it ends in.
+    marks_every_word = suffix and all(byte + suffix in vocabulary for byte in ByteLevel.alphabet())
+    return WordCache(encode if marks_every_word else apart, dtype)
+
 
-    return WordCache(encode, dtype)
+def _in_parts(texts: list[str]) -> Iterator[list[str]]:
+    return (texts[first : first + _WORDS_PER_CALL] for first in range(0, len(texts), _WORDS_PER_CALL))

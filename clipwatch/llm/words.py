@@ -29,7 +29,7 @@ _IS_ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
 _IS_SENTENCE_MARK = bytes(byte in b".,;:!?" for byte in range(256))
 
 _CACHED_WORDS = 1_500_000
-_CACHED_BYTES = 16 << 20
+_ROOM_BYTES = 32 << 20
 
 
 def split_words(texts: pa.Array, classes: bytes, lower: bool = False) -> tuple[pa.Array, np.ndarray]:
@@ -95,9 +95,9 @@ class WordCache:
     """
 
     def __init__(self, compute: Callable[[list[str]], Ragged], dtype: DTypeLike):
-        self._compute = compute
-        self._words = Ragged(np.zeros(_CACHED_BYTES, np.uint8), np.zeros(_CACHED_WORDS + 1, np.int64))
-        self._numbers = Ragged(np.zeros(_CACHED_BYTES, dtype), np.zeros(_CACHED_WORDS + 1, np.int64))
+        self._compute, self._dtype = compute, dtype
+        # One room for the bytes of the words, and one for those of their numbers.
+        self._rooms = [Ragged(np.zeros(_ROOM_BYTES, np.uint8), np.zeros(_CACHED_WORDS + 1, np.int64)) for _ in range(2)]
         # A slot names the latest row whose word hashes to it. Row 0 stays empty, so it equals no word.
         self._slots, self._n_rows = np.zeros(4 * _CACHED_WORDS, np.int32), 1
 
@@ -106,19 +106,20 @@ class WordCache:
         coded = words.dictionary_encode()
         slots = xxh64(coded.dictionary) % len(self._slots)
         rows = self._slots[slots]
-        is_known = pc.equal(self._words.take(rows).to_binary(), coded.dictionary).to_numpy(zero_copy_only=False)
+        stored = (Ragged(room.values, room.offsets[: self._n_rows + 1]).to_binary() for room in self._rooms)
+        stored_words, stored_numbers = (cells.take(rows) for cells in stored)
+        is_known = pc.equal(stored_words, coded.dictionary).to_numpy(zero_copy_only=False)
         new = coded.dictionary.filter(~is_known)
         computed = self._compute(new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
-        numbers = self._numbers.take(rows[is_known]).extended(computed)
-        self._remember(slots[~is_known], Ragged.of_binary(new), computed)
-        places = np.where(is_known, np.cumsum(is_known), np.cumsum(~is_known) + is_known.sum()) - 1
-        return numbers.take(places[coded.indices.to_numpy()]).joined(offsets)
+        numbers = Ragged.interleaved(is_known, Ragged.of_binary(stored_numbers.filter(is_known), self._dtype), computed)
+        self._remember(slots[~is_known], new, numbers.to_binary().filter(~is_known))
+        return numbers.take(coded.indices.to_numpy()).joined(offsets)
 
-    def _remember(self, slots: np.ndarray, words: Ragged, numbers: Ragged) -> None:
+    def _remember(self, slots: np.ndarray, words: pa.Array, numbers: pa.Array) -> None:
         """Append the words, or start afresh if there is no room for them."""
         first, end = self._n_rows, self._n_rows + len(words)
-        additions = [(self._words, words), (self._numbers, numbers)]
-        if end > _CACHED_WORDS or any(old.offsets[first] + len(new.values) > _CACHED_BYTES for old, new in additions):
+        additions = list(zip(self._rooms, map(Ragged.of_binary, (words, numbers))))
+        if end > _CACHED_WORDS or any(old.offsets[first] + len(new.values) > _ROOM_BYTES for old, new in additions):
             self._slots[:], self._n_rows = 0, 1
             return
         for old, new in additions:
