@@ -25,7 +25,15 @@ _UNFINISHED = ".unfinished-"
 _LONGEST_NAME = 255
 _LISTING_BATCH = 10_000
 _READ_BATCH_BYTES = 8 << 20
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+# PyArrow's name for each Hadoop setting of an S3-compatible store.
+_S3_SETTINGS = {
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+}
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -61,9 +69,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 class FileSystems:
-    """The file systems that one task has connected to."""
+    """Lets tasks reach files. Each task's copy connects for itself, with the session's endpoint and keys if set."""
 
-    def __init__(self):
+    def __init__(self, spark: SparkSession):
+        hadoop = spark._jsc.hadoopConfiguration()
+        given = {name: spark.conf.get(key, hadoop.get(key)) for name, key in _S3_SETTINGS.items()}
+        self._s3 = {name: value for name, value in given.items() if value}
         self._connected = {"file:": fs.LocalFileSystem()}
         self._folders_made = set()
 
@@ -72,7 +83,10 @@ class FileSystems:
         scheme, authority = urlsplit(location)[:2]
         root = f"{scheme}://{authority}" if authority else f"{scheme}:"
         if root not in self._connected:
-            file_system, base = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+            if scheme in _S3_SCHEMES and self._s3:
+                file_system, base = fs.S3FileSystem(**self._s3), authority
+            else:
+                file_system, base = fs.FileSystem.from_uri(f"s3://{authority}" if scheme in _S3_SCHEMES else f"{root}/")
             self._connected[root] = fs.SubTreeFileSystem(base, file_system)
         path = location[len(root) :]
         return self._connected[root], path if root == "file:" else path.lstrip("/")
@@ -102,7 +116,7 @@ def list_folder(spark: SparkSession, folder: str, prefixes: Sequence[str] = ("",
     The tree is walked level by level, with each level's folders shared among all tasks. Folders that no prefix leads
     into are not entered. ``location`` is what ``with_content`` needs.
     """
-    root, prefixes = qualify(spark, folder), tuple(prefixes)
+    root, prefixes, file_systems = qualify(spark, folder), tuple(prefixes), FileSystems(spark)
 
     def is_wanted(path: str, is_file: bool) -> bool:
         if is_file:
@@ -110,7 +124,7 @@ def list_folder(spark: SparkSession, folder: str, prefixes: Sequence[str] = ("",
         return path.startswith(prefixes) or any(prefix.startswith(f"{path}/") for prefix in prefixes)
 
     def children(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystems().resolve(root)
+        file_system, base = file_systems.resolve(root)
         for parent in (path for batch in batches for path in batch["file_path"].to_pylist()):
             found = file_system.get_file_info(fs.FileSelector(os.path.join(base, parent), allow_not_found=bool(parent)))
             for first in range(0, len(found), _LISTING_BATCH):
@@ -136,9 +150,9 @@ def with_content(listing: DataFrame) -> DataFrame:
 
     A file that has vanished or cannot be read has null bytes, and the reason as its ``error``.
     """
+    file_systems = FileSystems(listing.sparkSession)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_systems = FileSystems()
         for batch in batches:
             results, size = [], 0
             for end, location in enumerate(batch["location"].to_pylist(), start=1):
@@ -164,12 +178,11 @@ def write_files(files: DataFrame, folder: str, path: str = "file_path") -> DataF
     Returns the rows with a ``location`` in place of their content. A file appears whole or not at all.
     """
     spark = files.sparkSession
-    root = qualify(spark, folder)
+    root, file_systems = qualify(spark, folder), FileSystems(spark)
     location, hadoop = _hadoop_path(spark, root)
     hadoop.mkdirs(location)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_systems = FileSystems()
         for batch in batches:
             locations = [f"{root}/{_confined(name)}" for name in batch[path].to_pylist()]
             for target, content in zip(locations, batch["file_bytes"]):

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from clipwatch.__main__ import main
 from clipwatch.operators.passes import MissionStores
 from clipwatch.plans import archive, audio, features, hits, live, matching, missions, passes, search
+from clipwatch.session import settings
 from clipwatch.sources import tables
-from clipwatch.sources.folders import list_folder, store_files, with_content
+from clipwatch.sources.folders import FileSystems, list_folder, store_files, with_content
 from clipwatch.sources.inputs import tables_in
 from clipwatch.sources.tables import Table, write_table
 from tests.compare import assert_job_result, assert_rows, assert_same_rows, rows_of
@@ -191,6 +192,13 @@ def test_paths_from_the_data_stay_inside_the_folder(spark, tmp_path):
     assert_rows(read_back.select("file_bytes"), [(path.encode(),) for path in paths])
 
 
+def test_tasks_reach_an_object_store_at_the_endpoint_of_the_session(spark):
+    # A made-up endpoint, which is never contacted.
+    with settings(spark, {"fs.s3a.endpoint": "store.invalid", "fs.s3a.endpoint.region": "nowhere"}):
+        file_system, path = FileSystems(spark).resolve("s3a://radio/alfa/a.wav")
+    assert (file_system.base_path, path, file_system.base_fs.region) == ("radio/", "alfa/a.wav", "nowhere")
+
+
 def test_files_and_tables_survive_a_failed_task(spark, tmp_path):
     def fail_once(batches):
         yield from batches
