@@ -59,10 +59,10 @@ def write_token_files(
     by_rank = np.argsort(-counts, kind="stable")
     vocabulary = zip(range(n_ids), by_rank.tolist(), counts[by_rank].tolist())
     write_table(small_table(spark, vocabulary, "rank INT, token_id BIGINT, count BIGINT"), f"{root}/vocabulary")
-    rank_of = np.argsort(by_rank).astype(np.uint32)
+    rank_of, file_systems = np.argsort(by_rank).astype(np.uint32), FileSystems(spark)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_systems, remaining = FileSystems(), small_batches(batches, "ids")
+        remaining = small_batches(batches, "ids")
 
         def blocks(first: pa.RecordBatch, entry: dict) -> Iterator[bytes]:
             for batch in chain([first], remaining):
@@ -92,12 +92,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The ids are little-endian unsigned 32-bit integers. A file that is missing or cut short fails the job.
     """
-    root = qualify(spark, folder)
+    root, file_systems = qualify(spark, folder), FileSystems(spark)
     vocabulary = spark.read.parquet(escape_pattern(f"{root}/vocabulary")).toArrow().sort_by("rank")
     by_rank = vocabulary["token_id"].to_numpy().astype("<u4")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_systems = FileSystems()
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             start = entry["first_token"]
             for doc_ids, ranks in _decode_blocks(file_systems.read(f"{root}/tokens/{entry['file']}")):

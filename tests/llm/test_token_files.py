@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer, models
 
+from clipwatch.llm import token_files
 from clipwatch.llm.queries import TRAINING_VOCABULARY, stored_token_ids
 from clipwatch.llm.token_files import decode_values, encode_values, read_token_files, write_token_files
 from clipwatch.llm.tokenizing import tokenize, vocabulary_file
@@ -34,8 +36,6 @@ def test_odd_rows_round_trip_in_order_over_many_files(spark, odd_docs, out):
     with settings(spark, small):
         manifest = write_token_files(odd_docs, VOCABULARY, out, file_tokens=10)
     assert manifest.count() > 8
-    # This stands for a file that a lost attempt at a task left behind.
-    (Path(out) / "tokens" / "0000000-0000000-lost.bin").write_bytes(b"TOKS")
 
     rows = sorted(read_token_files(spark, out).collect(), key=lambda row: row.start)
     keys, texts = zip(*ODD_ROWS)
@@ -48,6 +48,20 @@ def test_odd_rows_round_trip_in_order_over_many_files(spark, odd_docs, out):
     assert [row.token_id for row in ranked] == sorted(counts, key=lambda token: (-counts[token], token))
 
 
+def test_files_of_a_task_that_failed_midway_do_not_count(spark, out, monkeypatch):
+    def encode_then_fail(doc_ids, ranks):
+        if doc_ids[0].as_py() == 15 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of an executor")
+        return encode(doc_ids, ranks)
+
+    encode, docs = token_files._encode_block, documents(spark, [(key, "a") for key in range(20)])
+    monkeypatch.setattr(token_files, "_encode_block", encode_then_fail)
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1"}):
+        manifest = write_token_files(docs, VOCABULARY, out, file_tokens=4)
+    assert len(list(Path(out).glob("tokens/*.bin"))) > manifest.count()
+    assert bag(read_token_files(spark, out).select("doc_id", "start")) == bag((key, 2 * key) for key in range(20))
+
+
 def test_a_file_that_was_cut_short_fails_the_reader(spark, out):
     entry = write_token_files(documents(spark, [(1, "a few words")]), VOCABULARY, out, end_id=70_000).first()
     assert read_token_files(spark, out).first().ids[-4:] == (70_000).to_bytes(4, "little")
