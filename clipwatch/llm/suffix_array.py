@@ -28,8 +28,8 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
 def _rank(symbols: DataFrame) -> DataFrame:
     """Give each suffix the ``ranks`` of its first 1, 2, 4... symbols, by prefix doubling (Manber and Myers, 1990).
 
-    A suffix is open while longer prefixes could still tell it from another. A sequence leaves the rounds with its
-    last open suffix, so one long repeat does not keep all the others in them.
+    A suffix is open while longer prefixes could still tell it from another. A sequence drops out with its last
+    open suffix, so one long repeat does not have all the others sorted again and again.
     """
     suffixes = symbols.selectExpr("position", "stop", "symbol AS rank", "array(symbol) AS ranks", "true AS is_open")
     closed, depth, any_open = [], 1, True

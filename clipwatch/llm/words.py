@@ -28,6 +28,7 @@ PUNCTUATION_APART = bytes(
 _IS_ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
 _IS_SENTENCE_MARK = bytes(byte in b".,;:!?" for byte in range(256))
 
+_WORDS_AT_ONCE = 1 << 18
 _CACHED_WORDS = 1_500_000
 _ROOM_BYTES = 32 << 20
 
@@ -103,6 +104,10 @@ class WordCache:
 
     def __call__(self, texts: pa.Array) -> Ragged:
         words, offsets = _spaced_words(texts)
+        parts = (words[first : first + _WORDS_AT_ONCE] for first in range(0, len(words) + 1, _WORDS_AT_ONCE))
+        return Ragged.of_binary(pa.concat_arrays(map(self._numbers_of, parts)), self._dtype).joined(offsets)
+
+    def _numbers_of(self, words: pa.Array) -> pa.Array:
         coded = words.dictionary_encode()
         slots = xxh64(coded.dictionary) % len(self._slots)
         rows = self._slots[slots]
@@ -113,7 +118,7 @@ class WordCache:
         computed = self._compute(new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
         numbers = Ragged.interleaved(is_known, Ragged.of_binary(stored_numbers.filter(is_known), self._dtype), computed)
         self._remember(slots[~is_known], new, numbers.to_binary().filter(~is_known))
-        return numbers.take(coded.indices.to_numpy()).joined(offsets)
+        return numbers.to_binary().take(coded.indices)
 
     def _remember(self, slots: np.ndarray, words: pa.Array, numbers: pa.Array) -> None:
         """Append the words, or start afresh if there is no room for them."""
