@@ -100,21 +100,23 @@ def parse_missions(documents: DataFrame) -> DataFrame:
 
 
 class Missions:
-    """The accepted missions, pinned and measured once for all the joins of a job."""
+    """The accepted ``rows`` of ``parse_missions``, pinned and measured once for all the joins of a job."""
 
-    def __init__(self, accepted: DataFrame):
-        self.rows, self._measures = pin_and_measure(
-            accepted.select(*MISSION_COLUMNS),
+    def __init__(self, parsed: DataFrame):
+        accepted = "status = 'accepted'"
+        self.documents, self._measures = pin_and_measure(
+            parsed,
             n_bytes=size_in_bytes(MISSION_COLUMNS),
-            input_prefix="collect_set(input_prefix)",
-            result_prefix="collect_set(result_prefix)",
+            input_prefix=f"collect_set(if({accepted}, input_prefix, NULL))",
+            result_prefix=f"collect_set(if({accepted}, result_prefix, NULL))",
         )
+        self.rows = self.documents.where(accepted).select(*MISSION_COLUMNS)
         self.input_prefixes, self.result_prefixes = self._measures["input_prefix"], self._measures["result_prefix"]
         self._lookup = Lookup(self.rows, self._measures["n_bytes"])
 
     @classmethod
     def from_documents(cls, documents: DataFrame) -> Missions:
-        return cls(parse_missions(documents).where("status = 'accepted'"))
+        return cls(parse_missions(documents))
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add columns of each row's ``mission``."""

@@ -20,9 +20,9 @@ from clipwatch.operators.merge import append_new
 from clipwatch.operators.missions import Missions
 from clipwatch.operators.rows import without_failures
 from clipwatch.operators.signatures import Library, audio_templates
-from clipwatch.session import pin, pin_and_measure, spread
+from clipwatch.session import pin_and_measure, spread
 from clipwatch.sources.folders import write_files
-from clipwatch.sources.inputs import map_listed_audio
+from clipwatch.sources.inputs import ListedAudio
 from clipwatch.sources.tables import Table
 
 PAIR = ["mission", "file_path"]
@@ -78,15 +78,21 @@ class Scorer:
         offered = self.missions.watching(with_name(listing.where(is_recording("file_path"))))
         waiting = offered = offered if only is None else offered.join(only, only.columns, "left_semi")
         for finished in skip:
-            waiting = waiting.join(finished, finished.columns, "left_anti")
+            waiting = waiting.join(finished.hint("merge"), finished.columns, "left_anti")
         searchable = self.library.lookup.select("mission", *named(has_clip="true"))
         status = "CASE WHEN recorded_at IS NULL THEN 'bad_name' WHEN has_clip IS NULL THEN 'bad_signature' END"
-        planned = pin(searchable.join(waiting, ["mission"], "left").withColumn("status", F.expr(status)))
+        pairs = searchable.join(waiting, ["mission"], "left").withColumn("status", F.expr(status))
+        files = pairs.groupBy(*listing.drop("modified_at").columns, *RECORDING).agg(
+            *named(
+                missions="collect_set(mission) FILTER (WHERE status IS NULL)",
+                refusals="collect_set(struct(mission, status)) FILTER (WHERE status IS NOT NULL)",
+            )
+        )
+        planned = ListedAudio(files, wanted="size(missions) > 0")
 
-        due = planned.where("status IS NULL").groupBy(*listing.drop("modified_at").columns, *RECORDING)
-        found = map_listed_audio(due.agg(*named(missions="collect_set(mission)")), self._search)
+        found = planned.map(self._search)
         reason = f"if(status = 'bad_name', '{BAD_NAME}', '{_BAD_SIGNATURE}') AS reason"
-        passed_over = planned.where("status IS NOT NULL").selectExpr(*PAIR, "status", reason)
+        passed_over = planned.rows.selectExpr("file_path", "inline(refusals)").selectExpr(*PAIR, "status", reason)
         failed = found.where("error IS NOT NULL").selectExpr(*PAIR, "'bad_audio'", "error")
         return Outcome(offered.select(*PAIR), passed_over.union(failed), without_failures(found))
 

@@ -170,7 +170,8 @@ class Library:
         self.lookup = Lookup(self.rows.select(*self.keys, *self.fields), measures["n_bytes"])
         self._n_banks = measures["n_bytes"] // _BANK_BYTES + 1
         bank = self._bank_of(", ".join(self.keys), f"{frame_idx}[0]")
-        self._banks = self.lookup.rows.groupBy(*named(bank=bank)).agg(*named(signatures="collect_list(struct(*))"))
+        banks = self.lookup.rows.coalesce(self._n_banks).groupBy(*named(bank=bank))
+        self._banks = banks.agg(*named(signatures="collect_list(struct(*))"))
 
     def _bank_of(self, key: str, first_frame: str = "0") -> str:
         return f"int(pmod(xxhash64({key}, bigint({first_frame})), {self._n_banks}))"

@@ -18,13 +18,13 @@ from clipwatch.kernels.signal import Analysis
 from clipwatch.operators.audio import DEFAULT_ANALYSIS, FILE, cut_excerpts
 from clipwatch.operators.catalog import MISSION_RECORDING, processed, stale
 from clipwatch.operators.joins import Lookup
-from clipwatch.operators.missions import Missions, parse_missions
+from clipwatch.operators.missions import Missions
 from clipwatch.operators.passes import ALERT_IDENTITY, PAIR, MissionStores, Outcome, Scorer
 from clipwatch.operators.rows import without_failures
 from clipwatch.plans._shared import read_clips, read_missions
-from clipwatch.session import output_folder, pin, reading_audio
+from clipwatch.session import output_folder, reading_audio
 from clipwatch.sources.folders import write_files
-from clipwatch.sources.inputs import Data, list_audio, list_input, map_listed_audio, read_input
+from clipwatch.sources.inputs import Data, ListedAudio, list_audio, list_input, read_input
 from clipwatch.sources.tables import Snapshots, Table
 
 PAUSE_S = 30
@@ -35,12 +35,12 @@ _RESCORED = "mission STRING, file_path STRING, signature_at TIMESTAMP_NTZ"
 
 def _validated_missions(spark: SparkSession, data: Data, out: str, document: str | None) -> Missions:
     documents = read_input(spark, data, "mission_docs")
-    parsed = pin(parse_missions(documents.where(F.col("file_path") == document) if document else documents))
-    if document and parsed.isEmpty():
+    missions = Missions.from_documents(documents.where(F.col("file_path") == document) if document else documents)
+    if document and missions.documents.isEmpty():
         raise ValueError(f"There is no mission document '{document}'")
     rejected = Snapshots(spark, f"{out}/rejected_missions", "file_path STRING, status STRING, reason STRING", FILE)
-    rejected.write(parsed.where("status != 'accepted'"), time_ns())
-    return Missions(parsed.where("status = 'accepted'"))
+    rejected.write(missions.documents.where("status != 'accepted'"), time_ns())
+    return missions
 
 
 def _score_pending(
@@ -180,5 +180,5 @@ def extract_alert_clips(
 
     with reading_audio(spark):
         wanted = list_audio(spark, data, missions.input_prefixes).join(lags, "file_path")
-        proofs = alerts.join(map_listed_audio(wanted, write_excerpts), [*FILE, "lag"])
+        proofs = alerts.join(ListedAudio(wanted).map(write_excerpts), [*FILE, "lag"])
     return proofs.selectExpr(*ALERT_IDENTITY, "start_sample", "n_samples", "pcm_sha256", "location AS excerpt_path")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clipwatch.functions.times import from_epoch
 from clipwatch.operators.joins import Lookup, broadcast_limit, size_in_bytes
-from clipwatch.session import pin
+from clipwatch.session import pin, pin_and_measure
 from clipwatch.sources.folders import list_folder, qualify, with_content
 
 Data = str | Mapping[str, str | DataFrame]
@@ -116,7 +116,7 @@ def _without_content(files: DataFrame) -> DataFrame:
 
 
 def list_audio(spark: SparkSession, data: Data, prefixes: Sequence[str] = ("",)) -> DataFrame:
-    """Like ``list_input`` for ``audio_files``, but also say where ``map_listed_audio`` will find each one's content."""
+    """Like ``list_input`` for ``audio_files``, but also say where ``ListedAudio`` will find each one's content."""
     return _without_content(_open(spark, data, "audio_files", prefixes))
 
 
@@ -149,32 +149,41 @@ def stream_listing(spark: SparkSession, data: Data, name: str) -> DataFrame:
     return _without_content(_open_stream(spark, data, name))
 
 
-def map_listed_audio(wanted: DataFrame, process: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``process`` to some rows of a listing, made into audio, and pin the result. No audio is shuffled.
+class ListedAudio:
+    """Some ``rows`` of an audio listing, pinned. The content of those that are ``wanted`` can be processed.
 
-    Of a table, only the Parquet files that hold such rows are read. A backlog that is too large to broadcast is worked
-    off in groups of those files. One row per Parquet file is collected, which is no more than Spark's own index has.
+    Of a table, only the Parquet files that hold wanted rows are read. Their names are collected, which is less than
+    Spark's own index of the table holds.
     """
-    if "location" in wanted.columns:
-        return pin(process(wanted))
-    spark, wanted = wanted.sparkSession, pin(wanted)
-    sizes = wanted.groupBy("table_file").agg(F.expr(size_in_bytes(wanted.drop("table_file").columns)))
-    groups, totals, limit = [[]], [0], broadcast_limit(wanted)
-    for table_file, n_bytes in sorted(sizes.collect()):
-        if groups[-1] and totals[-1] + n_bytes > limit:
-            groups.append([])
-            totals.append(0)
-        groups[-1].append(table_file)
-        totals[-1] += n_bytes
-
-    def load(files: list[str], n_bytes: int) -> DataFrame:
-        if not files:
-            return wanted.drop("table_file").withColumn("file_bytes", F.lit(None).cast("binary"))
-        stored = spark.read.schema(SCHEMAS["audio_files"]).parquet(*(escape_pattern(unquote(file)) for file in files))
-        rows = Lookup(wanted.where(F.col("table_file").between(files[0], files[-1])).drop("table_file"), n_bytes)
-        return rows.join(stored.select("file_path", "file_bytes"), ["file_path"], hot_keys=False)
 
-    return reduce(DataFrame.union, (pin(process(load(*group))) for group in zip(groups, totals)))
+    def __init__(self, listed: DataFrame, wanted: str = "true"):
+        files = f"if({wanted}, table_file, NULL)" if "table_file" in listed.columns else "NULL"
+        self.rows, self._measures = pin_and_measure(
+            listed, n_bytes=size_in_bytes(listed.drop("table_file").columns), files=f"collect_set(string({files}))"
+        )
+        self._wanted = self.rows.where(wanted)
+
+    def map(self, process: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``process`` to the wanted rows as audio, and pin the result.
+
+        So that the audio need not be shuffled, a backlog beyond the broadcast limit is worked off in groups of files.
+        """
+        spark, wanted, files = self.rows.sparkSession, self._wanted, sorted(self._measures["files"])
+        if "location" in wanted.columns:
+            return pin(process(wanted))
+        if not files:
+            return pin(process(wanted.withColumn("file_bytes", F.lit(None).cast("binary"))))
+        n_groups = min(2 * self._measures["n_bytes"] // max(broadcast_limit(wanted), 1) + 1, len(files))
+
+        def load(group: list[str]) -> DataFrame:
+            stored = spark.read.schema(SCHEMAS["audio_files"]).parquet(*map(escape_pattern, map(unquote, group)))
+            if n_groups == 1:
+                rows = Lookup(wanted.drop("table_file"), self._measures["n_bytes"])
+            else:
+                rows = Lookup.of(wanted.where(F.col("table_file").isin(group)).drop("table_file"))
+            return rows.join(stored.select("file_path", "file_bytes"), ["file_path"], hot_keys=False)
+
+        return reduce(DataFrame.union, (pin(process(load(files[first::n_groups]))) for first in range(n_groups)))
 
 
 def stream_files(spark: SparkSession, pattern: str, file_format: str, schema: str) -> DataFrame:

@@ -75,7 +75,8 @@ class Table:
         names = list(self._partitions)
         placed = rows.withColumns(self._partitions).selectExpr(*self.columns, *marks * bool(self.keys), *names)
         with settings(rows.sparkSession, _SPREAD_SMALL_PARTITIONS if names else {}):
-            placed.hint("rebalance", *names).write.options(**_APPEND_OPTIONS).parquet(self.path, "append", names)
+            gathered = placed.hint("rebalance", *names) if names else placed
+            gathered.write.options(**_APPEND_OPTIONS).parquet(self.path, "append", names)
 
     def write_once(self, rows: DataFrame) -> None:
         """Give the table its first content, unless a write to it has been finished before."""

@@ -65,7 +65,7 @@ class SegmentMonitor:
         earlier = self.stores.outbox.read_near(alerts).select(*PAIR, "places").toDF("owner", "source", "heard")
         close = "exists(zip_with(places, heard, (now, then) -> abs(now - then)), shift -> 2 * shift <= clip_us)"
         repeats = F.expr(f"mission = owner AND file_path = source AND {close}")
-        self.stores.rejects.write(outcome.rejects.distinct())
+        self.stores.rejects.write(outcome.rejects)
         self.stores.outbox.write(alerts.join(earlier, repeats, "left_anti"))
         self.stores.store_results(outcome)
 

@@ -11,6 +11,7 @@ from clipwatch.operators.passes import MissionStores
 from clipwatch.plans import archive, live, passes
 from clipwatch.session import settings
 from clipwatch.sources.folders import list_folder
+from clipwatch.sources.inputs import ListedAudio
 from tests.compare import assert_rows, rows_of
 from tests.world import T0, at, jingle, mission, named, programme, wav, write_tables
 
@@ -64,13 +65,13 @@ def test_only_pending_files_are_read_and_only_due_pairs_scored(spark, tmp_path,
 
 @pytest.mark.parametrize("job", [passes.run_missions, live.monitor_recordings])
 def test_a_file_that_vanishes_after_listing_is_rejected_and_retried(spark, folders, out, monkeypatch, job):
-    def load_too_late(wanted, process):
+    def load_too_late(listed, process):
         vanishing.unlink()
-        return load(wanted, process)
+        return load(listed, process)
 
-    load, vanishing = operators.map_listed_audio, put(folders["audio_files"], named("alfa", 60), PLAY)
+    load, vanishing = ListedAudio.map, put(folders["audio_files"], named("alfa", 60), PLAY)
     with monkeypatch.context() as patch:
-        patch.setattr(operators, "map_listed_audio", load_too_late)
+        patch.setattr(ListedAudio, "map", load_too_late)
         assert_rows(job(spark, folders, out).select("file_path"), [(named("alfa", 0),)])
     (reject,) = MissionStores(spark, out).rejects.read().collect()
     assert (reject.file_path, reject.status) == (named("alfa", 60), "bad_audio") and "cannot be read" in reject.reason
