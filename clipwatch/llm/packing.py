@@ -39,7 +39,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     """
     size = _ID_BYTES * capacity
     pieces = (
-        tokenize(docs, tokenizer_path, end_id, f"<u{_ID_BYTES}")
+        tokenize(docs, tokenizer_path, end_id)
         .selectExpr("doc_id", "ids", f"explode(sequence(0, int((length(ids) - 1) div {size}))) AS piece")
         .withColumn("ids", F.expr(f"substring(ids, piece * {size} + 1, {size})"))
         .selectExpr("doc_id", "piece", f"piece * {capacity}L AS start", f"length(ids) div {_ID_BYTES} AS length", "ids")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -22,9 +22,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from clipwatch.llm.batches import Ragged, offsets_of, small_batches
-from clipwatch.llm.tokenizing import tokenize, vocabulary_size
+from clipwatch.llm.batches import Ragged, offsets_of, small_batches, utf8
+from clipwatch.llm.tokenizing import batch_tokenizer, vocabulary_size
 from clipwatch.operators.ordering import running_totals
 from clipwatch.session import spread, stage
 from clipwatch.sources.folders import FileSystems, qualify
@@ -54,8 +56,7 @@ def write_token_files(
     spark, root = docs.sparkSession, qualify(docs.sparkSession, folder)
     n_ids = max(vocabulary_size(tokenizer_path), end_id + 1)
     dtype = np.min_scalar_type(n_ids - 1).str
-    tokens = stage(tokenize(docs, tokenizer_path, end_id, dtype).withColumn("row", F.monotonically_increasing_id()))
-    counts = _count_ids(tokens, dtype, n_ids)
+    tokens, counts = _tokenize_and_count(docs, batch_tokenizer(spark, tokenizer_path, end_id, dtype), n_ids)
     by_rank = np.argsort(-counts, kind="stable")
     vocabulary = zip(range(n_ids), by_rank.tolist(), counts[by_rank].tolist())
     write_table(small_table(spark, vocabulary, "rank INT, token_id BIGINT, count BIGINT"), f"{root}/vocabulary")
@@ -147,16 +148,27 @@ def _decode_blocks(content: bytes) -> Iterator[tuple[pa.Array, Ragged]]:
         yield doc_ids, Ragged(decode_values(control, data)[:n_tokens], offsets_of(records["n_tokens"]))
 
 
-def _count_ids(tokens: DataFrame, dtype: str, n_ids: int) -> np.ndarray:
-    """Count every id in the corpus. A task sends, and the result has, at most one row per id of the vocabulary."""
+def _tokenize_and_count(
+    docs: DataFrame, encode: Callable[[pa.Array], Ragged], n_ids: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Store each document's ``ids`` under a unique ``row``, and count every id of the vocabulary in the same pass.
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(n_ids, np.int64)
-        for batch in small_batches(batches, "ids"):
-            seen += np.bincount(Ragged.of_binary(batch["ids"], dtype).values, minlength=n_ids)
-        yield pa.record_batch({"token_id": np.flatnonzero(seen), "n": seen[seen > 0]})
+    Each task ends with one more row, which holds its ``counts``.
+    """
+    schema = StructType.fromDDL("doc_id BIGINT, ids BINARY, counts ARRAY<BIGINT>")
+    arrow_schema = to_arrow_schema(schema)
 
-    found = tokens.select("ids").mapInArrow(count, "token_id BIGINT, n BIGINT").groupBy("token_id").sum("n").toArrow()
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(n_ids, np.int64)
+        for batch in small_batches(batches, "text"):
+            ids = encode(batch["text"])
+            seen += np.bincount(ids.values, minlength=n_ids)
+            yield pa.record_batch([batch["doc_id"], ids.to_binary(), pa.nulls(len(ids))], schema=arrow_schema)
+        yield pa.RecordBatch.from_pylist([{"counts": seen}], arrow_schema)
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
+    stored = stage(texts.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()))
+    found = stored.selectExpr("posexplode(counts) AS (id, n)").where("n > 0").groupBy("id").sum("n").toArrow()
     counts = np.zeros(n_ids, np.int64)
     counts[found[0].to_numpy()] = found[1].to_numpy()
-    return counts
+    return stored.where("counts IS NULL"), counts

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -29,8 +29,14 @@ def vocabulary_size(tokenizer_path: str) -> int:
     return max(Tokenizer.from_file(tokenizer_path).get_vocab().values()) + 1
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, dtype: str = "<u4") -> DataFrame:
-    """Return each row's ``doc_id`` and ``ids``: the bytes of its token ids and then ``end_id``, each as a ``dtype``.
+def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+    """Return each row's ``doc_id`` and ``ids``: its token ids and then ``end_id``, as little-endian 32-bit integers."""
+    encode = batch_tokenizer(docs.sparkSession, tokenizer_path, end_id, "<u4")
+    return map_texts(docs, lambda texts: {"ids": encode(texts).to_binary()}, "ids BINARY")
+
+
+def batch_tokenizer(spark: SparkSession, tokenizer_path: str, end_id: int, dtype: str) -> Callable[[pa.Array], Ragged]:
+    """Return a function for tasks that gives the token ids of each text in a batch, and then ``end_id``.
 
     The library sees each distinct word once per worker, which is many times faster than giving it whole texts. A
     tokenizer for which that would matter, because its tokens reach beyond the end of a word, is refused.
@@ -41,14 +47,13 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, dtype: str = "<u
     by_words = _word_encoder(tokenizer, dtype)(pa.array([probe.encode()])).values.tolist()
     if by_words != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError(f"The tokenizer {tokenizer_path} does not encode texts word by word")
-    encoder = once_per_worker(docs.sparkSession, lambda text: _word_encoder(_load(text), dtype), definition)
+    encoder = once_per_worker(spark, lambda text: _word_encoder(_load(text), dtype), definition)
 
-    def encode(texts: pa.Array) -> dict[str, pa.Array]:
+    def encode(texts: pa.Array) -> Ragged:
         ids = encoder()(texts)
-        ended = Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(ids) + 1))
-        return {"ids": ended.to_binary()}
+        return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(ids) + 1))
 
-    return map_texts(docs, encode, "ids BINARY")
+    return encode
 
 
 def _load(definition: str) -> Tokenizer:
