@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,10 @@ from clipwatch.operators.ordering import top_rows
 from clipwatch.operators.rows import Piece, map_rows
 from clipwatch.session import pin, spread, stage
 
-_NO_CUTOFF = -(2**62)
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+# Between vectors whose squared lengths are below this, no score or bound outgrows 64 bits.
+_SAFE_SCORE = 2**60
+_BELOW_ANY_SCORE = -(2**256)
 _EXACT_IN_DOUBLES = 2.0**52
 _VALUES_AT_ONCE = 1 << 20
 
@@ -38,20 +42,34 @@ class _Block(NamedTuple):
     cutoffs: np.ndarray
     lists: list[np.ndarray]
 
-    def part(self, rows: slice) -> _Block:
+    def part(self, rows: slice | np.ndarray) -> _Block:
         return _Block(self.ids[rows], self.rows[rows], self.cutoffs[rows], [matrix[rows] for matrix in self.lists])
 
+    def by_length(self) -> list[tuple[_Block, bool]]:
+        """Part the vectors that are safe to multiply in 64 bits from the others, and say which part is which."""
+        is_safe = sum(np.square(matrix, dtype=float).sum(1) for matrix in self.lists) < _SAFE_SCORE
+        return [(self.part(is_safe == safe), safe) for safe in np.unique(is_safe).tolist()]
+
+    def in_64_bits(self) -> _Block:
+        return self._replace(cutoffs=self.cutoffs.clip(-2 * _SAFE_SCORE, 2 * _SAFE_SCORE))
+
+    def in_unbounded_integers(self) -> _Block:
+        cutoffs = self.cutoffs.astype(object)
+        cutoffs[self.cutoffs == _LOWEST] = _BELOW_ANY_SCORE
+        return self._replace(cutoffs=cutoffs, lists=[matrix.astype(object) for matrix in self.lists])
+
 
 # The places of a query and a candidate in their blocks, and their whole score.
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+Phase = Callable[[_Block, _Block], Entries]
 
 
 def quantize(vector: ColumnOrName, scale: float) -> Column:
-    """Turn each component ``x`` into ``floor(scale * x)``, or into null if it is not finite or is too large."""
+    """Turn each component ``x`` into ``floor(scale * x)``, or into null if that is no 64-bit integer."""
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
 
     return F.transform(vector, component)
 
@@ -62,29 +80,26 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int, n_lists: int = 2,
     ``vectors`` has a ``vec_id`` and a ``vector`` of integers. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; ties go to the smaller ``vec_id``. A task holds two blocks of about ``block_rows`` vectors at a time.
 
-    A row takes no part if its id, its vector or a component is null, or if its Euclidean length is 2^30 or more, as
-    scores could then overflow. Shorter vectors count as padded with zeros. Repeated rows are separate rows: each is
-    a query, and a candidate for the other. Other columns are ignored, and no rows give no rows.
+    A row takes no part if its id, its vector or a component is null. Scores are exact however large the components
+    are; one beyond 64 bits counts as the nearest that fits. Shorter vectors count as padded with zeros. Repeated rows
+    are separate rows: each is a query, and a candidate for the other. Other columns are ignored; no rows give no rows.
     """
-    squared_length = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
     typed = vectors.select(*named(vec_id="bigint(vec_id)"), is_query.alias("is_query"), "vector")
-    usable = typed.where(f"vec_id IS NOT NULL AND {squared_length} < {2.0**60}")
+    usable = typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     rows = stage(usable.withColumn("row", F.monotonically_increasing_id()))
     n_rows, n_queries, width = rows.selectExpr("count(*)", "count_if(is_query)", "max(size(vector))").first()
     n_candidate_blocks, n_query_blocks = (-(-max(count, 1) // block_rows) for count in (n_rows, n_queries))
-    unbounded = F.lit(_NO_CUTOFF)
+    unbounded = F.lit(_LOWEST)
 
     candidates = pin(_blocks(rows.withColumn("cutoff", unbounded), n_candidate_blocks).toDF("block", "candidates"))
     visits = candidates.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))))
 
-    def best_entries(queries: DataFrame, phase: Callable[[_Block, _Block], Entries]) -> DataFrame:
+    def best_entries(queries: DataFrame, phase: Phase) -> DataFrame:
         def search(query_rows: pa.Array, candidate_rows: pa.Array) -> Iterator[Piece]:
             asked, block = (_read_block(side, width, n_lists) for side in (query_rows, candidate_rows))
-            step = max(_VALUES_AT_ONCE // len(block.ids), 1)
-            for part in (asked.part(slice(first, first + step)) for first in range(0, len(asked.ids), step)):
-                query, found, scores = _best(*phase(part, block), k)
-                named_query = {"row": part.rows[query], "query_id": part.ids[query]}
-                yield named_query | {"vec_id": block.ids[found], "score": scores}
+            for (some, safe), (others, also_safe) in product(asked.by_length(), block.by_length()):
+                convert = _Block.in_64_bits if safe and also_safe else _Block.in_unbounded_integers
+                yield from _search_block(convert(some), convert(others), phase, k)
 
         tiles = Lookup.of(_blocks(queries, n_query_blocks).toDF("query_block", "queries")).join(visits, ["query_block"])
         schema = "row BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT"
@@ -110,6 +125,14 @@ def _read_block(rows: pa.StructArray, width: int, n_lists: int) -> _Block:
     return _Block(ids.to_numpy(), numbers.to_numpy(), cutoffs.to_numpy(), np.array_split(matrix, n_lists, axis=1))
 
 
+def _search_block(queries: _Block, block: _Block, phase: Phase, k: int) -> Iterator[Piece]:
+    step = max(_VALUES_AT_ONCE // len(block.ids), 1)
+    for part in (queries.part(slice(first, first + step)) for first in range(0, len(queries.ids), step)):
+        query, found, exact = phase(part, block)
+        query, found, scores = _best(query, found, exact.clip(_LOWEST, _HIGHEST).astype(np.int64), k)
+        yield {"row": part.rows[query], "query_id": part.ids[query], "vec_id": block.ids[found], "score": scores}
+
+
 def _partial_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Multiply integer matrices exactly: in doubles, which is far faster, unless a sum could outgrow them."""
     left, right = queries.astype(float), candidates.astype(float)

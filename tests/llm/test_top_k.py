@@ -12,11 +12,15 @@ from tests.llm.corpus import bag
 SCHEMA = "vec_id BIGINT, vector ARRAY<BIGINT>"
 
 
+def score_of(first, second):
+    return min(max(sum(a * b for a, b in zip(first, second)), -(2**63)), 2**63 - 1)
+
+
 def best(rows, k):
     for place, (query, vector) in enumerate(rows):
         if query % 5 == 0:
             others = rows[:place] + rows[place + 1 :]
-            scored = sorted((-sum(a * b for a, b in zip(vector, other)), key) for key, other in others)
+            scored = sorted((-score_of(vector, other), key) for key, other in others)
             yield from ((query, rank, key, -score) for rank, (score, key) in enumerate(scored[:k], start=1))
 
 
@@ -32,7 +36,8 @@ def test_ties_copies_and_odd_vectors_over_many_blocks(spark, either_join, n_list
     rows = [(key, [draw.randint(-4, 4) for _ in range(7)]) for key in range(-50, 200)]
     rows += [(key, rows[0][1]) for key in range(200, 320)]
     rows += [(400, [0] * 7), (405, []), (410, [3, -2]), *[(415, [1] * 7)] * 2, (420, [2**29 + 1]), (425, [2**29 + 3])]
-    unusable = [(500, None), (505, [1, None]), (None, [9] * 7), (510, [2**40])]
+    rows += [(430, [2**40]), (435, [2**55 + 1, -(2**55)]), (436, [2**55, 2**55]), (437, [-(2**62), 5])]
+    unusable = [(500, None), (505, [1, None]), (None, [9] * 7)]
     assert bag(search(spark, rows + unusable, 6, n_lists=n_lists, block_rows=40)) == bag(best(rows, 6))
 
 
@@ -41,6 +46,11 @@ def test_fewer_candidates_than_k_and_negative_scores(spark):
     assert bag(search(spark, rows, 20)) == bag(search(spark, rows, 2)) == bag([(0, 1, 1, -50), (0, 2, 2, -55)])
 
 
+def test_huge_parts_cancel_exactly_and_scores_beyond_64_bits_tie(spark):
+    rows = [(0, [2**62, 2**62, 1]), (1, [-8, 0]), (2, [-4, 0]), (3, [2**62, -(2**62), 7]), (4, [9, 0])]
+    assert bag(search(spark, rows, 3, n_lists=4)) == bag([(0, 1, 4, 2**63 - 1), (0, 2, 3, 7), (0, 3, 1, -(2**63))])
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1])], [(1, [1]), (2, [1])]])
 def test_no_rows_no_candidates_or_no_queries(spark, rows):
     assert search(spark, rows, 3).collect() == []
