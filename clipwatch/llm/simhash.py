@@ -23,6 +23,7 @@ from clipwatch.session import pin_and_measure, stage
 _LANES = 64
 _ALL_LANES = np.uint64(2**64 - 1)
 _PLANES_PER_CHECK = 8
+_FINGERPRINTS_AT_ONCE = 1 << 15
 _COMPARISONS_AT_ONCE = 1 << 16
 _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -59,12 +60,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return join_decisions(docs, unsettled, "left_anti").unionByName(chosen).select("row.*")
 
 
-def near_links(fingerprints: DataFrame, max_distance: int, max_bucket: int = 4096) -> DataFrame:
+def near_links(fingerprints: DataFrame, max_distance: int, max_bucket: int = 4096, as_stars: bool = False) -> DataFrame:
     """Return pairs ``a``, ``b`` of the distinct ``fingerprints`` within the distance, each pair at least once.
 
     If the bits are dealt into ``max_distance + 1`` sets, such a pair agrees in one whole set, so it shares one of
     that many buckets. A bucket of more than ``max_bucket`` is split in the same way by its remaining bits. That loses
     no pair, and must end, because few bits can tell only few fingerprints apart.
+
+    ``as_stars`` replaces a bucket's pairs by at most one link per fingerprint, which connect the same components. A
+    dense group of near copies then sends no more rows on than it has members.
     """
     if not 0 <= max_distance < max_bucket.bit_length():
         raise ValueError("max_distance must be at least 0, and max_bucket at least 2 to its power")
@@ -82,10 +86,12 @@ def near_links(fingerprints: DataFrame, max_distance: int, max_bucket: int = 409
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members = batch["members"].flatten().to_numpy()
-            buckets = Ragged(members, offsets_of(batch["members"].value_lengths().to_numpy()))
-            for first, second in close_pairs(buckets, max_distance):
-                yield pa.record_batch({"a": members[first], "b": members[second]})
+            lengths = batch["members"].value_lengths().to_numpy()
+            for rows in slices(lengths, _FINGERPRINTS_AT_ONCE):
+                members = batch["members"][rows].flatten().to_numpy()
+                pairs = close_pairs(Ragged(members, offsets_of(lengths[rows])), max_distance)
+                for first, second in [_stars(pairs, len(members))] if as_stars else pairs:
+                    yield pa.record_batch({"a": members[first], "b": members[second]})
 
     buckets = reduce(DataFrame.union, settled).groupBy("mask", "bucket")
     members = buckets.agg(*named(members="sort_array(collect_list(fingerprint))")).where("size(members) > 1")
@@ -112,6 +118,19 @@ def close_pairs(buckets: Ragged, radius: int) -> Iterator[tuple[np.ndarray, np.n
         yield probes[survivors[rows]], blocks[survivors[rows]] * _LANES + lane
 
 
+def _stars(pairs: Iterable[tuple[np.ndarray, np.ndarray]], n_places: int) -> tuple[np.ndarray, np.ndarray]:
+    """Link each place to the least that the pairs connect it to, by hooking roots onto lower ones."""
+    roots = np.arange(n_places)
+    for first, second in pairs:
+        while (apart := roots[first] != roots[second]).any():
+            first, second = roots[first[apart]], roots[second[apart]]
+            np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+    linked = np.flatnonzero(roots != np.arange(n_places))
+    return roots[linked], linked
+
+
 def _lanes_within(
     probes: np.ndarray, planes: np.ndarray, blocks: np.ndarray, live: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +178,7 @@ def _with_leaders(docs: DataFrame, keys: list[Column], shingle_words: int, max_d
         return {"fingerprint": _simhash(texts, shingle_words)}
 
     prints = stage(map_texts(docs, fingerprint, "fingerprint BIGINT", keys))
-    leaders = component_leaders(near_links(stage(prints.select("fingerprint").distinct()), max_distance))
+    leaders = component_leaders(near_links(stage(prints.select("fingerprint").distinct()), max_distance, as_stars=True))
     joined = Lookup.of(leaders.toDF("fingerprint", "leader")).join(prints, ["fingerprint"], "left")
     return joined.withColumn("leader", F.coalesce("leader", "fingerprint"))
 

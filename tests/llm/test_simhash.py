@@ -23,13 +23,22 @@ def distance(a, b):
     return ((a ^ b) % 2**64).bit_count()
 
 
+def near_pairs(values):
+    return [pair for pair in combinations(sorted(set(values)), 2) if distance(*pair) <= 2]
+
+
+def linked_groups(values, pairs):
+    groups = {value: {value} for value in values}
+    for a, b in pairs:
+        if b not in groups[a]:
+            groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
+    return groups
+
+
 def components(rows):
     """Return each row's id, fingerprint and least linked id."""
     prints = [simhash(text) for _, text in rows]
-    groups = {value: {value} for value in prints}
-    for a, b in combinations(list(groups), 2):
-        if distance(a, b) <= 2:
-            groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
+    groups = linked_groups(prints, near_pairs(prints))
     for (key, _), value in zip(rows, prints):
         linked = [other for (other, _), theirs in zip(rows, prints) if theirs in groups[value] and other is not None]
         yield key, value, min(linked, default=None)
@@ -55,7 +64,14 @@ def test_bit_planes_find_just_the_pairs_within_the_radius(radius):
 def test_crowded_buckets_are_split_without_losing_a_link(spark, either_join):
     values = sorted(cloud(1, 500) + cloud(2, 300, n_bits=12))
     links = near_links(spark.createDataFrame(zip(values), "fingerprint BIGINT"), 2, max_bucket=16)
-    assert set(bag(links)) == {pair for pair in combinations(values, 2) if distance(*pair) <= 2}
+    assert set(bag(links)) == set(near_pairs(values))
+
+
+def test_a_dense_group_gives_few_links_and_the_same_components(spark):
+    values = cloud(3, 400) + cloud(4, 3000, n_bits=12)
+    links = near_links(spark.createDataFrame(zip(values), "fingerprint BIGINT"), 2, as_stars=True).collect()
+    assert len(links) < 3 * len(values) < len(near_pairs(values))
+    assert linked_groups(values, links) == linked_groups(values, near_pairs(values))
 
 
 def test_odd_rows_copies_and_a_chain_of_edits(spark, either_join):
