@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -35,7 +35,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     Returns a row per piece: ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length``, its ``ids``
     as little-endian unsigned 32-bit integers, its ``sequence_id`` and its ``offset`` there, without gaps from 0.
     Every document ends in ``end_id``, which is all that a null or empty text has. Repeated rows are each packed.
-    Pieces of equal length take their slots in the order of the input. Other columns are ignored; no rows give no rows.
+    Pieces of equal length take their slots in the order of a hash, so the sequences do not depend on how the input is
+    ordered or partitioned. Other columns are ignored, and no rows give no rows.
     """
     size = _ID_BYTES * capacity
     pieces = (
@@ -44,20 +45,21 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
         .withColumn("ids", F.expr(f"substring(ids, piece * {size} + 1, {size})"))
         .selectExpr("doc_id", "piece", f"piece * {capacity}L AS start", f"length(ids) div {_ID_BYTES} AS length", "ids")
     )
-    stored = stage(pieces.withColumn("number", F.monotonically_increasing_id()))
-    placed = Lookup.of(place_pieces(stored, capacity)).join(stored, ["number"], hot_keys=False)
+    stored = stage(pieces.selectExpr("*", "xxhash64(doc_id, ids) AS draw", "monotonically_increasing_id() AS number"))
+    placed = Lookup.of(place_pieces(stored, capacity, ["draw", "piece"])).join(stored, ["number"], hot_keys=False)
     return placed.select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
-def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int, order: Sequence[str] = ()) -> DataFrame:
     """Give each piece, known by a unique ``number`` and its ``length``, a ``sequence_id`` and an ``offset``.
 
-    Only the count of each length is collected, which is at most ``capacity`` rows for a corpus of any size.
+    Pieces of one length are ranked by the columns in ``order``, and then by their number. Only the count of each
+    length is collected, which is at most ``capacity`` rows for a corpus of any size.
     """
-    lengths = pieces.select("number", "length")
+    lengths = pieces.select("number", "length", *order)
     plan = plan_slots(dict(lengths.groupBy("length").count().collect()), capacity)
     slots = small_table(pieces.sparkSession, plan, ", ".join(f"{name} BIGINT" for name in Slots._fields))
-    ranked = number_rows(lengths, ["length"], ["number"], "rank")
+    ranked = number_rows(lengths, ["length"], [*order, "number"], "rank")
     return (
         Lookup.of(slots)
         .join(ranked, ["length"])

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from clipwatch.llm.packing import assemble_sequences, pack_documents, plan_slots
 from clipwatch.llm.queries import TRAINING_VOCABULARY, packed_pieces
 from clipwatch.llm.tokenizing import vocabulary_file
-from tests.llm.corpus import ODD_ROWS, bag, stored_rows, training_ids
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stored_rows, training_ids
 
 VOCABULARY = vocabulary_file(TRAINING_VOCABULARY)
 
@@ -65,6 +65,12 @@ def test_odd_rows(odd_docs, either_join):
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in rows)
 
 
+def test_the_order_of_the_input_does_not_change_the_sequences(spark):
+    rows = [*ODD_ROWS, *((key % 50, prose(key, 6)) for key in range(200))]
+    forward, backward = documents(spark, rows), documents(spark, rows[::-1]).repartition(5)
+    assert bag(pack_documents(forward, VOCABULARY, 64)) == bag(pack_documents(backward, VOCABULARY, 64))
+
+
 def test_no_rows(no_docs):
     assert pack_documents(no_docs, VOCABULARY).collect() == []
 
