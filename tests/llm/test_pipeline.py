@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -37,5 +38,24 @@ def test_odd_rows(spark, tmp_path):
     assert bag(packed.where("piece = 0").select("doc_id")) == bag(distinct.select("doc_id"))
 
 
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("quality_classifier", [-3, -2, -1, None]),
+        ("line_dedup", [2**62]),
+        ("simhash_near_dedup", [-2, -1, None, 2, 40, 2**62]),
+        ("best_fit_packing", []),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, odd_docs, tmp_path, name, dropped):
+    spark.createDataFrame([(None, None)], "doc_id BIGINT, quality INT").write.parquet(f"{tmp_path}/labels.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, str(tmp_path))
+    if name == "best_fit_packing":
+        result = result.where("piece = 0")
+    else:
+        assert result.dtypes == odd_docs.dtypes
+    assert bag(result.select("doc_id")) == bag(row[:1] for row in ODD_ROWS) - bag(zip(dropped))
+
+
 def test_no_rows(spark, tmp_path):
     assert [table.count() for table in run(spark, tmp_path, [], [])] == [0] * 5
