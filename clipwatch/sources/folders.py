@@ -91,9 +91,12 @@ class FileSystems:
         path = location[len(root) :]
         return self._connected[root], path if root == "file:" else path.lstrip("/")
 
-    def read(self, location: str) -> bytes:
+    def open(self, location: str) -> pa.NativeFile:
         file_system, path = self.resolve(location)
-        with file_system.open_input_file(path) as file:
+        return file_system.open_input_file(path)
+
+    def read(self, location: str) -> bytes:
+        with self.open(location) as file:
             return file.read()
 
     def write(self, location: str, parts: Iterable[bytes | pa.Buffer]) -> None:
