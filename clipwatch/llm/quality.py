@@ -131,8 +131,12 @@ def _log_weight(ratios: np.ndarray, n_buckets: int) -> Column:
 
 
 def _separating_weight(scores: DataFrame) -> float:
-    """Return the log weight that puts the fewest labelled documents on the wrong side, midway between two of them."""
-    tested = scores.where("role != 'target' AND log_weight IS NOT NULL").selectExpr("log_weight", "role = 'good'")
+    """Return the log weight that puts the fewest labelled documents on the wrong side, midway between two of them.
+
+    A label counts once, with the least weight of the rows that have its id, so no more rows than labels are collected.
+    """
+    by_label = scores.where("role != 'target' AND log_weight IS NOT NULL").groupBy("doc_id")
+    tested = by_label.agg(*named(log_weight="min(log_weight)", is_good="every(role = 'good')")).drop("doc_id")
     weights, is_good = (column.to_numpy() for column in tested.toArrow().sort_by("log_weight").columns)
     if not is_good.any():
         return -math.inf
@@ -144,6 +148,7 @@ def _kth_highest(rows: DataFrame, column: str, k: int) -> float:
     """Return the least value among the ``k`` highest, for any ``k``, without gathering them in one place."""
     if k <= 0:
         return math.inf
-    values = rows.where(F.isnotnull(column)).select(column, "doc_id")
-    last = number_rows(values, [], [F.desc(column), "doc_id"], "place").where(f"place = {k - 1}").collect()
+    # The row's own number lets even a row that is repeated without end spread over many ranges.
+    values = rows.where(F.isnotnull(column)).select(column, F.monotonically_increasing_id().alias("row"))
+    last = number_rows(values, [], [F.desc(column), "row"], "place").where(f"place = {k - 1}").collect()
     return last[0][column] if last else -math.inf

@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from clipwatch.llm.quality import resample_by_quality
+from clipwatch.llm.quality import _separating_weight, resample_by_quality
 from clipwatch.llm.queries import quality_scores, read_table
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stored_rows
 
@@ -30,6 +30,11 @@ def test_exactly_the_k_highest_keys_are_kept_and_the_filter_agrees(spark):
     assert bag(docs.where(selection.keeps).select("doc_id")) == bag(row[:1] for row in scores[:70])
 
 
+def test_a_wrong_label_on_a_much_repeated_row_counts_once(spark):
+    rows = [(0, "bad", -4.0), (1, "good", 1.0), (2, "good", 2.0), (3, "good", 3.0), *[(4, "bad", 2.5)] * 1000]
+    assert _separating_weight(spark.createDataFrame(rows, "doc_id BIGINT, role STRING, log_weight DOUBLE")) == -1.5
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     docs = documents(spark, [(key, "rare" if key % 2 else "usual") for key in range(20_000)])
     labels = labelled(spark, [(key, 1) for key in range(4000) if key % 2 == 0 or key % 4 == 1])
