@@ -5,6 +5,7 @@ table ``manifest``. That is written last and names the files that count, with th
 series of blocks, and a block has, all little-endian:
 
 - the bytes ``TOKS``, then its numbers of documents, tokens and data bytes as 64-bit integers;
+- the CRC-32 of the rest of the block;
 - a record per document: its id (64 bits), its number of tokens (32 bits) and whether the id is null (8 bits);
 - a control byte per four tokens, with two bits for the size of each, the first token's lowest;
 - the data bytes: each token's rank in one to four of them.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import struct
 import uuid
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
@@ -28,14 +30,16 @@ from pyspark.sql.types import StructType
 from clipwatch.llm.batches import Ragged, offsets_of, small_batches, utf8
 from clipwatch.llm.tokenizing import batch_tokenizer, vocabulary_size
 from clipwatch.operators.ordering import running_totals
-from clipwatch.session import spread, stage
+from clipwatch.session import stage
 from clipwatch.sources.folders import FileSystems, qualify
 from clipwatch.sources.inputs import escape_pattern
 from clipwatch.sources.tables import small_table, write_table
 
 _MAGIC = b"TOKS"
-_HEADER = "<4sqqq"
+_HEADER = "<4sqqqI"
+_HEADER_BYTES = struct.calcsize(_HEADER)
 _RECORD = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("is_null", "?")])
+_TOKENS_PER_TASK = 1 << 26
 
 # For each control byte: the sizes of its four values, where each starts among their data bytes, and its mask.
 _SIZES = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1
@@ -48,7 +52,9 @@ def write_token_files(
 ) -> DataFrame:
     """Tokenize documents and store their ids, in the order of ``doc_id``, in a new folder. Returns its manifest.
 
-    Each text is tokenized once, and its ids are shuffled once. A file is closed once it has ``file_tokens`` ids.
+    Each text is tokenized once, and its ids are shuffled once, to as many tasks as their number calls for. A file is
+    closed once it has ``file_tokens`` ids.
+
     Every document ends in ``end_id``, which is all that a null or empty text has. Repeated rows are each stored;
     rows that share an id follow each other in any order. Equally frequent tokens are ranked by id. Null ids come last,
     a long text stays whole in one block, other columns are ignored, and no rows give a folder without files.
@@ -82,7 +88,8 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([entry])
 
     order = [tokens.doc_id.asc_nulls_last(), tokens.row]
-    ordered = tokens.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
+    n_tasks = max(-(-int(counts.sum()) // _TOKENS_PER_TASK), spark.sparkContext.defaultParallelism)
+    ordered = tokens.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).select("doc_id", "ids")
     files = stage(ordered.mapInArrow(write, "file STRING, n_docs BIGINT, n_tokens BIGINT"))
     manifest = running_totals(files, [], ["file"], end="n_tokens")
     return write_table(manifest.selectExpr(*files.columns, "end - n_tokens AS first_token"), f"{root}/manifest")
@@ -91,7 +98,8 @@ def write_token_files(
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder back: each document's ``doc_id``, its ``start`` among all ids, ``n_tokens`` and the ``ids``.
 
-    The ids are little-endian unsigned 32-bit integers. A file that is missing or cut short fails the job.
+    The ids are little-endian unsigned 32-bit integers. A task holds one block at a time. A file that is missing, cut
+    short or damaged fails the job.
     """
     root, file_systems = qualify(spark, folder), FileSystems(spark)
     vocabulary = spark.read.parquet(escape_pattern(f"{root}/vocabulary")).toArrow().sort_by("rank")
@@ -100,7 +108,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             start = entry["first_token"]
-            for doc_ids, ranks in _decode_blocks(file_systems.read(f"{root}/tokens/{entry['file']}")):
+            for doc_ids, ranks in _read_blocks(file_systems, f"{root}/tokens/{entry['file']}"):
                 ids = Ragged(by_rank[ranks.values], ranks.offsets).to_binary().cast(pa.binary())
                 starts = start + ranks.offsets[:-1]
                 yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": ranks.lengths, "ids": ids})
@@ -108,7 +116,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             if start != entry["first_token"] + entry["n_tokens"]:
                 raise ValueError(f"{entry['file']} does not hold as many tokens as the manifest says")
 
-    files = spread(spark.read.parquet(escape_pattern(f"{root}/manifest")), "file")
+    manifest = spark.read.parquet(escape_pattern(f"{root}/manifest"))
+    files = manifest.repartitionByRange(max(manifest.count(), 1), "file")
     return files.mapInArrow(read, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")
 
 
@@ -130,22 +139,23 @@ def decode_values(control: np.ndarray, data: np.ndarray) -> np.ndarray:
 def _encode_block(doc_ids: pa.Array, ranks: Ragged) -> bytes:
     fields = [doc_ids.fill_null(0).to_numpy(), ranks.lengths, doc_ids.is_null().to_numpy(zero_copy_only=False)]
     control, data = encode_values(ranks.values)
-    header = struct.pack(_HEADER, _MAGIC, len(ranks), len(ranks.values), len(data))
-    return b"".join([header, np.rec.fromarrays(fields, _RECORD).tobytes(), control, data])
-
-
-def _decode_blocks(content: bytes) -> Iterator[tuple[pa.Array, Ragged]]:
-    at = 0
-    while at < len(content):
-        magic, n_docs, n_tokens, n_bytes = struct.unpack_from(_HEADER, content, at)
-        if magic != _MAGIC:
-            raise ValueError(f"There is no block of tokens at byte {at}")
-        records = np.frombuffer(content, _RECORD, n_docs, at := at + struct.calcsize(_HEADER))
-        control = np.frombuffer(content, np.uint8, -(-n_tokens // 4), at := at + records.nbytes)
-        data = np.frombuffer(content, np.uint8, n_bytes, at := at + len(control))
-        at += n_bytes
-        doc_ids = pa.array(records["doc_id"].copy(), mask=records["is_null"].copy())
-        yield doc_ids, Ragged(decode_values(control, data)[:n_tokens], offsets_of(records["n_tokens"]))
+    body = b"".join([np.rec.fromarrays(fields, _RECORD).tobytes(), control, data])
+    return struct.pack(_HEADER, _MAGIC, len(ranks), len(ranks.values), len(data), zlib.crc32(body)) + body
+
+
+def _read_blocks(file_systems: FileSystems, location: str) -> Iterator[tuple[pa.Array, Ragged]]:
+    with file_systems.open(location) as file:
+        while header := file.read(_HEADER_BYTES):
+            magic, n_docs, n_tokens, n_bytes, checksum = struct.unpack(_HEADER, header.ljust(_HEADER_BYTES))
+            control_at = n_docs * _RECORD.itemsize
+            data_at = control_at + (n_tokens + 3) // 4
+            is_whole = magic == _MAGIC and 0 <= data_at + n_bytes <= file.size() - file.tell()
+            if not is_whole or zlib.crc32(body := file.read(data_at + n_bytes)) != checksum:
+                raise ValueError(f"{location} has a damaged block")
+            records = np.frombuffer(body, _RECORD, n_docs)
+            _, control, data = np.split(np.frombuffer(body, np.uint8), [control_at, data_at])
+            doc_ids = pa.array(records["doc_id"].copy(), mask=records["is_null"].copy())
+            yield doc_ids, Ragged(decode_values(control, data)[:n_tokens], offsets_of(records["n_tokens"]))
 
 
 def _tokenize_and_count(

@@ -54,12 +54,13 @@ def test_files_of_a_task_that_failed_midway_do_not_count(spark, out, monkeypatch
             raise OSError("simulated loss of an executor")
         return encode(doc_ids, ranks)
 
-    encode, docs = token_files._encode_block, documents(spark, [(key, "a") for key in range(20)])
+    keys = range(20 * spark.sparkContext.defaultParallelism)
+    encode, docs = token_files._encode_block, documents(spark, [(key, "a") for key in keys])
     monkeypatch.setattr(token_files, "_encode_block", encode_then_fail)
     with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1"}):
         manifest = write_token_files(docs, VOCABULARY, out, file_tokens=4)
     assert len(list(Path(out).glob("tokens/*.bin"))) > manifest.count()
-    assert bag(read_token_files(spark, out).select("doc_id", "start")) == bag((key, 2 * key) for key in range(20))
+    assert bag(read_token_files(spark, out).select("doc_id", "start")) == bag((key, 2 * key) for key in keys)
 
 
 def test_a_file_that_was_cut_short_fails_the_reader(spark, out):
@@ -70,6 +71,25 @@ def test_a_file_that_was_cut_short_fails_the_reader(spark, out):
         read_token_files(spark, out).collect()
 
 
+def test_a_damaged_block_fails_the_reader(spark, out):
+    entry = write_token_files(documents(spark, [(1, "a few words")]), VOCABULARY, out).first()
+    file, stored = Path(out) / "tokens" / entry.file, read_token_files(spark, out)
+    whole = file.read_bytes()
+    # Damage made up for the test: a cut header, a cut body and a changed byte.
+    for damaged in (whole[:10], whole[:-1], whole[:-3] + b"\xff" + whole[-2:]):
+        file.write_bytes(damaged)
+        with pytest.raises(PythonException, match="damaged block"):
+            stored.collect()
+
+
+def test_more_tokens_are_written_and_read_by_more_tasks(spark, out, monkeypatch):
+    monkeypatch.setattr(token_files, "_TOKENS_PER_TASK", 10)
+    n_tasks = spark.sparkContext.defaultParallelism + 4
+    manifest = write_token_files(documents(spark, [(key, "a") for key in range(5 * n_tasks)]), VOCABULARY, out)
+    assert manifest.count() == n_tasks
+    assert read_token_files(spark, out).selectExpr("spark_partition_id()").distinct().count() == n_tasks
+
+
 def test_a_tokenizer_whose_tokens_span_words_is_refused(no_docs, tmp_path):
     Tokenizer(models.BPE({"s": 0, " ": 1, "s ": 2}, [("s", " ")])).save(str(tmp_path / "spanning.json"))
     with pytest.raises(ValueError, match="word by word"):
