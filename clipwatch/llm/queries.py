@@ -1,6 +1,6 @@
 """Jobs that apply one operator to a whole table, with the settings used in production.
 
-Each reads ``documents``, ``labels`` or ``embeddings`` as ``<name>.parquet`` in the folder ``data``. Vocabularies are
+Most read ``documents``, ``labels`` or ``embeddings`` as ``<name>.parquet`` in the folder ``data``. Vocabularies are
 taken from ``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -9,13 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipwatch.functions.columns import named
 from clipwatch.llm.bpe import encode_texts
+from clipwatch.llm.chat_format import ChatTemplate, format_chats
+from clipwatch.llm.chat_layouts import canonical_turns
 from clipwatch.llm.fingerprints import fingerprint_documents, to_hex
 from clipwatch.llm.licenses import scan_licenses
 from clipwatch.llm.line_dedup import dedup_lines
 from clipwatch.llm.packing import pack_documents
+from clipwatch.llm.periodic_runs import collapse_runs
 from clipwatch.llm.quality import resample_by_quality
 from clipwatch.llm.simhash import simhash_components
+from clipwatch.llm.token_alignment import index_links, score_documents
 from clipwatch.llm.token_counts import count_tokens
 from clipwatch.llm.token_files import read_token_files, write_token_files
 from clipwatch.llm.tokenizing import vocabulary_file
@@ -25,6 +30,7 @@ from clipwatch.session import output_folder
 TRAINING_VOCABULARY = "word_bpe_49k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 # What `nearest_embeddings` returns, for DuckDB.
 NEAREST_EMBEDDINGS_SQL = """
@@ -113,3 +119,50 @@ def quality_scores(spark: SparkSession, data: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data: str) -> DataFrame:
     """Return every document's MinHash fingerprint."""
     return fingerprint_documents(read_table(spark, data, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, data: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align the tokens of two tokenizers in every document, and score its links by how many documents share them."""
+    vocabularies = (vocabulary_file(name, tokenizer_dir) for name in (COUNTING_VOCABULARY, PIECE_MODEL))
+    index = index_links(read_table(spark, data, "documents"), *vocabularies, lambda groups: F.sha2(groups, 256))
+    return score_documents(index).selectExpr("* EXCEPT (groups)", "if(n_groups > 0, groups, '') AS groups_sha256")
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Count each document's periodic runs, name the one with the most repeats, and digest them and the words kept."""
+    repeats_more = "run.length * best.period > best.length * run.period"
+    strongest = f"inline(array(aggregate(runs, get(runs, 0), (best, run) -> if({repeats_more}, run, best))))"
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    words = r"trim(regexp_replace(text, r'\s\s+|[\t-\r]', ' '))"
+    digests = named(runs_sha256=f"sha2(array_join({lines}, ''), 256)", collapsed_sha256=f"sha2({words}, 256)")
+    collapsed = collapse_runs(docs).selectExpr("*", "bigint(size(runs)) AS n_runs", strongest)
+    exponent = named(exponent_milli="1000 * length div period")
+    return collapsed.select("doc_id", "n_runs", "start", "length", "period", *exponent, *digests)
+
+
+def chat_round_trip(records: DataFrame, part_chars: int = 1 << 20) -> DataFrame:
+    """Format conversations, and digest the turns and the texts under the loss mask that are read back from the result.
+
+    A digest needs all the parts of its conversation in one row. The formatting itself does not.
+    """
+    template = ChatTemplate()
+    turns = template.read_turns("formatted")
+    parts = format_chats(canonical_turns(records), template, part_chars=part_chars).select(
+        "conv_id",
+        "part",
+        "is_split",
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        F.array_join(template.read_masked("formatted", "loss_spans"), "").alias("learned"),
+        F.explode(F.array(turns)).alias("turns"),
+    )
+    said = r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')"
+    parts = parts.select("*", *named(n_turns="bigint(size(turns))", said=said))
+    sums = {name: f"sum({name})" for name in ("n_turns", "formatted_chars")}
+    texts = {name: f"array_join(sort_array(array_agg((part, {name}))).{name}, '')" for name in ("said", "learned")}
+    rejoined = parts.where("is_split").groupBy("conv_id").agg(*named(**sums, **texts))
+    return rejoined.union(parts.where("NOT is_split").select(*rejoined.columns)).select(
+        "conv_id",
+        "n_turns",
+        *named(turns_sha256="sha2(said, 256)", loss_chars="bigint(length(learned))", loss_sha256="sha2(learned, 256)"),
+        "formatted_chars",
+    )

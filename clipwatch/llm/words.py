@@ -74,7 +74,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _spaced_words(texts: pa.Array, inseparable: np.ndarray | None) -> tuple[pa.Array, np.ndarray]:
     """Like ``split_words``, but lose no byte: cut before a run of white space, and before a mark that ends a word."""
     raw = Ragged.of_binary(texts)
     data, tables = raw.values.tobytes(), (BETWEEN_SPACES, _IS_ALPHANUMERIC, _IS_SENTENCE_MARK)
@@ -84,6 +84,9 @@ def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     doubtful = np.flatnonzero(is_cut[1:] & (raw.values >= 0x80)) + 1
     ends = sum(raw.values.take(doubtful - 1 - back, mode="clip").astype(np.int64) << 8 * back for back in range(3))
     is_cut[doubtful[np.isin(ends, _WIDE_SPACE_BYTES) | np.isin(ends & 0xFFFF, _WIDE_SPACE_BYTES)]] = False
+    if inseparable is not None:
+        inner = np.flatnonzero(is_cut)
+        is_cut[inner] = ~inseparable[raw.values[inner - 1], raw.values[inner]]
     is_cut[raw.offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Ragged(raw.values, cuts).to_binary(), np.searchsorted(cuts, raw.offsets)
@@ -93,17 +96,18 @@ class WordCache:
     """Turns texts into numbers word by word, and remembers the numbers of recent words in about 100 MB at most.
 
     ``compute`` gets distinct words, each with the white space before it, and gives a row of numbers for each.
+    ``inseparable`` is a table of the pairs of bytes between which no word may end.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Ragged], dtype: DTypeLike):
-        self._compute, self._dtype = compute, dtype
+    def __init__(self, compute: Callable[[list[str]], Ragged], dtype: DTypeLike, inseparable: np.ndarray | None = None):
+        self._compute, self._dtype, self._inseparable = compute, dtype, inseparable
         # One room for the bytes of the words, and one for those of their numbers.
         self._rooms = [Ragged(np.zeros(_ROOM_BYTES, np.uint8), np.zeros(_CACHED_WORDS + 1, np.int64)) for _ in range(2)]
         # A slot names the latest row whose word hashes to it. Row 0 stays empty, so it equals no word.
         self._slots, self._n_rows = np.zeros(4 * _CACHED_WORDS, np.int32), 1
 
     def __call__(self, texts: pa.Array) -> Ragged:
-        words, offsets = _spaced_words(texts)
+        words, offsets = _spaced_words(texts, self._inseparable)
         parts = (words[first : first + _WORDS_AT_ONCE] for first in range(0, len(words) + 1, _WORDS_AT_ONCE))
         return Ragged.of_binary(pa.concat_arrays(map(self._numbers_of, parts)), self._dtype).joined(offsets)
 

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All their texts are made up."""
 
+import hashlib
 import random
 import struct
 from collections import Counter
@@ -72,5 +73,9 @@ def training_ids(texts):
     return [struct.pack(f"<{len(ids) + 1}I", *ids, 1) for ids in encodings]
 
 
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
