@@ -4,12 +4,21 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from clipwatch.kernels.correlation import Correlator
+from clipwatch.kernels.linear import rounded
+
+_COARSE_STEPS = (4, 2, 1)
+_COARSE_LEADS = 4
+_COARSE_ENERGY = 0.6
 
 
 class Template:
-    """A signature, or a section of it, projected on its axes and laid out densely with zeros for missing frames.
+    """A signature, or a stretch of it, projected on its axes and laid out densely with zeros for missing frames.
 
     ``n_frames`` and ``self_score`` are those of the whole signature.
     """
@@ -28,6 +37,23 @@ class Template:
         self.present = np.zeros(self.span)
         self.present[self.offsets] = 1
 
+    @cached_property
+    def correlators(self) -> list[Correlator]:
+        """What slides each axis's values along a series."""
+        return [Correlator(values) for values in self.values]
+
+    @cached_property
+    def window(self) -> Correlator:
+        """What sums the values that lie under the frames."""
+        return Correlator(self.present)
+
+    @cached_property
+    def coarse(self) -> tuple[int, Correlator]:
+        """The most frames that can be pooled into one while most of the energy stays, and the values so pooled."""
+        g = self.values[0]
+        step = next(step for step in _COARSE_STEPS if np.sum(_pooled(g, step) ** 2) >= _COARSE_ENERGY * step * (g @ g))
+        return step, Correlator(_pooled(g, step))
+
 
 class Block:
     """Frames of one series, laid out densely with zeros for missing frames and ``margin`` more each side.
@@ -67,15 +93,16 @@ class Alignment:
         return self.block.frames[self.swept] @ self.template.axes[component]
 
     def raw_scores(self, component: int = 0) -> np.ndarray:
-        return np.correlate(self.projected(component), self.template.values[component]) / self.template.n_frames
+        return self.template.correlators[component](self.projected(component)) / self.template.n_frames
 
     def window_sums(self, swept_values: np.ndarray) -> np.ndarray:
         """Sum the values that lie under the template's frames."""
-        return np.correlate(swept_values, self.template.present)
+        return self.template.window(swept_values)
 
-    def overlaps(self) -> np.ndarray:
-        """Count the template's frames that meet a frame of the series."""
-        return self.window_sums(self.block.present[self.swept])
+    def overlaps(self, marked: np.ndarray | None = None) -> np.ndarray:
+        """Count the template's frames that meet a frame of the block, or one of those that are ``marked``."""
+        counted = self.block.present if marked is None else self.block.lay_out(marked)
+        return np.rint(self.window_sums(counted[self.swept]))
 
     def reached(self) -> np.ndarray | slice:
         """Index the lags at which any two frames meet."""
@@ -83,6 +110,20 @@ class Alignment:
             return self.overlaps() > 0
         return slice(None)
 
+    def screened(self) -> tuple[np.ndarray, np.ndarray]:
+        """Match both sides coarsely, and return only the lags around the best few leads, with their true scores."""
+        positions = np.arange(len(self.lags))[self.reached()]
+        (step, correlate), x, g = self.template.coarse, self.projected(), self.template.values[0]
+        coarse_scores = rounded(correlate(_pooled(x, step)))
+        cells = np.unique(np.minimum(positions // step, len(coarse_scores) - 1))
+        leads = cells[np.argsort(-coarse_scores[cells], kind="stable")[:_COARSE_LEADS]] * step
+        near = np.intersect1d(positions, leads[:, None] + np.arange(-2 * step, 2 * step + 1))
+        return self.lags[near], sliding_window_view(x, len(g))[near] @ g / self.template.n_frames
+
+
+def _pooled(values: np.ndarray, step: int) -> np.ndarray:
+    return np.add.reduceat(values, np.arange(0, len(values), step))
+
 
 def minute_of(lag: int, steps_per_second: int | Fraction, bin_seconds: int = 60) -> int:
     """Truncate a lag to whole seconds, then round down to minutes or other bins. So -0.99 s still falls in minute 0."""

@@ -3,7 +3,8 @@
 A series and a signature are each centred on their own mean and projected on the signature's first
 axis, giving x and g. The *score* at a *lag* is the sum of ``x[lag + j] * g[j]`` over the frames that
 exist, divided by the signature's frame count. It is not scaled by energy. Every lag of a template is
-computed in exactly one block; tasks reduce a block's scores as far as they can, and Spark combines the blocks.
+computed in exactly one block, by partitioned FFT whatever the template's length. Tasks reduce a block's scores as far
+as they can, and Spark combines the blocks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +36,6 @@ BEST_FIRST = "score DESC, lag"
 PLAY_SHARE = 0.5
 
 _FLAT_VARIANCE = 1e-6
-_COARSE_STEPS = (4, 2, 1)
-_COARSE_LEADS = 4
-_COARSE_ENERGY = 0.6
 _LAGS_PER_GROUP = 4096
 
 
@@ -99,11 +96,13 @@ def map_scores(
     *,
     terms: Sequence[Callable[[Alignment], np.ndarray]] = (Alignment.raw_scores,),
     only: str | None = None,
+    screen: bool = False,
 ) -> DataFrame:
     """Call ``function`` on groups of each pair's lags at which any two frames meet. Every lag is in one group.
 
-    Each of the ``terms`` is a sum over a template's frames. Where a signature has several templates, their sums are
-    added up by lag in a shuffle. Those of a single template are complete where they are computed.
+    Each of the ``terms`` is a sum over a template's frames, which for a signature in one piece is complete where it is
+    computed. There, ``screen`` leaves out the lags that a coarse match makes unlikely. The sums of templates that lie
+    far apart are added up by lag in a shuffle.
     """
     names, pair = [f"term{n}" for n in range(len(terms))], [*keys, *library.keys]
 
@@ -112,11 +111,15 @@ def map_scores(
         sums = [term(alignment)[reached] for term in terms]
         return Scores(alignment.lags[reached], sums, template.n_frames, template.self_score)
 
+    def screened(alignment: Alignment) -> Scores:
+        lags, sums = alignment.screened()
+        return Scores(lags, [sums], alignment.template.n_frames, alignment.template.self_score)
+
     def of_whole(alignment: Alignment) -> Piece | None:
-        scores = alignment.template.is_whole and scores_of(alignment)
+        scores = alignment.template.is_whole and (screened(alignment) if screen else scores_of(alignment))
         return function(scores) if scores and len(scores.lags) else None
 
-    def of_section(alignment: Alignment) -> Piece | None:
+    def of_stretch(alignment: Alignment) -> Piece | None:
         if alignment.template.is_whole:
             return None
         lags, sums, n_frames, energy = scores_of(alignment)
@@ -126,11 +129,11 @@ def map_scores(
         return filter(None, [function(Scores(lags, sums, n_frames, energy))])
 
     results = map_alignments(blocks, library, of_whole, schema, keys, only=only)
-    if not library.has_sections:
+    if not library.has_split_signatures:
         return results
     parts = ", ".join(["n_frames BIGINT, energy DOUBLE, lag BIGINT", *(f"{name} DOUBLE" for name in names)])
     totals = (
-        map_alignments(blocks, library, of_section, parts, keys)
+        map_alignments(blocks, library, of_stretch, parts, keys)
         .groupBy(*pair, "n_frames", "energy", "lag")
         .agg(*(F.sum(name).alias(name) for name in names))
         .groupBy(*pair, "n_frames", "energy", F.expr(floor_div("lag", _LAGS_PER_GROUP)))
@@ -265,14 +268,18 @@ def with_second(peaks: DataFrame, hop_ms: int = 1000 // FRAMES_PER_SECOND) -> Da
     return peaks.withColumn("second", second_in_minute("lag", "minute", hop_ms))
 
 
-def best_lags(blocks: DataFrame, library: Library, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Return each pair's best ``lag`` and its ``score``."""
+def best_lags(blocks: DataFrame, library: Library, keys: Sequence[str] = SERIES, screen: bool = False) -> DataFrame:
+    """Return each pair's best ``lag`` and its ``score``.
+
+    With ``screen``, the whole signature is first matched at the lowest resolution, down to a quarter, that keeps most
+    of its energy. Only the lags around each block's best few leads are scored, so the best can be missed.
+    """
 
     def best(scores: Scores) -> Piece:
         values = rounded(scores.sums[0])
         return {"lag": int(scores.lags[values.argmax()]), "score": float(values.max())}
 
-    bests = map_scores(blocks, library, best, "lag BIGINT, score DOUBLE", keys)
+    bests = map_scores(blocks, library, best, "lag BIGINT, score DOUBLE", keys, screen=screen)
     return first_row(bests, [*keys, *library.keys], BEST_FIRST)
 
 
@@ -311,42 +318,6 @@ def best_lag_products(blocks: DataFrame, library: Library, keys: Sequence[str] =
     )
 
 
-def _coarse(values: np.ndarray, step: int) -> np.ndarray:
-    return np.add.reduceat(values, np.arange(0, len(values), step))
-
-
-def _screen(alignment: Alignment) -> Piece | None:
-    template, x, g = alignment.template, alignment.projected(), alignment.template.values[0]
-    positions = np.arange(len(alignment.lags))[alignment.reached()]
-    if not len(positions):
-        return None
-    step = next(step for step in _COARSE_STEPS if np.sum(_coarse(g, step) ** 2) >= _COARSE_ENERGY * step * (g @ g))
-    coarse_scores = rounded(np.correlate(_coarse(x, step), _coarse(g, step)))
-    cells = np.unique(np.minimum(positions // step, len(coarse_scores) - 1))
-    leads = cells[np.argsort(-coarse_scores[cells], kind="stable")[:_COARSE_LEADS]] * step
-    near = np.intersect1d(positions, leads[:, None] + np.arange(-2 * step, 2 * step + 1))
-    scores = rounded(sliding_window_view(x, len(g))[near] @ g / template.n_frames)
-    lag = int(alignment.lags[near[scores.argmax()]])
-    return {"lag": lag, "score": float(scores.max()), "is_whole": template.is_whole}
-
-
-def screen_best_lags(blocks: DataFrame, library: Library, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Find each pair's best ``lag`` approximately, and give its true ``score``.
-
-    Both sides are first matched at the lowest resolution, down to a quarter, that keeps most of the template's energy.
-    Only the lags around each block's best few leads are scored. A signature of several templates takes the lag at
-    which any of them does best, and is scored there as a whole.
-    """
-    pair = [*keys, *library.keys]
-    screened = map_alignments(blocks, library, _screen, "lag BIGINT, score DOUBLE, is_whole BOOLEAN", keys)
-    best = first_row(screened, pair, BEST_FIRST)
-    scored = best.where("is_whole").drop("is_whole")
-    if not library.has_sections:
-        return scored
-    terms = meetings(blocks, library, best.where("NOT is_whole"), keys).groupBy(*pair, "lag")
-    return scored.unionByName(terms.agg(*named(score=f"round(sum(x * g / n_frames), {DECIMALS})")))
-
-
 def refine_templates(blocks: DataFrame, library: Library, share: float, iterations: int) -> DataFrame:
     """Average each signature repeatedly with its best match in every series that scores above ``share`` of it.
 

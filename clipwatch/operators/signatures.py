@@ -4,8 +4,9 @@ A signature's *model* is its ``n_frames``, their ``mean``, its leading principal
 largest of them as ``energy``, and ``n_components``, the number of those axes that have any variance.
 
 A *template* is a row with the model, some sorted ``frame_idx`` and those centred frames' ``values`` along each axis.
-A signature that is given as frames has a template for each *section* of a few seconds in which it has any. So it may
-be of any length and have gaps of any size, and costs in proportion to its frames.
+A signature is one template, wherever its numbering starts. It is cut into several only at a gap of over twenty seconds
+and after every five minutes, which changes no score. So it may be of any length and have gaps of any size, while the
+blocks that it slides along stay bounded. Its frames are gathered in *sections* of a few seconds.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ TEMPLATE_FIELDS = ("frame_idx", "axes", "values", "n_frames", "energy")
 DEFAULT_CLIP_LENGTH = 8000
 
 _SECTION_FRAMES = 512
+_WIDEST_GAP = 2048
+_LONGEST_TEMPLATE = 30_000
 _BANK_BYTES = 256 << 10
 _CACHED_BANKS = 256
 _MODEL = """n_frames BIGINT, mean ARRAY<DOUBLE>, axes ARRAY<ARRAY<DOUBLE>>, eigenvalues ARRAY<DOUBLE>, energy DOUBLE,
@@ -51,6 +54,20 @@ def gather_sections(signature_frames: DataFrame) -> DataFrame:
     return gathered.selectExpr(*SIGNATURE, "frames.frame_idx", "flatten(frames.features) AS features")
 
 
+def _join_neighbours(sections: DataFrame) -> DataFrame:
+    """Join sections into the rows that become templates."""
+    first, last, in_order = "frame_idx[0]", "array_max(frame_idx)", "OVER (PARTITION BY signature_id ORDER BY first)"
+    after_gap = f"if(first - lag(last) {in_order} <= {_WIDEST_GAP}, NULL, first)"
+    return (
+        sections.select("*", *named(first=first, last=last))
+        .withColumn("after_gap", F.expr(after_gap))
+        .withColumn("origin", F.expr(f"max(after_gap) {in_order}"))
+        .groupBy(*SIGNATURE, "origin", F.expr(f"(last - origin) div {_LONGEST_TEMPLATE}"))
+        .agg(*named(sections="sort_array(collect_list(struct(frame_idx, features)))"))
+        .select(*SIGNATURE, *named(frame_idx="flatten(sections.frame_idx)", features="flatten(sections.features)"))
+    )
+
+
 def _summary(frames: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
     """Return the number of frames, their mean, and the sum of their outer products around it."""
     mean = frames.mean(axis=0)
@@ -94,7 +111,10 @@ def fit_models(sections: DataFrame, components: int = 1) -> DataFrame:
 
 def modelled_sections(signature_frames: DataFrame, components: int = 1) -> DataFrame:
     """Return the rows of ``gather_sections``, each with its signature's model."""
-    sections = gather_sections(signature_frames)
+    return _with_models(gather_sections(signature_frames), components)
+
+
+def _with_models(sections: DataFrame, components: int) -> DataFrame:
     return sections.join(fit_models(sections, components).hint("merge"), list(SIGNATURE))
 
 
@@ -104,7 +124,7 @@ def frame_templates(signature_frames: DataFrame, components: int = 1) -> DataFra
     def project(features: np.ndarray, mean: np.ndarray, axes: pa.ListArray) -> Iterator[Piece]:
         yield {"values": (axes.to_pylist() @ (features.reshape(-1, len(mean)) - mean).T).tolist()}
 
-    sections = modelled_sections(signature_frames, components)
+    sections = _with_models(_join_neighbours(gather_sections(signature_frames)), components)
     kept = sections.drop("features").columns
     return map_rows(sections, project, _VALUES, keep=kept, inputs=["features", "mean", "axes"])
 
@@ -154,7 +174,7 @@ class Library:
 
     A block of frames is joined to whole banks, not to single signatures, so it is handed to Python once
     for dozens of them. ``reach`` is how far blocks must overlap for every alignment of a template to lie wholly in
-    one of them, and ``has_sections`` says whether any signature has several templates.
+    one of them, and ``has_split_signatures`` says whether any signature has several templates.
     """
 
     def __init__(self, signatures: DataFrame, keys: Sequence[str] = SIGNATURE, fields: Sequence[str] = TEMPLATE_FIELDS):
@@ -164,9 +184,9 @@ class Library:
             signatures,
             n_bytes=size_in_bytes(self.keys + self.fields),
             reach=f"coalesce(max(array_max({frame_idx}) - {frame_idx}[0]), 0)",
-            has_sections=f"any(size({frame_idx}) < n_frames)",
+            is_split=f"any(size({frame_idx}) < n_frames)",
         )
-        self.reach, self.has_sections = measures["reach"], measures["has_sections"]
+        self.reach, self.has_split_signatures = measures["reach"], measures["is_split"]
         self.lookup = Lookup(self.rows.select(*self.keys, *self.fields), measures["n_bytes"])
         self._n_banks = measures["n_bytes"] // _BANK_BYTES + 1
         bank = self._bank_of(", ".join(self.keys), f"{frame_idx}[0]")

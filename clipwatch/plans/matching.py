@@ -93,7 +93,7 @@ def separate_peaks(spark: SparkSession, data: Data) -> DataFrame:
 def approx_best_match(spark: SparkSession, data: Data) -> DataFrame:
     """Screen each series for each signature's best alignment, accepting a rare miss for not scoring every lag."""
     library = Library(_templates(spark, data))
-    return matching.screen_best_lags(_blocks(spark, data, library), library)
+    return matching.best_lags(_blocks(spark, data, library), library, screen=True)
 
 
 def refine_signatures(spark: SparkSession, data: Data, share: float = 0.6, iterations: int = 3) -> DataFrame:

@@ -136,7 +136,7 @@ def _completed(alignment: Alignment, fresh: np.ndarray) -> Piece | None:
     if not matches.any():
         return None
     matches &= alignment.overlaps() == len(template.offsets)
-    matches &= alignment.window_sums(alignment.block.lay_out(fresh)[alignment.swept]) > 0
+    matches &= alignment.overlaps(fresh) > 0
     sizes = {"n_frames": template.n_frames, "n_met": len(template.offsets)}
     return {"lag": alignment.lags[matches], "score": scores[matches], "needed": needed, **sizes}
 
@@ -145,8 +145,8 @@ class FrameMatches:
     """Adds to ``table`` each strong alignment, in the micro-batch that brings the last of its frames.
 
     Only alignments count in which every signature frame meets a frame. A template sums to zero, so their
-    scores do not depend on the mean of the series, which is not known yet. The sections of a long signature
-    are added up in ``partial_matches`` as each is completed.
+    scores do not depend on the mean of the series, which is not known yet. Only if a signature has several
+    templates, far apart, are they added up in ``partial_matches`` as each is completed.
     """
 
     def __init__(self, library: Library, run: Run):
@@ -165,7 +165,7 @@ class FrameMatches:
     def _match(self, blocks: DataFrame, batch: int) -> None:
         uncentred = blocks.withColumn("mean", F.lit(0.0))
         found = map_alignments(uncentred, self._library, _completed, f"{_MATCH}, {_PROGRESS}", inputs=["fresh"])
-        if self._library.has_sections:
+        if self._library.has_split_signatures:
             found = pin(found)
             parts = found.unionByName(self._partial.read_matching(found, before=batch))
             sums = named(score="sum(score)", n_met="sum(n_met)")
