@@ -13,19 +13,21 @@ from clipwatch.operators.joins import Lookup
 _WAV_HEADER_BYTES = 44
 
 
+def covered_spans(recordings: DataFrame, recorders: Lookup) -> DataFrame:
+    """Give the ``start`` and ``length``, in seconds, of each catalogued recording whose size says it has any."""
+    length = f"least((size_bytes - {_WAV_HEADER_BYTES}) div (2L * sample_rate), segment_s)"
+    with_audio = recordings.where(f"recorded_at IS NOT NULL AND size_bytes > {_WAV_HEADER_BYTES}")
+    timed = with_recorder_settings(with_audio, recorders).withColumn("start", epoch_seconds("recorded_at"))
+    return timed.select("file_path", "station", "recorded_at", "start", *named(length=length)).where("length > 0")
+
+
 def coverage_steps(recordings: DataFrame, recorders: Lookup) -> DataFrame:
     """Sweep over the catalogued recordings of each station and ``day``, counted from 1970.
 
     Each row says that from second ``at`` up to ``until``, ``depth`` recordings run, of which ``n_opening``
     begin there. Starts and ends are first added up per second, so a window holds at most a day's seconds.
     """
-    length = f"least((size_bytes - {_WAV_HEADER_BYTES}) div (2L * sample_rate), segment_s)"
-    with_audio = recordings.where(f"recorded_at IS NOT NULL AND size_bytes > {_WAV_HEADER_BYTES}")
-    spans = (
-        with_recorder_settings(with_audio, recorders)
-        .select("station", epoch_seconds("recorded_at").alias("start"), *named(length=length))
-        .where("length > 0")
-    )
+    spans = covered_spans(recordings, recorders)
     days = f"explode(sequence({floor_div('start', DAY_S)}, {floor_div('start + length - 1', DAY_S)})) AS day"
     ends = f"stack(2, greatest(start, day * {DAY_S}), 1, least(start + length, (day + 1) * {DAY_S}), -1) AS (at, step)"
     in_day = "OVER (PARTITION BY station, day ORDER BY at)"

@@ -65,6 +65,15 @@ def hit_history(result_files: DataFrame, missions: Missions) -> DataFrame:
     return _best_per_minute(lines).select(*MISSION_RECORDING, "minute", "second", "score", "result_path")
 
 
+def prefer_stored_hits(history: DataFrame, stored: DataFrame) -> DataFrame:
+    """Replace a recording's rows of ``hit_history`` by those in the table of hits that a pass has ``stored``, if any.
+
+    A result file counts for one hit per minute, while that table has one per bin, however narrow the bins were.
+    """
+    recordings = stored.select(*MISSION_RECORDING).distinct()
+    return history.join(recordings, MISSION_RECORDING, "left_anti").unionByName(stored.select(*history.columns))
+
+
 def nest_hits(results: DataFrame) -> DataFrame:
     """Replace the ``csv_text`` of ``latest_results`` by an array of the ``hits`` that ``hit_history`` takes from it."""
     # A last line that is no hit keeps a result in view even if it has no lines of its own.

@@ -41,6 +41,7 @@ _SETTINGS = {
 MISSION_COLUMNS = list(_SETTINGS)
 
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_URI = "^[a-zA-Z][a-zA-Z0-9+.-]*:/"
 _INTEGER = r"[+-]?[0-9]{1,20}"
 _HALF_CHARACTER = r"[\ud800-\udfff]"
 
@@ -109,6 +110,7 @@ class Missions:
             n_bytes=size_in_bytes(MISSION_COLUMNS),
             input_prefix=f"collect_set(if({accepted}, input_prefix, NULL))",
             result_prefix=f"collect_set(if({accepted}, result_prefix, NULL))",
+            names_uris=f"any(signature_path RLIKE '{_URI}')",
         )
         self.rows = self.documents.where(accepted).select(*MISSION_COLUMNS)
         self.input_prefixes, self.result_prefixes = self._measures["input_prefix"], self._measures["result_prefix"]
@@ -118,6 +120,11 @@ class Missions:
     def from_documents(cls, documents: DataFrame) -> Missions:
         return cls(parse_missions(documents))
 
+    def clip_uris(self) -> DataFrame | None:
+        """List the ``file_path`` of each clip that is named by its full URI, or return None if none is."""
+        paths = self.rows.selectExpr("signature_path AS file_path")
+        return paths.where(F.col("file_path").rlike(_URI)).distinct() if self._measures["names_uris"] else None
+
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add columns of each row's ``mission``."""
         return self._lookup.select("mission", *columns).join(rows, ["mission"])

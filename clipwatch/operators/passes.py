@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,37 +12,38 @@ from clipwatch.functions.names import is_recording, name_time, result_path
 from clipwatch.functions.times import month_of
 from clipwatch.kernels.signal import Analysis
 from clipwatch.operators.audio import DEFAULT_ANALYSIS, FILE, mfcc_blocks
-from clipwatch.operators.catalog import BAD_NAME, MISSION_RECORDING, RECORDING, named_results, with_name
-from clipwatch.operators.hits import alerts_of, format_hit_files, with_alert_text
+from clipwatch.operators.catalog import BAD_NAME, MISSION_RECORDING, PAIR, RECORDING, named_results, with_name
+from clipwatch.operators.claims import ResultFiles
+from clipwatch.operators.hits import alerts_of, with_alert_text
+from clipwatch.operators.joins import Lookup
 from clipwatch.operators.matching import block_peaks, top_hits, with_second
 from clipwatch.operators.merge import append_new
 from clipwatch.operators.missions import Missions
+from clipwatch.operators.rejects import RejectLog
 from clipwatch.operators.rows import without_failures
+from clipwatch.operators.settlement import SettledDays, on_days
 from clipwatch.operators.signatures import Library, audio_templates
-from clipwatch.session import pin_and_measure, spread
-from clipwatch.sources.folders import write_files
-from clipwatch.sources.inputs import ListedAudio
+from clipwatch.sources.inputs import SCHEMAS, ListedAudio, no_rows
 from clipwatch.sources.tables import Table
 
-PAIR = ["mission", "file_path"]
 ALERT_IDENTITY = [*PAIR, "lag"]
 OUTBOX = """mission STRING, file_path STRING, lag BIGINT, alert_id STRING, score DOUBLE,
     hit_time TIMESTAMP_NTZ, body STRING"""
 
 _BAD_SIGNATURE = "the clip is missing, unreadable or empty"
-_HITS = """mission STRING, file_path STRING, rank INT, station STRING, recorded_at TIMESTAMP_NTZ, lag BIGINT,
-    minute BIGINT, second DOUBLE, score DOUBLE, hit_time TIMESTAMP_NTZ, body STRING, result_path STRING"""
-_REJECTS = "mission STRING, file_path STRING, status STRING, reason STRING"
-_COLLISIONS = "mission STRING, file_path STRING, result_path STRING, has_file BOOLEAN"
+_SCORED = "mission STRING, file_path STRING, station STRING, recorded_at TIMESTAMP_NTZ, result_path STRING"
 
 
 class Outcome(NamedTuple):
-    """The missions and files that a pass was ``offered``, its ``rejects`` with a reason each, and its ``hits``."""
+    """The ``rejects`` of a pass, each a mission and file with a ``status`` and a ``reason``, and its ``hits``."""
 
-    offered: DataFrame
     rejects: DataFrame
     hits: DataFrame
 
+    def pairs(self) -> DataFrame:
+        """List the missions and files that were scored or rejected."""
+        return self.hits.where("rank = 1").select(*PAIR).union(self.rejects.select(*PAIR))
+
     def attempts(self) -> DataFrame:
         """Give each pair that was not skipped its ``status`` and, if it was scored, a summary of its hits."""
         summary = named(
@@ -56,9 +56,12 @@ class Outcome(NamedTuple):
         )
         return self.hits.groupBy(*PAIR).agg(*summary).unionByName(self.rejects, allowMissingColumns=True)
 
-    def ledger(self) -> DataFrame:
-        """Add to the ``attempts`` the pairs that were skipped."""
-        return self.offered.join(self.attempts(), PAIR, "left").fillna({"status": "skipped"})
+
+class Backlog(NamedTuple):
+    """The ``days`` that are not settled, and the offered pairs that are ``waiting`` for a result."""
+
+    days: Lookup
+    waiting: DataFrame
 
 
 class Scorer:
@@ -69,20 +72,20 @@ class Scorer:
         clips = missions.decode_signatures(signature_files, analysis.downmix)
         self.library = Library(audio_templates(clips, ["mission"], analysis), ["mission"])
 
-    def score(self, listing: DataFrame, skip: Sequence[DataFrame] = (), only: DataFrame | None = None) -> Outcome:
-        """Score listed audio for all missions, leaving out what is in any of ``skip`` and all but ``only``, if given.
+    def offer(self, listing: DataFrame) -> DataFrame:
+        """Pair each listed recording, and what its name says, with the missions that watch it."""
+        return self.missions.watching(with_name(listing.where(is_recording("file_path"))), "result_prefix")
 
-        These list missions and files or recordings. The work is planned from paths alone. A recording that is needed
-        is then read, decoded and analysed once, in one task, and scored for just the missions that are waiting for it.
+    def score(self, waiting: DataFrame) -> Outcome:
+        """Score some of the pairs that ``offer`` makes of an audio listing.
+
+        The work is planned from paths alone. A recording that is needed is then read, decoded and analysed once, in
+        one task, and scored for just the missions that are waiting for it.
         """
-        offered = self.missions.watching(with_name(listing.where(is_recording("file_path"))))
-        waiting = offered = offered if only is None else offered.join(only, only.columns, "left_semi")
-        for finished in skip:
-            waiting = waiting.join(finished.hint("merge"), finished.columns, "left_anti")
         searchable = self.library.lookup.select("mission", *named(has_clip="true"))
         status = "CASE WHEN recorded_at IS NULL THEN 'bad_name' WHEN has_clip IS NULL THEN 'bad_signature' END"
         pairs = searchable.join(waiting, ["mission"], "left").withColumn("status", F.expr(status))
-        files = pairs.groupBy(*listing.drop("modified_at").columns, *RECORDING).agg(
+        files = pairs.groupBy(*waiting.drop("mission", "result_prefix", "modified_at").columns).agg(
             *named(
                 missions="collect_set(mission) FILTER (WHERE status IS NULL)",
                 refusals="collect_set(struct(mission, status)) FILTER (WHERE status IS NOT NULL)",
@@ -94,7 +97,7 @@ class Scorer:
         reason = f"if(status = 'bad_name', '{BAD_NAME}', '{_BAD_SIGNATURE}') AS reason"
         passed_over = planned.rows.selectExpr("file_path", "inline(refusals)").selectExpr(*PAIR, "status", reason)
         failed = found.where("error IS NOT NULL").selectExpr(*PAIR, "'bad_audio'", "error")
-        return Outcome(offered.select(*PAIR), passed_over.union(failed), without_failures(found))
+        return Outcome(passed_over.union(failed), without_failures(found))
 
     def _search(self, audio: DataFrame) -> DataFrame:
         blocks = mfcc_blocks(audio, [*FILE, *RECORDING, "missions"], self.analysis)
@@ -116,47 +119,64 @@ class Scorer:
 class MissionStores:
     """What passes leave under one output folder.
 
-    The steps of ``commit`` can each be repeated. A pair's hits come last and all at once, as they mark it as
-    done: after a stop at any point, the next pass redoes the other pairs and adds only what is missing.
+    The steps of ``commit`` can each be repeated. A pair enters ``scored`` last, which marks it as done: after a stop
+    at any point, the next pass redoes the other pairs and adds only what is missing. No pass reads earlier hits.
     """
 
     def __init__(self, spark: SparkSession, out: str, outbox_schema: str = OUTBOX):
-        recorded_at = name_time("file_path")
-        self.rejects = Table(spark, f"{out}/rejects", _REJECTS, PAIR, month=month_of(recorded_at))
-        self.outbox = Table(spark, f"{out}/outbox", outbox_schema, day=recorded_at.cast("date"))
-        self.hits = Table(spark, f"{out}/hits", _HITS, PAIR, month=month_of("recorded_at"))
-        self.collisions = Table(spark, f"{out}/result_collisions", _COLLISIONS, PAIR, month=month_of(recorded_at))
-        self.results_folder = f"{out}/results"
-
-    def done(self, missions: Missions, earlier_results: DataFrame) -> list[DataFrame]:
-        """Return what a pass can skip: each mission's recordings that have a result file, and the pairs scored here."""
-        scored = self.hits.versions().where("rank = 1")
-        results = earlier_results.select("file_path").union(scored.select("result_path"))
-        return [missions.owning(named_results(results)).select(*MISSION_RECORDING), scored.select(*PAIR)]
+        self.out = out
+        self.rejects = RejectLog(spark, f"{out}/rejects")
+        self.outbox = Table(spark, f"{out}/outbox", outbox_schema, day=name_time("file_path").cast("date"))
+        self.results = ResultFiles(spark, out)
+        self.collisions = self.results.collisions
+        self.hits = Table(spark, f"{out}/hits", SCHEMAS["stored_hits"], PAIR, month=month_of("recorded_at"))
+        self.scored = Table(spark, f"{out}/scored", _SCORED, day=F.col("recorded_at").cast("date"))
+        self.settled = SettledDays(spark, f"{out}/settled_days")
+
+    def backlog(self, offered: DataFrame, missions: Missions, earlier_results: DataFrame) -> Backlog:
+        """Find the offered pairs that were not scored here and whose recording has no result file, here or earlier.
+
+        Pairs are compared with results only on the days that are not settled.
+        """
+        earlier = missions.owning(named_results(earlier_results.select("file_path")), "result_prefix")
+        days = self.settled.find_open(offered, earlier)
+        scored = self.scored.read_near(days.rows.selectExpr("day AS recorded_at"))
+        written = missions.owning(named_results(scored.selectExpr("result_path AS file_path")))
+        results = on_days(earlier.select(*MISSION_RECORDING).union(written.select(*MISSION_RECORDING)), days)
+        return Backlog(days, without(on_days(offered, days), results, on_days(scored, days).select(*PAIR)))
 
     def result_paths(self) -> DataFrame:
         """List the distinct result files that have been stored for each mission."""
-        return self.hits.read().select("mission", "result_path").distinct()
-
-    def commit(self, outcome: Outcome) -> None:
-        self.rejects.write(outcome.rejects)
-        self.enqueue_alerts(outcome)
-        self.store_results(outcome)
+        return self.scored.read().select("mission", "result_path").distinct()
+
+    def commit(self, outcome: Outcome, examined: DataFrame | None = None) -> bool:
+        """Store an outcome, and say whether it had any hits. ``examined`` is as for ``RejectLog.update``."""
+        self.rejects.update(outcome.rejects, examined)
+        has_hits = not outcome.hits.isEmpty()
+        if has_hits:
+            self.enqueue_alerts(outcome)
+            self.store_results(outcome)
+        return has_hits
+
+    def commit_pass(self, backlog: Backlog, outcome: Outcome, examined: DataFrame | None = None) -> Outcome:
+        """Commit the outcome of a backlog and settle its days. Returns it as stored, with all the current rejects."""
+        has_hits = self.commit(outcome, examined)
+        self.settled.settle(backlog.days, with_name(outcome.rejects))
+        hits = self.hits.read_last_write(outcome.hits) if has_hits else no_rows(self.hits.spark, self.hits.schema)
+        return Outcome(self.rejects.read(), hits)
 
     def enqueue_alerts(self, outcome: Outcome) -> None:
         append_new(self.outbox, alerts_of(outcome.hits, ALERT_IDENTITY), "alert_id")
 
     def store_results(self, outcome: Outcome) -> None:
-        """Write each pair's CSV file and hits. Of pairs with one result path, the first gets the file.
-
-        All such pairs are listed in ``collisions``, and the table of hits holds them all.
-        """
-        files = format_hit_files(spread(outcome.hits, "result_path"), ["result_path", *PAIR]).groupBy("result_path")
-        pair = "struct(mission, file_path)"
-        claimed = files.agg(*named(file_bytes=f"min_by(file_bytes, {pair})", pairs=f"sort_array(collect_list({pair}))"))
-        written = write_files(claimed, self.results_folder, "result_path")
-        shared, measures = pin_and_measure(written.where("size(pairs) > 1"), n_paths="count(*)")
-        if measures["n_paths"]:
-            claims = shared.selectExpr("result_path", "posexplode(pairs) AS (nth, pair)")
-            self.collisions.write(claims.selectExpr("pair.*", "result_path", "nth = 0 AS has_file"))
+        """Write each pair's CSV file, unless another pair has its path, and add the hits of all to the table."""
+        self.results.write(outcome.hits)
         self.hits.write(outcome.hits)
+        self.scored.write(outcome.hits.where("rank = 1"))
+
+
+def without(pairs: DataFrame, *finished: DataFrame) -> DataFrame:
+    """Leave out the pairs that match a row of any of the ``finished`` in all its columns."""
+    for rows in finished:
+        pairs = pairs.join(rows.hint("merge"), rows.columns, "left_anti")
+    return pairs

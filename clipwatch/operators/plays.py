@@ -90,9 +90,12 @@ def relay_groups(plays: DataFrame, least_shared: int = 3, least_percent: int = 2
     )
 
 
-def merge_relays(plays: DataFrame, groups: DataFrame, gap_s: int = SAME_MOMENT_S) -> DataFrame:
-    """Merge a mission's plays within one of the ``relay_groups`` while each is within ``gap_s`` of the one before."""
+def merge_relays(plays: DataFrame, groups: Lookup, gap_s: int = SAME_MOMENT_S) -> DataFrame:
+    """Merge a mission's plays within one of the ``relay_groups`` while each is within ``gap_s`` of the one before.
+
+    Each such airing lists the ``stations`` that were heard to carry it.
+    """
     keys = ["mission", "group_id", "group_size"]
-    timed = Lookup.of(groups).join(plays, ["station"]).select(*keys, "station", epoch_seconds("aired_at").alias("at"))
+    timed = groups.join(plays, ["station"]).select(*keys, "station", epoch_seconds("aired_at").alias("at"))
     airings = label_runs(timed, keys, "at", "station", gap_s, HOUR_S).withColumn("aired_at", from_epoch("run_start"))
-    return airings.groupBy(*keys, "aired_at").agg(*named(n_stations="count(DISTINCT station)"))
+    return airings.groupBy(*keys, "aired_at").agg(*named(stations="collect_set(station)"))

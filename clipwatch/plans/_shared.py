@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipwatch.operators.catalog import MISSION_RECORDING
+from clipwatch.operators.catalog import MISSION_RECORDING, PAIR
 from clipwatch.operators.frames import label_frames
-from clipwatch.operators.hits import alerts_of, hit_history, with_alert_text
+from clipwatch.operators.hits import alerts_of, hit_history, prefer_stored_hits, with_alert_text
 from clipwatch.operators.missions import Missions
-from clipwatch.sources.inputs import Data, is_folder_input, read_input
-
-_URI = "^[a-zA-Z][a-zA-Z0-9+.-]*:/"
+from clipwatch.operators.rows import without_failures
+from clipwatch.sources.folders import with_content
+from clipwatch.sources.inputs import SCHEMAS, Data, read_input
+from clipwatch.sources.tables import Table
 
 
 def read_missions(spark: SparkSession, data: Data) -> Missions:
@@ -19,13 +22,15 @@ def read_missions(spark: SparkSession, data: Data) -> Missions:
 
 
 def read_clips(spark: SparkSession, data: Data, missions: Missions) -> DataFrame:
-    """Read ``signature_files``. If that is a folder, a mission may also name a clip, there or elsewhere, by its URI."""
-    files = read_input(spark, data, "signature_files")
-    if not is_folder_input(data, "signature_files"):
+    """Read ``signature_files``, and the clips that missions name by their full URI, whether they lie there or not."""
+    files, uris = read_input(spark, data, "signature_files"), missions.clip_uris()
+    if uris is None:
         return files
-    uris = missions.rows.selectExpr("signature_path AS file_path").where(F.col("file_path").rlike(_URI)).distinct()
     located = uris.withColumn("location", F.regexp_replace("file_path", "^file:/+", "file:/"))
-    return files.unionByName(located.join(files.drop("file_path"), "location", "left"))
+    if "location" in files.columns:
+        return files.unionByName(located.join(files.drop("file_path"), "location", "left"))
+    fetched = without_failures(with_content(located.join(files.select("file_path"), "file_path", "left_anti")))
+    return files.unionByName(fetched, allowMissingColumns=True)
 
 
 def read_history(spark: SparkSession, data: Data, *mission_columns: str) -> DataFrame:
@@ -42,5 +47,15 @@ def read_alerts(spark: SparkSession, data: Data) -> DataFrame:
     return alerts_of(with_alert_text(hits, missions), [*MISSION_RECORDING, "minute"])
 
 
+def read_timed_hits(spark: SparkSession, data: Data, missions: Missions) -> DataFrame:
+    """Return all hits with the columns of ``with_alert_text``. Those in ``stored_hits``, if given, come first."""
+    hits = hit_history(read_input(spark, data, "result_files"), missions)
+    given = data.get("stored_hits") if isinstance(data, Mapping) else None
+    if given is not None:
+        stored = given if isinstance(given, DataFrame) else Table(spark, given, SCHEMAS["stored_hits"], PAIR).read()
+        hits = prefer_stored_hits(hits, stored)
+    return with_alert_text(hits, missions)
+
+
 def read_labelled_frames(spark: SparkSession, data: Data) -> DataFrame:
     return label_frames(read_input(spark, data, "feature_frames"), read_input(spark, data, "signature_frames"))

@@ -1,13 +1,15 @@
 """Jobs that run missions over stored recordings.
 
 All read ``audio_files``, ``signature_files``, ``mission_docs`` and ``result_files``. Of folders, they list only what
-lies under the missions' prefixes. Run them again with the same ``out`` to score only what is new.
+lies under the missions' prefixes. Run them again with the same ``out`` to score only what is new. A pass removes its
+scratch data, and one that finds nothing new stores nothing.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from time import sleep, time_ns
+from itertools import starmap
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +18,13 @@ from clipwatch.functions.columns import named
 from clipwatch.functions.times import month_of
 from clipwatch.kernels.signal import Analysis
 from clipwatch.operators.audio import DEFAULT_ANALYSIS, FILE, cut_excerpts
-from clipwatch.operators.catalog import MISSION_RECORDING, processed, stale
+from clipwatch.operators.catalog import MISSION_RECORDING, PAIR, processed, stale
 from clipwatch.operators.joins import Lookup
 from clipwatch.operators.missions import Missions
-from clipwatch.operators.passes import ALERT_IDENTITY, PAIR, MissionStores, Outcome, Scorer
+from clipwatch.operators.passes import ALERT_IDENTITY, MissionStores, Outcome, Scorer, without
 from clipwatch.operators.rows import without_failures
 from clipwatch.plans._shared import read_clips, read_missions
-from clipwatch.session import output_folder, reading_audio
+from clipwatch.session import keep, output_folder, reading_audio, scratch
 from clipwatch.sources.folders import write_files
 from clipwatch.sources.inputs import Data, ListedAudio, list_audio, list_input, read_input
 from clipwatch.sources.tables import Snapshots, Table
@@ -39,32 +41,53 @@ def _validated_missions(spark: SparkSession, data: Data, out: str, document: str
     if document and missions.documents.isEmpty():
         raise ValueError(f"There is no mission document '{document}'")
     rejected = Snapshots(spark, f"{out}/rejected_missions", "file_path STRING, status STRING, reason STRING", FILE)
-    rejected.write(missions.documents.where("status != 'accepted'"), time_ns())
+    rejected.update(missions.documents.where("status != 'accepted'"))
     return missions
 
 
-def _score_pending(
-    spark: SparkSession, data: Data, missions: Missions, stores: MissionStores, analysis: Analysis = DEFAULT_ANALYSIS
-) -> Outcome:
-    done = stores.done(missions, list_input(spark, data, "result_files", missions.result_prefixes))
-    with reading_audio(spark):
-        scorer = Scorer(missions, read_clips(spark, data, missions), analysis)
-        return scorer.score(list_audio(spark, data, missions.input_prefixes), done)
+class _Pass:
+    """A pass whose pending recordings have been scored, but whose ``outcome`` is not stored before ``commit``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data: Data,
+        stores: MissionStores,
+        document: str | None = None,
+        analysis: Analysis = DEFAULT_ANALYSIS,
+    ):
+        self._stores, self._document = stores, document
+        self.missions = missions = _validated_missions(spark, data, stores.out, document)
+        results = list_input(spark, data, "result_files", missions.result_prefixes)
+        with reading_audio(spark):
+            scorer = Scorer(missions, read_clips(spark, data, missions), analysis)
+            self.offered = scorer.offer(list_audio(spark, data, missions.input_prefixes))
+            self._backlog = stores.backlog(self.offered, missions, results)
+            self.outcome = scorer.score(self._backlog.waiting)
+
+    def commit(self) -> Outcome:
+        """Store the outcome, and return it as read from the stores."""
+        return self._stores.commit_pass(self._backlog, self.outcome, self.missions.rows if self._document else None)
+
+
+def _inputs_of_passes(data: Data | list[Data], passes: int) -> list[Data]:
+    inputs = data if isinstance(data, list) else [data] * passes
+    if not inputs:
+        raise ValueError("There must be at least one pass")
+    return inputs
 
 
 def run_missions(spark: SparkSession, data: Data, out: str | None = None, document: str | None = None) -> DataFrame:
     """Score each mission's unscored recordings, enqueue their alerts and store their hits. Returns the new hits.
 
     ``document`` limits the pass to the mission in the document with that path. Stores ``outbox``, ``hits``,
-    the CSV files in ``results``, the pairs that share such a file in ``result_collisions``, the failed files in
+    the CSV files in ``results``, the pairs that share such a file in ``result_collisions``, the log of failed files in
     ``rejects`` and the unusable documents in ``rejected_missions``. A failed file gets no result, so the next pass
-    tries it again.
+    tries it again. Days that have no such file enter ``settled_days``, and cost later passes only their listing.
     """
-    out = output_folder(spark, out)
-    stores = MissionStores(spark, out)
-    outcome = _score_pending(spark, data, _validated_missions(spark, data, out, document), stores)
-    stores.commit(outcome)
-    return outcome.hits.select(*_HIT, "body")
+    stores = MissionStores(spark, output_folder(spark, out))
+    with scratch(spark):
+        return _Pass(spark, data, stores, document).commit().hits.select(*_HIT, "body")
 
 
 def repeat_mission_passes(
@@ -88,32 +111,46 @@ def repeat_mission_passes(
     or rejected. With ``follow`` it instead goes on until it is stopped, pausing for 30 seconds after each pass. One
     hit is kept per ``bin_seconds``. Thresholds only hold for the analysis settings that they were set with.
     """
-    out = output_folder(spark, out)
-    stores = MissionStores(spark, out)
+    stores = MissionStores(spark, output_folder(spark, out))
     analysis = Analysis(preemphasis, window_ms, hop_ms, low_hz, bin_seconds, (left_weight, right_weight))
 
     def run_pass(number: int, inputs: Data) -> DataFrame:
-        missions = _validated_missions(spark, inputs, out, document)
-        outcome = _score_pending(spark, inputs, missions, stores, analysis)
-        stores.commit(outcome)
-        attempts = missions.attach(outcome.attempts(), "threshold").withColumn("pass_no", F.lit(number))
-        return attempts.select("pass_no", *PAIR, "status", "threshold", "n_hits", "best_lag", "best_score", "n_alerts")
+        with scratch(spark):
+            current = _Pass(spark, inputs, stores, document, analysis)
+            attempts = current.commit().attempts().withColumn("pass_no", F.lit(number))
+            # A row per mission, which must outlast the pass: the next one may load other thresholds.
+            thresholds = spark.createDataFrame(current.missions.rows.select("mission", "threshold").toArrow())
+        summary = ["status", "threshold", "n_hits", "best_lag", "best_score", "n_alerts"]
+        return attempts.join(thresholds, "mission").select("pass_no", *PAIR, *summary)
 
     while follow:
         run_pass(0, data)
         sleep(PAUSE_S)
-    inputs = data if isinstance(data, list) else [data] * passes
-    if not inputs:
-        raise ValueError("There must be at least one pass")
-    return reduce(DataFrame.union, (run_pass(*numbered) for numbered in enumerate(inputs, start=1)))
+    return reduce(DataFrame.union, starmap(run_pass, enumerate(_inputs_of_passes(data, passes), start=1)))
+
+
+def reject_change_log(
+    spark: SparkSession, data: Data | list[Data], out: str | None = None, passes: int = 1
+) -> DataFrame:
+    """Run passes, and return the log of when each file started to fail, failed for another reason or recovered.
+
+    The passes are those of ``repeat_mission_passes``. The rows that are ``is_open`` are what still needs repair.
+    """
+    stores = MissionStores(spark, output_folder(spark, out))
+    for inputs in _inputs_of_passes(data, passes):
+        with scratch(spark):
+            _Pass(spark, inputs, stores).commit()
+    reasons = named(reason="status", previous_reason="previous_status")
+    return stores.rejects.changes().select(*PAIR, "pass_no", "event", *reasons, "is_open")
 
 
 def mission_pass_ledger(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Run a pass and account for every file offered to a mission: scored, skipped or why it was rejected."""
-    stores = MissionStores(spark, output_folder(spark, out))
-    outcome = _score_pending(spark, data, read_missions(spark, data), stores)
-    stores.commit(outcome)
-    return outcome.ledger().select(*PAIR, "status", "result_path", "n_hits")
+    with scratch(spark):
+        current = _Pass(spark, data, MissionStores(spark, output_folder(spark, out)))
+        current.commit()
+        ledger = current.offered.join(current.outcome.attempts(), PAIR, "left").fillna({"status": "skipped"})
+        return keep(ledger.select(*PAIR, "status", "result_path", "n_hits"))
 
 
 def resume_mission_pass(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
@@ -123,18 +160,19 @@ def resume_mission_pass(spark: SparkSession, data: Data, out: str | None = None)
     should equal the yield of one unbroken pass, and ``n_added_last``, what the last pass added, should be 0.
     """
     stores = MissionStores(spark, output_folder(spark, out))
-    broken_off = _score_pending(spark, data, read_missions(spark, data), stores)
-    stores.rejects.write(broken_off.rejects)
-    stores.enqueue_alerts(broken_off)
-    stores.commit(_score_pending(spark, data, read_missions(spark, data), stores))
+    with scratch(spark):
+        broken_off = _Pass(spark, data, stores).outcome
+        stores.rejects.update(broken_off.rejects)
+        stores.enqueue_alerts(broken_off)
+    run_missions(spark, data, stores.out)
     stock = {"results_before": stores.result_paths(), "alerts_before": stores.outbox.read()}
-    missions = read_missions(spark, data)
-    stores.commit(_score_pending(spark, data, missions, stores))
-    stock |= {"n_results": stores.result_paths(), "n_alerts": stores.outbox.read(), "n_rejected": stores.rejects.read()}
+    run_missions(spark, data, stores.out)
+    ever_rejected = stores.rejects.changes().select(*PAIR).distinct()
+    stock |= {"n_results": stores.result_paths(), "n_alerts": stores.outbox.read(), "n_rejected": ever_rejected}
 
     items = [rows.select("mission", F.lit(kind).alias("kind")) for kind, rows in stock.items()]
     counts = reduce(DataFrame.union, items).groupBy("mission").pivot("kind", list(stock)).count()
-    counts = missions.rows.select("mission").join(counts, "mission", "left").fillna(0)
+    counts = read_missions(spark, data).rows.select("mission").join(counts, "mission", "left").fillna(0)
     added = named(n_added_last="n_results + n_alerts - results_before - alerts_before")
     return counts.select("mission", "n_results", "n_alerts", "n_rejected", *added)
 
@@ -146,19 +184,23 @@ def rescore_stale_results(spark: SparkSession, data: Data, out: str | None = Non
     pair has met, so a second run has nothing to do until a clip is replaced again. The plays are old news, so no
     alert is enqueued; ``is_play`` says which hits are above the threshold.
     """
-    out, missions = output_folder(spark, out), read_missions(spark, data)
-    stores, clips = MissionStores(spark, out), read_clips(spark, data, missions)
-    rescored = Table(spark, f"{out}/rescored", _RESCORED, month=month_of("signature_at"))
-    versions = Lookup.of(missions.naming(clips).selectExpr("mission", "modified_at AS signature_at"))
-    current = versions.join(rescored.read_near(versions.rows), ["mission", "signature_at"]).select(*PAIR)
-    done = processed(list_input(spark, data, "result_files", missions.result_prefixes), missions)
-    outdated = stale(done, missions, clips).select(*MISSION_RECORDING)
-    with reading_audio(spark):
-        outcome = Scorer(missions, clips).score(list_audio(spark, data, missions.input_prefixes), [current], outdated)
-    stores.rejects.write(outcome.rejects)
-    stores.store_results(outcome)
-    rescored.write(versions.join(outcome.hits.where("rank = 1"), ["mission"]))
-    return outcome.hits.selectExpr(*_HIT, "body IS NOT NULL AS is_play")
+    stores = MissionStores(spark, output_folder(spark, out))
+    rescored = Table(spark, f"{stores.out}/rescored", _RESCORED, month=month_of("signature_at"))
+    with scratch(spark):
+        missions = read_missions(spark, data)
+        clips = read_clips(spark, data, missions)
+        versions = Lookup.of(missions.naming(clips).selectExpr("mission", "modified_at AS signature_at"))
+        current = versions.join(rescored.read_near(versions.rows), ["mission", "signature_at"]).select(*PAIR)
+        done = processed(list_input(spark, data, "result_files", missions.result_prefixes), missions)
+        with reading_audio(spark):
+            scorer = Scorer(missions, clips)
+            offered = scorer.offer(list_audio(spark, data, missions.input_prefixes))
+            outdated = offered.join(stale(done, missions, clips), MISSION_RECORDING, "left_semi")
+            outcome = scorer.score(without(outdated, current))
+        stores.rejects.update(outcome.rejects, outcome.pairs())
+        stores.store_results(outcome)
+        rescored.write(versions.join(outcome.hits.where("rank = 1"), ["mission"]))
+        return keep(outcome.hits.selectExpr(*_HIT, "body IS NOT NULL AS is_play"))
 
 
 def extract_alert_clips(
@@ -168,9 +210,9 @@ def extract_alert_clips(
 
     Stores the WAV files in ``excerpts``. Missions that alert at the same spot share a file.
     """
-    out, missions = output_folder(spark, out), read_missions(spark, data)
-    outcome = _score_pending(spark, data, missions, MissionStores(spark, out))
-    alerts = outcome.hits.where("body IS NOT NULL").select(*ALERT_IDENTITY)
+    out = output_folder(spark, out)
+    scored = _Pass(spark, data, MissionStores(spark, out))
+    alerts = scored.outcome.hits.where("body IS NOT NULL").select(*ALERT_IDENTITY)
     lags = alerts.groupBy(*FILE).agg(*named(lags="collect_set(lag)"))
 
     def write_excerpts(audio: DataFrame) -> DataFrame:
@@ -179,6 +221,6 @@ def extract_alert_clips(
         return write_files(named_excerpts, f"{out}/excerpts", "name")
 
     with reading_audio(spark):
-        wanted = list_audio(spark, data, missions.input_prefixes).join(lags, "file_path")
+        wanted = list_audio(spark, data, scored.missions.input_prefixes).join(lags, "file_path")
         proofs = alerts.join(ListedAudio(wanted).map(write_excerpts), [*FILE, "lag"])
     return proofs.selectExpr(*ALERT_IDENTITY, "start_sample", "n_samples", "pcm_sha256", "location AS excerpt_path")

@@ -1,4 +1,8 @@
-"""Reports on when and where adverts aired. All read ``result_files`` and ``mission_docs``."""
+"""Reports on when and where adverts aired.
+
+All read ``result_files`` and ``mission_docs``. Give them the ``hits`` table of a pass as ``stored_hits`` too, and they
+also see the plays that share a minute with a stronger one.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,15 @@ from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
 from clipwatch.functions.times import local_time, month_of, seconds_between
-from clipwatch.operators.catalog import MISSION_RECORDING, named_results
+from clipwatch.operators.catalog import MISSION_RECORDING, catalog, named_results, processed
+from clipwatch.operators.coverage import covered_spans
+from clipwatch.operators.joins import Lookup
 from clipwatch.operators.merge import append_new
+from clipwatch.operators.misses import absent_stations, explain_absences
 from clipwatch.operators.plays import coinciding_stations, merge_alerts, merge_relays, order_breaks, relay_groups
-from clipwatch.plans._shared import read_alerts, read_missions
+from clipwatch.plans._shared import read_missions, read_timed_hits
 from clipwatch.session import output_folder, pin
-from clipwatch.sources.inputs import Data, list_input
+from clipwatch.sources.inputs import Data, list_input, read_input
 from clipwatch.sources.tables import Table
 
 _DAILY_REPORT = """mission STRING, station STRING, local_day DATE, n_plays BIGINT, first_play TIMESTAMP_NTZ,
@@ -22,7 +29,7 @@ _OVERRUNS = "mission STRING, station STRING, recorded_at TIMESTAMP_NTZ, local_da
 
 def distinct_plays(spark: SparkSession, data: Data) -> DataFrame:
     """Log each play once, although overlapping recordings or neighbouring minutes may have alerted on it twice."""
-    return merge_alerts(read_alerts(spark, data))
+    return merge_alerts(read_timed_hits(spark, data, read_missions(spark, data)).where("body IS NOT NULL"))
 
 
 def daily_play_report(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
@@ -34,7 +41,7 @@ def daily_play_report(spark: SparkSession, data: Data, out: str | None = None) -
     out, missions = output_folder(spark, out), read_missions(spark, data)
     table = Table(spark, f"{out}/daily_plays", _DAILY_REPORT, ["local_day"], month=month_of("local_day"))
     overruns = Table(spark, f"{out}/daily_overruns", _OVERRUNS, month=month_of("recorded_at"))
-    alerts = pin(read_alerts(spark, data))
+    alerts = pin(read_timed_hits(spark, data, missions).where("body IS NOT NULL"))
     start_day = local_time("recorded_at", "hour_offset").cast("date")
     dated = missions.attach(alerts, "hour_offset").withColumn("local_day", F.expr("date(hit_time)"))
     append_new(overruns, dated.where(F.col("local_day") != start_day), *overruns.columns)
@@ -113,4 +120,21 @@ def simulcast_groups(spark: SparkSession, data: Data) -> DataFrame:
 def network_plays(spark: SparkSession, data: Data) -> DataFrame:
     """Log each airing once per group of relaying stations, with how many of the group were heard to carry it."""
     plays = _airings(spark, data)
-    return merge_relays(plays, relay_groups(plays))
+    airings = merge_relays(plays, Lookup.of(relay_groups(plays)))
+    return airings.selectExpr("* EXCEPT (stations)", "bigint(size(stations)) AS n_stations")
+
+
+def explain_missed_plays(spark: SparkSession, data: Data) -> DataFrame:
+    """Say why a station showed no play when its group aired an advert: a dropped spot, or a gap in monitoring.
+
+    Also reads ``audio_listing`` and ``recorders``. Only the reason 'not_heard' speaks against the station.
+    """
+    missions = read_missions(spark, data)
+    hits = read_timed_hits(spark, data, missions).withColumn("is_alert", F.isnotnull("body"))
+    hits = pin(hits.select(*MISSION_RECORDING, "aired_at", "hit_time", "score", "is_alert"))
+    plays = pin(merge_alerts(hits.where("is_alert")).select("mission", "station", "aired_at"))
+    recorders = Lookup.of(read_input(spark, data, "recorders"))
+    spans = covered_spans(catalog(read_input(spark, data, "audio_listing")), recorders)
+    done = processed(list_input(spark, data, "result_files"), missions).select(*MISSION_RECORDING)
+    scored = done.union(hits.select(*MISSION_RECORDING)).distinct()
+    return explain_absences(pin(absent_stations(plays)), hits.where("NOT is_alert"), spans, missions, scored)

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -34,6 +35,8 @@ AUDIO_SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
 }
 
+_SCRATCH_FOLDERS: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with settings that suit the jobs. Any other session works as well."""
@@ -91,6 +94,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """Return a path and its file system as Spark's own readers and writers see them."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def output_folder(spark: SparkSession, out: str | None) -> str:
     """Return ``out``, or the path of a new folder in the shared folder if it is not given."""
     return out.rstrip("/") if out else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
@@ -104,15 +113,40 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *columns)
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a checkpoint that outlives any executor."""
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of a ``with`` block, remove the folders that ``pin`` and ``stage`` have made in it on this thread.
+
+    Rows that are still needed then must be read from a stored table, or be passed to ``keep``.
+    """
+    folders: list[str] = []
+    token = _SCRATCH_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _SCRATCH_FOLDERS.reset(token)
+        for folder in folders:
+            location, file_system = hadoop_path(spark, folder)
+            file_system.delete(location, True)
+
+
+def keep(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a checkpoint that outlives any executor and any ``scratch`` block."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def pin(rows: DataFrame) -> DataFrame:
+    """Like ``keep``, but only until the end of the ``scratch`` block, if there is one."""
+    pinned = keep(rows)
+    _SCRATCH_FOLDERS.get([]).append(pinned._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return pinned
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``pin``, but into a Parquet table, whose true size Spark knows. A checkpoint keeps its plan's estimate."""
     folder = output_folder(rows.sparkSession, None)
+    _SCRATCH_FOLDERS.get([]).append(folder)
     rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipwatch.session import spread, stage
+from clipwatch.session import hadoop_path, spread, stage
 
 _LISTING = "file_path STRING, modified_at TIMESTAMP_NTZ, size_bytes BIGINT"
 _UNFINISHED = ".unfinished-"
@@ -40,26 +40,20 @@ def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    """Return a path and its file system as Spark's own readers and writers see them."""
-    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
-    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
 def qualify(spark: SparkSession, path: str) -> str:
     """Complete a path with the cluster's default file system, so that it means the same on every machine."""
-    location, file_system = _hadoop_path(spark, path)
+    location, file_system = hadoop_path(spark, path)
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    location, file_system = _hadoop_path(spark, path)
+    location, file_system = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Name what lies directly in a folder, or nothing if there is no such folder."""
-    location, file_system = _hadoop_path(spark, folder)
+    location, file_system = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
     # The paths are joined in the JVM, as fetching them one by one is slow.
@@ -148,6 +142,23 @@ def list_folder(spark: SparkSession, folder: str, prefixes: Sequence[str] = ("",
     return files.withColumn("location", F.concat(F.lit(f"{root}/"), "file_path"))
 
 
+def find_files(paths: DataFrame, folder: str) -> DataFrame:
+    """Give the ``location`` of each ``file_path`` that is a file under a folder. Nothing is listed."""
+    root, file_systems = qualify(paths.sparkSession, folder), FileSystems(paths.sparkSession)
+
+    def is_file(location: str) -> bool:
+        file_system, path = file_systems.resolve(location)
+        return file_system.get_file_info(path).is_file
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch["file_path"].to_pylist()
+            yield batch.filter([name == _confined(name) and is_file(f"{root}/{name}") for name in names])
+
+    found = spread(paths.select("file_path"), "file_path").mapInArrow(find, "file_path STRING")
+    return found.withColumn("location", F.concat(F.lit(f"{root}/"), "file_path"))
+
+
 def with_content(listing: DataFrame) -> DataFrame:
     """Read the file at each row's ``location`` into ``file_bytes``. Filter and join before calling this.
 
@@ -182,7 +193,7 @@ def write_files(files: DataFrame, folder: str, path: str = "file_path") -> DataF
     """
     spark = files.sparkSession
     root, file_systems = qualify(spark, folder), FileSystems(spark)
-    location, hadoop = _hadoop_path(spark, root)
+    location, hadoop = hadoop_path(spark, root)
     hadoop.mkdirs(location)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 ``data`` is either a folder that holds each input as ``<name>.parquet``, or a mapping from input names
 to locations or DataFrames. For the inputs that describe files, a location that does not end in ``.parquet`` is a
-folder of the WAV, YAML or CSV files themselves.
+folder of the WAV, YAML or CSV files themselves. An input that is read as a stream may be any streaming DataFrame.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clipwatch.functions.times import from_epoch
 from clipwatch.operators.joins import Lookup, broadcast_limit, size_in_bytes
 from clipwatch.session import pin, pin_and_measure
-from clipwatch.sources.folders import list_folder, qualify, with_content
+from clipwatch.sources.folders import find_files, list_folder, qualify, with_content
 
 Data = str | Mapping[str, str | DataFrame]
 
@@ -33,6 +33,10 @@ SCHEMAS = {
     "signature_files": "file_path STRING, modified_at TIMESTAMP_NTZ, file_bytes BINARY",
     "mission_docs": "file_path STRING, modified_at TIMESTAMP_NTZ, yaml_text STRING",
     "result_files": "file_path STRING, modified_at TIMESTAMP_NTZ, csv_text STRING",
+    "stored_hits": (
+        "mission STRING, file_path STRING, rank INT, station STRING, recorded_at TIMESTAMP_NTZ, lag BIGINT, "
+        "minute BIGINT, second DOUBLE, score DOUBLE, hit_time TIMESTAMP_NTZ, body STRING, result_path STRING"
+    ),
     "hit_reviews": (
         "review_id BIGINT, result_path STRING, minute_bin BIGINT, is_play BOOLEAN, reviewed_at TIMESTAMP_NTZ"
     ),
@@ -55,8 +59,8 @@ _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content
 
 
 def tables_in(folder: str) -> dict[str, str]:
-    """Give the location of every input in a folder of Parquet tables."""
-    return {name: f"{folder}/{name}.parquet" for name in SCHEMAS}
+    """Give the location of every input in a folder of Parquet tables. The ``stored_hits`` of a pass lie elsewhere."""
+    return {name: f"{folder}/{name}.parquet" for name in SCHEMAS if name != "stored_hits"}
 
 
 def _locate(data: Data, name: str) -> tuple[str, bool]:
@@ -120,7 +124,16 @@ def list_audio(spark: SparkSession, data: Data, prefixes: Sequence[str] = ("",))
     return _without_content(_open(spark, data, "audio_files", prefixes))
 
 
+def locate_audio(spark: SparkSession, data: Data, paths: DataFrame) -> DataFrame:
+    """Like ``list_audio``, for just those of some distinct ``paths`` that the store holds. A folder is not listed."""
+    if is_folder_input(data, "audio_files"):
+        return find_files(paths, _locate(data, "audio_files")[0])
+    return Lookup.of(paths).join(list_audio(spark, data), ["file_path"], "left_semi", hot_keys=False)
+
+
 def _open_stream(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    if isinstance(_given(data, name), DataFrame):
+        return _given(data, name)
     location, is_folder = _locate(data, name)
     root = qualify(spark, location)
     if not is_folder:

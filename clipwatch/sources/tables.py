@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import time
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clipwatch.session import settings, task_count
+from clipwatch.session import hadoop_path, pin_and_measure, settings, task_count
 from clipwatch.sources.folders import child_names, exists
 from clipwatch.sources.inputs import escape_pattern, no_rows, stream_files
 
@@ -53,6 +53,14 @@ def write_with_quarantine(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(sorted_out.schema).parquet(escape_pattern(path)).drop("outcome")
 
 
+def _first_free(is_taken: Callable[[int], bool]) -> int:
+    """Return the least number that is not taken, in logarithmically many tries. Numbers are taken in order from 0."""
+    bound = 1
+    while is_taken(bound - 1):
+        bound *= 2
+    return bisect_left(range(bound - 1), True, bound // 2, key=lambda number: not is_taken(number))
+
+
 class Table:
     """A partitioned Parquet table to which jobs append again and again. Only one may do so at a time.
 
@@ -69,18 +77,29 @@ class Table:
     def exists(self) -> bool:
         return exists(self.spark, self.path)
 
+    def is_written(self) -> bool:
+        """Say whether any write to the table has been finished."""
+        return exists(self.spark, f"{self.path}/_SUCCESS")
+
     def write(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Append rows. In a table with keys they are marked with the time and with a stream's ``batch``, if given."""
-        marks = [f"{time.time_ns()}L AS _written", f"bigint({'NULL' if batch is None else batch}) AS _batch"]
+        """Append rows. In a table with keys they are marked with the number of the write, and a stream's ``batch``."""
+        marks = [f"{self._number_a_write()}L AS _written"] if self.keys else []
+        marks += [f"bigint({'NULL' if batch is None else batch}) AS _batch"] * bool(self.keys)
         names = list(self._partitions)
-        placed = rows.withColumns(self._partitions).selectExpr(*self.columns, *marks * bool(self.keys), *names)
+        placed = rows.withColumns(self._partitions).selectExpr(*self.columns, *marks, *names)
         with settings(rows.sparkSession, _SPREAD_SMALL_PARTITIONS if names else {}):
             gathered = placed.hint("rebalance", *names) if names else placed
             gathered.write.options(**_APPEND_OPTIONS).parquet(self.path, "append", names)
 
+    def write_any(self, rows: DataFrame) -> None:
+        """Like ``write``, but leave no trace if there are no rows."""
+        pinned, measures = pin_and_measure(rows, n_rows="count(*)")
+        if measures["n_rows"]:
+            self.write(pinned)
+
     def write_once(self, rows: DataFrame) -> None:
-        """Give the table its first content, unless a write to it has been finished before."""
-        if not exists(self.spark, f"{self.path}/_SUCCESS"):
+        """Give the table its first content, unless it ``is_written``."""
+        if not self.is_written():
             self.write(rows)
 
     def versions(self) -> DataFrame:
@@ -94,6 +113,14 @@ class Table:
         """Return all ``versions`` in the partitions that ``rows`` belong in."""
         return self._scan(self._folders_of(rows)).select(*self.columns)
 
+    def read_current_near(self, rows: DataFrame) -> DataFrame:
+        """Like ``read``, for the partitions that ``rows`` belong in."""
+        return self._latest(self._scan(self._folders_of(rows)))
+
+    def read_last_write(self, rows: DataFrame) -> DataFrame:
+        """Return the ``rows`` that have just been written to a table with keys, as they are stored."""
+        return self._scan(self._folders_of(rows)).where(f"_written = {self._n_writes() - 1}").select(*self.columns)
+
     def read_matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Read the keys that occur in ``rows``, without what an earlier attempt at the batch ``before`` wrote."""
         stored = self._scan(self._folders_of(rows), before)
@@ -108,6 +135,16 @@ class Table:
         """Follow the rows that are written."""
         return stream_files(self.spark, f"{escape_pattern(self.path)}/*=*", "parquet", self.schema)
 
+    def _n_writes(self) -> int:
+        return _first_free(lambda number: exists(self.spark, f"{self.path}/_writes/{number}"))
+
+    def _number_a_write(self) -> int:
+        """Take the next number by leaving an empty file for it. Unlike a clock, that cannot go back."""
+        number = self._n_writes()
+        location, file_system = hadoop_path(self.spark, f"{self.path}/_writes/{number}")
+        file_system.create(location, False).close()
+        return number
+
     def _folders_of(self, rows: DataFrame) -> list[str]:
         if not self.exists():
             return []
@@ -131,22 +168,52 @@ class Table:
         return stored.select(*self.columns)
 
 
+class BatchTable:
+    """A table with a folder for each micro-batch of a stream, a thousand of them to a ``part``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._whole = Table(spark, path, schema)
+
+    def write_once(self, rows: DataFrame) -> None:
+        """Give the table what it holds before the first batch, unless that has been done."""
+        self._of_batch(-1).write_once(rows)
+
+    def add(self, rows: DataFrame, batch: int, key: str) -> None:
+        """Store a batch's rows, except those whose ``key`` an earlier attempt at it has stored."""
+        table = self._of_batch(batch)
+        table.write(rows.join(table.versions(), key, "left_anti").hint("rebalance"))
+
+    def read(self) -> DataFrame:
+        return self._whole.read()
+
+    def _of_batch(self, batch: int) -> Table:
+        return Table(self._whole.spark, f"{self._whole.path}/part={batch // 1000}/batch={batch}", self._whole.schema)
+
+
 class Snapshots:
-    """A small table that is written anew each time, into a folder with a higher ``version``."""
+    """A small table that is written anew each time, into a folder with the next ``version``, from 0."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
 
-    def write(self, rows: DataFrame, version: int) -> None:
-        self._table(version).write_once(rows)
+    def write(self, rows: DataFrame, version: int | None = None) -> None:
+        """Write a version unless it has been finished before, by default the next."""
+        self._table(self._n_finished() if version is None else version).write_once(rows)
+
+    def update(self, rows: DataFrame) -> None:
+        """Write the next version, unless the latest holds the same rows."""
+        if self._n_finished():
+            latest = self.read()
+            if latest.union(rows.select(*latest.columns)).groupBy(*latest.columns).count().where("count = 1").isEmpty():
+                return
+        self.write(rows)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Read a version, which is empty if it was never written, or else the latest that was finished."""
-        if version is None:
-            names = (name for name in child_names(self.spark, self.path) if name.startswith("version="))
-            numbers = sorted((int(name.partition("=")[2]) for name in names), reverse=True)
-            version = next((n for n in numbers if exists(self.spark, f"{self._table(n).path}/_SUCCESS")), -1)
-        return self._table(version).read()
+        return self._table(self._n_finished() - 1 if version is None else version).read()
+
+    def _n_finished(self) -> int:
+        return _first_free(lambda version: self._table(version).is_written())
 
     def _table(self, version: int) -> Table:
         return Table(self.spark, f"{self.path}/version={version}", self.schema, self.keys)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipwatch.operators.catalog import named_recordings
+from clipwatch.operators.catalog import PAIR, named_recordings
 from clipwatch.operators.hits import alerts_of
-from clipwatch.operators.passes import OUTBOX, PAIR, MissionStores, Scorer
+from clipwatch.operators.passes import OUTBOX, MissionStores, Scorer, without
 from clipwatch.session import pin
 from clipwatch.sources.tables import Table
 from clipwatch.streaming.queries import Run
@@ -41,11 +41,13 @@ class Monitor:
         if self._list_empty and batch >= self._next_sweep:
             listing = listing.union(self._list_empty().select(*listing.columns))
             self._next_sweep = batch + _BATCHES_PER_SWEEP
-        self.stores.commit(self._scorer.score(listing, [self._done.read_near(named_recordings(listing))]))
+        done = self._done.read_near(named_recordings(listing))
+        outcome = self._scorer.score(without(self._scorer.offer(listing), done))
+        self.stores.commit(outcome, outcome.pairs())
 
 
 class SegmentMonitor:
-    """Scores a recorder's segments, again each time that one gains a chunk, but alerts once per play and recording.
+    """Scores a recorder's segments, again if one gains a late chunk, but alerts once per play and recording.
 
     A late chunk moves the plays after it to other lags. So an alert is known by its ``places``: the times in the feed,
     in microseconds, at which the start, the middle and the end of the clip were heard. It repeats an earlier alert if
@@ -60,12 +62,12 @@ class SegmentMonitor:
         return self._run.start("monitor", segments, self._score)
 
     def _score(self, segments: DataFrame, batch: int) -> None:
-        outcome = self._scorer.score(segments.select("file_path", "location"))
+        outcome = self._scorer.score(self._scorer.offer(segments.select("file_path", "location")))
         alerts = pin(alerts_of(self._placed(outcome.hits, segments), [*PAIR, "places"]))
         earlier = self.stores.outbox.read_near(alerts).select(*PAIR, "places").toDF("owner", "source", "heard")
         close = "exists(zip_with(places, heard, (now, then) -> abs(now - then)), shift -> 2 * shift <= clip_us)"
         repeats = F.expr(f"mission = owner AND file_path = source AND {close}")
-        self.stores.rejects.write(outcome.rejects)
+        self.stores.rejects.update(outcome.rejects, outcome.pairs())
         self.stores.outbox.write(alerts.join(earlier, repeats, "left_anti"))
         self.stores.store_results(outcome)
 

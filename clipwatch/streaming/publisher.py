@@ -2,46 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipwatch.functions.alerts import publish_text
 from clipwatch.functions.times import from_epoch
-from clipwatch.operators.merge import append_new, missing_from
-from clipwatch.session import pin
-from clipwatch.sources.tables import Table
+from clipwatch.sources.inputs import escape_pattern
+from clipwatch.sources.tables import BatchTable, Table
 from clipwatch.streaming.queries import Run
 
-# Ids that count up fall into one or two of these ranges per batch. The modulus bounds their number for any other ids.
-_ID_RANGE = "pmod(shiftright(message_id, 20), 4096)"
-
 
 class Publisher:
     """Fills ``published`` with the queue's rows and their ``published_text``, and ``archive`` with the full bodies.
 
-    The queue is a stream with a ``message_id`` and a ``message_body``. An id that is in the archive is not published
-    again. Both tables are partitioned by ranges of integer ids, or else by a given ``part`` that is the same whenever
-    the id is, and a batch reads only its own parts. Posting the texts anywhere is left to whoever reads the table.
+    The queue is a stream with a ``message_id`` of any type and a ``message_body``. The ids that have been seen are the
+    keys of Spark's state store, which starts out with those in the archive. So a batch makes one look-up per message,
+    reads neither table and writes one folder in each, whether its ids count up or are random. Posting the texts
+    anywhere is left to whoever reads the table.
     """
 
-    def __init__(
-        self, queue: DataFrame, run: Run, earlier_archive: DataFrame | None = None, part: Column | None = None
-    ):
-        self._queue, self._run = queue, run
-        spark, part = queue.sparkSession, F.expr(_ID_RANGE) if part is None else part
+    def __init__(self, queue: DataFrame, run: Run, earlier_archive: DataFrame | None = None):
+        self._queue, self._run, spark = queue, run, queue.sparkSession
         columns = ", ".join(f"{name} {kind}" for name, kind in queue.dtypes)
-        archived = f"message_id {dict(queue.dtypes)['message_id']}, archived_at TIMESTAMP_NTZ, message_body STRING"
-        self.published = Table(spark, f"{run.out}/published", f"{columns}, published_text STRING", part=part)
-        self.archive = Table(spark, f"{run.out}/archive", archived, part=part)
+        ids = f"message_id {dict(queue.dtypes)['message_id']}"
+        self.published = BatchTable(spark, f"{run.out}/published", f"{columns}, published_text STRING")
+        self.archive = BatchTable(spark, f"{run.out}/archive", f"{ids}, archived_at TIMESTAMP_NTZ, message_body STRING")
+        # This lies with the stream's progress, so a stream that has lost that starts from all that is archived by then.
+        self._archived_at_start = Table(spark, f"{run.out}/progress/archived_ids", ids)
         if earlier_archive is not None:
             self.archive.write_once(earlier_archive)
 
     def start(self) -> StreamingQuery:
-        return self._run.start("publisher", self._queue, self._publish)
+        archived = self._archived_at_start
+        if not archived.is_written():
+            archived.write(self.archive.read().select("message_id").distinct())
+        # Without a limit on files, all these ids come with the first batch.
+        old = archived.spark.readStream.schema(archived.schema).parquet(escape_pattern(archived.path))
+        queued = self._queue.mapInArrow(_thin_out, self._queue.schema.toNullable()).withColumn("is_queued", F.lit(True))
+        firsts = queued.unionByName(old, allowMissingColumns=True).dropDuplicates(["message_id"])
+        return self._run.start("publisher", firsts, self._publish, stateful=True)
 
-    def _publish(self, deliveries: DataFrame, batch: int) -> None:
-        waiting = pin(missing_from(self.archive, deliveries.dropDuplicates(["message_id"]), "message_id"))
-        append_new(self.published, waiting.withColumn("published_text", publish_text("message_body")), "message_id")
+    def _publish(self, firsts: DataFrame, batch: int) -> None:
+        waiting = firsts.where("is_queued")
+        if batch == 0:
+            # Only here can a delivery have reached the state before its archived id.
+            waiting = waiting.join(self._archived_at_start.read(), "message_id", "left_anti")
         now = from_epoch(F.unix_micros(F.current_timestamp()), "MICROSECOND")
-        self.archive.write(waiting.withColumn("archived_at", now))
+        self.published.add(waiting.withColumn("published_text", publish_text("message_body")), batch, "message_id")
+        self.archive.add(waiting.withColumn("archived_at", now), batch, "message_id")
+
+
+def _thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the repeats in each Arrow batch before the shuffle, so that a message sent without end floods no task."""
+    for batch in batches:
+        numbers = batch["message_id"].dictionary_encode(null_encoding="encode").indices
+        yield batch.take(np.unique(numbers, return_index=True)[1])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipwatch.functions.columns import named
-from clipwatch.session import pin, settings, task_count
+from clipwatch.session import pin, scratch, settings, task_count
 
 POLL_INTERVAL = "30 seconds"
 
@@ -40,14 +40,15 @@ class Run:
         """Pass each micro-batch to ``handle``, with a number that is the same if the batch is replayed.
 
         The batches of a ``stateful`` stream hold updated rows. They are pinned first, since Spark needs
-        them computed exactly once and in full to commit the state.
+        them computed exactly once and in full to commit the state. A batch's scratch data goes when it ends.
         """
 
         def each_batch(rows: DataFrame, number: int) -> None:
-            rows = pin(rows) if stateful else rows
-            # Spark turns adaptive execution off for a stream, but the work on one batch benefits from it.
-            with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                handle(rows, number)
+            with scratch(rows.sparkSession):
+                rows = pin(rows) if stateful else rows
+                # Spark turns adaptive execution off for a stream, but the work on one batch benefits from it.
+                with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                    handle(rows, number)
 
         trigger = {"processingTime": POLL_INTERVAL} if self.follow else {"availableNow": True}
         writer = stream.writeStream.outputMode("update" if stateful else "append").trigger(**trigger)
@@ -56,7 +57,7 @@ class Run:
         with settings(spark, {**state, "spark.sql.shuffle.partitions": str(task_count(spark))}):
             return writer.foreachBatch(each_batch).start(checkpointLocation=f"{self.out}/progress/{name}")
 
-    def chain(self, *stages: Callable[[], StreamingQuery]) -> None:
+    def chain(self, *stages: Callable[[], StreamingQuery], meanwhile: Callable[[], None] | None = None) -> None:
         """Run queries that each feed the next: side by side if they follow their input, else one after another."""
         with ExitStack() as cleanup:
             started = []
@@ -64,16 +65,21 @@ class Run:
                 started.append(start())
                 cleanup.callback(started[-1].stop)
                 if not self.follow:
-                    await_all(started[-1])
-            await_all(*started)
+                    await_all(started[-1], meanwhile=meanwhile)
+            await_all(*started, meanwhile=meanwhile)
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails or the wait is interrupted, stop the others."""
+def await_all(*queries: StreamingQuery, meanwhile: Callable[[], None] | None = None) -> None:
+    """Wait until all queries have ended. If one fails or the wait is interrupted, stop the others.
+
+    ``meanwhile`` is called every few seconds, and once more at the end.
+    """
     running = list(queries)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            if meanwhile:
+                meanwhile()
     finally:
         for query in queries:
             query.stop()

@@ -2,66 +2,120 @@
 
 from __future__ import annotations
 
+import time
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipwatch.functions.columns import floor_div
-from clipwatch.functions.times import HOUR_S, epoch_seconds, month_of
+from clipwatch.functions.columns import floor_div, named
+from clipwatch.functions.times import HOUR_S, epoch_micros, epoch_seconds, month_of
 from clipwatch.operators.catalog import RECORDING
 from clipwatch.operators.chunks import assemble_segments, assign_segments, convert_chunks
 from clipwatch.operators.joins import Lookup, size_in_bytes
 from clipwatch.operators.rows import without_failures
-from clipwatch.session import pin, pin_and_measure
+from clipwatch.session import pin_and_measure, scratch
 from clipwatch.sources.folders import write_files
-from clipwatch.sources.tables import Table
+from clipwatch.sources.tables import Snapshots, Table
 from clipwatch.streaming.queries import Run
 
+QUIET_SETTING = "spark.clipwatch.quietSeconds"
+_QUIET_S = 120
+
 # `epoch_s` repeats `chunk_ts` as a number, by which a scan can skip files within an hour.
 _CHUNKS = "station STRING, chunk_ts TIMESTAMP_NTZ, epoch_s BIGINT, chunk_id BIGINT, sample_rate INT, pcm BINARY"
 _QUARANTINE = "station STRING, chunk_ts TIMESTAMP_NTZ, chunk_id BIGINT, error STRING"
 _SEGMENTS = """file_path STRING, station STRING, recorded_at TIMESTAMP_NTZ, sample_rate INT, n_chunks BIGINT,
     n_samples BIGINT, resampled BOOLEAN, pcm_sha256 STRING, location STRING, chunk_offsets ARRAY<BIGINT>,
     chunk_times ARRAY<BIGINT>"""
+# `heard_until` is the second of its feed that the station has reached, and `touched_at` when a chunk last came.
+_OPEN = "station STRING, recorded_at TIMESTAMP_NTZ, segment_s INT, touched_at DOUBLE, heard_until BIGINT"
 
 
 class Recorder:
     """Keeps one WAV file per station and segment under ``recordings``, and a manifest in ``segments``.
 
-    Converted chunks are stored once, by hour and station, not in Spark's state. Each micro-batch rebuilds the segments
-    that it touches from there, so a late chunk takes its place in a file that was written long ago.
+    Converted chunks are stored once, by hour and station, and ``open_segments`` lists the segments that they have
+    begun. Each station has a clock of its own, in event time: the end of its latest chunk. A segment is written when
+    that clock reaches its end, so a feed that comes in order has each file written once. A late chunk opens its segment
+    again, however long ago that was written.
+
+    A segment is also written when it has had no chunk for a while, as when a feed drops, and when a run that does not
+    follow its input has caught up, unless that is to ``keep_open`` its segments for the next run.
     """
 
-    def __init__(self, recorders: DataFrame, run: Run):
-        spark = recorders.sparkSession
-        self._run, self._recorders = run, Lookup.of(recorders)
+    def __init__(self, recorders: DataFrame, run: Run, keep_open: bool = False):
+        self._spark = spark = recorders.sparkSession
+        self._run, self._recorders, self._flushes = run, Lookup.of(recorders), not (run.follow or keep_open)
+        self._quiet_s = float(spark.conf.get(QUIET_SETTING, str(_QUIET_S)))
         hour = F.expr(floor_div("epoch_s", HOUR_S))
         self.chunks = Table(spark, f"{run.out}/chunks", _CHUNKS, hour=hour, feed=F.crc32("station"))
         self.quarantine = Table(spark, f"{run.out}/quarantined_chunks", _QUARANTINE, ["chunk_id"])
         self.segments = Table(spark, f"{run.out}/segments", _SEGMENTS, RECORDING, month=month_of("recorded_at"))
+        self.open_segments = Snapshots(spark, f"{run.out}/open_segments", _OPEN, RECORDING)
+        self._query: StreamingQuery | None = None
+        # When the quietest open segment last had a chunk, or None if none is open. An earlier run may have left any.
+        self._earliest_touch: float | None = time.time()
+        self._writing = Lock()
 
     def start(self, feed: DataFrame) -> StreamingQuery:
-        return self._run.start("recorder", feed, self._record)
+        """Start recording. Whoever waits for the query should call ``close_idle`` meanwhile."""
+        self._query = self._run.start("recorder", feed, self._record)
+        return self._query
+
+    def close_idle(self) -> None:
+        """Write the segments that no micro-batch will, as Spark runs none while nothing arrives."""
+        has_ended = not self._query.isActive
+        with self._writing, scratch(self._spark):
+            touched_at = self._earliest_touch
+            if touched_at is not None and (has_ended or touched_at + self._quiet_s <= time.time()):
+                self._advance(self.open_segments.read(), close_all=has_ended and self._flushes)
 
     def _record(self, chunks: DataFrame, batch: int) -> None:
         """A replayed batch may store its chunks again. That does no harm, as a segment takes one chunk per time."""
-        converted = pin(convert_chunks(chunks))
-        self.quarantine.write(converted.where("error IS NOT NULL"))
-        usable = without_failures(converted).withColumn("epoch_s", epoch_seconds("chunk_ts"))
-        assigned = assign_segments(usable.select(*self.chunks.columns), self._recorders)
-        if self.chunks.exists():
-            assigned = assigned.unionByName(self._earlier_chunks(assigned))
-        self.chunks.write(usable)
-        self.segments.write(write_files(assemble_segments(assigned), f"{self._run.out}/recordings"))
-
-    def _earlier_chunks(self, assigned: DataFrame) -> DataFrame:
-        """Fetch the stored chunks of the touched segments, from just the hours of their own stations."""
-        start = epoch_seconds("recorded_at")
-        segments = assigned.select(*RECORDING, start.alias("start"), (start + F.col("segment_s") - 1).alias("end"))
-        touched, extent = pin_and_measure(
-            segments.distinct(), n_bytes=size_in_bytes(RECORDING), start="min(start)", end="max(end)"
+        with self._writing:
+            converted, counts = pin_and_measure(convert_chunks(chunks), n_unusable="count(error)")
+            if counts["n_unusable"]:
+                self.quarantine.write(converted.where("error IS NOT NULL"))
+            usable = without_failures(converted).withColumn("epoch_s", epoch_seconds("chunk_ts"))
+            self._advance(self._opened_by(usable), usable.select(*self.chunks.columns))
+
+    def _opened_by(self, chunks: DataFrame) -> DataFrame:
+        """Add the segments of new chunks to the open ones, and move each station's clock on."""
+        earlier = self.open_segments.read()
+        touched = assign_segments(chunks, self._recorders).select(*RECORDING, "segment_s", F.lit(time.time()))
+        segments = earlier.drop("heard_until").union(touched).groupBy(*RECORDING)
+        ends = epoch_micros("chunk_ts") + F.expr("n_samples * 1000000 div sample_rate")
+        heard = earlier.select("station", "heard_until").union(chunks.select("station", F.floor(ends / 1e6)))
+        clocks = heard.groupBy("station").agg(*named(heard_until="max(heard_until)"))
+        return segments.agg(*named(segment_s="max(segment_s)", touched_at="max(touched_at)")).join(clocks, "station")
+
+    def _advance(self, segments: DataFrame, new_chunks: DataFrame | None = None, close_all: bool = False) -> None:
+        """Write those of the open ``segments`` that are due. They leave the list last, so a stop loses none."""
+        start, is_quiet = epoch_seconds("recorded_at"), F.col("touched_at") <= time.time() - self._quiet_s
+        end = start + F.col("segment_s") - 1
+        is_due = (F.col("heard_until") > end) | is_quiet | close_all
+        timed, measures = pin_and_measure(
+            segments.withColumns({"start": start, "end": end, "due": is_due}),
+            n_bytes=size_in_bytes(RECORDING),
+            start="min(if(due, start, NULL))",
+            end="max(if(due, end, NULL))",
+            earliest_touch="min(if(due, NULL, touched_at))",
         )
-        hours = touched.selectExpr("station", f"explode(array_append(sequence(start, end, {HOUR_S}), end)) AS epoch_s")
-        nearby = self.chunks.read_near(hours).where(F.col("epoch_s").between(extent["start"], extent["end"]))
-        wanted = Lookup(touched.select(*RECORDING), extent["n_bytes"])
-        return wanted.join(assign_segments(nearby, self._recorders), RECORDING, hot_keys=False)
+        due, any_due = timed.where("due"), measures["start"] is not None
+        chunks = self._stored_chunks(due, measures["start"], measures["end"]) if any_due else None
+        if new_chunks is not None:
+            self.chunks.write(new_chunks)
+        if any_due:
+            assigned = assign_segments(chunks if new_chunks is None else chunks.union(new_chunks), self._recorders)
+            wanted = Lookup(due.select(*RECORDING), measures["n_bytes"]).join(assigned, RECORDING, hot_keys=False)
+            self.segments.write(write_files(assemble_segments(wanted), f"{self._run.out}/recordings"))
+        if any_due or new_chunks is not None:
+            self.open_segments.write(timed.where("NOT due"))
+        self._earliest_touch = measures["earliest_touch"]
+
+    def _stored_chunks(self, segments: DataFrame, first_s: int, last_s: int) -> DataFrame:
+        """Read the stored chunks of just the hours and stations of some segments."""
+        hours = segments.selectExpr("station", f"explode(array_append(sequence(start, end, {HOUR_S}), end)) AS epoch_s")
+        return self.chunks.read_near(hours).where(F.col("epoch_s").between(first_s, last_s))

@@ -5,7 +5,7 @@ import pytest
 
 from clipwatch.session import build_session
 from tests.plain import Plain
-from tests.world import build_world, write_tables
+from tests.world import CLIP, PLAY, build_world, mission, named, put, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -51,3 +51,13 @@ def sample_data():
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def folders(tmp_path):
+    """Folders with one mission, its clip and a recording that plays it."""
+    inputs = {name: str(tmp_path / name) for name in ("audio_files", "signature_files", "mission_docs")}
+    put(inputs["audio_files"], named("alfa", 0), PLAY)
+    put(inputs["signature_files"], *CLIP[0][::2])
+    put(inputs["mission_docs"], "bank.yaml", mission("bank"))
+    return inputs

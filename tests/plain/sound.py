@@ -220,6 +220,22 @@ class SoundJobs(StoreJobs):
         attempts = (offer for offer in self.mission_pass if offer[2] != "skipped")
         return [(1, m.name, path, status, m.threshold, *summary(hits)) for m, path, status, hits in attempts]
 
+    def reject_change_log(self):
+        rejected = (offer for offer in self.mission_pass if offer[2].startswith("bad_"))
+        return [(m.name, path, 1, "opened", status, None, True) for m, path, status, _ in rejected]
+
+    def settle_upload_notices(self):
+        stored, pairs, rows = {(m.name, path): outcome for m, path, *outcome in self.mission_pass}, [], []
+        for m, f in ((m, f) for m, f in self.routed if f.name):
+            absent = ("skipped" if (m.name, *f.name) in self.processed else "missing", [])
+            pairs.append(((m.name, f.name[0], f.name[1].date()), *stored.get((m.name, f.file_path), absent)))
+        for day, group in grouped(pairs, lambda pair: pair[0]).items():
+            counts = [sum(s.startswith(kind) for _, s, _ in group) for kind in ("skipped", "missing", "scored", "bad_")]
+            hits = [hit for *_, hits in group for hit in hits]
+            best = max((hit[7] for hit in hits), default=None)
+            rows.append((*day, *counts, len(hits), len(self.alerts_among(hits)), best, not any(counts[1::2])))
+        return rows
+
     def rescore_stale_results(self):
         outdated = {row[:3] for row in self.stale_results()}
         return [

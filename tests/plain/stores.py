@@ -397,14 +397,46 @@ class StoreJobs(Tables):
                 groups.update(dict.fromkeys(united, united))
         return [(station, min(group), len(group)) for station, group in groups.items()]
 
-    def network_plays(self):
+    def airings(self):
         groups = {station: tuple(group) for station, *group in self.simulcast_groups()}
         return [
-            (*key, run[0].aired_at, len({play.station for play in run}))
+            (*key, run[0].aired_at, {play.station for play in run})
             for key, plays in grouped(self.plays, lambda play: (play.mission, *groups[play.station])).items()
             for run in chained(plays, lambda a, b: b.aired_at - a.aired_at <= 2 * SECOND)
         ]
 
+    def network_plays(self):
+        return [(*airing, len(stations)) for *airing, stations in self.airings()]
+
+    def explain_missed_plays(self):
+        members = grouped(self.simulcast_groups(), lambda row: row[1])
+        hits = grouped(self.history, lambda hit: (hit.mission, hit.station))
+        files = grouped([file for file in self.catalog if file.name and file.size_bytes], lambda file: file.name[0])
+
+        def explained(mission, station, time):
+            rate, longest, _ = self.recorder(station)
+            weak = (hit for hit in hits.get((mission.name, station), []) if hit.score <= mission.threshold)
+            aired = ((alert_fields(mission, h.recorded_at, h.minute, h.second, h.score)[0], h.score) for h in weak)
+            near = [score for when, score in aired if abs(when - time) <= 2 * SECOND]
+            lengths = ((f, min((f.size_bytes - 44) // (2 * rate), longest)) for f in files.get(station, []))
+            covering = [file for file, length in lengths if 0 <= (time - file.name[1]) // SECOND < length]
+            watched = [file for file in covering if file.file_path.startswith(mission.input_prefix)]
+            reasons = {
+                "below_threshold": near,
+                "not_recorded": not covering,
+                "not_watched": not watched,
+                "not_scored": any((mission.name, *file.name) not in self.processed for file in watched),
+                "not_heard": True,
+            }
+            return next(filter(reasons.get, reasons)), len(covering), max(near, default=None)
+
+        return [
+            (mission, group, time, station, *explained(self.missions[mission], station, time))
+            for mission, group, _, time, heard in self.airings()
+            for station, *_ in members[group]
+            if station not in heard
+        ]
+
     @cached_property
     def hits_by_mission(self):
         return dict(grouped(self.history, lambda hit: hit.mission))

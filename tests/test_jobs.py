@@ -28,12 +28,17 @@ def test_job_agrees_with_brute_force(spark, world, plain, name):
         "background_thresholds",
         "cross_correlate",
         "discover_repeated_clips",
+        "explain_missed_plays",
         "hit_verdict_model",
         "live_audio_alerts",
         "match_event_series",
         "match_signatures",
         "monitor_recordings",
         "network_plays",
+        "publish_alerts",
+        "reject_change_log",
+        "repeat_mission_passes",
+        "settle_upload_notices",
         "sound_codebook",
         "weekly_slot_rollup",
     ],

@@ -8,32 +8,12 @@ import pytest
 from clipwatch.operators import passes as operators
 from clipwatch.operators.joins import BROADCAST_LIMIT_SETTING
 from clipwatch.operators.passes import MissionStores
-from clipwatch.plans import archive, live, passes
+from clipwatch.plans import archive, live, passes, plays
 from clipwatch.session import settings
 from clipwatch.sources.folders import list_folder
 from clipwatch.sources.inputs import ListedAudio
 from tests.compare import assert_rows, rows_of
-from tests.world import T0, at, jingle, mission, named, programme, wav, write_tables
-
-PLAY = wav(programme(0, 2, [(1, 0.3)]))
-CLIP = [("clips/bank.wav", T0, wav(jingle(1)))]
-
-
-def put(folder, path, content):
-    file = Path(folder, path)
-    file.parent.mkdir(parents=True, exist_ok=True)
-    file.write_bytes(content.encode() if isinstance(content, str) else content)
-    return file
-
-
-@pytest.fixture
-def folders(tmp_path):
-    """Folders with one mission, its clip and a recording that plays it."""
-    inputs = {name: str(tmp_path / name) for name in ("audio_files", "signature_files", "mission_docs")}
-    put(inputs["audio_files"], named("alfa", 0), PLAY)
-    put(inputs["signature_files"], "clips/bank.wav", wav(jingle(1)))
-    put(inputs["mission_docs"], "bank.yaml", mission("bank"))
-    return inputs
+from tests.world import CLIP, PLAY, T0, at, jingle, mission, named, programme, put, wav, write_tables
 
 
 @pytest.mark.parametrize("limit", ["33554432", "200"])
@@ -94,7 +74,8 @@ def test_following_passes_pick_up_an_edited_mission_and_a_clip_named_by_uri(spar
     with pytest.raises(KeyboardInterrupt):
         passes.repeat_mission_passes(spark, folders, out, follow=True)
     stores = MissionStores(spark, out)
-    assert_rows(stores.rejects.read().select("status"), [("bad_signature",)])
+    assert_rows(stores.rejects.changes().select("pass_no", "status"), [(1, "bad_signature"), (2, None)])
+    assert stores.rejects.read().isEmpty()
     assert_rows(stores.outbox.read().select("lag", "body"), [(30, f"found @ {T0}")])
 
 
@@ -106,6 +87,9 @@ def test_passes_take_analysis_settings(spark, folders, out):
     assert_rows(report.select("pass_no", "status", "n_alerts"), [(1, "scored", 2)])
     alerts = MissionStores(spark, out).hits.read().where("body IS NOT NULL")
     assert_rows(alerts.select("lag", "minute", "second", "hit_time"), [(250, 0, 3.0, at(3)), (1300, 0, 15.6, at(16))])
+    outputs = {"result_files": f"{out}/results", "stored_hits": f"{out}/hits"}
+    reported = plays.distinct_plays(spark, folders | outputs)
+    assert_rows(reported.select("aired_at", "n_alerts"), [(at(3), 1), (at(16), 1)])
 
 
 def test_pairs_that_share_a_result_path_are_reported(spark, folders, out):

@@ -54,7 +54,7 @@ def test_audio_is_decoded_once_and_not_shuffled_for_any_library(spark, world, fi
     for module in (inputs, signatures):
         monkeypatch.setattr(module, "pin", lambda rows: plans.append(final_plan(rows)) or rows.checkpoint())
     with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
-        scorer.score(inputs.list_audio(spark, world))
+        scorer.score(scorer.offer(inputs.list_audio(spark, world)))
     (reading_audio,) = [plan for plan in plans if "file_bytes" in plan]
     assert reading_audio.count("FileScan") == 1
     assert shuffles(reading_audio[reading_audio.index("MapInArrow") : reading_audio.index("FileScan")]) == 0

@@ -3,11 +3,9 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from clipwatch.jobs import all_jobs
 from clipwatch.operators.frames import BLOCK_FRAMES_SETTING
@@ -19,13 +17,16 @@ from clipwatch.streaming import queries
 from clipwatch.streaming.alerts import HourlyAlerts
 from clipwatch.streaming.publisher import Publisher
 from clipwatch.streaming.queries import Run
+from clipwatch.streaming.recorder import QUIET_SETTING
 from tests.compare import assert_job_result, assert_rows, rows_of
+from tests.spies import failing_after
 from tests.world import T0, at, frame_rows, jingle, mission, named, programme, series_frames, wav, write_tables
 
 # Each streaming job, the inputs that it streams, and how many table writes succeed before it is made to fail.
 STREAMS = [
     ("record_segments", ["stream_chunks"], 2),
     ("monitor_recordings", ["audio_files"], 2),
+    ("settle_upload_notices", ["audio_listing"], 2),
     ("publish_alerts", ["alert_queue"], 1),
     ("live_audio_alerts", ["stream_chunks"], 5),
     ("stream_feed_sessions", ["stream_chunks"], 1),
@@ -49,22 +50,6 @@ def with_inputs(world, folder, **tables):
     return tables_in(world) | {name: tables_in(folder)[name] for name in tables}
 
 
-@contextmanager
-def failing_after(n_writes):
-    """Expect a stream to fail right after a micro-batch's n-th table write, before the batch is committed."""
-    write, done = Table.write, []
-
-    def write_then_fail(table, *arguments):
-        write(table, *arguments)
-        done.append(table)
-        if len(done) == n_writes:
-            raise OSError("simulated power cut")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated power cut"):
-        patch.setattr(Table, "write", write_then_fail)
-        yield
-
-
 @pytest.mark.parametrize(("name", "streamed", "n_writes"), STREAMS, ids=[stream[0] for stream in STREAMS])
 def test_late_rows_and_a_crash(spark, world, world_rows, plain, tmp_path, out, name, streamed, n_writes):
     def deliver(part):
@@ -107,7 +92,7 @@ def test_a_live_play_is_published_once_however_late_chunks_move_it(spark, tmp_pa
     [
         ("record_segments", "stream_chunks", lambda n, t: (n, f"s{n % 2}", at(t), at(t), 16000, 1, [n])),
         ("monitor_recordings", "audio_files", lambda n, t: (named("alfa", t + n), T0, wav(jingle(1)))),
-        ("publish_alerts", "alert_queue", lambda n, t: (100 * t + n, T0, "text")),
+        ("settle_upload_notices", "audio_listing", lambda n, t: (named("alfa", t + n), 1, T0)),
         ("stream_alert_cooldown", "alert_queue", lambda n, t: (n, T0, f"ad @ {at(t + n)}")),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
@@ -119,14 +104,15 @@ def test_a_batch_reads_only_its_own_partitions(spark, world, tmp_path, out, monk
 
     def spy(stored, folders, *before):
         rows = scan(stored, folders, *before)
-        if folders != [""]:
+        if folders == [""]:
+            assert not (stored._partitions and spark.streams.active)
+        else:
             opened.append({Path(file).parent for file in rows.inputFiles()})
         return rows
 
     deliver(*((number, number // 2) for number in range(24)))
     scan, opened = Table._scan, []
     monkeypatch.setattr(Table, "_scan", spy)
-    monkeypatch.setattr(Table, "read", lambda stored: spark.range(0) if spark.streams.active else stored.versions())
     deliver((30, 11))
     assert opened and all(len(folders) == 1 for folders in opened)
 
@@ -176,7 +162,7 @@ def test_following_publisher_picks_up_new_messages_and_keeps_the_archive(spark,
 def test_following_chain_runs_its_stages_side_by_side(spark, world, plain, out, monkeypatch):
     monkeypatch.setattr(queries, "POLL_INTERVAL", "200 milliseconds")
     archived = Table(spark, f"{out}/archive", "message_body STRING")
-    with ThreadPoolExecutor(1) as pool:
+    with settings(spark, {QUIET_SETTING: "0"}), ThreadPoolExecutor(1) as pool:
         chain = pool.submit(live.live_audio_alerts, spark, world, out, follow=True)
         deadline = time.monotonic() + 180
         while not archived.exists() and not chain.done() and time.monotonic() < deadline:

@@ -70,6 +70,13 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def put(folder, path, content):
+    file = Path(folder, path)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(content.encode() if isinstance(content, str) else content)
+    return file
+
+
 def wav(samples, rate=8000, channels=1, bits=16, encoding=1, extra_chunk=b"", declared=None):
     data = np.asarray(samples).round().astype("<i2").tobytes()
     layout = struct.pack("<HHIIHH", encoding, channels, rate, rate * channels * bits // 8, channels * bits // 8, bits)
@@ -106,6 +113,11 @@ def mission(name, clip="clips/bank.wav", threshold=300, prefix="alfa", results=N
     return yaml.safe_dump({"mission": document}, allow_unicode=True)
 
 
+# The clip that a mission looks for by default, and a recording that plays it.
+CLIP = [("clips/bank.wav", T0, wav(jingle(1)))]
+PLAY = wav(programme(0, 2, [(1, 0.3)]))
+
+
 def _signature_files():
     clips = {
         "clips/bank.wav": wav(jingle(1)),
@@ -243,6 +255,8 @@ def _result_files(random):
     for n, station in enumerate(["alfa5", "alfa4", "alfa3", "alfa2"]):
         for prefix, start in (("bank/csv", 1680), ("cafe/csv", 1710), ("cafe/csv", 3_000_000)):
             files.append(hit_file(prefix, station, start, [(minute, 2 * n, 900) for minute in range(4)]))
+    # A play that only one of the relays carries.
+    files.append(hit_file("bank/csv", "alfa3", 2500, [(0, 5, 900)]))
     files += [hit_file("bank/csv", "alfa6", 1790 + n, [(0, n + 0.5, 400 + n)]) for n in range(9)]
     messy = "time,minute,second,score\r\nx, 1 ,\t59.81,4e2,more\r\n \t\r\nx,2.0,-0.5,+301\nx,1,3,400\nx,3,1,300\n"
     messy += "x,4,1,nan\nx,4,1,inf\nx,4,1,1e999\nx,4.5,1,1\nx,1e6,1,1\nx,4,1,5d\nx,4,1,0x10\nx,4,1\nx,-1,.5,700."
@@ -338,11 +352,13 @@ def build_world():
     result_files = _result_files(random)
     alert_queue, alert_archive = _alerts(random)
     feature_frames, signature_frames = _frames(random)
+    audio_files = _audio_files()
+    notices = [(path, len(content or b""), uploaded) for path, uploaded, content in audio_files if "mono" not in path]
     return {
         "recorders": [("alfa", 8000, 5, 3), ("bravo", None, 0, -1), ("charlie", 8000, 2, 4), ("unused", 8000, 9, 9)],
         "stream_chunks": _stream_chunks(),
-        "audio_listing": _audio_listing(random),
-        "audio_files": _audio_files(),
+        "audio_listing": _audio_listing(random) + notices,
+        "audio_files": audio_files,
         "signature_files": _signature_files(),
         "mission_docs": _mission_docs(),
         "result_files": result_files,
