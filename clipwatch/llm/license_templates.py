@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """A notice of a ``license``. The phrases that are ``required`` or ``excluded`` tell it from others like it."""
+
     license: str
     name: str
     text: str
+    required: tuple[str, ...] = ()
+    excluded: tuple[str, ...] = ()
 
 
-# Usual one-line notices, and the standard headers that the public licenses ask their users to quote.
-TEMPLATES = (
-    Template("Apache-2.0", "notice", "Licensed under the Apache License, Version 2.0."),
+# The standard headers that public licenses ask their users to quote.
+_HEADERS = (
     Template(
         "Apache-2.0",
         "header",
@@ -28,26 +32,12 @@ TEMPLATES = (
         "the following conditions are met: Redistributions of source code must retain the above copyright notice, "
         "this list of conditions and the following disclaimer.",
     ),
-    Template("CC-BY-4.0", "notice", "Licensed under CC BY 4.0."),
-    Template("CC-BY-NC-4.0", "notice", "Licensed under CC BY-NC 4.0."),
-    Template("CC-BY-NC-ND-4.0", "notice", "Licensed under CC BY-NC-ND 4.0."),
-    Template("CC-BY-NC-SA-4.0", "notice", "Licensed under CC BY-NC-SA 4.0."),
-    Template("CC-BY-ND-4.0", "notice", "Licensed under CC BY-ND 4.0."),
-    Template("CC-BY-SA-4.0", "notice", "Licensed under CC BY-SA 4.0."),
-    Template(
-        "GPL",
-        "header",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation",
-    ),
-    Template("GPL-3.0", "notice", "This work is licensed under the GNU General Public License, version 3."),
     Template(
         "ISC",
         "header",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    Template("MIT", "notice", "Released under the MIT License."),
     Template(
         "MIT",
         "header",
@@ -61,7 +51,65 @@ TEMPLATES = (
         "header",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one",
+        required=("Mozilla Public License, v. 2.0",),
     ),
     Template("Proprietary", "notice", "All rights reserved."),
     Template("Unlicense", "header", "This is free and unencumbered software released into the public domain."),
 )
+
+# SPDX identifiers, and what one-line notices call these licenses.
+_NAMES = {
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License"],
+    "CC0-1.0": ["the CC0 1.0", "CC0 1.0"],
+    "ISC": ["the ISC License"],
+    "MIT": ["the MIT License"],
+    "MPL-2.0": ["the Mozilla Public License 2.0", "the Mozilla Public License, Version 2.0"],
+}
+# The GNU licenses with their versions, and the conditions that a Creative Commons license can add to attribution.
+_GNU = {
+    "GPL": ("GNU General Public License", ["2", "3"]),
+    "LGPL": ("GNU Lesser General Public License", ["2.1", "3"]),
+    "AGPL": ("GNU Affero General Public License", ["3"]),
+}
+_CREATIVE_COMMONS = {
+    "": "",
+    "-SA": "-ShareAlike",
+    "-ND": "-NoDerivatives",
+    "-NC": "-NonCommercial",
+    "-NC-SA": "-NonCommercial-ShareAlike",
+    "-NC-ND": "-NonCommercial-NoDerivatives",
+}
+
+
+def _notices(license: str, names: list[str]) -> Iterator[Template]:
+    """Make a license's SPDX tag and its one-line notices. They are so short that every word is required."""
+    tag = f"SPDX-License-Identifier: {license}"
+    yield Template(license, "tag", tag, (tag,), excluded=(f"{tag}-0",))
+    for text in (f"under {terms}{name}" for name in names for terms in ("", "the terms of ")):
+        yield Template(license, text, text, (text,))
+
+
+def _gnu(family: str, name: str, versions: list[str]) -> Iterator[Template]:
+    grant = "is free software: you can redistribute it and/or modify it under the terms of the"
+    published = f"{name} as published by the Free Software Foundation"
+    dated = {version: f"{published}, either version {version} of" for version in versions}
+    yield Template(family, "header", f"{grant} {published}", (f"terms of the {name}",), tuple(dated.values()))
+    for version, phrase in dated.items():
+        license = f"{family}-{float(version)}"
+        yield Template(license, "header", f"{grant} {phrase} the License", (phrase,))
+        yield from _notices(license, [f"the {name}, version {version}", f"the {name} v{version}"])
+
+
+def _creative_commons(short: str, long: str) -> Iterator[Template]:
+    spelled_out = [f"{article} Creative Commons Attribution{long} 4.0" for article in ("a", "the")]
+    return _notices(f"CC-BY{short}-4.0", [f"CC BY{short} 4.0", *spelled_out])
+
+
+TEMPLATES = (
+    *_HEADERS,
+    *(template for license, names in _NAMES.items() for template in _notices(license, names)),
+    *(template for family, editions in _GNU.items() for template in _gnu(family, *editions)),
+    *(template for conditions in _CREATIVE_COMMONS.items() for template in _creative_commons(*conditions)),
+)

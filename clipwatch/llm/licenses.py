@@ -21,8 +21,10 @@ from clipwatch.sources.tables import small_table
 
 _WINDOW = 8
 _STRIDE = 6
+_SPLIT = r"regexp_extract_all(lower(text), r'[\p{L}\p{N}]+', 0)"
 # As a generator, this is computed once per text. An ordinary column could be inlined into every lambda that uses it.
-_WORDS = r"explode(array(regexp_extract_all(lower(text), r'[\p{L}\p{N}]+', 0))) AS words"
+_WORDS = f"explode(array({_SPLIT})) AS words"
+_TEMPLATE = "number INT, license STRING, template STRING, text STRING, required ARRAY<STRING>, excluded ARRAY<STRING>"
 
 
 def scan_licenses(
@@ -36,7 +38,8 @@ def scan_licenses(
 
     ``containment`` is ``n_shared`` over ``n_shingles``: the share of the template's distinct shingles that occur
     anywhere in the text. Words are runs of letters and digits, in lower case. A template shorter than a shingle must
-    occur whole. No false match is returned, and a true one is missed with at most ``miss_probability``.
+    occur whole. So must each of its ``required`` phrases, and none of its ``excluded`` ones may. Every row returned
+    meets these rules, and one that meets them is missed with at most ``miss_probability``.
 
     A null or empty text matches nothing, and nor does a template without words. Repeated rows each get their matches.
     A long text is scanned to its end, other columns are ignored, and no rows give no rows.
@@ -44,8 +47,9 @@ def scan_licenses(
     if not (0 < min_containment <= 1 and 0 < miss_probability < 1):
         raise ValueError("min_containment and miss_probability must lie between 0 and 1")
     numbered = ((number, *template) for number, template in enumerate(templates))
-    table = small_table(docs.sparkSession, numbered, "number INT, license STRING, template STRING, text STRING")
-    worded = table.selectExpr("number", "license", "template", _WORDS).where("size(words) > 0")
+    table = small_table(docs.sparkSession, numbered, _TEMPLATE)
+    phrases = [f"transform({name}, text -> {_spaced(_SPLIT)}) AS {name}" for name in ("required", "excluded")]
+    worded = table.selectExpr("number", "license", "template", *phrases, _WORDS).where("size(words) > 0")
     sized = worded.withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
     shingled = sized.withColumn("shingles", F.expr(f"array_distinct({_shingles('width')})")).drop("words")
     known, measures = pin_and_measure(shingled, n_bytes=size_in_bytes(shingled.columns), narrowest="min(width)")
@@ -55,17 +59,18 @@ def scan_licenses(
     texts = join_decisions(docs, candidates, "inner").select("row.doc_id", "row.text", "wanted")
     pairs = (
         texts.selectExpr("doc_id", "wanted", _WORDS)
-        .selectExpr("*", "explode(array_distinct(wanted.width)) AS width")
-        .selectExpr("doc_id", "wanted", "width", f"explode(array({_shingles('width')})) AS found")
-        .selectExpr("doc_id", "found", "inline(filter(wanted, one -> one.width = width))")
+        .selectExpr("*", f"explode(array({_spaced('words')})) AS spaced")
+        .selectExpr("doc_id", "words", "spaced", "explode(wanted) AS number")
     )
-    counted = Lookup(known.drop("width"), measures["n_bytes"]).join(pairs, ["number"])
+    occurs = "phrase -> contains(spaced, phrase)"
+    has_phrases = f"forall(required, {occurs}) AND NOT exists(excluded, {occurs})"
+    counted = Lookup(known, measures["n_bytes"]).join(pairs, ["number"]).where(has_phrases)
     counted = counted.selectExpr(
         "doc_id",
         "license",
         "template",
         "size(shingles) AS n_shingles",
-        "explode(array(size(array_intersect(found, shingles)))) AS n_shared",
+        f"explode(array(size(array_intersect({_shingles('width')}, shingles)))) AS n_shared",
     )
     rated = counted.selectExpr("*", "n_shared / n_shingles AS containment")
     return rated.where(F.col("containment") >= min_containment)
@@ -83,6 +88,10 @@ def bands_needed(min_containment: float, miss_probability: float) -> int:
     return math.ceil(math.log(miss_probability) / math.log1p(-per_band))
 
 
+def _spaced(words: str) -> str:
+    return f"' ' || array_join({words}, ' ') || ' '"
+
+
 def _shingles(width: str) -> str:
     first_words = f"sequence(1, greatest(size(words) - {width} + 1, 1))"
     return f"transform({first_words}, first -> concat_ws(' ', slice(words, first, {width})))"
@@ -100,9 +109,9 @@ def _retrieve(docs: DataFrame, known: DataFrame, width: int, n_bands: int) -> Da
     of_text = f"transform(sequence(0, greatest(size(words) - {width}, 0)), first -> {hash_at('words', 'first')})"
     of_template = f"transform(transform(shingles, shingle -> split(shingle, ' ')), words -> {hash_at('words', '0')})"
     texts = docs.select(*key_columns(), F.expr(_WORDS)).select(*KEY, *named(hashes=of_text))
-    tiles = _bands(known.select("number", "width", *named(hashes=of_template)), _WINDOW, n_bands).distinct()
+    tiles = _bands(known.select("number", *named(hashes=of_template)), _WINDOW, n_bands).distinct()
     collisions = Lookup.of(tiles).join(_bands(texts, _STRIDE, n_bands), ["band"])
-    return collisions.groupBy(*KEY).agg(*named(wanted="collect_set(struct(number, width))"))
+    return collisions.groupBy(*KEY).agg(*named(wanted="collect_set(number)"))
 
 
 def _bands(rows: DataFrame, stride: int, n_bands: int) -> DataFrame:

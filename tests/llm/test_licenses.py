@@ -12,12 +12,53 @@ def matches(rows, templates=TEMPLATES):
     def words(text):
         return regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
 
-    for key, text in ((key, f" {' '.join(words(text))} ") for key, text in rows):
-        for license, name, wanted in ((*template[:2], words(template.text)) for template in templates):
-            shingles = {" ".join(wanted[first : first + 5]) for first in range(max(len(wanted) - 4, 1))}
-            n_shared = sum(f" {shingle} " in text for shingle in shingles)
-            if wanted and n_shared / len(shingles) >= 0.8:
-                yield key, license, name, len(shingles), n_shared, n_shared / len(shingles)
+    def spaced(text):
+        return f" {' '.join(words(text))} "
+
+    known = [(*one[:2], words(one.text), *(list(map(spaced, phrases)) for phrases in one[3:])) for one in templates]
+    for key, text in ((key, spaced(text)) for key, text in rows):
+        for license, name, wanted, required, excluded in known:
+            if wanted and all(phrase in text for phrase in required) and not any(phrase in text for phrase in excluded):
+                shingles = {" ".join(wanted[first : first + 5]) for first in range(max(len(wanted) - 4, 1))}
+                n_shared = sum(f" {shingle} " in text for shingle in shingles)
+                if n_shared / len(shingles) >= 0.8:
+                    yield key, license, name, len(shingles), n_shared, n_shared / len(shingles)
+
+
+def gnu_header(subject, kind, version):
+    return f"""This {subject} is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU {kind}General Public License as published by
+ * the Free Software Foundation; either version {version} of the License, or (at your option) any later version."""
+
+
+# Notices as they are usually worded, each with the licenses that a reader would name.
+LABELLED = {
+    "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+    "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+    "Distributed under the terms of the GNU Lesser General Public License v3.0": ["LGPL-3.0"],
+    gnu_header("program", "", 2): ["GPL-2.0"],
+    gnu_header("program", "", 3): ["GPL-3.0"],
+    gnu_header("program", "", 1): ["GPL"],
+    gnu_header("library", "Lesser ", 2.1): ["LGPL-2.1"],
+    gnu_header("program", "Affero ", 3): ["AGPL-3.0"],
+    "Licensed under the MIT License.": ["MIT"],
+    "Released under the MIT License. All rights reserved.": ["MIT", "Proprietary"],
+    "// SPDX-License-Identifier: MIT": ["MIT"],
+    "// SPDX-License-Identifier: MIT-0": [],
+    "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+    "# SPDX-License-Identifier: AGPL-3.0-only": ["AGPL-3.0"],
+    "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+    "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License": ["CC-BY-SA-4.0"],
+    "Licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+    "Licensed under the Apache License, Version 1.1.": [],
+    "The essay compares the MIT License with the GNU General Public License, version 3.": [],
+}
+
+
+def test_notices_that_were_labelled_by_hand(spark):
+    rows = [(key, f"{prose(key, 30)}\n{notice}\n{prose(-key, 30)}") for key, notice in enumerate(LABELLED)]
+    found = scan_licenses(documents(spark, rows)).select("doc_id", "license").distinct()
+    assert bag(found) == bag((key, name) for key, names in enumerate(LABELLED.values()) for name in names)
 
 
 def test_quoted_cut_and_scattered_notices_among_odd_rows(spark, either_join):
