@@ -2,16 +2,18 @@
 
 The dimensions are dealt into a few lists, and a score is the sum of one partial score from each list.
 
-1. Every block of candidates reports the best entries of each list. Their k-th best whole score is a safe cutoff.
-2. The cutoffs go back to all blocks. A score can reach its cutoff only if one of its parts reaches an even share of
-   it, so those parts are collected, and the candidates whose upper bound falls short are dropped.
+1. Every block of candidates reports the best entries of each list among its longest vectors. Their k-th best whole
+   score is a safe cutoff.
+2. The cutoffs go back to all blocks. Vectors that are too short to reach them are not multiplied at all. Any other
+   score can reach its cutoff only if one of its parts reaches an even share of it, so those parts are collected, and
+   the candidates whose upper bound falls short are dropped.
 3. The missing parts of the remaining candidates are computed, and the scores that reach the cutoff are ranked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import ColumnOrName, named
-from clipwatch.operators.joins import Lookup
+from clipwatch.operators.joins import broadcast_limit
 from clipwatch.operators.ordering import top_rows
 from clipwatch.operators.rows import Piece, map_rows
 from clipwatch.session import pin, spread, stage
@@ -32,6 +34,10 @@ _SAFE_SCORE = 2**60
 _BELOW_ANY_SCORE = -(2**256)
 _EXACT_IN_DOUBLES = 2.0**52
 _VALUES_AT_ONCE = 1 << 20
+# The cutoff is taken from one in this many candidates.
+_LONGEST_ONE_IN = 8
+# Covers the rounding of lengths, so that no bound on a score comes out too low.
+_ROUNDING_SLACK = 1 + 1e-9
 
 
 class _Block(NamedTuple):
@@ -40,36 +46,44 @@ class _Block(NamedTuple):
     ids: np.ndarray
     rows: np.ndarray
     cutoffs: np.ndarray
+    lengths: np.ndarray
     lists: list[np.ndarray]
 
     def part(self, rows: slice | np.ndarray) -> _Block:
-        return _Block(self.ids[rows], self.rows[rows], self.cutoffs[rows], [matrix[rows] for matrix in self.lists])
+        return _Block(*(column[rows] for column in self[:-1]), [matrix[rows] for matrix in self.lists])
 
     def by_length(self) -> list[tuple[_Block, bool]]:
         """Part the vectors that are safe to multiply in 64 bits from the others, and say which part is which."""
-        is_safe = sum(np.square(matrix, dtype=float).sum(1) for matrix in self.lists) < _SAFE_SCORE
+        is_safe = self.lengths**2 < _SAFE_SCORE
         return [(self.part(is_safe == safe), safe) for safe in np.unique(is_safe).tolist()]
 
     def in_64_bits(self) -> _Block:
-        return self._replace(cutoffs=self.cutoffs.clip(-2 * _SAFE_SCORE, 2 * _SAFE_SCORE))
+        cutoffs = self.cutoffs.clip(-2 * _SAFE_SCORE, 2 * _SAFE_SCORE)
+        return self._replace(cutoffs=cutoffs, lists=[matrix.astype(np.int64) for matrix in self.lists])
 
     def in_unbounded_integers(self) -> _Block:
         cutoffs = self.cutoffs.astype(object)
         cutoffs[self.cutoffs == _LOWEST] = _BELOW_ANY_SCORE
-        return self._replace(cutoffs=cutoffs, lists=[matrix.astype(object) for matrix in self.lists])
+        return self._replace(cutoffs=cutoffs, lists=[np.frompyfunc(int, 1, 1)(matrix) for matrix in self.lists])
 
 
 # The places of a query and a candidate in their blocks, and their whole score.
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
-Phase = Callable[[_Block, _Block], Entries]
+
+
+class _Phase(NamedTuple):
+    """Given queries and candidates, ``choose`` gives the places of those that ``search`` is then to multiply."""
+
+    choose: Callable[[_Block, _Block], np.ndarray]
+    search: Callable[[_Block, _Block], Entries]
 
 
 def quantize(vector: ColumnOrName, scale: float) -> Column:
-    """Turn each component ``x`` into ``floor(scale * x)``, or into null if that is no 64-bit integer."""
+    """Turn each component ``x`` into ``floor(scale * x)``, as a double of any size, or null if that is not finite."""
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(scaled) < _EXACT_IN_DOUBLES, F.floor(scaled)).when(F.abs(scaled) < np.inf, scaled)
 
     return F.transform(vector, component)
 
@@ -77,8 +91,9 @@ def quantize(vector: ColumnOrName, scale: float) -> Column:
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int, n_lists: int = 2, block_rows: int = 4096) -> DataFrame:
     """Find the ``k`` other rows with the highest inner product for each row that ``is_query``, or all if fewer.
 
-    ``vectors`` has a ``vec_id`` and a ``vector`` of integers. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
-    ``score``; ties go to the smaller ``vec_id``. A task holds two blocks of about ``block_rows`` vectors at a time.
+    ``vectors`` has a ``vec_id`` and a ``vector`` of whole numbers. Returns ``query_id``, ``rank`` from 1, ``vec_id``
+    and ``score``; ties go to the smaller ``vec_id``. A task holds two blocks of about ``block_rows`` vectors at a time.
+    The candidates are stored once, and the queries pass over them in groups that are small enough to broadcast.
 
     A row takes no part if its id, its vector or a component is null. Scores are exact however large the components
     are; one beyond 64 bits counts as the nearest that fits. Shorter vectors count as padded with zeros. Repeated rows
@@ -92,25 +107,32 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int, n_lists: int = 2,
     unbounded = F.lit(_LOWEST)
 
     candidates = pin(_blocks(rows.withColumn("cutoff", unbounded), n_candidate_blocks).toDF("block", "candidates"))
-    visits = candidates.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))))
+    blocks_per_group = max(broadcast_limit(rows) // (8 * block_rows * ((width or 0) + 8)), 1)
 
-    def best_entries(queries: DataFrame, phase: Phase) -> DataFrame:
+    def best_entries(queries: DataFrame, phase: _Phase) -> DataFrame:
         def search(query_rows: pa.Array, candidate_rows: pa.Array) -> Iterator[Piece]:
             asked, block = (_read_block(side, width, n_lists) for side in (query_rows, candidate_rows))
             for (some, safe), (others, also_safe) in product(asked.by_length(), block.by_length()):
                 convert = _Block.in_64_bits if safe and also_safe else _Block.in_unbounded_integers
                 yield from _search_block(convert(some), convert(others), phase, k)
 
-        tiles = Lookup.of(_blocks(queries, n_query_blocks).toDF("query_block", "queries")).join(visits, ["query_block"])
-        schema = "row BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT"
-        entries = map_rows(tiles, search, schema, keep=[], inputs=["queries", "candidates"])
-        return top_rows(entries, ["row"], "score DESC, vec_id", k)
+        def of_group(first: int) -> DataFrame:
+            last = min(first + blocks_per_group, n_query_blocks) - 1
+            visits = candidates.withColumn("query_block", F.expr(f"explode(sequence({first}, {last}))"))
+            tiles = visits.join(F.broadcast(blocks.where(f"query_block BETWEEN {first} AND {last}")), "query_block")
+            schema = "row BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT"
+            entries = map_rows(tiles, search, schema, keep=[], inputs=["queries", "candidates"])
+            return pin(top_rows(entries, ["row"], "score DESC, vec_id", k))
+
+        blocks = pin(_blocks(queries, n_query_blocks).toDF("query_block", "queries"))
+        return reduce(DataFrame.union, map(of_group, range(0, n_query_blocks, blocks_per_group)))
 
     queries = rows.where("is_query")
-    leaders = best_entries(queries.withColumn("cutoff", unbounded), partial(_list_leaders, k=k))
+    first_phase = _Phase(partial(_longest, k=k), partial(_list_leaders, k=k))
+    leaders = best_entries(queries.withColumn("cutoff", unbounded), first_phase)
     cutoffs = leaders.where(f"rank = {k}").select("row", "score")
     bounded = queries.join(cutoffs, "row", "left").withColumn("cutoff", F.coalesce("score", unbounded))
-    return best_entries(bounded, _reaching_cutoff).select("query_id", "rank", "vec_id", "score")
+    return best_entries(bounded, _Phase(_long_enough, _reaching_cutoff)).select("query_id", "rank", "vec_id", "score")
 
 
 def _blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
@@ -120,17 +142,35 @@ def _blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
 
 def _read_block(rows: pa.StructArray, width: int, n_lists: int) -> _Block:
     ids, numbers, cutoffs, vectors = rows.flatten()
-    matrix = np.zeros((len(rows), width), np.int64)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return _Block(ids.to_numpy(), numbers.to_numpy(), cutoffs.to_numpy(), np.array_split(matrix, n_lists, axis=1))
+    components = vectors.flatten().to_numpy()
+    matrix = np.zeros((len(rows), width), components.dtype)
+    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = components
+    lengths = np.linalg.norm(matrix.astype(float), axis=1)
+    return _Block(ids.to_numpy(), numbers.to_numpy(), cutoffs.to_numpy(), lengths, np.array_split(matrix, n_lists, 1))
+
+
+def _search_block(queries: _Block, block: _Block, phase: _Phase, k: int) -> Iterator[Piece]:
+    # Queries that need candidates of about the same length go together.
+    step, order = max(_VALUES_AT_ONCE // len(block.ids), 1), np.argsort(_least_lengths(queries), kind="stable")
+    for part in (queries.part(order[first : first + step]) for first in range(0, len(order), step)):
+        chosen = block.part(phase.choose(part, block))
+        if len(chosen.ids):
+            query, found, exact = phase.search(part, chosen)
+            query, found, scores = _best(query, found, exact.clip(_LOWEST, _HIGHEST).astype(np.int64), k)
+            yield {"row": part.rows[query], "query_id": part.ids[query], "vec_id": chosen.ids[found], "score": scores}
+
+
+def _least_lengths(queries: _Block) -> np.ndarray:
+    """Return how long a vector must be to reach each query's cutoff. No score exceeds the product of two lengths."""
+    return queries.cutoffs.astype(float) / np.maximum(queries.lengths, 1) / _ROUNDING_SLACK
+
+
+def _longest(queries: _Block, block: _Block, k: int) -> np.ndarray:
+    return np.sort(np.argsort(-block.lengths, kind="stable")[: max(len(block.ids) // _LONGEST_ONE_IN, k + 1)])
 
 
-def _search_block(queries: _Block, block: _Block, phase: Phase, k: int) -> Iterator[Piece]:
-    step = max(_VALUES_AT_ONCE // len(block.ids), 1)
-    for part in (queries.part(slice(first, first + step)) for first in range(0, len(queries.ids), step)):
-        query, found, exact = phase(part, block)
-        query, found, scores = _best(query, found, exact.clip(_LOWEST, _HIGHEST).astype(np.int64), k)
-        yield {"row": part.rows[query], "query_id": part.ids[query], "vec_id": block.ids[found], "score": scores}
+def _long_enough(queries: _Block, block: _Block) -> np.ndarray:
+    return np.flatnonzero(block.lengths >= _least_lengths(queries).min())
 
 
 def _partial_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -176,6 +216,6 @@ def _reaching_cutoff(queries: _Block, block: _Block) -> Entries:
 
 def _best(query: np.ndarray, found: np.ndarray, scores: np.ndarray, k: int) -> Entries:
     """Keep each query's ``k`` best entries of a block. No others can be among its best, however many tie."""
-    order = np.lexsort((found, -scores, query))
+    order = np.lexsort((found, ~scores, query))
     kept = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
     return query[kept], found[kept], scores[kept]

@@ -5,6 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from clipwatch.llm import top_k
 from clipwatch.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
 from clipwatch.llm.top_k import exact_top_k, quantize
 from tests.llm.corpus import bag
@@ -57,8 +58,26 @@ def test_no_rows_no_candidates_or_no_queries(spark, rows):
 
 
 def test_quantizing_rounds_down_and_nulls_what_is_not_finite(spark):
-    rows = spark.createDataFrame([([0.02, -0.001, math.nan, -math.inf, None, 3e38],)], "x ARRAY<FLOAT>")
-    assert rows.select(quantize("x", 64)).first()[0] == [1, -1, None, None, None, None]
+    rows = spark.createDataFrame([([0.02, -0.001, math.nan, -math.inf, None, 2.0**127],)], "x ARRAY<FLOAT>")
+    assert rows.select(quantize("x", 64)).first()[0] == [1, -1, None, None, None, 2.0**133]
+
+
+def test_a_finite_component_of_any_size_takes_part(spark, tmp_path):
+    rows = [(0, [0.0, 1.0]), (1, [1e18, 2.0]), (2, [-3e38, 1.5]), (3, [1.0, 1.0]), (4, [math.inf, 9.0])]
+    spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<FLOAT>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert bag(nearest_embeddings(spark, str(tmp_path))) == bag([(0, 1, 1, 8192), (0, 2, 2, 6144), (0, 3, 3, 4096)])
+
+
+def test_the_cutoff_saves_most_products_when_lengths_differ(spark, monkeypatch):
+    def counted(queries, candidates):
+        n_products.add(len(queries) * candidates.size)
+        return multiply(queries, candidates)
+
+    multiply, n_products, draw = top_k._partial_scores, spark.sparkContext.accumulator(0), random.Random(0)
+    monkeypatch.setattr(top_k, "_partial_scores", counted)
+    rows = [(key, [round(draw.gauss(0, 1.007**key)) for _ in range(8)]) for key in range(1000)]
+    assert bag(search(spark, rows, 5, block_rows=250)) == bag(best(rows, 5))
+    assert 0 < n_products.value < 0.5 * 200 * 1000 * 8
 
 
 def test_job(spark, sample_data):
