@@ -1,8 +1,8 @@
 """Choosing good documents by importance resampling with hashed n-gram models (Xie et al., 2023).
 
 One bag-of-n-grams model is fitted to documents labelled as good, and one to the whole corpus. A document's weight is
-the ratio of its likelihoods under the two. Adding Gumbel noise to the log weights and taking the top k draws k
-documents without replacement, in proportion to their weights.
+the ratio of its likelihoods under the two, tempered by its length. Adding Gumbel noise to the log weights and taking
+the top k draws k documents without replacement, in proportion to their weights.
 """
 
 from __future__ import annotations
@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from clipwatch.functions.columns import named
 from clipwatch.llm.batches import Ragged, slices, small_batches, utf8
+from clipwatch.llm.documents import KEY, join_decisions, key_columns
 from clipwatch.llm.words import PUNCTUATION_APART, hash_words, mix, split_words
 from clipwatch.operators.joins import Lookup
 from clipwatch.operators.ordering import number_rows
 from clipwatch.session import stage
 
-# A longer text is weighed as an average passage of this many words, or length alone would decide.
-_PASSAGE_WORDS = 128
 # Added to a bucket's count in the target and to the count expected from the corpus, so that rare buckets say little.
 _PRIOR_COUNT = 8
 # One in this many good documents is left out of the target model, to show how unseen ones fare.
@@ -34,11 +33,15 @@ _HELD_OUT = 4
 class Selection(NamedTuple):
     """``scores`` has each row's ``doc_id``, ``log_weight``, ``sampling_key`` and whether it is ``kept``.
 
-    ``keeps`` is the same decision as a filter for the documents, which needs no join and so no shuffle of texts.
+    ``rejected`` has the keys of the other documents.
     """
 
     scores: DataFrame
-    keeps: Column
+    rejected: DataFrame
+
+    def apply(self, docs: DataFrame) -> DataFrame:
+        """Return the kept ones of the documents that were scored, with all their columns. None is weighed again."""
+        return join_decisions(docs, self.rejected, "left_anti").select("row.*")
 
 
 def resample_by_quality(
@@ -48,11 +51,14 @@ def resample_by_quality(
     n_buckets: int = 1 << 14,
     max_labelled: int = 200_000,
     seed: int = 0,
+    passage_words: float = 128,
 ) -> Selection:
     """Draw ``k`` documents that resemble those whose ``quality`` in ``labels`` is 1 rather than 0.
 
     By default, ``k`` is the number of documents on the good side of the weight that best separates the held-out labels.
     At most ``max_labelled`` labelled documents are used, chosen by a hash. The corpus model covers every document.
+    The log ratio of a text of n words is divided by ``1 + n / passage_words``. Without that, which infinity gives, a
+    long text in a language that has few labels ranks below short junk.
 
     A text without words, or a null one, has no weight and is never kept. Null labels are ignored, and a document with
     conflicting labels counts as bad. Without labels of both kinds, the default keeps all other documents. Rows equal
@@ -61,17 +67,17 @@ def resample_by_quality(
     """
     roles = _roles(labels, max_labelled)
     texts = roles.join(docs.select(*named(doc_id="bigint(doc_id)"), "text"), ["doc_id"], "left", hot_keys=False)
-    log_weight = _log_weight(_log_ratios(texts, n_buckets), n_buckets)
+    log_weight = _log_weight(_log_ratios(texts, n_buckets), n_buckets, passage_words)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), "text", F.lit(seed)), 12) + 0.5) / 2.0**52
     noise = -F.log(-F.log(uniform))
 
-    weighed = texts.select("doc_id", "role", log_weight.alias("log_weight"), noise.alias("noise"))
-    scores = stage(weighed.selectExpr("doc_id", "role", "log_weight", "log_weight + noise AS sampling_key"))
+    weighed = texts.select(*key_columns(), "doc_id", "role", log_weight.alias("log_weight"), noise.alias("noise"))
+    scores = stage(weighed.selectExpr(*KEY, "doc_id", "role", "log_weight", "log_weight + noise AS sampling_key"))
     if k is None:
         k = scores.where(F.col("log_weight") >= _separating_weight(scores)).count()
     least_key = _kth_highest(scores, "sampling_key", k)
     kept = F.coalesce(F.col("sampling_key") >= least_key, F.lit(False))
-    return Selection(scores.drop("role").withColumn("kept", kept), log_weight + noise >= least_key)
+    return Selection(scores.drop(*KEY, "role").withColumn("kept", kept), scores.where(~kept).select(*KEY).distinct())
 
 
 def _roles(labels: DataFrame, max_labelled: int) -> Lookup:
@@ -117,11 +123,11 @@ def _log_ratios(texts: DataFrame, n_buckets: int) -> np.ndarray:
     return ratios
 
 
-def _log_weight(ratios: np.ndarray, n_buckets: int) -> Column:
+def _log_weight(ratios: np.ndarray, n_buckets: int, passage_words: float) -> Column:
     def weigh(texts: pa.Array) -> pa.Array:
         buckets = _buckets(texts, n_buckets)
         totals = np.bincount(buckets.owners, ratios[buckets.values], len(texts))
-        return pa.array(totals / np.maximum(buckets.lengths / (2 * _PASSAGE_WORDS), 1), mask=buckets.lengths == 0)
+        return pa.array(totals / (1 + buckets.lengths / 2 / passage_words), mask=buckets.lengths == 0)
 
     @F.arrow_udf("double")
     def log_weight(texts: pa.Array) -> pa.Array:

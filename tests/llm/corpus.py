@@ -73,6 +73,14 @@ def training_ids(texts):
     return [struct.pack(f"<{len(ids) + 1}I", *ids, 1) for ids in encodings]
 
 
+def scrambled(number):
+    """Apply the finaliser of SplitMix64."""
+    number %= 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        number = (number ^ number >> shift) * factor % 2**64
+    return number
+
+
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 

@@ -1,16 +1,44 @@
 import math
+import re
+from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from clipwatch.llm.quality import _separating_weight, resample_by_quality
 from clipwatch.llm.queries import quality_scores, read_table
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stored_rows
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose, scrambled, stored_rows
 
 
 def labelled(spark, rows):
     return spark.createDataFrame(rows, "doc_id BIGINT, quality INT")
 
 
+def plain_features(text, n_buckets):
+    words = re.findall(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff \t-\r]+", (text or "").encode())
+    hashes = [xxh64_intdigest(word, 42) for word in words]
+    pairs = ["twice" if old == new else scrambled(3 * old + new) % n_buckets for old, new in zip([0, *hashes], hashes)]
+    return Counter([*(("word", number % n_buckets) for number in hashes), *pairs])
+
+
+@pytest.mark.parametrize("passage_words", [128, math.inf])
+def test_weights_follow_one_formula_at_every_length(spark, passage_words):
+    rows = [*ODD_ROWS, *((100 + n_words, prose(n_words, n_words)) for n_words in range(1, 300, 7))]
+    labels = labelled(spark, [(key, 1) for key in range(100, 300)])
+    targets = {key for key, _ in labels.where("hash(doc_id) % 4 != 0").collect()}
+    features = [(key, plain_features(text, 64)) for key, text in rows]
+    raw = sum((counts for _, counts in features), Counter())
+    target = sum((counts for key, counts in features if key in targets), Counter())
+    ratios = {bucket: (target[bucket] + 8) / (raw[bucket] * target.total() / raw.total() + 8) for bucket in raw}
+    expected = [
+        sum(n * math.log(ratios[bucket]) for bucket, n in counts.items()) / (1 + counts.total() / 2 / passage_words)
+        for _, counts in features
+        if counts
+    ]
+    scores = resample_by_quality(documents(spark, rows), labels, n_buckets=64, passage_words=passage_words).scores
+    assert sorted(row[0] for row in scores.select("log_weight").dropna().collect()) == pytest.approx(sorted(expected))
+
+
 def test_held_out_accuracy(spark, sample_data):
     docs, labels = (read_table(spark, sample_data, name) for name in ("documents", "labels"))
     kept = dict(resample_by_quality(docs, labels.where("doc_id % 2 = 0")).scores.select("doc_id", "kept").collect())
@@ -27,7 +55,7 @@ def test_exactly_the_k_highest_keys_are_kept_and_the_filter_agrees(spark):
     scores = sorted(selection.scores.collect(), key=lambda row: -row.sampling_key)
     assert [row.kept for row in scores] == [True] * 70 + [False] * 230
     assert all(row.doc_id % 3 for row in scores[:200])
-    assert bag(docs.where(selection.keeps).select("doc_id")) == bag(row[:1] for row in scores[:70])
+    assert bag(selection.apply(docs).select("doc_id")) == bag(row[:1] for row in scores[:70])
 
 
 def test_a_wrong_label_on_a_much_repeated_row_counts_once(spark):
@@ -49,7 +77,7 @@ def test_odd_rows_without_labels_of_both_kinds_stay_unless_blank(spark, odd_docs
     selection = resample_by_quality(odd_docs, labelled(spark, labels))
     expected = [(key, bool((text or "").strip())) for key, text in ODD_ROWS]
     assert bag(selection.scores.select("doc_id", "kept")) == bag(expected)
-    assert bag(odd_docs.where(selection.keeps).select("doc_id")) == bag((key,) for key, kept in expected if kept)
+    assert bag(selection.apply(odd_docs).select("doc_id")) == bag((key,) for key, kept in expected if kept)
 
 
 def test_no_rows(spark, no_docs):
