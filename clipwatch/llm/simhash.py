@@ -20,6 +20,7 @@ from clipwatch.operators.joins import Lookup
 from clipwatch.operators.ordering import first_row
 from clipwatch.session import pin_and_measure, stage
 
+_LINES = r"split(text, '\n')"
 _LANES = 64
 _ALL_LANES = np.uint64(2**64 - 1)
 _PLANES_PER_CHECK = 8
@@ -39,21 +40,34 @@ def simhash_components(docs: DataFrame, shingle_words: int = 3, max_distance: in
     are copies of each other. Every row gives one row; ``component_id`` is null only if all linked ids are null.
     A bit with a tied vote is 0. Every shingle of a long text votes, other columns are ignored, and no rows give none.
     """
-    labelled = _with_leaders(docs, [F.col("doc_id").cast("long").alias("doc_id")], shingle_words, max_distance)
+    labelled = _with_leaders(stage(_fingerprints(docs, named(doc_id="bigint(doc_id)"), shingle_words)), max_distance)
     shared = labelled.groupBy("leader").agg(*named(least="min(doc_id)", size="count(*)")).where("size > 1")
     joined = Lookup.of(shared.drop("size")).join(labelled, ["leader"], "left")
     return joined.selectExpr("doc_id", "fingerprint", "coalesce(least, doc_id) AS component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, originals: DataFrame | None = None
+) -> DataFrame:
     """Keep one row, with all its columns, of each component that ``simhash_components`` finds.
 
-    The least ``doc_id`` stays. Of several rows with that id, also wholly repeated ones, just one does. Other
-    columns may have any name, and no rows give no rows.
+    The least ``doc_id`` stays. Of several rows with that id, also wholly repeated ones, just one does. Every shingle
+    of a long text votes, other columns may have any name, and no rows give no rows.
+
+    Deleting the lines that two near copies share makes them look unlike. If lines have been deleted, pass the
+    ``originals``: a row then also goes if its original is a near duplicate of that of a row with a lesser id. A row's
+    original has its id and holds its longest line. A row that has none is judged by its own text alone.
     """
-    labelled = _with_leaders(docs, key_columns(), shingle_words, max_distance)
-    distinct = stage(labelled.groupBy("leader", *KEY).agg(*named(n_rows="count(*)")))
-    firsts = first_row(distinct, ["leader"], ", ".join(KEY))
+    keys, in_order = key_columns(), ", ".join(KEY)
+    if originals is not None:
+        keys += named(line=f"xxhash64(array_max(transform({_LINES}, line -> struct(octet_length(line), line))).line)")
+    labelled = _with_leaders(stage(_fingerprints(docs, keys, shingle_words)), max_distance)
+    distinct = stage(labelled.groupBy(*labelled.drop("fingerprint").columns).agg(*named(n_rows="count(*)")))
+    firsts = first_row(distinct, ["leader"], in_order)
+    if originals is not None:
+        earlier = _with_leaders(stage(_fingerprints_of_originals(distinct, originals, shingle_words)), max_distance)
+        copies = earlier.join(first_row(earlier, ["leader"], in_order), KEY, "left_anti")
+        firsts = stage(firsts.join(copies, KEY, "left_anti"))
     unsettled = distinct.join(firsts.where("n_rows = 1"), KEY, "left_anti").select(*KEY)
     repeated = join_decisions(docs, firsts.where("n_rows > 1").select(*KEY), "left_semi")
     chosen = first_row(repeated, KEY, "to_json(row)")
@@ -171,13 +185,19 @@ def _finer_masks(mask: int, n_sets: int) -> list[int]:
     return [mask | sum(free[first::n_sets]) for first in range(n_sets)]
 
 
-def _with_leaders(docs: DataFrame, keys: list[Column], shingle_words: int, max_distance: int) -> DataFrame:
-    """Return each row's ``keys``, its ``fingerprint``, and the ``leader`` fingerprint that its component shares."""
+def _fingerprints(docs: DataFrame, keys: list[Column], shingle_words: int) -> DataFrame:
+    return map_texts(docs, lambda texts: {"fingerprint": _simhash(texts, shingle_words)}, "fingerprint BIGINT", keys)
+
+
+def _fingerprints_of_originals(rows: DataFrame, originals: DataFrame, shingle_words: int) -> DataFrame:
+    """Give the ``KEY`` of each row the ``fingerprint`` of the original that has its id and the hash of its ``line``."""
+    keys = [key_columns()[0], *named(lines=f"array_distinct(transform({_LINES}, line -> xxhash64(line)))")]
+    one_per_id = first_row(_fingerprints(originals, keys, shingle_words), ["id"], "fingerprint, lines")
+    return rows.join(one_per_id, "id").where("array_contains(lines, line)").select(*KEY, "fingerprint")
 
-    def fingerprint(texts: pa.Array) -> dict[str, np.ndarray]:
-        return {"fingerprint": _simhash(texts, shingle_words)}
 
-    prints = stage(map_texts(docs, fingerprint, "fingerprint BIGINT", keys))
+def _with_leaders(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Add to each stored ``fingerprint`` the ``leader`` fingerprint that its component shares."""
     leaders = component_leaders(near_links(stage(prints.select("fingerprint").distinct()), max_distance, as_stars=True))
     joined = Lookup.of(leaders.toDF("fingerprint", "leader")).join(prints, ["fingerprint"], "left")
     return joined.withColumn("leader", F.coalesce("leader", "fingerprint"))

@@ -32,6 +32,16 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert b"".join(row.ids for row in pieces) == b"".join(training_ids(left.values()))
 
 
+def test_a_near_copy_goes_although_it_has_lost_the_lines_that_it_shared(spark, tmp_path):
+    shared, own = prose(1, 8000), prose(2, 100)
+    rows = [(1, f"{shared}\n{own}"), (2, f"{shared}\n{own} ta"), (3, prose(3, 100))]
+    *_, unrepeated, distinct, _ = run(spark, tmp_path, rows, [])
+    assert bag(unrepeated.select("doc_id", "text")) == bag([rows[0], (2, f"{own} ta"), rows[2]])
+    assert bag(distinct.select("doc_id", "text")) == bag(rows[::2])
+    unrelated = documents(spark, [(1, prose(4, 100)), (2, prose(5, 100))])
+    assert corpus_pipeline.keep_one_of_near_duplicates(spark, unrelated, str(tmp_path)).count() == 2
+
+
 def test_odd_rows(spark, tmp_path):
     *_, distinct, packed = run(spark, tmp_path, ODD_ROWS, [])
     assert bag(distinct.select("doc_id")) == bag(zip([0, 1, 3, 4, 5, 6, 7, 8, 40, 41, 41, None]))
