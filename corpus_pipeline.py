@@ -16,18 +16,22 @@ from clipwatch.llm.queries import TRAINING_VOCABULARY, read_table
 from clipwatch.llm.simhash import drop_near_duplicates
 from clipwatch.llm.tokenizing import vocabulary_file
 from clipwatch.session import output_folder
+from clipwatch.sources.folders import exists
 from clipwatch.sources.tables import write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, null and blank texts included. Repeated rows stay or go together."""
-    return docs.where(resample_by_quality(docs, read_table(spark, sf_dir, "labels")).keeps)
+    """Drop what the quality classifier rejects, null and blank texts included.
+
+    Repeated rows stay or go together, and every word of a very long text counts.
+    """
+    return resample_by_quality(docs, read_table(spark, sf_dir, "labels")).apply(docs)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, drop the documents that had nothing else, and recount ``n_chars``.
 
-    Null and empty texts stay as they are. Repeated rows all get the same text.
+    Null and empty texts stay as they are. Repeated rows all get the same text. A very long text is searched whole.
     """
     cleaned = dedup_lines(docs, drop_emptied=True)
     if "n_chars" not in docs.columns:
@@ -36,12 +40,20 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, that of least id. Repeated rows form a group, as do texts without words."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    """Keep one row of each SimHash group, that of least id. Repeated rows form a group, as do texts without words.
+
+    The stage before has deleted the lines that near copies share, so the rows are also compared as they stand in
+    ``documents``, if there is such a table. Every shingle of a very long text counts.
+    """
+    originals = read_table(spark, sf_dir, "documents") if exists(spark, f"{sf_dir}/documents.parquet") else None
+    return drop_near_duplicates(docs, shingle_words=3, max_distance=2, originals=originals)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the pieces of all rows, with their token ids and their places. A null text is just the end id."""
+    """Return the pieces of all rows, repeated or not, with their token ids and their places.
+
+    A null or empty text is just the end id, and a very long one is cut into as many pieces as it takes.
+    """
     return pack_documents(docs, vocabulary_file(TRAINING_VOCABULARY)).withColumn("ids_crc32", F.crc32("ids"))
 
 
