@@ -9,7 +9,7 @@ from fractions import Fraction
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from clipwatch.kernels.wav import EQUAL_WEIGHTS, LOWEST_RATE
+from clipwatch.kernels.wav import EQUAL_WEIGHTS, LOWEST_RATE, Sound
 
 N_CEPSTRA = 13
 _N_FILTERS = 26
@@ -78,6 +78,16 @@ def resample(samples: np.ndarray, rate: int, new_rate: int) -> np.ndarray:
     return _synthesise(spectrum, new_size, -(-len(samples) * new_rate // rate), drift)
 
 
+def resample_span(sound: Sound, span: range, new_rate: int) -> np.ndarray:
+    """Convert one of a sound's ``spans`` with a second more on each side, and drop those margins again.
+
+    The samples of any two rates coincide at whole seconds, so the converted spans join up without a seam.
+    """
+    first = max(span.start - sound.rate, 0)
+    converted = resample(sound.read(first, span.stop + sound.rate), sound.rate, new_rate)
+    return converted[slice(*(-((first - edge) * new_rate // sound.rate) for edge in (span.start, span.stop)))]
+
+
 def _synthesise(spectrum: np.ndarray, size: int, count: int, drift: float) -> np.ndarray:
     """Evaluate an inverse transform at the first ``count`` multiples of ``1 + drift``, by its Taylor series."""
     sound, order = np.fft.irfft(spectrum, size, norm="forward")[:count], 1
@@ -108,11 +118,18 @@ def preemphasize(samples: np.ndarray, coefficient: float, length: int) -> np.nda
     return emphasised
 
 
-def frame_signal(samples: np.ndarray, rate: int, analysis: Analysis) -> np.ndarray:
-    """Return the pre-emphasised, overlapping frames as rows. The last is padded with zeros."""
-    window, hop = analysis.window(rate), analysis.hop(rate)
-    length = window + -(-max(len(samples) - window, 0) // hop) * hop
-    return sliding_window_view(preemphasize(samples, analysis.preemphasis, length), window)[::hop]
+def frame_signal(sound: Sound, span: range, analysis: Analysis) -> tuple[np.ndarray, np.ndarray]:
+    """Return the numbers of the overlapping frames that start in a span, and these frames, pre-emphasised, as rows.
+
+    The span is read with the sample before it and the rest of its last frame. Zeros pad the end of the sound.
+    """
+    window, hop = analysis.window(sound.rate), analysis.hop(sound.rate)
+    n_frames = 1 + -(-max(sound.n_samples - window, 0) // hop)
+    numbers = range(n_frames)[-(-span.start // hop) : -(-span.stop // hop) if span.stop < sound.n_samples else None]
+    first, stop = numbers.start * hop, max(numbers.stop - 1, numbers.start) * hop + window
+    lead = min(first, 1)
+    emphasised = preemphasize(sound.read(first - lead, stop), analysis.preemphasis, lead + stop - first)[lead:]
+    return np.arange(numbers.start, numbers.stop), sliding_window_view(emphasised, window)[::hop][: len(numbers)]
 
 
 class MelCepstrum:
@@ -138,7 +155,10 @@ class MelCepstrum:
 
     def __call__(self, samples: np.ndarray) -> np.ndarray:
         """Return one row of 13 coefficients per frame."""
-        frames = frame_signal(samples, self.rate, self.analysis)
+        sound = Sound(self.rate, 1, len(samples), lambda first, stop: samples[first:stop])
+        return self.of_frames(frame_signal(sound, range(len(samples)), self.analysis)[1])
+
+    def of_frames(self, frames: np.ndarray) -> np.ndarray:
         energies = np.empty((len(frames), _N_FILTERS + 1))
         # Few frames at a time, in reused buffers, stay in the processor's cache.
         for first in range(0, len(frames), _FRAMES_AT_ONCE):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import struct
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,6 +19,25 @@ _CHUNK_HEADER = "<4sI"
 _FORMAT = "<HHIIHH"
 
 
+class Sound(NamedTuple):
+    """A recording's format, and the means to ``fetch`` a range of its unscaled mono samples."""
+
+    rate: int
+    channels: int
+    n_samples: int
+    fetch: Callable[[int, int], np.ndarray]
+
+    def read(self, first: int = 0, stop: int | None = None) -> np.ndarray:
+        """Return those of the samples from ``first`` up to ``stop`` that exist."""
+        wanted = range(self.n_samples)[max(first, 0) : stop if stop is None else max(stop, 0)]
+        return self.fetch(wanted.start, wanted.stop) if wanted else np.empty(0)
+
+    def spans(self, seconds: int) -> list[range]:
+        """Cut the samples into ranges of a number of seconds each. The last may be shorter."""
+        step = seconds * self.rate
+        return [range(first, min(first + step, self.n_samples)) for first in range(0, self.n_samples, step)]
+
+
 def downmix(interleaved: np.ndarray, channels: int, weights: tuple[float, float] = EQUAL_WEIGHTS) -> np.ndarray:
     """Mix stereo to mono with a weight for the left and the right channel. Mono passes through."""
     samples = interleaved.astype(np.float64)
@@ -33,27 +54,40 @@ def quantize_pcm16(samples: np.ndarray) -> tuple[np.ndarray, int]:
 def decode_wav(
     content: memoryview | bytes | None, weights: tuple[float, float] = EQUAL_WEIGHTS
 ) -> tuple[int, int, np.ndarray]:
-    """Return a file's rate, channel count and unscaled mono samples.
+    """Return a file's rate, channel count and unscaled mono samples."""
+    sound = open_wav(lambda first, stop: content[first:stop], len(content or b""), weights)
+    return sound.rate, sound.channels, sound.read()
+
+
+def open_wav(
+    read: Callable[[int, int], memoryview | bytes], n_bytes: int, weights: tuple[float, float] = EQUAL_WEIGHTS
+) -> Sound:
+    """Find the samples in a file of which any range of bytes can be ``read``. Only headers are read at this point.
 
     A capture that broke off declares more data than it holds; what is there counts.
     """
-    if not content:
+
+    def fetch(first: int, stop: int) -> np.ndarray:
+        interleaved = np.frombuffer(read(body + 2 * channels * first, body + 2 * channels * stop), "<i2")
+        return downmix(interleaved, channels, weights)
+
+    if not n_bytes:
         raise RowError("no content")
-    if bytes(content[:4]) != b"RIFF" or bytes(content[8:12]) != b"WAVE":
+    head = bytes(read(0, min(n_bytes, 12)))
+    if head[:4] != b"RIFF" or head[8:] != b"WAVE":
         raise RowError("not a RIFF/WAVE file")
     rate = channels = None
-    position = 12
-    while position + 8 <= len(content):
-        kind, size = struct.unpack_from(_CHUNK_HEADER, content, position)
-        body = content[position + 8 : position + 8 + size]
+    body = 20
+    while body <= n_bytes:
+        kind, size = struct.unpack(_CHUNK_HEADER, read(body - 8, body))
+        n_present = min(size, n_bytes - body)
         if kind == b"fmt ":
-            rate, channels = _read_format(body)
+            rate, channels = _read_format(read(body, body + min(n_present, struct.calcsize(_FORMAT))))
         elif kind == b"data" and channels:
-            count = len(body) // (2 * channels) * channels
-            if not count:
+            if n_present < 2 * channels:
                 raise RowError("no samples")
-            return rate, channels, downmix(np.frombuffer(body, "<i2", count), channels, weights)
-        position += 8 + size + size % 2
+            return Sound(rate, channels, n_present // (2 * channels), fetch)
+        body += 8 + size + size % 2
     raise RowError("no data chunk" if channels else "no format chunk")
 
 

@@ -4,6 +4,9 @@ The operators take *audio*: rows with WAV ``file_bytes``, rows with the ``locati
 rows with a ``sample_rate`` and mono ``samples``. Files are decoded within the operator's own task, so
 samples need not pass through the JVM. An unreadable file gives one row with an ``error``.
 
+Audio is worked on in *spans* of two minutes. Each is read as a range of bytes, with the margins that its frames or its
+filter need, so the samples in memory do not grow with the file and the results do not depend on the cuts.
+
 ``samples`` are the bytes of little-endian 32-bit floats, which hold any mean of two 16-bit values
 exactly. Arrow and Parquet move bytes many times faster than they move the elements of an array.
 """
@@ -14,23 +17,36 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipwatch.errors import RowError
+from clipwatch.functions.columns import named
 from clipwatch.kernels.linear import rounded
-from clipwatch.kernels.signal import N_CEPSTRA, Analysis, MelCepstrum, frame_signal, resample, rms
-from clipwatch.kernels.wav import EQUAL_WEIGHTS, decode_wav, encode_wav, quantize_pcm16
+from clipwatch.kernels.signal import N_CEPSTRA, Analysis, MelCepstrum, frame_signal, resample_span, rms
+from clipwatch.kernels.wav import EQUAL_WEIGHTS, Sound, encode_wav, open_wav, quantize_pcm16
 from clipwatch.operators.rows import Piece, map_rows
-from clipwatch.sources.folders import with_content
+from clipwatch.session import spread
+from clipwatch.sources.folders import FileSystems
 
 FILE = ("file_path",)
 DEFAULT_ANALYSIS = Analysis()
 
+SPAN_SETTING = "spark.clipwatch.spanSeconds"
+_SPAN_S = 120
+_USUAL_BYTES_PER_SECOND = 32_000
+
+_DECODED = "sample_rate INT, channels INT, n_samples BIGINT, peak DOUBLE, rms DOUBLE, samples BINARY"
 _COEFFICIENTS = [f"c{index}" for index in range(N_CEPSTRA)]
 _SAMPLE = np.dtype("<f4")
 _NO_END = 2**62
 
 
+def _span_seconds(audio: DataFrame) -> int:
+    return int(audio.sparkSession.conf.get(SPAN_SETTING, str(_SPAN_S)))
+
+
 def _map_sound(
     audio: DataFrame,
     function: Callable[..., Iterable[Piece]],
@@ -39,43 +55,79 @@ def _map_sound(
     inputs: Sequence[str] = (),
     downmix: tuple[float, float] = EQUAL_WEIGHTS,
 ) -> DataFrame:
-    """Call ``function(rate, samples, *inputs)`` on each row, in the manner of ``map_rows``."""
+    """Call ``function(sound, *inputs)`` on each row, in the manner of ``map_rows``."""
+
+    def from_samples(rate: int, content: memoryview, *others) -> Iterable[Piece]:
+        samples = np.frombuffer(content, _SAMPLE)
+        return function(Sound(rate, 1, len(samples), lambda first, stop: samples[first:stop].astype(float)), *others)
+
+    def from_bytes(content: memoryview | None, *others) -> Iterable[Piece]:
+        return function(open_wav(lambda first, stop: content[first:stop], len(content or b""), downmix), *others)
+
+    def from_file(location: str, part: int, *others) -> Iterator[Piece]:
+        try:
+            with file_systems.ranges(location) as (read, n_bytes):
+                yield from function(open_wav(read, n_bytes, downmix), *others)
+        except RowError:
+            # All parts of a file find the same fault in its header.
+            if part == 0:
+                raise
+        except (OSError, pa.ArrowException) as error:
+            raise RowError(f"cannot be read: {error}") from error
 
-    def from_samples(rate: int, samples: memoryview, *others) -> Iterable[Piece]:
-        return function(rate, np.frombuffer(samples, _SAMPLE).astype(np.float64), *others)
+    if "samples" in audio.columns:
+        opened, source = from_samples, ["sample_rate", "samples"]
+    elif "file_bytes" in audio.columns:
+        opened, source = from_bytes, ["file_bytes"]
+    else:
+        opened, source, file_systems = from_file, ["location", "_part"], FileSystems(audio.sparkSession)
+        audio = spread(audio if "_part" in audio.columns else audio.withColumn("_part", F.lit(0)), *source)
+    return map_rows(audio, opened, schema, keep=keep, inputs=[*source, *inputs], failures=True)
 
-    def from_file(content: memoryview | None, *others) -> Iterable[Piece]:
-        rate, _, samples = decode_wav(content, downmix)
-        return function(rate, samples, *others)
 
-    if "samples" in audio.columns:
-        decoded = ["sample_rate", "samples"]
-        return map_rows(audio, from_samples, schema, keep=keep, inputs=[*decoded, *inputs], failures=True)
-    return map_rows(_loaded(audio), from_file, schema, keep=keep, inputs=["file_bytes", *inputs], failures=True)
+def _map_spans(
+    audio: DataFrame,
+    function: Callable[[Sound, range], Piece],
+    schema: str,
+    keep: Sequence[str],
+    downmix: tuple[float, float] = EQUAL_WEIGHTS,
+) -> DataFrame:
+    """Call ``function(sound, span)`` on every span. Those of a listed file are shared among tasks by its size."""
+    seconds = _span_seconds(audio)
+    is_listed = {"location", "size_bytes"} <= set(audio.columns)
+    n_parts = f"coalesce(size_bytes, 0) div {seconds * _USUAL_BYTES_PER_SECOND} + 1" if is_listed else "1"
+    numbers = f"explode(sequence(0, {n_parts} - 1))" if is_listed else "0"
+    parts = audio.select("*", *named(_n_parts=n_parts, _part=numbers))
 
+    def of_part(sound: Sound, part: int, n_parts: int) -> Iterator[Piece]:
+        return (function(sound, span) for span in sound.spans(seconds)[part::n_parts])
 
-def _loaded(files: DataFrame) -> DataFrame:
-    return files if "file_bytes" in files.columns else with_content(files)
+    return _map_sound(parts, of_part, schema, keep, ["_part", "_n_parts"], downmix)
+
+
+def _decoded(sound: Sound, span: range) -> Piece:
+    samples = sound.read(span.start, span.stop)
+    return {
+        "sample_rate": sound.rate,
+        "channels": sound.channels,
+        "n_samples": len(samples),
+        "peak": float(np.abs(samples).max()),
+        "rms": rms(samples),
+        "samples": samples.astype(_SAMPLE).tobytes(),
+        "first_sample": span.start,
+    }
 
 
 def decode_files(
     files: DataFrame, keep: Sequence[str] = FILE, downmix: tuple[float, float] = EQUAL_WEIGHTS
 ) -> DataFrame:
-    """Decode WAV files into unscaled mono ``samples``, with their format and levels."""
+    """Decode WAV files into a row of unscaled mono ``samples`` each, with their format and levels."""
+    return _map_sound(files, lambda sound: [_decoded(sound, range(sound.n_samples))], _DECODED, keep, downmix=downmix)
 
-    def decode(content: memoryview | None) -> Iterator[Piece]:
-        rate, channels, samples = decode_wav(content, downmix)
-        yield {
-            "sample_rate": rate,
-            "channels": channels,
-            "n_samples": len(samples),
-            "peak": float(np.abs(samples).max()),
-            "rms": rms(samples),
-            "samples": samples.astype(_SAMPLE).tobytes(),
-        }
 
-    schema = "sample_rate INT, channels INT, n_samples BIGINT, peak DOUBLE, rms DOUBLE, samples BINARY"
-    return map_rows(_loaded(files), decode, schema, keep=keep, inputs=["file_bytes"], failures=True)
+def decode_spans(files: DataFrame, keep: Sequence[str] = FILE) -> DataFrame:
+    """Like ``decode_files``, but with a row for each span, which starts at ``first_sample``."""
+    return _map_spans(files, _decoded, f"{_DECODED}, first_sample BIGINT", keep)
 
 
 def clip_samples(decoded: DataFrame) -> DataFrame:
@@ -89,56 +141,68 @@ def clip_samples(decoded: DataFrame) -> DataFrame:
 def sound_levels(audio: DataFrame, keep: Sequence[str] = FILE) -> DataFrame:
     """Give each row's ``sample_rate``, ``n_samples`` and ``rms``, all null if it has no samples."""
 
-    def measure(rate: int, samples: np.ndarray) -> Iterator[Piece]:
-        levels = (rate, len(samples), rms(samples)) if len(samples) else (None, None, None)
+    def measure(sound: Sound) -> Iterator[Piece]:
+        levels = (sound.rate, sound.n_samples, rms(sound.read())) if sound.n_samples else (None, None, None)
         yield dict(zip(("sample_rate", "n_samples", "rms"), levels))
 
     return _map_sound(audio, measure, "sample_rate INT, n_samples BIGINT, rms DOUBLE", keep)
 
 
 def resample_audio(audio: DataFrame, new_rate: int, keep: Sequence[str] = FILE) -> DataFrame:
-    """Convert audio to one sample rate, keeping what lies below half of both rates."""
+    """Convert each row of audio to ``samples`` at one rate, keeping what lies below half of both rates."""
+    seconds = _span_seconds(audio)
 
-    def convert(rate: int, samples: np.ndarray) -> Iterator[Piece]:
-        converted = resample(samples, rate, new_rate)
-        yield {
-            "source_rate": rate,
+    def convert(sound: Sound) -> Iterator[Piece]:
+        samples = b"".join(resample_span(sound, span, new_rate).astype(_SAMPLE) for span in sound.spans(seconds))
+        yield {"sample_rate": new_rate, "n_samples": len(samples) // _SAMPLE.itemsize, "samples": samples}
+
+    return _map_sound(audio, convert, "sample_rate INT, n_samples BIGINT, samples BINARY", keep)
+
+
+def resample_spans(audio: DataFrame, new_rate: int, keep: Sequence[str] = FILE) -> DataFrame:
+    """Like ``resample_audio``, but with a row and its level for each span, which starts at the new ``first_sample``."""
+
+    def convert(sound: Sound, span: range) -> Piece:
+        converted = resample_span(sound, span, new_rate)
+        return {
+            "source_rate": sound.rate,
             "sample_rate": new_rate,
             "n_samples": len(converted),
             "rms": rms(converted),
             "samples": converted.astype(_SAMPLE).tobytes(),
+            "first_sample": span.start // sound.rate * new_rate,
         }
 
-    schema = "source_rate INT, sample_rate INT, n_samples BIGINT, rms DOUBLE, samples BINARY"
-    return _map_sound(audio, convert, schema, keep)
+    schema = "source_rate INT, sample_rate INT, n_samples BIGINT, rms DOUBLE, samples BINARY, first_sample BIGINT"
+    return _map_spans(audio, convert, schema, keep)
 
 
 def frame_energies(audio: DataFrame, keep: Sequence[str] = FILE, analysis: Analysis = DEFAULT_ANALYSIS) -> DataFrame:
     """Pre-emphasise audio and cut it into numbered frames, giving each one's position and energy."""
 
-    def measure(rate: int, samples: np.ndarray) -> Iterator[Piece]:
-        frames = frame_signal(samples, rate, analysis)
-        frame_idx = np.arange(len(frames))
-        starts = frame_idx * analysis.hop(rate)
-        yield {
+    def measure(sound: Sound, span: range) -> Piece:
+        frame_idx, frames = frame_signal(sound, span, analysis)
+        starts = frame_idx * analysis.hop(sound.rate)
+        return {
             "frame_idx": frame_idx,
             "start_sample": starts,
-            "n_padded": np.maximum(starts + frames.shape[1] - len(samples), 0),
+            "n_padded": np.maximum(starts + frames.shape[1] - sound.n_samples, 0),
             "energy": np.einsum("ij,ij->i", frames, frames),
         }
 
     schema = "frame_idx BIGINT, start_sample BIGINT, n_padded INT, energy DOUBLE"
-    return _map_sound(audio, measure, schema, keep, downmix=analysis.downmix)
+    return _map_spans(audio, measure, schema, keep, analysis.downmix)
 
 
-def _cepstra(analysis: Analysis) -> Callable[[int, np.ndarray], np.ndarray]:
-    """Return a function from sound to coefficients that builds its filters once per task and rate."""
+def _cepstra(analysis: Analysis) -> Callable[[Sound, range], tuple[np.ndarray, np.ndarray]]:
+    """Return a function from a span to frame numbers and coefficients that builds filters once per task and rate."""
     by_rate: dict[int, MelCepstrum] = {}
 
-    def compute(rate: int, samples: np.ndarray) -> np.ndarray:
-        if rate not in by_rate:
-            by_rate[rate] = MelCepstrum(rate, analysis)
-        return by_rate[rate](samples)
+    def compute(sound: Sound, span: range) -> tuple[np.ndarray, np.ndarray]:
+        if sound.rate not in by_rate:
+            by_rate[sound.rate] = MelCepstrum(sound.rate, analysis)
+        frame_idx, frames = frame_signal(sound, span, analysis)
+        return frame_idx, by_rate[sound.rate].of_frames(frames)
 
     return compute
 
@@ -147,27 +211,27 @@ def mfcc_frames(audio: DataFrame, keep: Sequence[str] = FILE, analysis: Analysis
     """Give one row per frame, with its mel cepstral coefficients rounded in ``c0`` to ``c12``."""
     cepstra = _cepstra(analysis)
 
-    def extract(rate: int, samples: np.ndarray) -> Iterator[Piece]:
-        features = rounded(cepstra(rate, samples))
-        yield {"frame_idx": np.arange(len(features)), **dict(zip(_COEFFICIENTS, features.T))}
+    def extract(sound: Sound, span: range) -> Piece:
+        frame_idx, features = cepstra(sound, span)
+        return {"frame_idx": frame_idx, **dict(zip(_COEFFICIENTS, rounded(features).T))}
 
     schema = ", ".join(["frame_idx BIGINT", *(f"{name} DOUBLE" for name in _COEFFICIENTS)])
-    return _map_sound(audio, extract, schema, keep, downmix=analysis.downmix)
+    return _map_spans(audio, extract, schema, keep, analysis.downmix)
 
 
 def mfcc_blocks(audio: DataFrame, keep: Sequence[str] = FILE, analysis: Analysis = DEFAULT_ANALYSIS) -> DataFrame:
     """Turn each row into one block of unrounded frames (see ``clipwatch.operators.frames``), with no shuffle."""
-    cepstra = _cepstra(analysis)
+    cepstra, seconds = _cepstra(analysis), _span_seconds(audio)
 
-    def extract(rate: int, samples: np.ndarray) -> Iterator[Piece]:
-        features = cepstra(rate, samples)
+    def extract(sound: Sound) -> Iterator[Piece]:
+        features = np.concatenate([cepstra(sound, span)[1] for span in sound.spans(seconds)])
         yield {
             "start": 0,
             "stop": _NO_END,
             "frame_idx": np.arange(len(features)),
             "features": features.ravel(),
             "mean": features.mean(axis=0),
-            "n_samples": len(samples),
+            "n_samples": sound.n_samples,
         }
 
     schema = "start BIGINT, stop BIGINT, frame_idx ARRAY<BIGINT>, features ARRAY<DOUBLE>, mean ARRAY<DOUBLE>"
@@ -176,17 +240,19 @@ def mfcc_blocks(audio: DataFrame, keep: Sequence[str] = FILE, analysis: Analysis
 
 def quiet_stretches(audio: DataFrame, level: float, seconds: float, keep: Sequence[str] = FILE) -> DataFrame:
     """Find the stretches of at least ``seconds`` in which no sample's magnitude exceeds ``level``."""
+    span_s = _span_seconds(audio)
 
-    def find(rate: int, samples: np.ndarray) -> Iterator[Piece]:
-        changes = np.flatnonzero(np.diff(np.abs(samples) <= level, prepend=False, append=False))
+    def find(sound: Sound) -> Iterator[Piece]:
+        is_quiet = [np.abs(sound.read(span.start, span.stop)) <= level for span in sound.spans(span_s)]
+        changes = np.flatnonzero(np.diff(np.concatenate([[False], *is_quiet, [False]])))
         starts, lengths = changes[0::2], changes[1::2] - changes[0::2]
-        long_enough = lengths >= seconds * rate
+        long_enough = lengths >= seconds * sound.rate
         starts, lengths = starts[long_enough], lengths[long_enough]
         yield {
             "start_sample": starts,
             "n_samples": lengths,
-            "duration_s": lengths / rate,
-            "whole_file": lengths == len(samples),
+            "duration_s": lengths / sound.rate,
+            "whole_file": lengths == sound.n_samples,
         }
 
     return _map_sound(audio, find, "start_sample BIGINT, n_samples BIGINT, duration_s DOUBLE, whole_file BOOLEAN", keep)
@@ -195,17 +261,17 @@ def quiet_stretches(audio: DataFrame, level: float, seconds: float, keep: Sequen
 def cut_excerpts(audio: DataFrame, before_s: int, after_s: int, keep: Sequence[str] = FILE) -> DataFrame:
     """Cut a mono WAV excerpt, as ``file_bytes``, around each frame position in a row's ``lags``."""
 
-    def cut(rate: int, samples: np.ndarray, lags: np.ndarray) -> Iterator[Piece]:
+    def cut(sound: Sound, lags: np.ndarray) -> Iterator[Piece]:
         for lag in lags.tolist():
-            position = lag * DEFAULT_ANALYSIS.hop(rate)
-            start = max(position - before_s * rate, 0)
-            pcm, _ = quantize_pcm16(samples[start : max(position + after_s * rate, 0)])
+            position = lag * DEFAULT_ANALYSIS.hop(sound.rate)
+            start = max(position - before_s * sound.rate, 0)
+            pcm, _ = quantize_pcm16(sound.read(start, position + after_s * sound.rate))
             yield {
                 "lag": lag,
                 "start_sample": start,
                 "n_samples": len(pcm),
                 "pcm_sha256": hashlib.sha256(pcm).hexdigest(),
-                "file_bytes": encode_wav(pcm.tobytes(), rate),
+                "file_bytes": encode_wav(pcm.tobytes(), sound.rate),
             }
 
     schema = "lag BIGINT, start_sample BIGINT, n_samples BIGINT, pcm_sha256 STRING, file_bytes BINARY"

@@ -71,7 +71,7 @@ def _read_document(text: str | None) -> Iterator[Piece]:
             document = yaml.safe_load(text or "")
         except Exception as error:
             # Besides its own errors, the loader lets out built-in ones for bad dates, tags and nesting.
-            raise RowError(f"not YAML: {error!a}") from error
+            raise RowError(f"not YAML: {str(error)!a}") from error
         mission = document.get("mission") if isinstance(document, dict) else None
         if not isinstance(mission, dict):
             raise RowError("no mission mapping")

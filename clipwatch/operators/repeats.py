@@ -2,17 +2,19 @@
 
 1. A *landmark* is a frame at which the sound changes abruptly. The third of a second around it is
    reduced to a sketch of 512 random-hyperplane bits (Charikar, 2002).
-2. Landmarks that agree on a run of bits share a bucket. Each is compared with the bucket's first and last,
-   and linked to them if their whole sketches are close. Connected landmarks form a *motif*: one moment of
-   one clip, wherever it aired.
+2. Each of several hash tables puts the landmarks that agree on some of the bits into one bucket, where those with
+   close sketches are linked. More landmarks get longer keys and more tables, so that buckets stay as small, and
+   close pairs as likely to meet. Connected landmarks form a *motif*: one moment of one clip, wherever it aired.
 3. Motifs that usually follow each other form a clip. Adverts that merely meet in a break do not.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +23,22 @@ from clipwatch.functions.columns import floor_div, named
 from clipwatch.kernels.alignment import Block
 from clipwatch.operators.components import connected_components
 from clipwatch.operators.frames import LABELLED_SOURCE, WIDTH, frame_blocks, usable_frames
-from clipwatch.operators.joins import Lookup, salted_join, with_group_aggregates
+from clipwatch.operators.joins import Lookup
 from clipwatch.operators.ordering import first_row
 from clipwatch.operators.rows import Piece, map_rows
 from clipwatch.operators.runs import join_buckets, merge_spans
-from clipwatch.session import pin, pin_and_measure
+from clipwatch.session import pin, pin_and_measure, spread
 
 _POOLED_FRAMES = 4
 _WINDOW_FRAMES = 32
 _SKETCH_WORDS = 8
 # Sketches that differ in at most this many bits have a cosine of about 0.85 or more.
 _MOST_DIFFERING_BITS = 90
-# A bucket key has this many bits more than it takes to number the landmarks, which makes chance meetings rare.
-_SPARE_BITS = 4
+# The chance that two sketches which differ by that much share no bucket. Closer ones are missed far less often.
+_MISS_CHANCE = 0.05
+_FEWEST_TABLES = 8
+_USUAL_BUCKET = 256
+_LARGEST_BUCKET = 1024
 _LEAST_CHANGE = 1e-6
 _STRETCH_FRAMES = 1 << 16
 
@@ -68,16 +73,43 @@ def _landmarks(blocks: DataFrame) -> DataFrame:
     return found.select(*place, F.xxhash64(*place).alias("id"), F.array(*words).alias("sketch"))
 
 
+def _key_masks(count: int) -> np.ndarray:
+    """Draw the bits of each table's key for a number of landmarks, as a row of masks for the words of a sketch."""
+    n_bits, key_bits = 64 * _SKETCH_WORDS, max((count // _USUAL_BUCKET).bit_length(), 1)
+    meeting_chance = (1 - _MOST_DIFFERING_BITS / n_bits) ** key_bits
+    n_tables = max(math.ceil(math.log(_MISS_CHANCE) / math.log1p(-meeting_chance)), _FEWEST_TABLES)
+    is_drawn = np.zeros((n_tables, n_bits), bool)
+    np.put_along_axis(is_drawn, np.random.default_rng(0).integers(n_bits, size=(n_tables, key_bits)), True, axis=1)
+    return np.packbits(is_drawn, axis=1).view(np.int64)
+
+
+def _link_bucket(ids: np.ndarray, sketches: pa.ListArray) -> Iterator[Piece]:
+    """Compare all sketches of a bucket, and link each landmark to the first that close ones connect it to."""
+    signs = 1 - 2 * np.unpackbits(sketches.flatten().to_numpy().view(np.uint8)).astype(np.float32).reshape(len(ids), -1)
+    rows, neighbours = np.nonzero(signs @ signs.T >= signs.shape[1] - 2 * _MOST_DIFFERING_BITS)
+    anchors = np.arange(len(ids))
+    firsts = rows.searchsorted(anchors)
+    while ((lowest := np.minimum.reduceat(anchors[neighbours], firsts)) < anchors).any():
+        anchors = lowest[lowest]
+    is_linked = ids != ids[anchors]
+    yield {"id": ids[is_linked], "anchor": ids[anchors[is_linked]]}
+
+
 def _similar_landmarks(landmarks: DataFrame, count: int) -> DataFrame:
-    key_mask = (1 << min(count.bit_length() + _SPARE_BITS, 62)) - 1
-    entries = landmarks.selectExpr("id", "sketch", "posexplode(sketch) AS (nth, word)")
-    buckets = entries.withColumn("word", F.expr(f"word & {key_mask}"))
-    anchored = with_group_aggregates(buckets, ["nth", "word"], "id", lowest="min(id)", highest="max(id)")
-    candidates = anchored.selectExpr("id", "explode(array(lowest, highest)) AS anchor", "sketch").where("id != anchor")
-    sketches = landmarks.selectExpr("id AS anchor", "sketch AS anchor_sketch")
-    compared = salted_join(pin(candidates.distinct()), ["anchor"], lambda anchors: anchors.join(sketches, "anchor"))
-    differing = " + ".join(f"bit_count(sketch[{n}] ^ anchor_sketch[{n}])" for n in range(_SKETCH_WORDS))
-    return compared.where(f"{differing} <= {_MOST_DIFFERING_BITS}").select("id", "anchor")
+    """Return links that connect the close ones among ``count`` landmarks.
+
+    The bucket of a very common sound is dealt into parts, differently in each table, so the parts join up again.
+    """
+    masks = ", ".join(f"array({', '.join(f'{word}L' for word in mask)})" for mask in _key_masks(count).tolist())
+    key = ", ".join(f"mask[{n}], sketch[{n}] & mask[{n}]" for n in range(_SKETCH_WORDS))
+    visits = landmarks.selectExpr("id", "sketch", f"explode(array({masks})) AS mask")
+    entries = visits.selectExpr("id", "sketch", f"xxhash64({key}) AS bucket")
+    sizes = entries.groupBy("bucket").agg(*named(n_parts=f"count(*) div {_LARGEST_BUCKET} + 1"))
+    dealt = Lookup.of(sizes.where("n_parts > 1")).join(entries, ["bucket"], "left")
+    parts = spread(dealt.withColumn("part", F.expr("pmod(xxhash64(id, bucket), n_parts)")), "bucket", "part")
+    buckets = parts.groupBy("bucket", "part").agg(*named(members="sort_array(collect_list(struct(id, sketch)))"))
+    members = buckets.where("size(members) > 1").select("members.id", "members.sketch")
+    return map_rows(members, _link_bucket, "id BIGINT, anchor BIGINT", keep=[], inputs=members.columns)
 
 
 def _successive_motifs(occurrences: DataFrame) -> DataFrame:

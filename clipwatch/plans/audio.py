@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipwatch.operators.audio import decode_files, frame_energies, mfcc_frames, quiet_stretches, resample_audio
+from clipwatch.functions.columns import named
+from clipwatch.operators.audio import FILE, decode_spans, frame_energies, mfcc_frames, quiet_stretches, resample_spans
 from clipwatch.operators.chunks import convert_chunks
 from clipwatch.operators.rows import without_failures
 from clipwatch.session import output_folder, reading_audio
 from clipwatch.sources.inputs import Data, read_input
 from clipwatch.sources.tables import write_with_quarantine
 
+_WHOLE_RMS = "sqrt(sum(rms * rms * n_samples) / sum(n_samples))"
+
 
 def _store(rows: DataFrame, out: str | None, table: str) -> DataFrame:
     with reading_audio(rows.sparkSession):
@@ -20,10 +23,12 @@ def _store(rows: DataFrame, out: str | None, table: str) -> DataFrame:
 def decode_audio(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Decode all WAV files into mono samples, and list each file's format and levels or why it is unreadable.
 
-    Reads ``audio_files``; stores the samples in ``decoded_audio``.
+    Reads ``audio_files``; stores the samples in ``decoded_audio``, in a row for every two minutes of a file.
     """
-    decoded = _store(decode_files(read_input(spark, data, "audio_files")), out, "decoded_audio")
-    return decoded.selectExpr("file_path", "error IS NULL AS readable", "* EXCEPT (file_path, samples)")
+    spans = _store(decode_spans(read_input(spark, data, "audio_files")), out, "decoded_audio")
+    layout = {"sample_rate": "max(sample_rate)", "channels": "max(channels)", "n_samples": "sum(n_samples)"}
+    summary = named(readable="count(error) = 0", **layout, peak="max(peak)", rms=_WHOLE_RMS, error="min(error)")
+    return spans.groupBy(*FILE).agg(*summary)
 
 
 def condition_chunks(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
@@ -38,10 +43,11 @@ def condition_chunks(spark: SparkSession, data: Data, out: str | None = None) ->
 def resample_recordings(spark: SparkSession, data: Data, out: str | None = None, rate: int = 16000) -> DataFrame:
     """Convert all recordings to mono at one rate, so that they can be compared with clips of that rate.
 
-    Reads ``audio_files``; stores the samples in ``resampled_audio``.
+    Reads ``audio_files``; stores the samples in ``resampled_audio``, in a row for every two minutes of a file.
     """
-    resampled = _store(resample_audio(read_input(spark, data, "audio_files"), rate), out, "resampled_audio")
-    return without_failures(resampled).select("file_path", "source_rate", "n_samples", "rms")
+    spans = _store(resample_spans(read_input(spark, data, "audio_files"), rate), out, "resampled_audio")
+    summary = named(source_rate="max(source_rate)", n_samples="sum(n_samples)", rms=_WHOLE_RMS, error="min(error)")
+    return without_failures(spans.groupBy(*FILE).agg(*summary))
 
 
 def frame_recordings(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:

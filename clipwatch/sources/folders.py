@@ -9,7 +9,8 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from urllib.parse import urlsplit
 
@@ -25,6 +26,7 @@ _UNFINISHED = ".unfinished-"
 _LONGEST_NAME = 255
 _LISTING_BATCH = 10_000
 _READ_BATCH_BYTES = 8 << 20
+_HEAD_BYTES = 4096
 _S3_SCHEMES = ("s3", "s3a", "s3n")
 # PyArrow's name for each Hadoop setting of an S3-compatible store.
 _S3_SETTINGS = {
@@ -93,6 +95,20 @@ class FileSystems:
         with self.open(location) as file:
             return file.read()
 
+    @contextmanager
+    def ranges(self, location: str) -> Iterator[tuple[Callable[[int, int], bytes], int]]:
+        """Give a function that reads any range of a file's bytes, and their number. Its head takes a single request."""
+
+        def read(first: int, stop: int) -> bytes:
+            content = head[first:stop] if stop <= len(head) else file.read_at(stop - first, first)
+            if len(content) < stop - first:
+                raise OSError("the file has shrunk")
+            return content
+
+        with self.open(location) as file:
+            head = file.read(_HEAD_BYTES)
+            yield read, file.size()
+
     def write(self, location: str, parts: Iterable[bytes | pa.Buffer]) -> None:
         """Write a file that appears whole or not at all, so a task that is repeated after a failure does no harm."""
         file_system, path = self.resolve(location)

@@ -7,7 +7,7 @@ from clipwatch.session import build_session
 from tests.plain import Plain
 from tests.world import CLIP, PLAY, build_world, mission, named, put, write_tables
 
-pytest.register_assert_rewrite("tests.compare")
+pytest.register_assert_rewrite("tests.compare", "tests.spies")
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from clipwatch.operators import repeats
 from clipwatch.plans import discovery, features, learning, matching, search, series
 from clipwatch.session import settings
 from clipwatch.sources.inputs import tables_in
@@ -70,6 +71,23 @@ def test_discovery_proposes_each_unknown_clip_once_and_its_proposals_find_the_pl
     assert_rows(found.select("series_id"), [(f"s{n}",) for n in [0, *range(13)]])
 
 
+@pytest.mark.parametrize("n_landmarks", [10, 10**6, 10**9])
+def test_sketches_at_the_link_distance_meet_among_any_number_of_landmarks(n_landmarks):
+    differing = np.random.default_rng(1).permuted(np.tile(np.arange(512) < 90, (1000, 1)), axis=1)
+    in_keys = np.packbits(differing, axis=1).view(np.int64)[:, None] & repeats._key_masks(n_landmarks)
+    assert (in_keys == 0).all(axis=2).any(axis=1).mean() >= 0.9
+
+
+def test_discovery_finds_the_plays_with_the_keys_of_a_billion_landmarks(spark, tmp_path, monkeypatch):
+    masks = repeats._key_masks(10**9)
+    monkeypatch.setattr(repeats, "_key_masks", lambda count: masks)
+    aired = ([(0.7 * tune_frames(100 + n % 10, 100), 20 + n)] for n in range(40))
+    frames = [row for n, plays in enumerate(aired) for row in frame_rows(f"s{n}", series_frames(n, 200, plays))]
+    data = write_tables(tmp_path, feature_frames=frames, signature_frames=[])
+    n_plays = [row.n_plays for row in discovery.discover_repeated_clips(spark, data).collect()]
+    assert len(n_plays) <= 10 and max(n_plays) == 4 and sum(n_plays) >= 0.9 * 40
+
+
 def test_discovery_keeps_a_clip_whole_that_always_airs_across_frame_65536(spark, tmp_path):
     clip = tune_frames(2, 100)
     frames = [row for n in range(6) for row in frame_rows(f"s{n}", series_frames(n, 300, [(clip, 100)]), 65_386)]
