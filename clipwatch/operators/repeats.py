@@ -125,10 +125,11 @@ def _successive_motifs(occurrences: DataFrame) -> DataFrame:
     return counted.where("count > 1 AND 2 * count > least(size, next.size)").selectExpr("motif", "next.motif AS next")
 
 
-def repeated_stretches(labelled_frames: DataFrame, least_plays: int) -> DataFrame:
+def repeated_stretches(labelled_frames: DataFrame, least_plays: int, least_landmarks: int) -> DataFrame:
     """List the plays of every ``clip`` that is heard at least ``least_plays`` times, in series or signatures.
 
-    A play runs from frame ``first`` to ``last`` of its source and rests on ``n_landmarks``.
+    A play runs from frame ``first`` to ``last`` of its source and rests on ``n_landmarks``. Any sound has a double
+    for a moment or two somewhere, so fewer than ``least_landmarks`` make no play.
     """
     blocks = frame_blocks(labelled_frames, LABELLED_SOURCE, _WINDOW_FRAMES - 1, with_mean=False)
     landmarks, measures = pin_and_measure(_landmarks(blocks), count="count(*)")
@@ -143,7 +144,8 @@ def repeated_stretches(labelled_frames: DataFrame, least_plays: int) -> DataFram
         *named(last=f"first + {_WINDOW_FRAMES - 1}", bucket=floor_div("first", _STRETCH_FRAMES), n_landmarks="1L"),
     )
     pieces = merge_spans(spans, [*keys, "bucket"], _WINDOW_FRAMES, n_landmarks="sum(n_landmarks)")
-    return join_buckets(pieces, keys, _WINDOW_FRAMES, _STRETCH_FRAMES, n_landmarks="sum(n_landmarks)")
+    plays = join_buckets(pieces, keys, _WINDOW_FRAMES, _STRETCH_FRAMES, n_landmarks="sum(n_landmarks)")
+    return plays.where(f"n_landmarks >= {least_landmarks}")
 
 
 def unknown_clips(plays: DataFrame, least_plays: int) -> DataFrame:

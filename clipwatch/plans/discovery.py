@@ -21,14 +21,17 @@ def approx_nearest_frames(spark: SparkSession, data: Data, count: int = 5) -> Da
     return nearest.select("signature_id", "signature_idx", "rank", "series_id", "frame_idx", "distance")
 
 
-def discover_repeated_clips(spark: SparkSession, data: Data, out: str | None = None, least_plays: int = 3) -> DataFrame:
+def discover_repeated_clips(
+    spark: SparkSession, data: Data, out: str | None = None, least_plays: int = 3, least_landmarks: int = 3
+) -> DataFrame:
     """Discover jingles and adverts that recur across series but have no signature yet.
 
     Returns a row per clip, with how often it played and where a typical play is. Stores the
-    frames of that play in ``proposed_signatures``, ready to be added to ``signature_frames``.
+    frames of that play in ``proposed_signatures``, ready to be added to ``signature_frames``. A play must share
+    ``least_landmarks`` abrupt changes of sound with others; raise that if common phrases are proposed.
     """
     out = output_folder(spark, out)
-    plays = pin(repeated_stretches(read_labelled_frames(spark, data), least_plays))
+    plays = pin(repeated_stretches(read_labelled_frames(spark, data), least_plays, least_landmarks))
     clips = write_table(unknown_clips(plays, least_plays), f"{out}/discovered_clips")
     write_table(cut_signatures(read_input(spark, data, "feature_frames"), clips), f"{out}/proposed_signatures")
     return clips

@@ -165,7 +165,7 @@ def resume_mission_pass(spark: SparkSession, data: Data, out: str | None = None)
         stores.rejects.update(broken_off.rejects)
         stores.enqueue_alerts(broken_off)
     run_missions(spark, data, stores.out)
-    stock = {"results_before": stores.result_paths(), "alerts_before": stores.outbox.read()}
+    stock = {"results_before": keep(stores.result_paths()), "alerts_before": keep(stores.outbox.read())}
     run_missions(spark, data, stores.out)
     ever_rejected = stores.rejects.changes().select(*PAIR).distinct()
     stock |= {"n_results": stores.result_paths(), "n_alerts": stores.outbox.read(), "n_rejected": ever_rejected}

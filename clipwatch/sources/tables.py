@@ -107,7 +107,10 @@ class Table:
         return self._scan([""]).select(*self.columns)
 
     def read(self) -> DataFrame:
-        return self._latest(self._scan([""]))
+        """Return the table as it stands. Later writes do not show in the result."""
+        stored = self._scan([""])
+        # Without this bound, Spark would take two reads that a write lies between for one, and compute only the first.
+        return self._latest(stored.where(f"_written < {self._n_writes()}") if self.keys else stored)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Return all ``versions`` in the partitions that ``rows`` belong in."""
