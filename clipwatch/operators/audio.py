@@ -17,7 +17,6 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +71,7 @@ def _map_sound(
             # All parts of a file find the same fault in its header.
             if part == 0:
                 raise
-        except (OSError, pa.ArrowException) as error:
+        except OSError as error:
             raise RowError(f"cannot be read: {error}") from error
 
     if "samples" in audio.columns:

@@ -105,7 +105,11 @@ class FileSystems:
                 raise OSError("the file has shrunk")
             return content
 
-        with self.open(location) as file:
+        try:
+            file = self.open(location)
+        except ValueError as error:
+            raise OSError(error) from error
+        with file:
             head = file.read(_HEAD_BYTES)
             yield read, file.size()
 
@@ -164,7 +168,11 @@ def find_files(paths: DataFrame, folder: str) -> DataFrame:
 
     def is_file(location: str) -> bool:
         file_system, path = file_systems.resolve(location)
-        return file_system.get_file_info(path).is_file
+        try:
+            return file_system.get_file_info(path).is_file
+        except OSError:
+            # Reading it will fail as well, and record the reason without stopping the other files.
+            return True
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
