@@ -19,7 +19,7 @@ _EVENT = "CASE WHEN previous_status IS NULL THEN 'opened' WHEN status IS NULL TH
 class RejectLog:
     """Holds a row for each change in the ``status`` of a mission and file. A null status marks a failure as resolved.
 
-    Passes, or the batches of a stream, are numbered on from the last one that logged a change.
+    Passes are numbered on from the last one that logged a change. What a stream or a backfill logs has no ``pass_no``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -32,27 +32,28 @@ class RejectLog:
 
     def changes(self) -> DataFrame:
         """Return the whole log. ``is_open`` marks the rows of ``read``."""
-        is_latest = f"pass_no = max(pass_no) OVER (PARTITION BY {', '.join(PAIR)})"
-        return self._log.versions().withColumn("is_open", F.expr(f"{is_latest} AND status IS NOT NULL"))
+        return self._log.history().selectExpr(*self._log.columns, "is_latest AND status IS NOT NULL AS is_open")
 
     def update(self, rejects: DataFrame, examined: DataFrame | None = None) -> None:
-        """Log how the ``rejects`` of a pass differ from the earlier ones. Doing so again adds nothing.
+        """Log how ``rejects`` differ from the earlier ones. Doing so again adds nothing.
 
-        A pass that has ``examined`` only some missions, or only some pairs, leaves all others as they are.
+        A pass that has ``examined`` only some missions, or a batch only some pairs, leaves all others as they are.
         """
+        if examined is not None and "file_path" in examined.columns:
+            earlier = self._still_open(self._log.read_matching(examined)) if self._log.exists() else rejects.limit(0)
+            pass_no = None
+        else:
+            earlier = self.read() if examined is None else self.read().join(examined, "mission", "left_semi")
+            pass_no = self._number_a_pass()
+        compared = rejects.join(earlier.select(*PAIR, *named(previous_status="status")), PAIR, "full")
+        changed = compared.where("status IS DISTINCT FROM previous_status").withColumn("event", F.expr(_EVENT))
+        self._log.write_any(changed.withColumn("pass_no", F.lit(pass_no).cast("int")))
+
+    def _number_a_pass(self) -> int:
         if self._pass_no is None:
             self._pass_no = (self._log.exists() and self._log.versions().agg(F.max("pass_no")).first()[0]) or 0
         self._pass_no += 1
-        earlier = self._earlier(examined).select(*PAIR, *named(previous_status="status"))
-        changed = rejects.join(earlier, PAIR, "full").where("status IS DISTINCT FROM previous_status")
-        self._log.write_any(changed.select("*", *named(pass_no=str(self._pass_no), event=_EVENT)))
-
-    def _earlier(self, examined: DataFrame | None) -> DataFrame:
-        if examined is None or not self._log.exists():
-            return self.read()
-        if "file_path" in examined.columns:
-            return self._still_open(self._log.read_matching(examined))
-        return self.read().join(examined, "mission", "left_semi")
+        return self._pass_no
 
     @staticmethod
     def _still_open(latest: DataFrame) -> DataFrame:

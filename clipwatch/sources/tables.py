@@ -112,6 +112,10 @@ class Table:
         # Without this bound, Spark would take two reads that a write lies between for one, and compute only the first.
         return self._latest(stored.where(f"_written < {self._n_writes()}") if self.keys else stored)
 
+    def history(self) -> DataFrame:
+        """Return the ``versions`` of a table with keys, saying whether each ``is_latest``."""
+        return self._with_age(self._scan([""])).selectExpr(*self.columns, "_age = 1 AS is_latest")
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Return all ``versions`` in the partitions that ``rows`` belong in."""
         return self._scan(self._folders_of(rows)).select(*self.columns)
@@ -165,10 +169,11 @@ class Table:
         return stored if before is None else stored.where(f"NOT _batch <=> {before}")
 
     def _latest(self, stored: DataFrame) -> DataFrame:
-        if self.keys:
-            age = F.expr(f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _written DESC)")
-            stored = stored.withColumn("_age", age).where("_age = 1")
-        return stored.select(*self.columns)
+        return (self._with_age(stored).where("_age = 1") if self.keys else stored).select(*self.columns)
+
+    def _with_age(self, stored: DataFrame) -> DataFrame:
+        age = F.expr(f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _written DESC)")
+        return stored.withColumn("_age", age)
 
 
 class BatchTable:
@@ -194,29 +199,40 @@ class BatchTable:
 
 
 class Snapshots:
-    """A small table that is written anew each time, into a folder with the next ``version``, from 0."""
+    """A small table that is written anew each time, into a folder with a higher ``version``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+        # A writer knows the version that it has added last, and so lists the others only once.
+        self._added: int | None = None
 
-    def write(self, rows: DataFrame, version: int | None = None) -> None:
-        """Write a version unless it has been finished before, by default the next."""
-        self._table(self._n_finished() if version is None else version).write_once(rows)
+    def write(self, rows: DataFrame, version: int) -> None:
+        self._table(version).write_once(rows)
+
+    def add(self, rows: DataFrame) -> None:
+        """Write the version after the latest."""
+        version = self._latest_version() + 1
+        self.write(rows, version)
+        self._added = version
 
     def update(self, rows: DataFrame) -> None:
-        """Write the next version, unless the latest holds the same rows."""
-        if self._n_finished():
-            latest = self.read()
+        """Add a version, unless the latest holds the same rows."""
+        if (version := self._latest_version()) >= 0:
+            latest = self.read(version)
             if latest.union(rows.select(*latest.columns)).groupBy(*latest.columns).count().where("count = 1").isEmpty():
                 return
-        self.write(rows)
+        self.add(rows)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Read a version, which is empty if it was never written, or else the latest that was finished."""
-        return self._table(self._n_finished() - 1 if version is None else version).read()
-
-    def _n_finished(self) -> int:
-        return _first_free(lambda version: self._table(version).is_written())
+        return self._table(self._latest_version() if version is None else version).read()
+
+    def _latest_version(self) -> int:
+        if self._added is not None:
+            return self._added
+        names = (name for name in child_names(self.spark, self.path) if name.startswith("version="))
+        numbers = sorted((int(name.partition("=")[2]) for name in names), reverse=True)
+        return next((number for number in numbers if self._table(number).is_written()), -1)
 
     def _table(self, version: int) -> Table:
         return Table(self.spark, f"{self.path}/version={version}", self.schema, self.keys)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clipwatch.functions.alerts import publish_text
 from clipwatch.functions.times import from_epoch
+from clipwatch.session import pin
 from clipwatch.sources.inputs import escape_pattern
 from clipwatch.sources.tables import BatchTable, Table
 from clipwatch.streaming.queries import Run
@@ -51,7 +52,9 @@ class Publisher:
         waiting = firsts.where("is_queued")
         if batch == 0:
             # Only here can a delivery have reached the state before its archived id.
-            waiting = waiting.join(self._archived_at_start.read(), "message_id", "left_anti")
+            waiting = pin(waiting.join(self._archived_at_start.read(), "message_id", "left_anti"))
+        if waiting.isEmpty():
+            return
         now = from_epoch(F.unix_micros(F.current_timestamp()), "MICROSECOND")
         self.published.add(waiting.withColumn("published_text", publish_text("message_body")), batch, "message_id")
         self.archive.add(waiting.withColumn("archived_at", now), batch, "message_id")

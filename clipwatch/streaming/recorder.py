@@ -112,7 +112,7 @@ class Recorder:
             wanted = Lookup(due.select(*RECORDING), measures["n_bytes"]).join(assigned, RECORDING, hot_keys=False)
             self.segments.write(write_files(assemble_segments(wanted), f"{self._run.out}/recordings"))
         if any_due or new_chunks is not None:
-            self.open_segments.write(timed.where("NOT due"))
+            self.open_segments.add(timed.where("NOT due"))
         self._earliest_touch = measures["earliest_touch"]
 
     def _stored_chunks(self, segments: DataFrame, first_s: int, last_s: int) -> DataFrame:
