@@ -1,4 +1,4 @@
-"""Resampling, framing and mel cepstra (Davis and Mermelstein, 1980) of one run of samples."""
+"""Framing and mel cepstra (Davis and Mermelstein, 1980) of one run of samples."""
 
 from __future__ import annotations
 
@@ -17,10 +17,6 @@ _LIFTER = 22
 _SMALLEST_FFT = 512
 _ENERGY_FLOOR = 2.0**-52
 _FRAMES_AT_ONCE = 64
-_SHORTEST_BRIDGE = 256
-_NEGLIGIBLE_TERM = 1e-8
-# The share of the band over which its edge is eased. Ringing then dies out within 10 ms even at 8 kHz.
-_ROLL_OFF = 0.02
 
 
 @dataclass(frozen=True)
@@ -59,57 +55,6 @@ def rms(samples: np.ndarray) -> float:
     return math.sqrt(np.dot(samples, samples) / len(samples))
 
 
-def resample(samples: np.ndarray, rate: int, new_rate: int) -> np.ndarray:
-    """Convert n samples to ``ceil(n * new_rate / rate)`` by cutting or extending their spectrum."""
-    if rate == new_rate:
-        return samples
-    # Padding to whole periods, unless that would be most of the work, leaves no drift to correct.
-    least, period = len(samples) + _SHORTEST_BRIDGE, rate // math.gcd(rate, new_rate)
-    size = min(period * _smooth_length(-(-least // period)), _smooth_length(2 * least))
-    padded = np.concatenate([samples, _bridge(samples, size - len(samples))])
-    new_size = -(-size * new_rate // rate)
-    spectrum = np.fft.rfft(padded, norm="forward")
-    edge = min(size, new_size) / 2
-    beyond = spectrum[(size - 1) // 2 :: -1][: int(edge * _ROLL_OFF) + 1].conj()
-    spectrum = np.concatenate([spectrum, beyond])[: (new_size + 1) // 2]
-    eased = np.arange(int(edge * (1 - _ROLL_OFF)), len(spectrum))
-    spectrum[eased] *= 0.5 - 0.5 * np.sin(np.pi / 2 * np.clip((eased / edge - 1) / _ROLL_OFF, -1, 1))
-    drift = (new_size * rate - size * new_rate) / (size * new_rate)
-    return _synthesise(spectrum, new_size, -(-len(samples) * new_rate // rate), drift)
-
-
-def resample_span(sound: Sound, span: range, new_rate: int) -> np.ndarray:
-    """Convert one of a sound's ``spans`` with a second more on each side, and drop those margins again.
-
-    The samples of any two rates coincide at whole seconds, so the converted spans join up without a seam.
-    """
-    first = max(span.start - sound.rate, 0)
-    converted = resample(sound.read(first, span.stop + sound.rate), sound.rate, new_rate)
-    return converted[slice(*(-((first - edge) * new_rate // sound.rate) for edge in (span.start, span.stop)))]
-
-
-def _synthesise(spectrum: np.ndarray, size: int, count: int, drift: float) -> np.ndarray:
-    """Evaluate an inverse transform at the first ``count`` multiples of ``1 + drift``, by its Taylor series."""
-    sound, order = np.fft.irfft(spectrum, size, norm="forward")[:count], 1
-    while (math.pi * drift * (count - 1)) ** order / math.factorial(order) > _NEGLIGIBLE_TERM:
-        spectrum = spectrum * (2j * np.pi / size / order) * np.arange(len(spectrum))
-        sound += np.fft.irfft(spectrum, size, norm="forward")[:count] * (drift * np.arange(count)) ** order
-        order += 1
-    return sound
-
-
-def _bridge(samples: np.ndarray, length: int) -> np.ndarray:
-    """Fade from the mirrored end of a sound into its mirrored start. A transform joins the two, and a jump rings."""
-    after = np.pad(samples[-length - 1 :], (0, length), mode="reflect")[-length:]
-    before = np.pad(samples[: length + 1], (length, 0), mode="reflect")[:length]
-    return after + (before - after) * np.sin(np.linspace(0, np.pi / 2, length)) ** 2
-
-
-def _smooth_length(least: int) -> int:
-    """Return a length of at least ``least`` that has only small prime factors, for a fast transform."""
-    return min(odd << (-(-least // odd) - 1).bit_length() for odd in (1, 3, 5, 9, 15, 25, 27))
-
-
 def preemphasize(samples: np.ndarray, coefficient: float, length: int) -> np.ndarray:
     """Subtract a multiple of the sample before from each, and pad with zeros to ``length``."""
     emphasised = np.zeros(length)

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from clipwatch.errors import RowError
 from clipwatch.functions.columns import named
 from clipwatch.kernels.linear import rounded
-from clipwatch.kernels.signal import N_CEPSTRA, Analysis, MelCepstrum, frame_signal, resample_span, rms
+from clipwatch.kernels.resampling import resample_span
+from clipwatch.kernels.signal import N_CEPSTRA, Analysis, MelCepstrum, frame_signal, rms
 from clipwatch.kernels.wav import EQUAL_WEIGHTS, Sound, encode_wav, open_wav, quantize_pcm16
 from clipwatch.operators.rows import Piece, map_rows
 from clipwatch.session import spread

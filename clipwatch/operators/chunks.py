@@ -14,7 +14,7 @@ from clipwatch.errors import RowError
 from clipwatch.functions.columns import floor_div, named
 from clipwatch.functions.names import recording_path
 from clipwatch.functions.times import epoch_seconds, from_epoch
-from clipwatch.kernels.signal import resample
+from clipwatch.kernels.resampling import resample
 from clipwatch.kernels.wav import downmix, encode_wav, quantize_pcm16
 from clipwatch.operators.joins import Lookup
 from clipwatch.operators.ordering import first_row

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from clipwatch.errors import RowError
 from clipwatch.kernels.alignment import Alignment, Block, Template, minute_of, minute_peaks
 from clipwatch.kernels.linear import principal_axes, rounded
-from clipwatch.kernels.signal import Analysis, MelCepstrum, resample
+from clipwatch.kernels.resampling import resample
+from clipwatch.kernels.signal import Analysis, MelCepstrum
 from clipwatch.kernels.wav import decode_wav, encode_wav, quantize_pcm16
 from tests.plain import scoring
 from tests.plain.sound import cepstra

@@ -9,7 +9,8 @@ from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 
 from clipwatch.jobs import all_jobs
-from clipwatch.kernels.signal import Analysis, frame_signal, resample, resample_span
+from clipwatch.kernels.resampling import resample, resample_span
+from clipwatch.kernels.signal import Analysis, frame_signal
 from clipwatch.kernels.wav import Sound, open_wav
 from clipwatch.operators.audio import SPAN_SETTING, mfcc_frames
 from clipwatch.session import settings
