@@ -24,6 +24,8 @@ _GONE = -1
 _LOW_BITS = 32
 _NO_RANK = 1 << 30
 _NO_PAIR = _NO_RANK << _LOW_BITS
+# A step of array operations costs as much as this many single merges.
+_FEWEST_IN_STEP = 16
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, round_trip: bool = False) -> DataFrame:
@@ -98,6 +100,7 @@ class PieceEncoder:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
+        self._rank_of_pair = pairs
         self._pairs, self._pair_ranks = pd.Index(pairs, np.int64), np.array([*pairs.values(), _NO_RANK])
 
     def __call__(self, texts: list[str]) -> Ragged:
@@ -122,7 +125,7 @@ class PieceEncoder:
         return ids.joined(offsets_of(np.fromiter(map(len, split), np.int64)))
 
     def _merge(self, padded: np.ndarray, height: int) -> None:
-        """Merge each row of tokens in place, all rows in step. Every row ends in at least one empty place."""
+        """Merge each row of tokens in place, in step until few rows are unfinished. Each ends in an empty place."""
         n_rows, width = padded.shape
         tokens, places = padded.ravel(), np.arange(padded.size)
         following, preceding = np.roll(places, -1), np.roll(places, 1)
@@ -134,7 +137,7 @@ class PieceEncoder:
 
         nodes, levels = trees.ravel(), np.arange(height + 1)[:, None]
         bases = np.arange(n_rows) * 2 * width
-        while len(bases := bases[nodes[bases + 1] < _NO_PAIR]):
+        while len(bases := bases[nodes[bases + 1] < _NO_PAIR]) >= _FEWEST_IN_STEP:
             ranks, starts = np.divmod(nodes[bases + 1], 1 << _LOW_BITS)
             swallowed = following[starts]
             tokens[starts], tokens[swallowed] = ranks, _GONE
@@ -145,6 +148,26 @@ class PieceEncoder:
             for leaves in self._leaves(tokens, changed, following).reshape(3, -1):
                 path = (leaves & (width - 1) | width) >> levels
                 nodes[bases + path] = np.minimum.accumulate(np.vstack([leaves, nodes[bases + (path[:-1] ^ 1)]]))
+        for base in bases.tolist():
+            self._finish(*map(memoryview, (nodes[base : base + 2 * width], tokens, following, preceding)))
+
+    def _finish(self, tree: memoryview, tokens: memoryview, following: memoryview, preceding: memoryview) -> None:
+        """Make one row's remaining merges. An update climbs the tree only as far as it changes anything."""
+        width, rank_of = len(tree) // 2, self._rank_of_pair.get
+        while tree[1] < _NO_PAIR:
+            rank, start = divmod(tree[1], 1 << _LOW_BITS)
+            swallowed = following[start]
+            tokens[start], tokens[swallowed] = rank, _GONE
+            following[start] = following[swallowed]
+            preceding[following[start]] = start
+            for place in (preceding[start], swallowed, start):
+                node = place & (width - 1) | width
+                least = rank_of(tokens[place] << _LOW_BITS | tokens[following[place]], _NO_RANK) << _LOW_BITS | place
+                while node and tree[node] != least:
+                    tree[node] = least
+                    if (sibling := tree[node ^ 1]) < least:
+                        least = sibling
+                    node >>= 1
 
     def _leaves(self, tokens: np.ndarray, places: np.ndarray, following: np.ndarray) -> np.ndarray:
         pairs = tokens[places] << _LOW_BITS | tokens[following[places]]

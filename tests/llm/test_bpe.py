@@ -3,6 +3,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,6 +39,20 @@ def test_equal_ranks_merge_from_the_left():
     assert PieceEncoder(ranks)(["aaaaa"]).values.tolist() == [256, 256, ord("a")]
 
 
+@pytest.mark.parametrize("letters", ["a", "ab", "etaoinshrdlu", "aéя字"])
+@pytest.mark.parametrize(("n_pieces", "length"), [(1, 60_000), (15, 300), (17, 300), (400, 20)])
+def test_pieces_get_the_same_ids_alone_and_among_many(letters, n_pieces, length):
+    random = np.random.default_rng(length)
+    texts = ["".join(random.choice(list(letters), length + n % 11)) for n in range(n_pieces)]
+    assert piece_encoder()(texts).to_lists().to_pylist() == [library().encode_ordinary(text) for text in texts]
+
+
+def test_a_long_piece_takes_no_array_operations_per_merge(monkeypatch):
+    calls, leaves = [], PieceEncoder._leaves
+    monkeypatch.setattr(PieceEncoder, "_leaves", lambda *arguments: calls.append(1) or leaves(*arguments))
+    assert len(piece_encoder()(["thereafter" * 1000]).values) < 5000 and len(calls) == 1
+
+
 def test_a_cache_that_overflows_changes_no_ids(monkeypatch):
     monkeypatch.setattr(words, "_CACHED_WORDS", 100)
     encode = words.WordCache(piece_encoder(), np.int32)
