@@ -98,7 +98,7 @@ def test_notices_are_worked_off_without_listing_the_store(spark, folders, tmp_pa
     assert announce(named("alfa", 0), early, broken)[0] == (2024, 0, 3, 0, True)
     with scanned_folders(out) as scanned:
         assert announce(named("alfa", -(10**9)))[0] == (1992, 0, 1, 0, True)
-    assert {folder.partition("/")[0] for folder in scanned} == {"announced_days", "rejects"}
+    assert {folder.partition("/")[0] for folder in scanned} == {"announced_days"}
     assert_rows(MissionStores(spark, out).rejects.read().select("status"), [("missing",), ("bad_name",)])
     with leaving_nothing(spark, out):
         assert live.monitor_recordings(spark, folders, out, from_notices=True).count() == 4
