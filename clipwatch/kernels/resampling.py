@@ -32,6 +32,19 @@ def resample(samples: np.ndarray, rate: int, new_rate: int) -> np.ndarray:
     return resample_span(sound, range(len(samples)), new_rate)
 
 
+def at_rate(sound: Sound, new_rate: int) -> Sound:
+    """View a sound at another rate. Reading a range of it converts just the seconds that hold the range."""
+
+    def fetch(first: int, stop: int) -> np.ndarray:
+        second, skipped = divmod(first, new_rate)
+        span = range(sound.n_samples)[second * sound.rate : -(-stop // new_rate) * sound.rate]
+        return resample_span(sound, span, new_rate)[skipped : skipped + stop - first]
+
+    if sound.rate == new_rate:
+        return sound
+    return Sound(new_rate, sound.channels, -(-sound.n_samples * new_rate // sound.rate), fetch)
+
+
 def resample_span(sound: Sound, span: range, new_rate: int) -> np.ndarray:
     """Convert one of a sound's ``spans``, reading only as far beyond it as the filter reaches.
 

@@ -24,7 +24,7 @@ class Analysis:
     """How sound becomes frames, and in bins of how many seconds peaks are picked.
 
     Thresholds only hold for the settings they were set with. The pre-emphasis is far above the customary 0.97 on
-    purpose: existing missions rely on it.
+    purpose: existing missions rely on it. Each file is analysed at its own rate, unless there is a ``common_rate``.
     """
 
     preemphasis: float = 100.0
@@ -33,10 +33,13 @@ class Analysis:
     low_hz: float = 400.0
     bin_seconds: int = 60
     downmix: tuple[float, float] = EQUAL_WEIGHTS
+    common_rate: int = 0
 
     def __post_init__(self):
         if min(self.window_ms, self.hop_ms, self.bin_seconds) < 1 or not 0 <= self.low_hz < LOWEST_RATE / 2:
             raise ValueError(f"Window, hop and bin must be positive, and low_hz below {LOWEST_RATE // 2}")
+        if self.common_rate and self.common_rate < LOWEST_RATE:
+            raise ValueError(f"A common rate must be at least {LOWEST_RATE} Hz")
 
     @property
     def frames_per_second(self) -> int | Fraction:

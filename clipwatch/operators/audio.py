@@ -17,16 +17,17 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipwatch.errors import RowError
 from clipwatch.functions.columns import named
 from clipwatch.kernels.linear import rounded
-from clipwatch.kernels.resampling import resample_span
+from clipwatch.kernels.resampling import at_rate, resample_span
 from clipwatch.kernels.signal import N_CEPSTRA, Analysis, MelCepstrum, frame_signal, rms
 from clipwatch.kernels.wav import EQUAL_WEIGHTS, Sound, encode_wav, open_wav, quantize_pcm16
 from clipwatch.operators.rows import Piece, map_rows
+from clipwatch.operators.runs import merge_spans
 from clipwatch.session import spread
 from clipwatch.sources.folders import FileSystems
 
@@ -38,6 +39,7 @@ _SPAN_S = 120
 _USUAL_BYTES_PER_SECOND = 32_000
 
 _DECODED = "sample_rate INT, channels INT, n_samples BIGINT, peak DOUBLE, rms DOUBLE, samples BINARY"
+_BLOCK = "start BIGINT, stop BIGINT, frame_idx ARRAY<BIGINT>, features ARRAY<DOUBLE>"
 _COEFFICIENTS = [f"c{index}" for index in range(N_CEPSTRA)]
 _SAMPLE = np.dtype("<f4")
 _NO_END = 2**62
@@ -47,27 +49,39 @@ def _span_seconds(audio: DataFrame) -> int:
     return int(audio.sparkSession.conf.get(SPAN_SETTING, str(_SPAN_S)))
 
 
+def is_listing(audio: DataFrame) -> bool:
+    """Say whether the rows name files of known size, which several tasks can read at once."""
+    return {"location", "size_bytes"} <= set(audio.columns)
+
+
 def _map_sound(
     audio: DataFrame,
     function: Callable[..., Iterable[Piece]],
     schema: str,
     keep: Sequence[str],
     inputs: Sequence[str] = (),
-    downmix: tuple[float, float] = EQUAL_WEIGHTS,
+    analysis: Analysis = DEFAULT_ANALYSIS,
 ) -> DataFrame:
-    """Call ``function(sound, *inputs)`` on each row, in the manner of ``map_rows``."""
+    """Call ``function(sound, *inputs)`` on each row, in the manner of ``map_rows``.
+
+    The sound is mixed down and, if there is a common rate, converted as the ``analysis`` says.
+    """
+    downmix = analysis.downmix
+
+    def apply(sound: Sound, *others) -> Iterable[Piece]:
+        return function(at_rate(sound, analysis.common_rate or sound.rate), *others)
 
     def from_samples(rate: int, content: memoryview, *others) -> Iterable[Piece]:
         samples = np.frombuffer(content, _SAMPLE)
-        return function(Sound(rate, 1, len(samples), lambda first, stop: samples[first:stop].astype(float)), *others)
+        return apply(Sound(rate, 1, len(samples), lambda first, stop: samples[first:stop].astype(float)), *others)
 
     def from_bytes(content: memoryview | None, *others) -> Iterable[Piece]:
-        return function(open_wav(lambda first, stop: content[first:stop], len(content or b""), downmix), *others)
+        return apply(open_wav(lambda first, stop: content[first:stop], len(content or b""), downmix), *others)
 
     def from_file(location: str, part: int, *others) -> Iterator[Piece]:
         try:
             with file_systems.ranges(location) as (read, n_bytes):
-                yield from function(open_wav(read, n_bytes, downmix), *others)
+                yield from apply(open_wav(read, n_bytes, downmix), *others)
         except RowError:
             # All parts of a file find the same fault in its header.
             if part == 0:
@@ -90,11 +104,10 @@ def _map_spans(
     function: Callable[[Sound, range], Piece],
     schema: str,
     keep: Sequence[str],
-    downmix: tuple[float, float] = EQUAL_WEIGHTS,
+    analysis: Analysis = DEFAULT_ANALYSIS,
 ) -> DataFrame:
     """Call ``function(sound, span)`` on every span. Those of a listed file are shared among tasks by its size."""
-    seconds = _span_seconds(audio)
-    is_listed = {"location", "size_bytes"} <= set(audio.columns)
+    seconds, is_listed = _span_seconds(audio), is_listing(audio)
     n_parts = f"coalesce(size_bytes, 0) div {seconds * _USUAL_BYTES_PER_SECOND} + 1" if is_listed else "1"
     numbers = f"explode(sequence(0, {n_parts} - 1))" if is_listed else "0"
     parts = audio.select("*", *named(_n_parts=n_parts, _part=numbers))
@@ -102,7 +115,7 @@ def _map_spans(
     def of_part(sound: Sound, part: int, n_parts: int) -> Iterator[Piece]:
         return (function(sound, span) for span in sound.spans(seconds)[part::n_parts])
 
-    return _map_sound(parts, of_part, schema, keep, ["_part", "_n_parts"], downmix)
+    return _map_sound(parts, of_part, schema, keep, ["_part", "_n_parts"], analysis)
 
 
 def _decoded(sound: Sound, span: range) -> Piece:
@@ -122,7 +135,8 @@ def decode_files(
     files: DataFrame, keep: Sequence[str] = FILE, downmix: tuple[float, float] = EQUAL_WEIGHTS
 ) -> DataFrame:
     """Decode WAV files into a row of unscaled mono ``samples`` each, with their format and levels."""
-    return _map_sound(files, lambda sound: [_decoded(sound, range(sound.n_samples))], _DECODED, keep, downmix=downmix)
+    mixing = Analysis(downmix=downmix)
+    return _map_sound(files, lambda sound: [_decoded(sound, range(sound.n_samples))], _DECODED, keep, analysis=mixing)
 
 
 def decode_spans(files: DataFrame, keep: Sequence[str] = FILE) -> DataFrame:
@@ -191,7 +205,7 @@ def frame_energies(audio: DataFrame, keep: Sequence[str] = FILE, analysis: Analy
         }
 
     schema = "frame_idx BIGINT, start_sample BIGINT, n_padded INT, energy DOUBLE"
-    return _map_spans(audio, measure, schema, keep, analysis.downmix)
+    return _map_spans(audio, measure, schema, keep, analysis)
 
 
 def _cepstra(analysis: Analysis) -> Callable[[Sound, range], tuple[np.ndarray, np.ndarray]]:
@@ -216,7 +230,7 @@ def mfcc_frames(audio: DataFrame, keep: Sequence[str] = FILE, analysis: Analysis
         return {"frame_idx": frame_idx, **dict(zip(_COEFFICIENTS, rounded(features).T))}
 
     schema = ", ".join(["frame_idx BIGINT", *(f"{name} DOUBLE" for name in _COEFFICIENTS)])
-    return _map_spans(audio, extract, schema, keep, analysis.downmix)
+    return _map_spans(audio, extract, schema, keep, analysis)
 
 
 def mfcc_blocks(audio: DataFrame, keep: Sequence[str] = FILE, analysis: Analysis = DEFAULT_ANALYSIS) -> DataFrame:
@@ -234,28 +248,64 @@ def mfcc_blocks(audio: DataFrame, keep: Sequence[str] = FILE, analysis: Analysis
             "n_samples": sound.n_samples,
         }
 
-    schema = "start BIGINT, stop BIGINT, frame_idx ARRAY<BIGINT>, features ARRAY<DOUBLE>, mean ARRAY<DOUBLE>"
-    return _map_sound(audio, extract, f"{schema}, n_samples BIGINT", keep, downmix=analysis.downmix)
+    return _map_sound(audio, extract, f"{_BLOCK}, mean ARRAY<DOUBLE>, n_samples BIGINT", keep, analysis=analysis)
 
 
-def quiet_stretches(audio: DataFrame, level: float, seconds: float, keep: Sequence[str] = FILE) -> DataFrame:
-    """Find the stretches of at least ``seconds`` in which no sample's magnitude exceeds ``level``."""
-    span_s = _span_seconds(audio)
-
-    def find(sound: Sound) -> Iterator[Piece]:
-        is_quiet = [np.abs(sound.read(span.start, span.stop)) <= level for span in sound.spans(span_s)]
-        changes = np.flatnonzero(np.diff(np.concatenate([[False], *is_quiet, [False]])))
-        starts, lengths = changes[0::2], changes[1::2] - changes[0::2]
-        long_enough = lengths >= seconds * sound.rate
-        starts, lengths = starts[long_enough], lengths[long_enough]
-        yield {
-            "start_sample": starts,
-            "n_samples": lengths,
-            "duration_s": lengths / sound.rate,
-            "whole_file": lengths == sound.n_samples,
+def mfcc_span_blocks(
+    audio: DataFrame, overlap: int, keep: Sequence[str] = FILE, analysis: Analysis = DEFAULT_ANALYSIS
+) -> DataFrame:
+    """Like ``mfcc_blocks``, but with a block for each span, which also holds the ``overlap`` frames before its start.
+
+    In place of the file's mean, a block has ``n_frames``, the number of its own frames, and their ``total``.
+    """
+    cepstra = _cepstra(analysis)
+
+    def extract(sound: Sound, span: range) -> Piece:
+        hop = analysis.hop(sound.rate)
+        start, stop = -(-span.start // hop), -(-span.stop // hop)
+        frame_idx, features = cepstra(sound, range(max(start - overlap, 0) * hop, span.stop))
+        own = features[frame_idx >= start]
+        return {
+            "start": start,
+            "stop": stop if span.stop < sound.n_samples else _NO_END,
+            "frame_idx": frame_idx,
+            "features": features.ravel(),
+            "n_frames": len(own),
+            "total": own.sum(axis=0),
+            "n_samples": sound.n_samples,
         }
 
-    return _map_sound(audio, find, "start_sample BIGINT, n_samples BIGINT, duration_s DOUBLE, whole_file BOOLEAN", keep)
+    schema = f"{_BLOCK}, n_frames BIGINT, total ARRAY<DOUBLE>, n_samples BIGINT"
+    return _map_spans(audio, extract, schema, keep, analysis)
+
+
+def quiet_stretches(audio: DataFrame, level: float, seconds: float, keep: Sequence[str] = FILE) -> DataFrame:
+    """Find the stretches of at least ``seconds`` in which no sample's magnitude exceeds ``level``.
+
+    A span passes on its long stretches and those that touch a cut, and Spark joins these up. The ``keep`` columns must
+    name one row. A file that cannot be read in full gives only its ``error``.
+    """
+
+    def find(sound: Sound, span: range) -> Piece:
+        is_quiet = np.abs(sound.read(span.start, span.stop)) <= level
+        changes = span.start + np.flatnonzero(np.diff(is_quiet, prepend=False, append=False))
+        starts, stops = changes[0::2], changes[1::2]
+        at_cut = (starts == span.start) & (starts > 0) | (stops == span.stop) & (stops < sound.n_samples)
+        wanted = at_cut | (stops - starts >= seconds * sound.rate)
+        return {"first": starts[wanted], "last": stops[wanted], "rate": sound.rate, "size": sound.n_samples}
+
+    pieces = _map_spans(audio, find, "first BIGINT, last BIGINT, rate INT, size BIGINT", keep)
+    usable = pieces.withColumn("failure", F.min("error").over(Window.partitionBy(*keep))).where("error <=> failure")
+    stretches = merge_spans(usable, keep, gap=0, rate="max(rate)", size="max(size)", error="min(error)")
+    length = F.expr("last - first")
+    return stretches.where(F.isnotnull("error") | (length >= float(seconds) * F.col("rate"))).select(
+        *keep,
+        F.col("first").alias("start_sample"),
+        length.alias("n_samples"),
+        (length / F.col("rate")).alias("duration_s"),
+        (length == F.col("size")).alias("whole_file"),
+        "error",
+    )
 
 
 def cut_excerpts(audio: DataFrame, before_s: int, after_s: int, keep: Sequence[str] = FILE) -> DataFrame:

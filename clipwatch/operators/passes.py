@@ -11,14 +11,15 @@ from clipwatch.functions.columns import named
 from clipwatch.functions.names import is_recording, name_time, result_path
 from clipwatch.functions.times import month_of
 from clipwatch.kernels.signal import Analysis
-from clipwatch.operators.audio import DEFAULT_ANALYSIS, FILE, mfcc_blocks
+from clipwatch.operators.audio import DEFAULT_ANALYSIS, FILE
 from clipwatch.operators.catalog import BAD_NAME, MISSION_RECORDING, PAIR, RECORDING, named_results, with_name
 from clipwatch.operators.claims import ResultFiles
 from clipwatch.operators.hits import alerts_of, with_alert_text
 from clipwatch.operators.joins import Lookup
-from clipwatch.operators.matching import block_peaks, top_hits, with_second
+from clipwatch.operators.matching import top_hits, with_second
 from clipwatch.operators.merge import append_new
 from clipwatch.operators.missions import Missions
+from clipwatch.operators.recordings import recording_peaks
 from clipwatch.operators.rejects import RejectLog
 from clipwatch.operators.rows import without_failures
 from clipwatch.operators.settlement import SettledDays, on_days
@@ -79,8 +80,8 @@ class Scorer:
     def score(self, waiting: DataFrame) -> Outcome:
         """Score some of the pairs that ``offer`` makes of an audio listing.
 
-        The work is planned from paths alone. A recording that is needed is then read, decoded and analysed once, in
-        one task, and scored for just the missions that are waiting for it.
+        The work is planned from paths alone. A recording that is needed is then read, decoded and analysed once,
+        and scored for just the missions that are waiting for it.
         """
         searchable = self.library.lookup.select("mission", *named(has_clip="true"))
         status = "CASE WHEN recorded_at IS NULL THEN 'bad_name' WHEN has_clip IS NULL THEN 'bad_signature' END"
@@ -100,18 +101,8 @@ class Scorer:
         return Outcome(passed_over.union(failed), without_failures(found))
 
     def _search(self, audio: DataFrame) -> DataFrame:
-        blocks = mfcc_blocks(audio, [*FILE, *RECORDING, "missions"], self.analysis)
-        # An unreadable file gives a single row, which stands for all the missions that wanted it.
-        peaks = block_peaks(
-            blocks.withColumn("unserved", F.expr("nvl2(error, missions, NULL)")),
-            self.library,
-            [*FILE, *RECORDING, "n_samples", "unserved"],
-            only="missions",
-            steps_per_second=self.analysis.frames_per_second,
-            bin_seconds=self.analysis.bin_seconds,
-        )
-        by_pair = peaks.withColumn("mission", F.expr("explode(coalesce(unserved, array(mission)))")).drop("unserved")
-        best = with_second(top_hits(by_pair, PAIR), self.analysis.hop_ms)
+        peaks = recording_peaks(audio, self.library, [*FILE, *RECORDING, "missions"], self.analysis, only="missions")
+        best = with_second(top_hits(peaks, PAIR), self.analysis.hop_ms)
         ranked = with_alert_text(best, self.missions, "result_prefix")
         return ranked.withColumn("result_path", result_path("file_path", "result_prefix"))
 

@@ -104,15 +104,17 @@ def repeat_mission_passes(
     bin_seconds: int = DEFAULT_ANALYSIS.bin_seconds,
     left_weight: float = DEFAULT_ANALYSIS.downmix[0],
     right_weight: float = DEFAULT_ANALYSIS.downmix[1],
+    common_rate: int = DEFAULT_ANALYSIS.common_rate,
 ) -> DataFrame:
     """Repeat the pass of ``run_missions``, reloading missions and clips, so that edits count and failures are retried.
 
     Runs a number of ``passes`` in a row, or one for each entry if ``data`` is a list, and returns what each one scored
     or rejected. With ``follow`` it instead goes on until it is stopped, pausing for 30 seconds after each pass. One
-    hit is kept per ``bin_seconds``. Thresholds only hold for the analysis settings that they were set with.
+    hit is kept per ``bin_seconds``. With a ``common_rate``, clips and recordings are converted to it as they are read,
+    so a clip serves stations of any rate. Thresholds only hold for the analysis settings that they were set with.
     """
     stores = MissionStores(spark, output_folder(spark, out))
-    analysis = Analysis(preemphasis, window_ms, hop_ms, low_hz, bin_seconds, (left_weight, right_weight))
+    analysis = Analysis(preemphasis, window_ms, hop_ms, low_hz, bin_seconds, (left_weight, right_weight), common_rate)
 
     def run_pass(number: int, inputs: Data) -> DataFrame:
         with scratch(spark):

@@ -14,6 +14,7 @@ from clipwatch.operators.catalog import BAD_NAME, named_recordings, with_name
 from clipwatch.operators.hits import format_hit_files
 from clipwatch.operators.matching import BEST_FIRST, HITS_PER_PAIR, block_peaks, top_hits, with_second
 from clipwatch.operators.ordering import exact_median, first_row
+from clipwatch.operators.recordings import recording_peaks
 from clipwatch.operators.rows import without_failures
 from clipwatch.operators.signatures import DEFAULT_CLIP_LENGTH, Library, audio_templates
 from clipwatch.session import output_folder, pin, reading_audio, spread
@@ -62,7 +63,7 @@ def match_signatures(
     out, analysis = output_folder(spark, out), Analysis(preemphasis)
     with reading_audio(spark):
         library = _library(write_with_quarantine(_clips(spark, data), f"{out}/signatures"), analysis=analysis)
-        peaks = block_peaks(mfcc_blocks(_recordings(spark, data), _RECORDING, analysis), library, _RECORDING)
+        peaks = recording_peaks(_recordings(spark, data), library, _RECORDING, analysis)
         ranked = with_second(top_hits(peaks, _PAIR, hits_per_pair))
         hits = without_failures(write_with_quarantine(ranked.select(*_HIT, "error"), f"{out}/signature_hits"))
     csv_path = F.expr("url_encode(signature_path) || '/' || file_path || '.csv'")
@@ -79,8 +80,8 @@ def match_across_rates(spark: SparkSession, data: Data, out: str | None = None,
     """
     with reading_audio(spark):
         library = _library(resample_audio(read_input(spark, data, "signature_files"), rate))
-        blocks = mfcc_blocks(resample_audio(_recordings(spark, data), rate, _RECORDING), _RECORDING)
-        ranked = with_second(top_hits(block_peaks(blocks, library, _RECORDING), _PAIR))
+        peaks = recording_peaks(_recordings(spark, data), library, _RECORDING, Analysis(common_rate=rate))
+        ranked = with_second(top_hits(peaks, _PAIR))
         hits = ranked.select(*_HIT, *named(strength="try_divide(score, self_score)"), "error")
         return without_failures(write_with_quarantine(hits, f"{output_folder(spark, out)}/common_rate_hits"))
 
@@ -109,8 +110,8 @@ def choose_clip_start(spark: SparkSession, data: Data, step: int = 1600) -> Data
     starts = f"sequence(0, greatest(int(n_samples) - {DEFAULT_CLIP_LENGTH}, 0), {step})"
     with reading_audio(spark):
         library = _library(_clips(spark, data), starts)
-        blocks = without_failures(mfcc_blocks(named_recordings(read_input(spark, data, "audio_files"))))
-        highest = block_peaks(blocks, library, FILE).groupBy(*FILE, *_CUT).agg(*named(score="max(score)"))
+        peaks = recording_peaks(named_recordings(read_input(spark, data, "audio_files")), library)
+        highest = without_failures(peaks).groupBy(*FILE, *_CUT).agg(*named(score="max(score)"))
         backgrounds = exact_median(highest, _CUT, "score")
     chosen = "row_number() OVER (PARTITION BY signature_path ORDER BY self_score - median DESC, clip_start) = 1"
     return backgrounds.select(*_CUT, *named(background="median", chosen=chosen))

@@ -163,23 +163,25 @@ def list_folder(spark: SparkSession, folder: str, prefixes: Sequence[str] = ("",
 
 
 def find_files(paths: DataFrame, folder: str) -> DataFrame:
-    """Give the ``location`` of each ``file_path`` that is a file under a folder. Nothing is listed."""
+    """Give ``size_bytes`` and ``location`` of each ``file_path`` that is a file under a folder. Nothing is listed."""
     root, file_systems = qualify(paths.sparkSession, folder), FileSystems(paths.sparkSession)
 
-    def is_file(location: str) -> bool:
+    def size_of(location: str) -> int | None:
         file_system, path = file_systems.resolve(location)
         try:
-            return file_system.get_file_info(path).is_file
+            entry = file_system.get_file_info(path)
         except OSError:
             # Reading it will fail as well, and record the reason without stopping the other files.
-            return True
+            return 0
+        return entry.size if entry.is_file else None
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch["file_path"].to_pylist()
-            yield batch.filter([name == _confined(name) and is_file(f"{root}/{name}") for name in names])
+            sizes = [size_of(f"{root}/{name}") if name == _confined(name) else None for name in names]
+            yield batch.append_column("size_bytes", pa.array(sizes, pa.int64())).drop_null()
 
-    found = spread(paths.select("file_path"), "file_path").mapInArrow(find, "file_path STRING")
+    found = spread(paths.select("file_path"), "file_path").mapInArrow(find, "file_path STRING, size_bytes BIGINT")
     return found.withColumn("location", F.concat(F.lit(f"{root}/"), "file_path"))
 
 

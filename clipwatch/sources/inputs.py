@@ -115,8 +115,9 @@ def list_input(spark: SparkSession, data: Data, name: str, prefixes: Sequence[st
 
 
 def _without_content(files: DataFrame) -> DataFrame:
-    source = "location" if "location" in files.columns else "_metadata.file_path AS table_file"
-    return files.selectExpr("file_path", "modified_at", source)
+    if "location" in files.columns:
+        return files.select("file_path", "modified_at", "location", *{"size_bytes"}.intersection(files.columns))
+    return files.selectExpr("file_path", "modified_at", "_metadata.file_path AS table_file")
 
 
 def list_audio(spark: SparkSession, data: Data, prefixes: Sequence[str] = ("",)) -> DataFrame:
