@@ -38,8 +38,9 @@ class Analysis:
     def __post_init__(self):
         if min(self.window_ms, self.hop_ms, self.bin_seconds) < 1 or not 0 <= self.low_hz < LOWEST_RATE / 2:
             raise ValueError(f"Window, hop and bin must be positive, and low_hz below {LOWEST_RATE // 2}")
-        if self.common_rate and self.common_rate < LOWEST_RATE:
-            raise ValueError(f"A common rate must be at least {LOWEST_RATE} Hz")
+        rate = self.common_rate
+        if rate and (rate <= 2 * self.low_hz or min(self.window(rate), self.hop(rate)) < 1):
+            raise ValueError("A common rate must be over twice low_hz, and give window and hop a sample each")
 
     @property
     def frames_per_second(self) -> int | Fraction:

@@ -56,7 +56,8 @@ def load_signatures(spark: SparkSession, data: Data) -> DataFrame:
 def rate_mismatches(spark: SparkSession, data: Data) -> DataFrame:
     """List the stations that a mission watches with a clip of another sample rate, where it will miss its plays.
 
-    Reads ``mission_docs``, ``signature_files``, ``audio_listing`` and ``recorders``.
+    Reads ``mission_docs``, ``signature_files``, ``audio_listing`` and ``recorders``. To find these plays, give the
+    pass or the monitor a ``common_rate``.
     """
     missions = read_missions(spark, data)
     clips = missions.decode_signatures(read_clips(spark, data, missions))

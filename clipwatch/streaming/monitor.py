@@ -75,6 +75,8 @@ class SegmentMonitor:
         # A file that has grown again since it was announced finds no layout. It alerts with its next announcement.
         version, hop_ms = ["file_path", "n_samples"], self._scorer.analysis.hop_ms
         layouts = segments.select(*version, "sample_rate", "chunk_offsets", "chunk_times").dropDuplicates(version)
+        if self._scorer.analysis.common_rate:
+            layouts = _at_rate(layouts, self._scorer.analysis.common_rate)
         sized = self._scorer.library.lookup.select("mission", "n_frames").join(hits.join(layouts, version), ["mission"])
         hop = f"((sample_rate * {hop_ms}L + 500) div 1000)"
         samples = f"transform(array(0, n_frames div 2, n_frames - 1), frame -> (lag + frame) * {hop})"
@@ -82,3 +84,13 @@ class SegmentMonitor:
         time = f"chunk_times[{chunk}] + (sample - chunk_offsets[{chunk}]) * 1000000 div sample_rate"
         places = F.expr(f"transform({samples}, sample -> {time})")
         return sized.withColumns({"places": places, "clip_us": F.col("n_frames") * hop_ms * 1000})
+
+
+def _at_rate(layouts: DataFrame, rate: int) -> DataFrame:
+    """Give the length of each segment and the places of its chunks in samples of another rate."""
+    converted = {
+        "n_samples": F.expr(f"(n_samples * {rate} + sample_rate - 1) div sample_rate"),
+        "chunk_offsets": F.expr(f"transform(chunk_offsets, offset -> offset * {rate} div sample_rate)"),
+        "sample_rate": F.lit(rate),
+    }
+    return layouts.withColumns(converted).dropDuplicates(["file_path", "n_samples"])
