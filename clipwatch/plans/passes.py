@@ -77,17 +77,20 @@ def _inputs_of_passes(data: Data | list[Data], passes: int) -> list[Data]:
     return inputs
 
 
-def run_missions(spark: SparkSession, data: Data, out: str | None = None, document: str | None = None) -> DataFrame:
+def run_missions(
+    spark: SparkSession, data: Data, out: str | None = None, document: str | None = None, common_rate: int = 0
+) -> DataFrame:
     """Score each mission's unscored recordings, enqueue their alerts and store their hits. Returns the new hits.
 
     ``document`` limits the pass to the mission in the document with that path. Stores ``outbox``, ``hits``,
     the CSV files in ``results``, the pairs that share such a file in ``result_collisions``, the log of failed files in
     ``rejects`` and the unusable documents in ``rejected_missions``. A failed file gets no result, so the next pass
     tries it again. Days that have no such file enter ``settled_days``, and cost later passes only their listing.
+    ``common_rate`` is as for ``repeat_mission_passes``.
     """
-    stores = MissionStores(spark, output_folder(spark, out))
+    stores, analysis = MissionStores(spark, output_folder(spark, out)), Analysis(common_rate=common_rate)
     with scratch(spark):
-        return _Pass(spark, data, stores, document).commit().hits.select(*_HIT, "body")
+        return _Pass(spark, data, stores, document, analysis).commit().hits.select(*_HIT, "body")
 
 
 def repeat_mission_passes(
@@ -179,12 +182,12 @@ def resume_mission_pass(spark: SparkSession, data: Data, out: str | None = None)
     return counts.select("mission", "n_results", "n_alerts", "n_rejected", *added)
 
 
-def rescore_stale_results(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
+def rescore_stale_results(spark: SparkSession, data: Data, out: str | None = None, common_rate: int = 0) -> DataFrame:
     """Carry out the backfill that ``stale_results`` plans: score again what was scored with a clip since replaced.
 
     Stores the new ``hits`` and CSV ``results`` and returns the hits. ``rescored`` notes which version of its clip each
     pair has met, so a second run has nothing to do until a clip is replaced again. The plays are old news, so no
-    alert is enqueued; ``is_play`` says which hits are above the threshold.
+    alert is enqueued; ``is_play`` says which hits are above the threshold. Give the ``common_rate`` of the passes.
     """
     stores = MissionStores(spark, output_folder(spark, out))
     rescored = Table(spark, f"{stores.out}/rescored", _RESCORED, month=month_of("signature_at"))
@@ -195,7 +198,7 @@ def rescore_stale_results(spark: SparkSession, data: Data, out: str | None = Non
         current = versions.join(rescored.read_near(versions.rows), ["mission", "signature_at"]).select(*PAIR)
         done = processed(list_input(spark, data, "result_files", missions.result_prefixes), missions)
         with reading_audio(spark):
-            scorer = Scorer(missions, clips)
+            scorer = Scorer(missions, clips, Analysis(common_rate=common_rate))
             offered = scorer.offer(list_audio(spark, data, missions.input_prefixes))
             outdated = offered.join(stale(done, missions, clips), MISSION_RECORDING, "left_semi")
             outcome = scorer.score(without(outdated, current))

@@ -27,6 +27,12 @@ def test_a_pass_hears_the_play_only_at_a_common_rate(spark, data, common_rate, n
     assert_rows(passes.repeat_mission_passes(spark, data, common_rate=common_rate).select("n_alerts"), [(n_alerts,)])
 
 
+def test_a_backfill_hears_what_the_pass_heard(spark, data):
+    assert_rows(passes.run_missions(spark, data, common_rate=8000).where("body IS NOT NULL").select("lag"), [(70,)])
+    write_tables(data, result_files=[(named("alfa", 0, ".csv", "bank/csv"), at(-60), "")])
+    assert_rows(passes.rescore_stale_results(spark, data, common_rate=8000).where("is_play").select("lag"), [(70,)])
+
+
 @pytest.mark.parametrize("from_notices", [False, True])
 def test_the_monitor_hears_the_play(spark, data, from_notices):
     alerts = live.monitor_recordings(spark, data, from_notices=from_notices, common_rate=8000)
