@@ -1,6 +1,8 @@
 """Watching and interrupting what jobs do with their stored tables."""
 
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import pytest
@@ -53,3 +55,23 @@ def leaving_nothing(spark, *folders):
     before = contents()
     yield
     assert contents() - before == set()
+
+
+@contextmanager
+def one_python_worker_per_task(spark):
+    """Expect no Python step to take its rows from another in the same task, as each needs a worker of its own."""
+    frame, chains = type(spark.range(0)), []
+    original = frame.mapInArrow
+
+    def map_in_arrow(rows, *arguments):
+        mapped = original(rows, *arguments)
+        with redirect_stdout(StringIO()) as plan:
+            mapped.explain()
+        task = re.split(r"- Exchange |Scan ", plan.getvalue())[0]
+        chains.append(re.findall(r"MapInArrow|FlatMapGroupsIn\w+", task))
+        return mapped
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "mapInArrow", map_in_arrow)
+        yield
+    assert max(chains, key=len) == ["MapInArrow"]
