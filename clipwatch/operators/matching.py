@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,8 @@ from clipwatch.session import pin
 # How many minute peaks are kept as hits for one recording and signature.
 HITS_PER_PAIR = 20
 BEST_FIRST = "score DESC, lag"
+BLOCK_FIELDS = ("start", "stop", "frame_idx", "features", "mean")
+PEAK = "minute BIGINT, lag BIGINT, score DOUBLE"
 
 # A lag counts as a play if it scores more than this share of what the signature scores against itself.
 PLAY_SHARE = 0.5
@@ -48,6 +51,28 @@ class Scores(NamedTuple):
     self_score: float
 
 
+def _scores(alignment: Alignment, terms: Sequence[Callable[[Alignment], np.ndarray]]) -> Scores:
+    reached, template = alignment.reached(), alignment.template
+    sums = [term(alignment)[reached] for term in terms]
+    return Scores(alignment.lags[reached], sums, template.n_frames, template.self_score)
+
+
+def _aligner(library: Library, function: Callable[..., Piece | None]) -> Callable[..., Iterator[Piece]]:
+    """Return a function for tasks that applies ``function`` to a block's alignment with each template of a bank."""
+    unpack, margin, first_key = library.unpacker(Template), library.reach, library.keys[0]
+
+    def align(bank, signatures, wanted, start, stop, frame_idx, features, mean, *others) -> Iterator[Piece]:
+        block = Block(start, stop, frame_idx, features.reshape(len(frame_idx), -1) - mean, margin)
+        wanted = None if wanted is None else set(wanted.to_pylist())
+        for key, template in unpack(bank, signatures):
+            if wanted is None or key[first_key] in wanted:
+                alignment = Alignment(block, template)
+                if len(alignment.lags) and (piece := function(alignment, *others)):
+                    yield key | piece
+
+    return align
+
+
 def map_alignments(
     blocks: DataFrame,
     library: Library,
@@ -63,16 +88,7 @@ def map_alignments(
     ``only`` names an array column that limits a block to the templates with those keys. If the blocks
     have an ``error`` column, so has the result, and rows with an error pass through.
     """
-    unpack, margin, first_key = library.unpacker(Template), library.reach, library.keys[0]
-
-    def align(bank, signatures, wanted, start, stop, frame_idx, features, mean, *others) -> Iterator[Piece]:
-        block = Block(start, stop, frame_idx, features.reshape(len(frame_idx), -1) - mean, margin)
-        wanted = None if wanted is None else set(wanted.to_pylist())
-        for key, template in unpack(bank, signatures):
-            if wanted is None or key[first_key] in wanted:
-                alignment = Alignment(block, template)
-                if len(alignment.lags) and (piece := function(alignment, *others)):
-                    yield key | piece
+    align = _aligner(library, function)
 
     def search(visits: DataFrame) -> DataFrame:
         return map_rows(
@@ -80,7 +96,7 @@ def map_alignments(
             align,
             f"{library.key_schema}, {schema}",
             keep=keys,
-            inputs=["bank", "signatures", "_wanted", "start", "stop", "frame_idx", "features", "mean", *inputs],
+            inputs=["bank", "signatures", "_wanted", *BLOCK_FIELDS, *inputs],
             failures="error" in blocks.columns,
         )
 
@@ -106,23 +122,18 @@ def map_scores(
     """
     names, pair = [f"term{n}" for n in range(len(terms))], [*keys, *library.keys]
 
-    def scores_of(alignment: Alignment) -> Scores:
-        reached, template = alignment.reached(), alignment.template
-        sums = [term(alignment)[reached] for term in terms]
-        return Scores(alignment.lags[reached], sums, template.n_frames, template.self_score)
-
     def screened(alignment: Alignment) -> Scores:
         lags, sums = alignment.screened()
         return Scores(lags, [sums], alignment.template.n_frames, alignment.template.self_score)
 
     def of_whole(alignment: Alignment) -> Piece | None:
-        scores = alignment.template.is_whole and (screened(alignment) if screen else scores_of(alignment))
+        scores = alignment.template.is_whole and (screened(alignment) if screen else _scores(alignment, terms))
         return function(scores) if scores and len(scores.lags) else None
 
     def of_stretch(alignment: Alignment) -> Piece | None:
         if alignment.template.is_whole:
             return None
-        lags, sums, n_frames, energy = scores_of(alignment)
+        lags, sums, n_frames, energy = _scores(alignment, terms)
         return {"n_frames": n_frames, "energy": energy, "lag": lags, **dict(zip(names, sums))}
 
     def of_totals(n_frames: int, energy: float, lags: np.ndarray, *sums: np.ndarray) -> Iterator[Piece]:
@@ -188,6 +199,12 @@ def strong_lags(blocks: DataFrame, library: Library, keys: Sequence[str] = SERIE
     return map_scores(blocks, library, strong, "lag BIGINT, score DOUBLE", keys)
 
 
+def _peaks(scores: Scores, steps_per_second: int | Fraction, bin_seconds: int, decimals: int = DECIMALS) -> Piece:
+    values = rounded(scores.sums[0], decimals)
+    minutes, best = minute_peaks(scores.lags, values, steps_per_second, bin_seconds)
+    return {"minute": minutes, "lag": scores.lags[best], "score": values[best]}
+
+
 def block_peaks(
     blocks: DataFrame,
     library: Library,
@@ -202,13 +219,21 @@ def block_peaks(
 
     For a recording, which is a single block, these are final. Otherwise pass them to ``best_per_minute``.
     """
+    peaks = partial(_peaks, steps_per_second=steps_per_second, bin_seconds=bin_seconds, decimals=decimals)
+    return map_scores(blocks, library, peaks, PEAK, keys, only=only)
 
-    def peaks(scores: Scores) -> Piece:
-        values = rounded(scores.sums[0], decimals)
-        minutes, best = minute_peaks(scores.lags, values, steps_per_second, bin_seconds)
-        return {"minute": minutes, "lag": scores.lags[best], "score": values[best]}
 
-    return map_scores(blocks, library, peaks, "minute BIGINT, lag BIGINT, score DOUBLE", keys, only=only)
+def peak_finder(library: Library, steps_per_second: int | Fraction, bin_seconds: int) -> Callable[..., Iterator[Piece]]:
+    """Return a function for tasks that gives the ``block_peaks`` of one block, if no signature is split.
+
+    It takes a bank, its signatures, the wanted keys or None, and the ``BLOCK_FIELDS``.
+    """
+
+    def peaks(alignment: Alignment) -> Piece | None:
+        scores = _scores(alignment, [Alignment.raw_scores])
+        return _peaks(scores, steps_per_second, bin_seconds) if len(scores.lags) else None
+
+    return _aligner(library, peaks)
 
 
 def multi_axis_peaks(blocks: DataFrame, library: Library, keys: Sequence[str] = SERIES) -> DataFrame:

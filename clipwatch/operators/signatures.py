@@ -143,7 +143,8 @@ def fit_templates(clips: DataFrame, keys: Sequence[str], components: int = 1) ->
 def audio_templates(decoded: DataFrame, keys: Sequence[str], analysis: Analysis = DEFAULT_ANALYSIS) -> DataFrame:
     """Fit one template to each row of decoded audio, cut to its ``clip_start`` and ``clip_length``."""
     clips = clip_samples(decoded).where("n_samples > 0")
-    return fit_templates(mfcc_blocks(clips, keys, analysis), keys)
+    # In one task these three steps would start three Python workers, which Spark would keep and fill with audio in turn.
+    return fit_templates(pin(mfcc_blocks(pin(clips), keys, analysis)), keys)
 
 
 def varying_axes(templates: DataFrame) -> DataFrame:
@@ -200,6 +201,10 @@ class Library:
     def key_schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.lookup.rows.dtypes if name in self.keys)
 
+    def n_groups(self, rows: DataFrame) -> int:
+        """Say in how many groups the banks pass over some rows, so as to stay within the broadcast limit."""
+        return min(self.lookup.n_bytes // max(broadcast_limit(rows), 1) + 1, self._n_banks)
+
     def sweep(self, blocks: DataFrame, search: Callable[[DataFrame], DataFrame], only: str | None = None) -> DataFrame:
         """Apply ``search`` to the blocks, each repeated per ``bank`` and with that bank's ``signatures``.
 
@@ -210,7 +215,7 @@ class Library:
         every = f"sequence(0, {self._n_banks - 1})"
         needed = f"array_distinct(transform({only}, key -> {self._bank_of('key')}))" if only else every
         needed = f"nvl2(error, array(0), {needed})" if "error" in blocks.columns else needed
-        n_groups = min(self.lookup.n_bytes // max(broadcast_limit(blocks), 1) + 1, self._n_banks)
+        n_groups = self.n_groups(blocks)
 
         def visit(rows: DataFrame, group: int) -> DataFrame:
             in_group = f"bank % {n_groups} = {group}"

@@ -4,10 +4,26 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clipwatch.plans import live
+from clipwatch.operators import signatures
+from clipwatch.plans import live, passes
 from clipwatch.streaming import frames
+from tests.compare import assert_rows
 from tests.spies import one_python_worker_per_task
-from tests.world import frame_rows, series_frames, write_tables
+from tests.world import CLIP, PLAY, T0, frame_rows, mission, named, series_frames, write_tables
+
+MISSIONS = ["bank", "cafe", "deli"]
+
+
+@pytest.fixture
+def store(tmp_path):
+    """Tables with three missions, a recording that plays their clip and one that cannot be read."""
+    return write_tables(
+        tmp_path,
+        audio_files=[(named("alfa", 0), T0, PLAY), (named("alfa", 60), T0, b"no audio")],
+        signature_files=CLIP,
+        mission_docs=[(f"{name}.yaml", T0, mission(name)) for name in MISSIONS],
+        result_files=[],
+    )
 
 
 def test_arriving_frames_are_packed_a_few_at_a_time_into_short_rows():
@@ -31,3 +47,12 @@ def test_moments_are_taken_by_the_worker_that_holds_the_state(spark, tmp_path):
     assert moments["n_frames"].tolist() == [5000] * 13
     assert moments["mean"].to_numpy() == pytest.approx(values.mean(axis=0))
     assert moments["variance"].to_numpy() == pytest.approx(values.var(axis=0))
+
+
+def test_repeated_passes_analyse_and_search_in_one_worker_with_any_number_of_banks(spark, store, monkeypatch):
+    monkeypatch.setattr(signatures, "_BANK_BYTES", 500)
+    with one_python_worker_per_task(spark):
+        attempts = passes.repeat_mission_passes(spark, store)
+    outcomes = [("scored", 1, 30), ("bad_audio", None, None)]
+    expected = [(name, *outcome) for name in MISSIONS for outcome in outcomes]
+    assert_rows(attempts.select("mission", "status", "n_hits", "best_lag"), expected)
