@@ -56,3 +56,10 @@ def test_repeated_passes_analyse_and_search_in_one_worker_with_any_number_of_ban
     outcomes = [("scored", 1, 30), ("bad_audio", None, None)]
     expected = [(name, *outcome) for name in MISSIONS for outcome in outcomes]
     assert_rows(attempts.select("mission", "status", "n_hits", "best_lag"), expected)
+
+
+def test_the_worker_that_searches_also_rejects_a_file_once_for_each_mission(spark, store):
+    with one_python_worker_per_task(spark):
+        log = passes.reject_change_log(spark, store)
+    expected = [(name, named("alfa", 60), "opened", "bad_audio") for name in MISSIONS]
+    assert_rows(log.select("mission", "file_path", "event", "reason"), expected)
