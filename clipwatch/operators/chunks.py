@@ -19,6 +19,7 @@ from clipwatch.kernels.wav import downmix, encode_wav, quantize_pcm16
 from clipwatch.operators.joins import Lookup
 from clipwatch.operators.ordering import first_row
 from clipwatch.operators.rows import Piece, map_rows
+from clipwatch.sources.folders import FileWriter
 
 # What a recorder uses where its station has no positive setting: hertz, seconds per file and
 # seconds between the starts of files.
@@ -102,12 +103,13 @@ def _join_chunks(rate: int, chunks: pa.StructArray) -> Iterator[Piece]:
     }
 
 
-def assemble_segments(assigned: DataFrame) -> DataFrame:
+def assemble_segments(assigned: DataFrame, writer: FileWriter | None = None) -> DataFrame:
     """Join each segment's chunks in time order into WAV ``file_bytes`` at the recorder's rate.
 
     Gaps are closed up; ``chunk_offsets`` and ``chunk_times`` say at which sample each chunk starts, and at which
     microsecond of the feed. A group is one output file, so its size follows from ``segment_s``. The digest is
-    left out if a chunk had to be resampled, since it would then depend on the numeric library.
+    left out if a chunk had to be resampled, since it would then depend on the numeric library. With a ``writer``,
+    each file is stored where it is made, and only its ``location`` is returned.
     """
     keys = ["station", "recorded_at", "sample_rate"]
     gathered = assigned.groupBy(*keys).agg(
@@ -115,5 +117,6 @@ def assemble_segments(assigned: DataFrame) -> DataFrame:
     )
     schema = """n_chunks BIGINT, n_samples BIGINT, resampled BOOLEAN, pcm_sha256 STRING, chunk_offsets ARRAY<BIGINT>,
         chunk_times ARRAY<BIGINT>, file_bytes BINARY"""
-    segments = map_rows(gathered, _join_chunks, schema, keep=keys, inputs=["sample_rate", "chunks"])
-    return segments.select(recording_path("station", "recorded_at").alias("file_path"), "*")
+    segments = gathered.withColumn("file_path", recording_path("station", "recorded_at"))
+    inputs = ["sample_rate", "chunks"]
+    return map_rows(segments, _join_chunks, schema, keep=["file_path", *keys], inputs=inputs, writer=writer)

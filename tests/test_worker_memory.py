@@ -9,7 +9,7 @@ from clipwatch.plans import live, passes
 from clipwatch.streaming import frames
 from tests.compare import assert_rows
 from tests.spies import one_python_worker_per_task
-from tests.world import CLIP, PLAY, T0, frame_rows, mission, named, series_frames, write_tables
+from tests.world import CLIP, PLAY, T0, at, frame_rows, mission, named, programme, series_frames, write_tables
 
 MISSIONS = ["bank", "cafe", "deli"]
 
@@ -63,3 +63,11 @@ def test_the_worker_that_searches_also_rejects_a_file_once_for_each_mission(spar
         log = passes.reject_change_log(spark, store)
     expected = [(name, named("alfa", 60), "opened", "bad_audio") for name in MISSIONS]
     assert_rows(log.select("mission", "file_path", "event", "reason"), expected)
+
+
+def test_the_live_chain_writes_a_segment_in_the_worker_that_assembles_it(spark, store):
+    chunk = (1, "alfa", T0, at(2), 8000, 1, programme(0, 2, [(1, 0.3)]).tolist())
+    write_tables(store, stream_chunks=[chunk], recorders=[("alfa", 8000, 60, 60)])
+    with one_python_worker_per_task(spark):
+        alerts = live.live_audio_alerts(spark, store)
+    assert_rows(alerts.select("mission", "lag"), [(name, 30) for name in MISSIONS])
