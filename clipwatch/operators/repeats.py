@@ -5,6 +5,8 @@
 2. Each of several hash tables puts the landmarks that agree on some of the bits into one bucket, where those with
    close sketches are linked. More landmarks get longer keys and more tables, so that buckets stay as small, and
    close pairs as likely to meet. Connected landmarks form a *motif*: one moment of one clip, wherever it aired.
+   So that more tables do not mean more shuffling, those for many landmarks come in *families*, whose keys share some
+   bits. A landmark is shuffled once per family, to the *cell* of those bits, which holds its bucket in all its tables.
 3. Motifs that usually follow each other form a clip. Adverts that merely meet in a break do not.
 """
 
@@ -39,6 +41,12 @@ _MISS_CHANCE = 0.05
 _FEWEST_TABLES = 8
 _USUAL_BUCKET = 256
 _LARGEST_BUCKET = 1024
+_FEWEST_FAMILIES = 12
+_USUAL_CELL = 1 << 18
+_LARGEST_CELL = 1 << 20
+# To find more than this share of the close pairs in a cell would take a family very many tables.
+_MOST_FOUND_IN_CELL = 0.75
+_LINK = "id BIGINT, anchor BIGINT"
 _LEAST_CHANGE = 1e-6
 _STRETCH_FRAMES = 1 << 16
 
@@ -73,43 +81,147 @@ def _landmarks(blocks: DataFrame) -> DataFrame:
     return found.select(*place, F.xxhash64(*place).alias("id"), F.array(*words).alias("sketch"))
 
 
+def _agreeing_chance(n_bits: int) -> float:
+    """Return the chance that two sketches which are just close enough agree on a number of drawn bits."""
+    return (1 - _MOST_DIFFERING_BITS / (64 * _SKETCH_WORDS)) ** n_bits
+
+
+def _n_tries(chance: float, miss_chance: float = _MISS_CHANCE) -> int:
+    return math.ceil(math.log(miss_chance) / math.log1p(-chance))
+
+
+def _families(count: int) -> tuple[int, int]:
+    """Return the number of families for a number of landmarks, and how many bits the keys of a family share."""
+    shared_bits = (count // _USUAL_CELL).bit_length()
+    return max(_n_tries(_MOST_FOUND_IN_CELL * _agreeing_chance(shared_bits)), _FEWEST_FAMILIES), shared_bits
+
+
 def _key_masks(count: int) -> np.ndarray:
-    """Draw the bits of each table's key for a number of landmarks, as a row of masks for the words of a sketch."""
+    """Draw the bits of each table's key for a number of landmarks, as a row of masks for the words of a sketch.
+
+    If there are families, they are of one size and follow each other. The chance of a miss is the same either way.
+    """
     n_bits, key_bits = 64 * _SKETCH_WORDS, max((count // _USUAL_BUCKET).bit_length(), 1)
-    meeting_chance = (1 - _MOST_DIFFERING_BITS / n_bits) ** key_bits
-    n_tables = max(math.ceil(math.log(_MISS_CHANCE) / math.log1p(-meeting_chance)), _FEWEST_TABLES)
-    is_drawn = np.zeros((n_tables, n_bits), bool)
-    np.put_along_axis(is_drawn, np.random.default_rng(0).integers(n_bits, size=(n_tables, key_bits)), True, axis=1)
+    random = np.random.default_rng(0)
+    if count < _USUAL_CELL:
+        drawn = random.integers(n_bits, size=(max(_n_tries(_agreeing_chance(key_bits)), _FEWEST_TABLES), key_bits))
+    else:
+        n_families, shared_bits = _families(count)
+        found_in_cell = (1 - _MISS_CHANCE ** (1 / n_families)) / _agreeing_chance(shared_bits)
+        size = _n_tries(_agreeing_chance(key_bits - shared_bits), 1 - found_in_cell)
+        shared = random.integers(n_bits, size=(n_families, shared_bits)).repeat(size, axis=0)
+        drawn = np.hstack([shared, random.integers(n_bits, size=(len(shared), key_bits - shared_bits))])
+    is_drawn = np.zeros((len(drawn), n_bits), bool)
+    np.put_along_axis(is_drawn, drawn, True, axis=1)
     return np.packbits(is_drawn, axis=1).view(np.int64)
 
 
-def _link_bucket(ids: np.ndarray, sketches: pa.ListArray) -> Iterator[Piece]:
-    """Compare all sketches of a bucket, and link each landmark to the first that close ones connect it to."""
-    signs = 1 - 2 * np.unpackbits(sketches.flatten().to_numpy().view(np.uint8)).astype(np.float32).reshape(len(ids), -1)
-    rows, neighbours = np.nonzero(signs @ signs.T >= signs.shape[1] - 2 * _MOST_DIFFERING_BITS)
-    anchors = np.arange(len(ids))
+def _mask_literals(masks: np.ndarray) -> str:
+    rows = ", ".join(f"array({', '.join(f'{word}L' for word in mask)})" for mask in masks.tolist())
+    return f"array({rows})"
+
+
+def _masked_sketch() -> str:
+    return ", ".join(f"mask[{n}], sketch[{n}] & mask[{n}]" for n in range(_SKETCH_WORDS))
+
+
+def _anchors(sketch_bytes: np.ndarray) -> np.ndarray:
+    """Compare all sketches of a bucket, and give the position of the first that close ones connect each to."""
+    signs = (1 - 2 * np.unpackbits(sketch_bytes, axis=1).view(np.int8)).astype(np.float32)
+    close = np.flatnonzero(signs @ signs.T >= signs.shape[1] - 2 * _MOST_DIFFERING_BITS)
+    rows, neighbours = np.divmod(close, len(signs))
+    anchors = np.arange(len(signs))
     firsts = rows.searchsorted(anchors)
     while ((lowest := np.minimum.reduceat(anchors[neighbours], firsts)) < anchors).any():
         anchors = lowest[lowest]
+    return anchors
+
+
+def _sketch_bytes(sketches: pa.ListArray) -> np.ndarray:
+    return sketches.flatten().to_numpy().view(np.uint8).reshape(len(sketches), -1)
+
+
+def _links(ids: np.ndarray, anchors: np.ndarray) -> Piece:
     is_linked = ids != ids[anchors]
-    yield {"id": ids[is_linked], "anchor": ids[anchors[is_linked]]}
+    return {"id": ids[is_linked], "anchor": ids[anchors[is_linked]]}
 
 
-def _similar_landmarks(landmarks: DataFrame, count: int) -> DataFrame:
-    """Return links that connect the close ones among ``count`` landmarks.
+def _link_bucket(ids: np.ndarray, sketches: pa.ListArray) -> Iterator[Piece]:
+    yield _links(ids, _anchors(_sketch_bytes(sketches)))
+
+
+def _links_by_bucket(visits: DataFrame) -> DataFrame:
+    """Shuffle each landmark to its bucket under a table's ``mask``, and link the close ones there.
 
     The bucket of a very common sound is dealt into parts, differently in each table, so the parts join up again.
     """
-    masks = ", ".join(f"array({', '.join(f'{word}L' for word in mask)})" for mask in _key_masks(count).tolist())
-    key = ", ".join(f"mask[{n}], sketch[{n}] & mask[{n}]" for n in range(_SKETCH_WORDS))
-    visits = landmarks.selectExpr("id", "sketch", f"explode(array({masks})) AS mask")
-    entries = visits.selectExpr("id", "sketch", f"xxhash64({key}) AS bucket")
+    entries = visits.selectExpr("id", "sketch", f"xxhash64({_masked_sketch()}) AS bucket")
     sizes = entries.groupBy("bucket").agg(*named(n_parts=f"count(*) div {_LARGEST_BUCKET} + 1"))
     dealt = Lookup.of(sizes.where("n_parts > 1")).join(entries, ["bucket"], "left")
     parts = spread(dealt.withColumn("part", F.expr("pmod(xxhash64(id, bucket), n_parts)")), "bucket", "part")
     buckets = parts.groupBy("bucket", "part").agg(*named(members="sort_array(collect_list(struct(id, sketch)))"))
     members = buckets.where("size(members) > 1").select("members.id", "members.sketch")
-    return map_rows(members, _link_bucket, "id BIGINT, anchor BIGINT", keep=[], inputs=members.columns)
+    return map_rows(members, _link_bucket, _LINK, keep=[], inputs=members.columns)
+
+
+def _buckets_of_cell(sketch_bytes: np.ndarray, mask: np.ndarray) -> Iterator[np.ndarray]:
+    """Give the positions of the members of each of a table's buckets in a cell. Large buckets are dealt into parts."""
+    mask_bytes = mask.view(np.uint8)
+    keys, random = sketch_bytes[:, mask_bytes > 0] & mask_bytes[mask_bytes > 0], np.random.default_rng(mask_bytes)
+    order = np.lexsort(keys.T)
+    for bucket in np.split(order, np.flatnonzero(np.diff(keys[order], axis=0).any(axis=1)) + 1):
+        if len(bucket) >= _LARGEST_BUCKET:
+            yield from np.array_split(random.permutation(bucket), len(bucket) // _LARGEST_BUCKET + 1)
+        elif len(bucket) > 1:
+            yield bucket
+
+
+def _merged(leaders: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Join each position's group with that of its anchor. ``leaders`` name the first position of each one's group."""
+    while (apart := leaders != leaders[anchors]).any():
+        ends = leaders[apart], leaders[anchors[apart]]
+        np.minimum.at(leaders, np.maximum(*ends), np.minimum(*ends))
+        while ((further := leaders[leaders]) < leaders).any():
+            leaders = further
+    return leaders
+
+
+def _links_by_cell(entries: DataFrame, families: list[np.ndarray]) -> DataFrame:
+    """Shuffle each landmark to its ``cell``, and give it one link for all that the tables of its ``family`` find."""
+
+    def link(cell: pa.Table) -> pa.Table:
+        ids = cell["id"].to_numpy()
+        order = np.argsort(ids)
+        sketch_bytes, leaders = _sketch_bytes(cell["sketch"].combine_chunks())[order], np.arange(len(ids))
+        for mask in families[cell["family"][0].as_py()]:
+            anchors = np.arange(len(ids))
+            for members in _buckets_of_cell(sketch_bytes, mask):
+                anchors[members] = members[_anchors(sketch_bytes[members])]
+            leaders = _merged(leaders, anchors)
+        return pa.table(_links(ids[order], leaders))
+
+    return spread(entries.select("cell", "family", "id", "sketch"), "cell").groupBy("cell").applyInArrow(link, _LINK)
+
+
+def _similar_landmarks(landmarks: DataFrame, count: int) -> DataFrame:
+    """Return links that connect the close ones among ``count`` landmarks.
+
+    A cell that is too large for one task is shuffled bucket by bucket, which compares the same sketches.
+    """
+    masks = _key_masks(count)
+    tables = _mask_literals(masks)
+    if count < _USUAL_CELL:
+        return _links_by_bucket(landmarks.selectExpr("id", "sketch", f"explode({tables}) AS mask"))
+    families = np.split(masks, _families(count)[0])
+    shared, size = _mask_literals(np.bitwise_and.reduce(families, axis=1)), len(families[0])
+    visits = landmarks.selectExpr("id", "sketch", f"posexplode({shared}) AS (family, mask)")
+    entries = visits.selectExpr("id", "sketch", "family", f"xxhash64(family, {_masked_sketch()}) AS cell")
+    crowded = Lookup.of(entries.groupBy("cell").count().where(f"count > {_LARGEST_CELL}").select("cell"))
+    links = _links_by_cell(crowded.join(entries, ["cell"], "left_anti"), families)
+    if not crowded.n_bytes:
+        return links
+    own_tables = F.expr(f"explode(slice({tables}, family * {size} + 1, {size}))")
+    return links.union(_links_by_bucket(crowded.join(entries, ["cell"], "left_semi").withColumn("mask", own_tables)))
 
 
 def _successive_motifs(occurrences: DataFrame) -> DataFrame:
