@@ -25,7 +25,7 @@ from clipwatch.operators.passes import ALERT_IDENTITY, MissionStores, Outcome, S
 from clipwatch.operators.rows import without_failures
 from clipwatch.plans._shared import read_clips, read_missions
 from clipwatch.session import keep, output_folder, reading_audio, scratch
-from clipwatch.sources.folders import write_files
+from clipwatch.sources.folders import FileWriter
 from clipwatch.sources.inputs import Data, ListedAudio, list_audio, list_input, read_input
 from clipwatch.sources.tables import Snapshots, Table
 
@@ -221,9 +221,8 @@ def extract_alert_clips(
     lags = alerts.groupBy(*FILE).agg(*named(lags="collect_set(lag)"))
 
     def write_excerpts(audio: DataFrame) -> DataFrame:
-        excerpts = without_failures(cut_excerpts(audio, before_s, after_s))
-        named_excerpts = excerpts.withColumn("name", F.expr("file_path || '.lag' || lag || '.wav'"))
-        return write_files(named_excerpts, f"{out}/excerpts", "name")
+        writer = FileWriter(spark, f"{out}/excerpts", [*FILE, "lag"], "{}.lag{}.wav".format)
+        return without_failures(cut_excerpts(audio, before_s, after_s, writer=writer))
 
     with reading_audio(spark):
         wanted = list_audio(spark, data, scored.missions.input_prefixes).join(lags, "file_path")

@@ -1,5 +1,7 @@
 """That a task needs a single Python worker, which holds a bounded part of the input. All sounds are made up."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -71,3 +73,11 @@ def test_the_live_chain_writes_a_segment_in_the_worker_that_assembles_it(spark,
     with one_python_worker_per_task(spark):
         alerts = live.live_audio_alerts(spark, store)
     assert_rows(alerts.select("mission", "lag"), [(name, 30) for name in MISSIONS])
+
+
+def test_an_excerpt_is_written_by_the_worker_that_cuts_it(spark, store, out):
+    with one_python_worker_per_task(spark):
+        proofs = passes.extract_alert_clips(spark, store, out)
+    excerpt = Path(out, "excerpts", f"{named('alfa', 0)}.lag30.wav")
+    assert_rows(proofs.selectExpr("excerpt_path AS written_to"), [(f"file:{excerpt}",)] * len(MISSIONS))
+    assert excerpt.read_bytes() == PLAY
