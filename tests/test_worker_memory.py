@@ -81,3 +81,9 @@ def test_an_excerpt_is_written_by_the_worker_that_cuts_it(spark, store, out):
     excerpt = Path(out, "excerpts", f"{named('alfa', 0)}.lag30.wav")
     assert_rows(proofs.selectExpr("excerpt_path AS written_to"), [(f"file:{excerpt}",)] * len(MISSIONS))
     assert excerpt.read_bytes() == PLAY
+
+
+def test_a_single_pass_needs_one_worker_per_task(spark, store):
+    with one_python_worker_per_task(spark):
+        hits = passes.run_missions(spark, store)
+    assert_rows(hits.select("mission", "file_path", "lag"), [(name, named("alfa", 0), 30) for name in MISSIONS])
