@@ -25,3 +25,8 @@ def assert_exact_and_compact(spark, table):
 def test_resampled_audio_is_stored_exactly_in_little_space(spark, recording, out):
     audio.resample_recordings(spark, recording, out)
     assert_exact_and_compact(spark, f"{out}/resampled_audio")
+
+
+def test_decoded_audio_is_stored_exactly_in_little_space(spark, recording, out):
+    audio.decode_audio(spark, recording, out)
+    assert_exact_and_compact(spark, f"{out}/decoded_audio")
