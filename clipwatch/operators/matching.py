@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,7 @@ PLAY_SHARE = 0.5
 
 _FLAT_VARIANCE = 1e-6
 _LAGS_PER_GROUP = 4096
+_FRAMES_PER_PART = 16_384
 
 
 class Scores(NamedTuple):
@@ -223,17 +225,43 @@ def block_peaks(
     return map_scores(blocks, library, peaks, PEAK, keys, only=only)
 
 
+def _parts(start: int, stop: int, frame_idx: np.ndarray, features: np.ndarray, reach: int) -> Iterator[tuple]:
+    """View a block of sorted frames as shorter ones, each of which also holds the ``reach`` frames before its start."""
+    frames, step = features.reshape(len(frame_idx), -1), max(_FRAMES_PER_PART, 4 * reach)
+    cuts = [start, *frame_idx[step::step].clip(start, stop).tolist(), stop]
+    for number, bounds in enumerate(pairwise(cuts)):
+        held = slice(max(number * step - reach, 0), (number + 1) * step)
+        yield *bounds, frame_idx[held], frames[held]
+
+
 def peak_finder(library: Library, steps_per_second: int | Fraction, bin_seconds: int) -> Callable[..., Iterator[Piece]]:
     """Return a function for tasks that gives the ``block_peaks`` of one block, if no signature is split.
 
-    It takes a bank, its signatures, the wanted keys or None, and the ``BLOCK_FIELDS``.
+    It takes a bank, its signatures, the wanted keys or None, and the ``BLOCK_FIELDS`` with the frames sorted. A search
+    copies its frames several times, so a long block is searched a part at a time.
     """
 
     def peaks(alignment: Alignment) -> Piece | None:
         scores = _scores(alignment, [Alignment.raw_scores])
-        return _peaks(scores, steps_per_second, bin_seconds) if len(scores.lags) else None
+        if not len(scores.lags):
+            return None
+        return _peaks(scores, steps_per_second, bin_seconds) | {"template": alignment.template}
+
+    def merge(pieces: list[Piece]) -> Piece:
+        lags, scores = (np.concatenate([piece[name] for piece in pieces]) for name in ("lag", "score"))
+        minutes, best = minute_peaks(lags, scores, steps_per_second, bin_seconds)
+        return pieces[0] | {"minute": minutes, "lag": lags[best], "score": scores[best]}
+
+    align, reach = _aligner(library, peaks), library.reach
+
+    def find(bank, signatures, wanted, start, stop, frame_idx, features, mean) -> Iterator[Piece]:
+        found: dict[Template, list[Piece]] = {}
+        for part in _parts(start, stop, frame_idx, features, reach):
+            for piece in align(bank, signatures, wanted, *part, mean):
+                found.setdefault(piece.pop("template"), []).append(piece)
+        return (merge(pieces) if len(pieces) > 1 else pieces[0] for pieces in found.values())
 
-    return _aligner(library, peaks)
+    return find
 
 
 def multi_axis_peaks(blocks: DataFrame, library: Library, keys: Sequence[str] = SERIES) -> DataFrame:

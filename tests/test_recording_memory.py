@@ -7,9 +7,13 @@ import pytest
 
 from clipwatch.kernels.signal import Analysis, MelCepstrum, frame_signal
 from clipwatch.kernels.wav import open_wav
-from clipwatch.operators.audio import mfcc_reader
-from clipwatch.sources.inputs import SCHEMAS, no_rows
-from tests.world import wav
+from clipwatch.operators.audio import decode_files, mfcc_blocks, mfcc_reader
+from clipwatch.operators.matching import BLOCK_FIELDS, block_peaks, peak_finder
+from clipwatch.operators.recordings import recording_peaks
+from clipwatch.operators.signatures import Library, audio_templates
+from clipwatch.sources.inputs import SCHEMAS, no_rows, read_input
+from tests.compare import assert_rows, rows_of
+from tests.world import T0, jingle, programme, wav, write_tables
 
 
 def with_peak_bytes(pieces):
@@ -36,3 +40,40 @@ def test_a_high_rate_is_analysed_in_little_memory_into_the_same_frames(spark, ra
     assert np.array_equal(block["frame_idx"], frame_idx)
     assert np.abs(block["features"] - MelCepstrum(rate, Analysis()).of_frames(frames).ravel()).max() < 1e-10
     assert peak_bytes < 25 << 20
+
+
+@pytest.fixture(scope="module")
+def library(spark):
+    """Three clips, two of which share a name."""
+    clips = [("bank", wav(jingle(1)), 0, 8000), ("cafe", wav(jingle(2)), 0, 0), ("cafe", wav(jingle(3)), 0, 4000)]
+    files = spark.createDataFrame(clips, "clip STRING, file_bytes BINARY, clip_start INT, clip_length INT")
+    return Library(audio_templates(decode_files(files, ["clip", "clip_start", "clip_length"]), ["clip"]), ["clip"])
+
+
+def test_an_hour_is_searched_with_one_copy_of_its_frames(spark, library):
+    content = memoryview(wav(np.tile(programme(1, 60, [(1, 43.5)]).astype(np.int16), 60)))
+    analyse, find = mfcc_reader(no_rows(spark, SCHEMAS["audio_files"])).read, peak_finder(library, 100, 60)
+    (signatures,) = library.sweep(spark.range(1), lambda visits: visits).toArrow()["signatures"]
+
+    def search():
+        for block in analyse(content):
+            yield from find(0, signatures.values, None, *(block[name] for name in BLOCK_FIELDS))
+
+    found, peak_bytes = with_peak_bytes(search())
+    (plays,) = (peaks["lag"][peaks["minute"] >= 0] for peaks in found if peaks["clip"] == "bank")
+    assert plays.tolist() == list(range(4350, 360_000, 6000))
+    assert peak_bytes < 1.5 * 360_000 * 13 * 8
+
+
+@pytest.mark.parametrize("bin_seconds", [1, 60, 1000])
+def test_a_search_in_parts_finds_the_peaks_of_the_whole(spark, library, tmp_path, bin_seconds):
+    sounds = {
+        "plays_on_cuts.wav": programme(1, 400, [(1, -0.4), (1, 163.3), (2, 326.5), (3, 399.8)]),
+        "last_part_has_one_frame.wav": programme(2, 163.86, [(2, 163)]),
+        "tied_silence.wav": np.zeros(170 * 8000),
+    }
+    data = write_tables(tmp_path, audio_files=[(name, T0, wav(samples)) for name, samples in sounds.items()])
+    files, columns = read_input(spark, data, "audio_files"), ["file_path", "clip", "minute", "lag", "score"]
+    whole = block_peaks(mfcc_blocks(files), library, ["file_path"], bin_seconds=bin_seconds)
+    in_parts = recording_peaks(files, library, analysis=Analysis(bin_seconds=bin_seconds))
+    assert_rows(in_parts.select(columns), rows_of(whole.select(columns)))
